@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallymart.functions.measures import RETURN, SALE, measures
-from tallymart.functions.numbers import exact_sum, with_doubles
+from tallymart.functions.numbers import exact_sum
 from tallymart.operators import company, customers
 from tallymart.operators.cleaning import clean_lines
 from tallymart.sources.versioned import UpsertTable
@@ -73,7 +73,7 @@ class DailyCountrySales(StreamJob):
             exact_sum("sales", "is_late").alias("late_net_sales"),
         )
         return {
-            "days": with_doubles(days).writeStream.outputMode("update").foreachBatch(self._days().upsert),
+            "days": days.writeStream.outputMode("update").foreachBatch(self._days().upsert),
             "late_lines": self.file_sink(lines.where("is_late").drop("is_late"), "late_lines"),
         }
 
