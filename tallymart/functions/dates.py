@@ -21,9 +21,16 @@ def days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.datediff(end, start).cast("long")
 
 
+def months_apart(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Calendar months from one date's month to another's."""
+    return 12 * (F.year(end) - F.year(start)) + F.month(end) - F.month(start)
+
+
 def each_month(first: ColumnOrName, last: ColumnOrName, step: int = 1) -> Column:
     """One row per month start from ``first`` to ``last`` inclusive, ``step`` months apart."""
-    return F.explode(F.sequence(first, last, F.expr(f"INTERVAL {step} MONTH")))
+    # A sequence of dates steps through timestamps, and loses a month where clocks change at midnight.
+    offsets = F.sequence(F.lit(0), months_apart(first, last), F.lit(step))
+    return F.explode(F.transform(offsets, lambda offset: F.add_months(first, offset)))
 
 
 def previous_in_table(day: str) -> Column:

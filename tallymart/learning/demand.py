@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymart.functions.dates import months_apart
 from tallymart.functions.measures import SALE, measures
 from tallymart.functions.numbers import ratio_or_zero, with_doubles
 from tallymart.learning.history import latest_day
@@ -47,7 +48,7 @@ def _forecasts(months: DataFrame, target: Column, decays: Sequence[float]) -> Da
     def faded(amount: str, decay: float) -> Column:
         return F.sum(F.expr(f"if(age > 0, {amount} * power({decay}D, age), 0)"))
 
-    aged = months.withColumn("age", F.months_between(target, "month").cast("int"))
+    aged = months.withColumn("age", months_apart("month", target))
     products = aged.groupBy("stock_code").agg(
         F.max("age").alias("launch_age"),
         F.expr("sum(if(age = 0, units_sold, 0)) AS actual_units"),

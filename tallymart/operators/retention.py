@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart import tables
-from tallymart.functions.dates import each_month, month_label, month_start, previous_in_table
+from tallymart.functions.dates import each_month, month_label, month_start, months_apart, previous_in_table
 from tallymart.functions.numbers import exact, ratio, total, with_doubles
 from tallymart.scaling.joins import attach
 from tallymart.scaling.staging import materialize
@@ -72,7 +72,7 @@ def cohort_retention(activity: DataFrame) -> DataFrame:
     sales_so_far = F.sum("net_sales").over(Window.partitionBy("joined").orderBy("period"))
     return calendar.join(cells, ["joined", "period"], "left").select(
         month_label("joined").alias("cohort"),
-        F.months_between("period", "joined").cast("long").alias("age_months"),
+        months_apart("joined", "period").cast("long").alias("age_months"),
         "cohort_size",
         F.zeroifnull("active_customers").alias("active_customers"),
         ratio(F.zeroifnull("active_customers"), "cohort_size").alias("retention_rate"),

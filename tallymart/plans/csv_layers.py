@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tallymart import folders, tables
 from tallymart.functions.text import trimmed
@@ -10,7 +10,6 @@ from tallymart.operators import cleaning
 from tallymart.plans import gold, layers
 from tallymart.scaling.staging import materialize
 from tallymart.sources.csv_files import HEADER_NAMES, read_csv, read_csv_by_name, write_csv
-from tallymart.sources.exports import Exports, read_exports
 from tallymart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -20,26 +19,19 @@ BRONZE_CSV = ("bronze", "lines.csv")
 SILVER_CSV = ("silver", "transactions_base.csv")
 
 
-def load_exports(exports: Exports, warehouse: Warehouse) -> DataFrame:
-    """Set rejected files and malformed records aside in the quarantine, and return the other lines."""
-    warehouse.keep("quarantine", "rejected_files", exports.rejected_files())
-    warehouse.keep("quarantine", "export_records", exports.quarantined_records())
-    return exports.lines()
-
-
-def enrich_csv(spark: SparkSession, input_location: str, output_folder: str, warehouse: Warehouse) -> DataFrame:
+def enrich_csv(input_location: str, output_folder: str, warehouse: Warehouse) -> DataFrame:
     """Turn CSV exports into the bronze CSV and return it as read back. The warehouse gets the quarantine.
 
     Input and output may be the same folder: the input is parsed into shared scratch space, and whatever
     cannot be loaded is in the quarantine, before the output is overwritten.
     """
-    lines = load_exports(read_exports(spark, input_location), warehouse)
+    lines = layers.load_exports(input_location, warehouse).lines()
     return _through_csv(cleaning.enrich_lines(lines).drop("line_seq"), output_folder)
 
 
-def exports_to_gold(spark: SparkSession, input_location: str, warehouse: Warehouse) -> DataFrame:
+def exports_to_gold(input_location: str, warehouse: Warehouse) -> DataFrame:
     """Take CSV exports through bronze and silver CSV to the company KPIs and summary. Returns the KPIs."""
-    bronze = enrich_csv(spark, input_location, warehouse.location(*BRONZE_CSV), warehouse)
+    bronze = enrich_csv(input_location, warehouse.location(*BRONZE_CSV), warehouse)
     silver = _through_csv(cleaning.transactions_base(bronze), warehouse.location(*SILVER_CSV))
     kpis = gold.store_company_monthly_kpis(layers.conform(silver, warehouse), warehouse)
     gold.store_executive_summary(warehouse)

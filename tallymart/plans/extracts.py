@@ -35,16 +35,16 @@ def build_revenue_monthly(spark: SparkSession, input_location: str, output_root:
 
 def quarantine_failing_rows(extract: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store the rows that break the contract, as written and with their failed checks. Returns the others."""
-    checked = contracts.with_failed_checks(extract, contracts.TRANSACTIONS)
+    checked = contracts.with_failed_checks(extract, contracts.EXTRACT)
     warehouse.keep("quarantine", "extract_rows", checked.where(F.size("failed_checks") > 0))
     return checked.where(F.size("failed_checks") == 0).drop("failed_checks")
 
 
 def load_extract(extract: DataFrame, warehouse: Warehouse) -> DataFrame:
     """An extract's sound rows as conformed transactions."""
-    required = [name for name in contracts.TRANSACTIONS.columns if name not in DERIVED_WHEN_ABSENT]
+    required = [name for name in contracts.EXTRACT.columns if name not in DERIVED_WHEN_ABSENT]
     require_columns(extract, required, "extract")
-    lines = contracts.coerce(quarantine_failing_rows(extract, warehouse), contracts.TRANSACTIONS)
+    lines = contracts.coerce(quarantine_failing_rows(extract, warehouse), contracts.EXTRACT)
     derived = dict(zip(DERIVED_WHEN_ABSENT, (cleaning.is_return(), month_label("invoice_date")), strict=True))
     lines = lines.withColumns({name: value for name, value in derived.items() if name not in extract.columns})
     return cleaning.conformed_transactions(cleaning.with_clean_keys(tables.TRANSACTIONS_BASE.pad(lines)))

@@ -10,6 +10,8 @@ from tallymart.errors import ContractViolation
 from tallymart.operators import cleaning, dimensions, documents, monthly
 from tallymart.quality import profiles
 from tallymart.sources.csv_files import read_csv, write_csv
+from tallymart.sources.exports import Exports, read_exports
+from tallymart.sources.inputs import is_csv, read_parquet
 from tallymart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -25,6 +27,21 @@ SILVER_MODELS = {
 }
 
 
+def load_raw_lines(location: str, warehouse: Warehouse) -> DataFrame:
+    """Raw lines from Parquet, or from CSV exports if the name of the file or folder ends in ``.csv``."""
+    if is_csv(location):
+        return load_exports(location, warehouse).numbered_lines()
+    return read_parquet(warehouse.spark, location)
+
+
+def load_exports(location: str, warehouse: Warehouse) -> Exports:
+    """Parse CSV exports, setting rejected files and malformed records aside in the quarantine."""
+    exports = read_exports(warehouse.spark, location)
+    warehouse.keep("quarantine", "rejected_files", exports.rejected_files())
+    warehouse.keep("quarantine", "export_records", exports.quarantined_records())
+    return exports
+
+
 def store_bronze(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the bronze lines and return them."""
     return warehouse.write(tables.BRONZE_LINES, cleaning.enrich_lines(raw))

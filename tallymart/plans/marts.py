@@ -14,7 +14,7 @@ from tallymart.errors import MartError, require_columns
 from tallymart.operators import cleaning, dimensions
 from tallymart.plans import gold, layers
 from tallymart.scaling.staging import side_by_side
-from tallymart.sources.inputs import read_parquet
+from tallymart.sources.inputs import read_table
 from tallymart.sources.warehouse import Warehouse
 from tallymart.tables import Table
 
@@ -45,9 +45,10 @@ def build_marts(
     catalog_location: str | None = None,
     strict: bool = False,
 ) -> list[str]:
-    """Run :func:`build_from_lines` on a Parquet table of raw lines and, optionally, a product catalog."""
-    catalog = read_parquet(spark, catalog_location) if catalog_location else None
-    return build_from_lines(read_parquet(spark, input_location), Warehouse(spark, output_root), targets, catalog, strict)
+    """Run :func:`build_from_lines` on raw lines and, optionally, a product catalog, each Parquet or CSV."""
+    warehouse, tasks = Warehouse(spark, output_root), tasks_for(targets)
+    catalog = read_table(spark, catalog_location) if catalog_location else None
+    return build_from_lines(layers.load_raw_lines(input_location, warehouse), warehouse, tasks, catalog, strict)
 
 
 def build_from_lines(

@@ -4,7 +4,7 @@ Extra columns are always allowed. All checks of a table run in one scan, and all
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +22,8 @@ from tallymart.tables import ColumnType, Table
 class Contract:
     """The required columns with their types.
 
-    With ``accepts_text``, as for outside extracts, any column may come as text: blank text then counts
-    as null and every other value must be readable. Without it, a column of the wrong type is an error.
+    With ``accepts_text``, as for outside extracts, any column may come as text, and every value must
+    then be readable. Without it, a column of the wrong type is an error.
     """
 
     name: str
@@ -33,6 +33,7 @@ class Contract:
     # Failures in these columns are reported but stop no job.
     advisory: frozenset[str] = frozenset()
     accepts_text: bool = False
+    blank_is_null: bool = False
 
 
 @dataclass(frozen=True)
@@ -63,6 +64,9 @@ TRANSACTIONS = Contract(
     accepts_text=True,
 )
 
+# An outside extract has not been through cleaning, so white space alone is no value there.
+EXTRACT = replace(TRANSACTIONS, name="extract", blank_is_null=True)
+
 GOLD_CONTRACTS = {
     contract.name: contract
     for contract in (
@@ -161,8 +165,9 @@ def _require_usable_type(field: T.StructField, contract: Contract) -> None:
 def _is_missing(field: T.StructField, contract: Contract) -> Column:
     if isinstance(field.dataType, T.DoubleType | T.FloatType):
         return F.expr(f"{field.name} IS NULL OR isnan({field.name})")
-    is_outside_text = contract.accepts_text and isinstance(field.dataType, T.StringType)
-    return F.isnull(trimmed(field.name) if is_outside_text else field.name)
+    if contract.blank_is_null and isinstance(field.dataType, T.StringType):
+        return F.isnull(trimmed(field.name))
+    return F.isnull(field.name)
 
 
 def _converted(table: DataFrame, column: str, contract: Contract) -> Column:

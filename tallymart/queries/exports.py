@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymart import folders
-from tallymart.plans import csv_layers
+from tallymart.plans import csv_layers, layers
 from tallymart.sources.export_archive import restore_exports
 from tallymart.sources.exports import read_exports
 from tallymart.sources.inputs import read_input
@@ -12,7 +12,7 @@ from tallymart.sources.warehouse import Warehouse
 
 def read_invoice_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The typed lines of all exports; rejected files and malformed records go to the quarantine."""
-    return csv_layers.load_exports(read_exports(spark, _restored(spark, data_dir)), Warehouse(spark, out_dir))
+    return layers.load_exports(_restored(spark, data_dir), Warehouse(spark, out_dir)).lines()
 
 
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,12 +24,12 @@ def bronze_csv_enrichment(spark: SparkSession, data_dir: str, out_dir: str | Non
     """The exports with their accounting columns, written as the bronze CSV and read back."""
     warehouse = Warehouse(spark, out_dir)
     bronze_folder = warehouse.location(*csv_layers.BRONZE_CSV)
-    return csv_layers.enrich_csv(spark, _restored(spark, data_dir), bronze_folder, warehouse)
+    return csv_layers.enrich_csv(_restored(spark, data_dir), bronze_folder, warehouse)
 
 
 def csv_exports_to_gold(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The monthly company KPIs of the exports, by way of bronze and silver CSV."""
-    return csv_layers.exports_to_gold(spark, _restored(spark, data_dir), Warehouse(spark, out_dir))
+    return csv_layers.exports_to_gold(_restored(spark, data_dir), Warehouse(spark, out_dir))
 
 
 def _restored(spark: SparkSession, data_dir: str) -> str:

@@ -47,7 +47,7 @@ def ledger_contract_violations(spark: SparkSession, data_dir: str, out_dir: str
     """Every check of the branch ledger against the transactions contract; failing rows are stored."""
     ledger = read_input(spark, data_dir, "branch_ledger")
     extracts.quarantine_failing_rows(ledger, Warehouse(spark, out_dir))
-    return contracts.violations(ledger, contracts.TRANSACTIONS).drop("rows_checked")
+    return contracts.violations(ledger, contracts.EXTRACT).drop("rows_checked")
 
 
 def gold_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:

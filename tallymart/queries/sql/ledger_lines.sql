@@ -4,7 +4,9 @@ failing AS (SELECT row_no FROM {{ledger_values}} WHERE is_blank OR NOT is_readab
 sound AS MATERIALIZED (SELECT * FROM numbered ANTI JOIN failing USING (row_no))
 SELECT
     invoice_no,
-    upper(nullif(regexp_replace(stock_code, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'), '')) AS stock_code,
+    upper(replace(
+        nullif(regexp_replace(stock_code, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'), ''), 'ß', 'SS'
+    )) AS stock_code,
     nullif(regexp_replace(description, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'), '') AS description,
     invoice_date[:10]::DATE AS invoice_date,
     COLUMNS(['quantity', 'unit_price', 'unit_cost', 'sales', 'cogs'])::DOUBLE,

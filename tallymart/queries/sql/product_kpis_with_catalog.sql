@@ -1,7 +1,9 @@
 -- Lifetime product KPIs, named from the catalog.
 WITH names AS (
     SELECT
-        upper(nullif(regexp_replace(stock_code, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'), '')) AS stock_code,
+        upper(replace(
+            nullif(regexp_replace(stock_code, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'), ''), 'ß', 'SS'
+        )) AS stock_code,
         nullif(regexp_replace(catalog_name, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'), '') AS name
     FROM product_catalog
 ), chosen AS (

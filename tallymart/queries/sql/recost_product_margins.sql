@@ -1,7 +1,9 @@
 -- Monthly product margins at the cost estimate in force on each line's day.
 WITH estimates AS (
     SELECT
-        upper(nullif(regexp_replace(stock_code, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'), '')) AS code,
+        upper(replace(
+            nullif(regexp_replace(stock_code, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'), ''), 'ß', 'SS'
+        )) AS code,
         valid_from,
         round_even(arg_max(unit_cost, estimate_id) * 100, 0) / 100 AS estimate
     FROM cost_estimates

@@ -1,7 +1,9 @@
 -- The plausible bronze lines, with normalised keys.
 SELECT
     * REPLACE (
-        upper(nullif(regexp_replace(stock_code, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'), '')) AS stock_code,
+        upper(replace(
+            nullif(regexp_replace(stock_code, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'), ''), 'ß', 'SS'
+        )) AS stock_code,
         nullif(regexp_replace(description, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'), '') AS description,
         regexp_replace(
             nullif(regexp_replace(customer_id, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'), ''), '^([0-9]+)\.0$', '\1'

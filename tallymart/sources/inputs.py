@@ -12,10 +12,14 @@ def read_parquet(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(str(location))
 
 
+def is_csv(location: str) -> bool:
+    """Whether a file or folder is named like CSV."""
+    return str(location).rstrip("/").lower().endswith(".csv")
+
+
 def read_table(spark: SparkSession, location: str) -> DataFrame:
     """A Parquet table, or CSV files as text if the location ends in ``.csv``."""
-    is_csv = str(location).rstrip("/").lower().endswith(".csv")
-    return read_csv_by_name(spark, location) if is_csv else read_parquet(spark, location)
+    return read_csv_by_name(spark, location) if is_csv(location) else read_parquet(spark, location)
 
 
 def input_location(data_dir: str, name: str) -> str:
