@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallymart.functions import ColumnOrName, as_column
+from tallymart.functions import ColumnOrName
 
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = (
@@ -24,10 +24,7 @@ def empty_to_null(text: ColumnOrName) -> Column:
 
 def trimmed(column: str) -> Column:
     """The text without white space at either end, or null if nothing is left."""
-    # Trimming by a character set is slow, and text with visible ASCII at both ends needs none.
-    last_byte = f"substring(cast({column} AS binary), -1)"
-    is_bare = F.expr(f"{column} >= '!' AND {column} < '~' AND {last_byte} BETWEEN X'21' AND X'7E'")
-    return F.when(is_bare, F.col(column)).otherwise(empty_to_null(F.btrim(column, F.lit(WHITE_SPACE))))
+    return F.expr(f"if({_is_bare(column)}, {column}, nullif({_trim(column)}, ''))")
 
 
 def product_code(column: str) -> Column:
@@ -35,11 +32,10 @@ def product_code(column: str) -> Column:
     return F.upper(trimmed(column))
 
 
-def without_decimal_zero(identifier: ColumnOrName) -> Column:
-    """Undo what a spreadsheet does to a numeric id: ``17850.0`` becomes ``17850``."""
-    identifier = as_column(identifier)
-    digits = F.regexp_replace(identifier, r"\A([0-9]+)\.0\z", "$1")
-    return F.when(identifier.endswith(".0"), digits).otherwise(identifier)
+def customer_key(column: str) -> Column:
+    """A trimmed customer id, without what a spreadsheet adds to a numeric one: ``17850.0`` is ``17850``."""
+    cleaned = rf"nullif(regexp_replace({_trim(column)}, r'\A([0-9]+)\.0\z', '$1'), '')"
+    return F.expr(f"if({_is_bare(column)} AND NOT endswith({column}, '.0'), {column}, {cleaned})")
 
 
 def country_or_default(column: str) -> Column:
@@ -55,3 +51,13 @@ def first_label(rules: Mapping[str, Column]) -> Column:
 def all_labels(rules: Mapping[str, Column]) -> Column:
     """An array with the name of every rule that holds."""
     return F.array_compact(F.array(*(F.when(holds, label) for label, holds in rules.items())))
+
+
+def _trim(column: str) -> str:
+    return f"btrim({column}, '{WHITE_SPACE}')"
+
+
+def _is_bare(column: str) -> str:
+    """Whether the text has visible ASCII at both ends. Most has, and can skip the slow trim by character set."""
+    last_byte = f"substring(cast({column} AS binary), -1)"
+    return f"{column} >= '!' AND {column} < '~' AND {last_byte} BETWEEN X'21' AND X'7E'"

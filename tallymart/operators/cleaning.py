@@ -122,9 +122,9 @@ def with_clean_keys(lines: DataFrame) -> DataFrame:
     cleaned = {
         "stock_code": text.product_code("stock_code"),
         "description": text.trimmed("description"),
-        "customer_id": text.trimmed("customer_id"),
+        "customer_id": text.customer_key("customer_id"),
     }
-    return lines.withColumns(cleaned).withColumn("customer_id", text.without_decimal_zero("customer_id"))
+    return lines.withColumns(cleaned)
 
 
 def _normalised(bronze: DataFrame) -> DataFrame:

@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 from tallymart import tables
 from tallymart.functions.dates import month_label
 from tallymart.functions.measures import RETURN, SALE, measures
+from tallymart.functions.numbers import TICKS_PER_UNIT, ticks
+
+# A double holds four decimals up to 2e11. Larger lines than this stay apart, so as not to swamp the others.
+MAX_MERGED_AMOUNT = 1_000_000
 
 
 def invoices_fact(transactions: DataFrame) -> DataFrame:
@@ -20,8 +24,25 @@ def credit_notes_fact(transactions: DataFrame) -> DataFrame:
 
 def per_document(lines: DataFrame, *totals: Column) -> DataFrame:
     """Group numbered lines by document, with the earliest date and the first known customer and country."""
-    header = [*measures(invoice_date="first_day"), _first_known("customer_id"), _first_known("country")]
-    return lines.where("invoice_no IS NOT NULL").groupBy("invoice_no").agg(*header, *totals)
+    numbered = lines.where("invoice_no IS NOT NULL")
+    # Picking a string needs a sort, so it is done on a document's few distinct headers and not on its lines.
+    headers = numbered.groupBy("invoice_no", "customer_id", "country").agg(F.min("line_seq").alias("line_seq"))
+    parties = headers.groupBy("invoice_no").agg(_first_known("customer_id"), _first_known("country"))
+    return numbered.groupBy("invoice_no").agg(*measures(invoice_date="first_day"), *totals).join(parties, "invoice_no")
+
+
+def condensed_lines(lines: DataFrame) -> DataFrame:
+    """Merge the conformed lines of a document into as few as KPIs without a product can tell apart.
+
+    Company, country and customer tables come out the same from these rows, which are several times
+    fewer. Lines of opposite sign stay apart, so that absolute amounts still add up.
+    """
+    amounts = ("quantity", "sales", "cogs", "gross_profit")
+    header = ("invoice_no", "invoice_date", "year_month", "customer_id", "country", "is_return")
+    largest = "greatest(abs(quantity), abs(sales), abs(cogs))"
+    kept_apart = map(F.expr, ("sales < 0", "cogs < 0", f"if({largest} > {MAX_MERGED_AMOUNT}, {largest}, 0)"))
+    sums = ((F.sum(ticks(name)) / TICKS_PER_UNIT).alias(name) for name in amounts)
+    return lines.groupBy(*header, *kept_apart).agg(*sums).select(*header, *amounts)
 
 
 def _signed_totals(lines: DataFrame) -> DataFrame:

@@ -1,12 +1,9 @@
 """The steps that store the gold tables, grouped by subject. ``lines`` are conformed transactions."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from tallymart import tables
 from tallymart.operators import company, countries, customers, products, retention, returns
-from tallymart.scaling.staging import materialize
 from tallymart.sources.warehouse import Warehouse
 
 
@@ -34,41 +31,48 @@ def store_customer_monthly_kpis(lines: DataFrame, warehouse: Warehouse) -> DataF
 
 def store_country_tables(lines: DataFrame, warehouse: Warehouse) -> None:
     """Replace the monthly and the lifetime country KPIs."""
-    operators = {tables.COUNTRY_MONTHLY_KPIS: countries.country_monthly_kpis, tables.COUNTRY_KPIS: countries.country_kpis}
-    warehouse.write_all(lines, operators)
+    warehouse.write_all(
+        {
+            tables.COUNTRY_MONTHLY_KPIS: lambda: countries.country_monthly_kpis(lines),
+            tables.COUNTRY_KPIS: lambda: countries.country_kpis(lines),
+        }
+    )
 
 
 def store_product_tables(lines: DataFrame, warehouse: Warehouse, names: DataFrame) -> None:
     """Replace the monthly and the lifetime product KPIs, and the ABC classes drawn from the latter."""
-    operators = {
-        tables.PRODUCT_MONTHLY_KPIS: partial(products.product_monthly_kpis, names=names),
-        tables.PRODUCT_KPIS: partial(products.product_kpis, names=names),
-    }
-    warehouse.write_all(lines, operators)
+    warehouse.write_all(
+        {
+            tables.PRODUCT_MONTHLY_KPIS: lambda: products.product_monthly_kpis(lines, names),
+            tables.PRODUCT_KPIS: lambda: products.product_kpis(lines, names),
+        }
+    )
     warehouse.write(tables.PRODUCT_ABC, products.product_abc(warehouse.read(tables.PRODUCT_KPIS)))
 
 
 def store_customer_tables(lines: DataFrame, warehouse: Warehouse) -> None:
     """Replace the customer mart and the retention table."""
-    activity = materialize(customers.customer_activity(lines).select("customer_id", "year_month", "net_sales"))
-    store_customer_tables_from(customers.customer_snapshot(lines), activity, warehouse)
+    store_customer_tables_from(customers.customer_snapshot(lines), customers.customer_activity(lines), warehouse)
 
 
 def store_customer_tables_from(snapshot: DataFrame, activity: DataFrame, warehouse: Warehouse) -> None:
     """Replace the customer mart and the retention table, given per-customer tables instead of lines."""
-    operators = {
-        tables.CUSTOMER_KPIS: partial(customers.customer_kpis, snapshot),
-        tables.CUSTOMER_RETENTION_MONTHLY: retention.customer_retention_monthly,
-    }
-    warehouse.write_all(activity, operators)
-
-
-def store_returns_tables(lines: DataFrame, warehouse: Warehouse) -> None:
-    """Replace the returns tables by credit note, product, country and month."""
-    operators = {
-        tables.RETURNS_INVOICES: returns.returns_invoices,
-        tables.RETURNS_BY_PRODUCT: returns.returns_by_product,
-        tables.RETURNS_BY_COUNTRY: returns.returns_by_country,
-        tables.RETURNS_MONTHLY: returns.returns_monthly,
-    }
-    warehouse.write_all(lines, operators)
+    warehouse.write_all(
+        {
+            tables.CUSTOMER_KPIS: lambda: customers.customer_kpis(snapshot, activity),
+            tables.CUSTOMER_RETENTION_MONTHLY: lambda: retention.customer_retention_monthly(activity),
+        }
+    )
+
+
+def store_returns_tables(lines: DataFrame, warehouse: Warehouse, condensed: DataFrame | None = None) -> None:
+    """Replace the four returns tables. Those without a product read the ``condensed`` lines if given."""
+    condensed = lines if condensed is None else condensed
+    warehouse.write_all(
+        {
+            tables.RETURNS_INVOICES: lambda: returns.returns_invoices(lines),
+            tables.RETURNS_BY_PRODUCT: lambda: returns.returns_by_product(lines),
+            tables.RETURNS_BY_COUNTRY: lambda: returns.returns_by_country(condensed),
+            tables.RETURNS_MONTHLY: lambda: returns.returns_monthly(condensed),
+        }
+    )

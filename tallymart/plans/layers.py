@@ -1,6 +1,7 @@
 """The steps that store the bronze and silver layers."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -75,4 +76,4 @@ def conform(transactions: DataFrame, warehouse: Warehouse, strict: bool = False)
 
 def store_silver_models(transactions: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Replace the fact tables, dimensions and monthly roll-ups, and return them by name."""
-    return warehouse.write_all(transactions, SILVER_MODELS)
+    return warehouse.write_all({table: partial(model, transactions) for table, model in SILVER_MODELS.items()})

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymart import tables
 from tallymart.errors import MartError, require_columns
-from tallymart.operators import cleaning, dimensions
+from tallymart.operators import cleaning, dimensions, documents
 from tallymart.plans import gold, layers
-from tallymart.scaling.staging import side_by_side
+from tallymart.scaling.staging import materialize, side_by_side
 from tallymart.sources.inputs import read_table
 from tallymart.sources.warehouse import Warehouse
 from tallymart.tables import Table
@@ -67,21 +67,11 @@ def build_from_lines(
     transactions = layers.store_transactions(layers.store_bronze(raw, warehouse), warehouse)
     lines = layers.conform(transactions, warehouse, strict)
 
-    def store_product_tables(lines: DataFrame, warehouse: Warehouse) -> None:
-        gold.store_product_tables(lines, warehouse, product_names(transactions, warehouse, catalog))
+    def store_product_tables() -> None:
+        if "product_tables" in tasks:
+            gold.store_product_tables(lines, warehouse, product_names(transactions, warehouse, catalog))
 
-    independent = {
-        "company_monthly_kpis": gold.store_company_monthly_kpis,
-        "revenue_monthly": gold.store_revenue_monthly,
-        "country_tables": gold.store_country_tables,
-        "product_tables": store_product_tables,
-        "customer_monthly_kpis": gold.store_customer_monthly_kpis,
-        "customer_tables": gold.store_customer_tables,
-        "returns_tables": gold.store_returns_tables,
-    }
-    side_by_side(warehouse.spark, (partial(independent[task], lines, warehouse) for task in tasks if task in independent))
-    if "executive_summary" in tasks:
-        gold.store_executive_summary(warehouse)
+    side_by_side(warehouse.spark, [store_product_tables, partial(_store_other_tables, lines, warehouse, tasks)])
     return tasks
 
 
@@ -102,3 +92,21 @@ def product_names(transactions: DataFrame, warehouse: Warehouse, catalog: DataFr
     if catalog is not None:
         return warehouse.keep("silver", "catalog_names", dimensions.catalog_names(catalog))
     return warehouse.write(tables.DIM_PRODUCT, dimensions.dim_product(transactions))
+
+
+def _store_other_tables(lines: DataFrame, warehouse: Warehouse, tasks: list[str]) -> None:
+    """Run the gold tasks that need little or no product detail. They share one condensed copy of the lines."""
+    steps = {
+        "company_monthly_kpis": gold.store_company_monthly_kpis,
+        "revenue_monthly": gold.store_revenue_monthly,
+        "country_tables": gold.store_country_tables,
+        "customer_monthly_kpis": gold.store_customer_monthly_kpis,
+        "customer_tables": gold.store_customer_tables,
+        "returns_tables": lambda condensed, warehouse: gold.store_returns_tables(lines, warehouse, condensed),
+    }
+    wanted = [step for task, step in steps.items() if task in tasks]
+    if wanted:
+        condensed = materialize(documents.condensed_lines(lines))
+        side_by_side(warehouse.spark, (partial(step, condensed, warehouse) for step in wanted))
+    if "executive_summary" in tasks:
+        gold.store_executive_summary(warehouse)

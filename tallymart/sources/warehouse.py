@@ -40,16 +40,14 @@ class Warehouse:
         )
         return self.read(table)
 
-    def write_all(
-        self, source: DataFrame, operators: Mapping[Table, Callable[[DataFrame], DataFrame]]
-    ) -> dict[str, DataFrame]:
-        """Replace several tables side by side, each with an operator's result over one source."""
+    def write_all(self, builders: Mapping[Table, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        """Build and replace several tables side by side, and return the stored rows by table name."""
 
         def write(table: Table) -> DataFrame:
-            return self.write(table, operators[table](source))
+            return self.write(table, builders[table]())
 
-        stored = side_by_side(self.spark, (partial(write, table) for table in operators))
-        return {table.name: rows for table, rows in zip(operators, stored, strict=True)}
+        stored = side_by_side(self.spark, (partial(write, table) for table in builders))
+        return {table.name: rows for table, rows in zip(builders, stored, strict=True)}
 
     def replace_months(self, table: Table, rows: DataFrame, months: Iterable[str]) -> None:
         """Replace some months of a table that is stored by month, leaving the files of the others alone."""

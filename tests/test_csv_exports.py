@@ -10,13 +10,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallymart import tables
 from tallymart.errors import MissingInput
 from tallymart.plans import csv_layers
 from tallymart.queries import exports
 from tallymart.queries.definitions import definition
-from tallymart.sources.csv_records import read_records, split_fields
+from tallymart.sources.csv_records import read_records, split_fields, unquoted
 from tallymart.sources.export_archive import restore_exports
 from tallymart.sources.exports import NULL_TOKENS, STANDARD_HEADER, read_exports
 from tests.builders import frame, write_lines
@@ -109,7 +110,7 @@ def test_records_with_line_breaks_are_found_across_input_splits(spark, settings,
             csv.writer(file, quoting=quoting, lineterminator=ending).writerows(rows)
         expected += [(row,) for row in rows]
     with settings({"spark.sql.files.maxPartitionBytes": "2000"}):
-        assert_same_rows(read_records(spark, str(tmp_path)).select(split_fields("text")), expected)
+        assert_same_rows(read_records(spark, str(tmp_path)).select(F.transform(split_fields("text"), unquoted)), expected)
 
 
 def test_damage_stays_within_its_record_and_file(spark, tmp_path):

@@ -66,8 +66,8 @@ def test_trimming_removes_all_unicode_white_space_and_nothing_else(spark):
 
 def test_only_all_digit_ids_lose_a_decimal_zero(spark):
     unchanged = ["W17.0", "1.00", ".0", "1.0.0", "١٢.0"]
-    expected = {"17850.0": "17850", "007.0": "007"} | dict(zip(unchanged, unchanged))
-    check(spark, "string", text.without_decimal_zero("x"), expected)
+    expected = {"17850.0": "17850", "007.0": "007", " 5.0\t": "5"} | dict(zip(unchanged, unchanged))
+    check(spark, "string", text.customer_key("x"), expected)
 
 
 def test_numbers_are_read_strictly(spark):
