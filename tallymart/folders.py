@@ -1,8 +1,11 @@
-"""Questions about folders on whichever file system the session uses (HDFS, an object store, a disk)."""
+"""Folders on whichever file system the session uses (HDFS, an object store, a disk)."""
 
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -10,12 +13,20 @@ from tallymart.errors import MartError, MissingInput
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list | None] = ContextVar("made_in_scope", default=None)
+
 
 def join(folder: str, *names: str) -> str:
     """A path below a folder, for URIs as well as for plain paths."""
     return posixpath.join(str(folder), *names)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as a full URI, so that two spellings of it compare equal."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
     file_system, path = _resolve(spark, location)
@@ -50,17 +61,37 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
 
 
 def scratch(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder that every executor can reach, for use until the application ends.
+    """Make a new folder within the shared one that ``spark.checkpoint.dir`` names.
 
-    It lies in the shared folder that ``spark.checkpoint.dir`` names and is removed when the JVM exits.
+    It is removed at the end of the enclosing :func:`scratch_scope`, or else when the application ends.
     """
     folder = join(_checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+    made = _made_in_scope.get()
+    if made is None:
+        file_system.deleteOnExit(path)
+    else:
+        made.append((file_system, path))
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a job makes as soon as it is done. Also works as a decorator.
+
+    Use it around work that stores its results elsewhere, not around work that returns a lazy DataFrame.
+    """
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for file_system, path in made:
+            file_system.delete(path, True)
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -45,6 +45,16 @@ DEFINITIONS = {
     "gross_return_cogs": exact_sum_sql("abs(cogs)", RETURN),
 }
 
+# The amount columns that company, country and customer tables have in common, with their measures.
+TRADING_AMOUNTS = {
+    "gmv": "gmv",
+    "returns_value": "returns_value",
+    "net_sales": "net_sales",
+    "cogs_net": "cogs_net",
+    "gp_net": "gp_net",
+    "items_sold": "units_sold",
+}
+
 
 def measures(*names: str, **renamed: str) -> list[Column]:
     """Aggregates for ``agg``: ``measures("gmv", customers="buyers")`` gives ``gmv`` and ``customers``."""

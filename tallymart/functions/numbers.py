@@ -66,8 +66,8 @@ def ratio(numerator: ColumnOrName, divisor: ColumnOrName) -> Column:
 
 
 def ratio_or_zero(numerator: ColumnOrName, divisor: ColumnOrName) -> Column:
-    """A quotient that is 0 where it would be undefined, for tables that dashboards read."""
-    return F.coalesce(ratio(numerator, divisor), F.lit(0.0))
+    """A quotient that is 0 where it would be undefined or not finite, for tables that dashboards read."""
+    return F.zeroifnull(finite(ratio(numerator, divisor)))
 
 
 def share_of(part: ColumnOrName, whole: ColumnOrName) -> Column:

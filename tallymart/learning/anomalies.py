@@ -48,17 +48,17 @@ def invoice_anomaly_scores(lines: DataFrame, prices: DataFrame) -> DataFrame:
         .select(*report, *z_scores, "anomaly_score", strongest["trait"].alias("main_reason"))
     )
     order = [F.desc("anomaly_score"), F.col("invoice_no")]
-    return with_running(sliced(scored, [], order), [], order, sums={"rank_no": F.lit(1)}).select("rank_no", *scored.columns)
+    ranked = with_running(sliced(scored, [], order), [], order, sums={"rank_no": F.lit(1)})
+    return ranked.select("rank_no", *scored.columns)
 
 
 def _described_documents(lines: DataFrame, prices: DataFrame) -> DataFrame:
     medians = prices.select("stock_code", "median_price").where("median_price > 0")
+    kind = f"CASE WHEN every({RETURN}) THEN 'credit_note' WHEN any({RETURN}) THEN 'mixed' ELSE 'invoice' END"
     documents = per_document(
         lookup(lines, medians, ["stock_code"], spread_by="line_seq", how="left"),
         *measures("line_count", "net_sales", returns_value="gross_return_value"),
-        F.expr(f"CASE WHEN every({RETURN}) THEN 'credit_note' WHEN any({RETURN}) THEN 'mixed' ELSE 'invoice' END").alias(
-            "document_type"
-        ),
+        F.expr(kind).alias("document_type"),
         exact_sum("abs(sales)").alias("gross_value"),
         exact_sum("abs(cogs)").alias("gross_cost"),
         # The logarithm of a price of zero or less is null; such write-offs show in the margin instead.

@@ -71,8 +71,8 @@ def churn_prediction(lines: DataFrame, cutoff: date | None = None) -> tuple[Data
     days = customer_days(lines)
     cutoff = cutoff or holdout_cutoff(days.where("bought"))
     model = _fit(days, cutoff, label="double(churned)", family="binomial", untrained=f"exp(-{HORIZON_DAYS} * {_PACE})")
-    scored = model.transform(snapshots(days, [cutoff]))
-    return scored.selectExpr("customer_id", "cutoff", "recency_days", "churned", "prediction AS churn_probability"), model
+    scored = model.transform(snapshots(days, [cutoff])).withColumnRenamed("prediction", "churn_probability")
+    return scored.select("customer_id", "cutoff", "recency_days", "churned", "churn_probability"), model
 
 
 def spend_forecast(lines: DataFrame, cutoff: date | None = None) -> tuple[DataFrame, PipelineModel]:

@@ -30,7 +30,7 @@ def returns_fifo_allocation(lines: DataFrame) -> DataFrame:
         _overlaps(stretches.where("stop > start"))
         .unionByName(unmatched, allowMissingColumns=True)
         .select(
-            *("return_seq", "sale_seq", *ACCOUNT, "return_date", "sale_date"),
+            "return_seq", "sale_seq", *ACCOUNT, "return_date", "sale_date",
             units.alias("units"),
             days_between("sale_date", "return_date").alias("days_to_return"),
             (units * F.col("unit_price")).alias("refund_value"),

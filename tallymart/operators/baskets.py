@@ -79,16 +79,11 @@ def frequent_itemsets(lines: DataFrame, min_support: Fraction = Fraction(1, 1000
         .transform(_extendable)
     )
     while not open_sets.isEmpty():
-        grown = open_sets.select("*", F.posexplode("later").alias("position", "item")).selectExpr(
-            "array_append(stem, item) AS stem", "slice(later, position + 2, size(later)) AS later", "baskets"
-        )
+        grown = _grown(open_sets)
         candidates = grown.select("stem", F.explode("later").alias("item"), "baskets")
         level = materialize(candidates.groupBy("stem", "item").agg(F.sum("baskets").alias("baskets")).where(enough))
         frequent = frequent.unionByName(level.selectExpr("array_append(stem, item) AS stock_codes", "baskets"))
-
-        extensions = level.groupBy("stem").agg(F.collect_list("item").alias("viable")).where("size(viable) > 1")
-        narrowed = lookup(grown.where("size(later) > 1"), extensions, ["stem"], spread_by="later")
-        open_sets = materialize(_extendable(narrowed.withColumn("later", F.sort_array(F.array_intersect("viable", "later")))))
+        open_sets = materialize(_extendable(_narrowed(grown, level)))
     return frequent.select(
         "stock_codes",
         F.size("stock_codes").cast("long").alias("set_size"),
@@ -97,6 +92,20 @@ def frequent_itemsets(lines: DataFrame, min_support: Fraction = Fraction(1, 1000
     )
 
 
+def _grown(open_sets: DataFrame) -> DataFrame:
+    """Move each ``later`` product in turn into the ``stem``, keeping those after it."""
+    return open_sets.select("*", F.posexplode("later").alias("position", "item")).selectExpr(
+        "array_append(stem, item) AS stem", "slice(later, position + 2, size(later)) AS later", "baskets"
+    )
+
+
+def _narrowed(grown: DataFrame, level: DataFrame) -> DataFrame:
+    """Keep only the later products that form a frequent set with the stem; no larger set can hold the others."""
+    extensions = level.groupBy("stem").agg(F.collect_list("item").alias("viable")).where("size(viable) > 1")
+    matched = lookup(grown.where("size(later) > 1"), extensions, ["stem"], spread_by="later")
+    return matched.withColumn("later", F.sort_array(F.array_intersect("viable", "later")))
+
+
 def _extendable(open_sets: DataFrame) -> DataFrame:
     """Keep the rows that can yield a larger set in the next pass, merging baskets that have become equal."""
     return open_sets.where("size(later) > 1").groupBy("stem", "later").agg(F.sum("baskets").alias("baskets"))

@@ -79,7 +79,8 @@ def is_invalid_sale() -> Column:
 
 def transactions_base(bronze: DataFrame) -> DataFrame:
     """Make silver transactions: drop empty quantities and invalid sales, and normalise the keys."""
-    return _normalised(bronze.where("quantity != 0").where(~is_invalid_sale()))
+    plausible = with_clean_keys(bronze.where((F.col("quantity") != 0) & ~is_invalid_sale()))
+    return plausible.withColumns({"is_sale": ~F.col("is_return"), "year_month": month_label("invoice_date")})
 
 
 def conformed_transactions(transactions: DataFrame) -> DataFrame:
@@ -97,9 +98,15 @@ def quarantined_transactions(transactions: DataFrame) -> DataFrame:
 
 def clean_lines(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Take raw lines, batch or streaming, through all three steps."""
+    require_cleanable(raw)
     return conformed_transactions(transactions_base(enrich_lines(raw, keep)))
 
 
+def require_cleanable(raw: DataFrame) -> None:
+    """Refuse raw lines that lack a column without which all of them would be quarantined."""
+    require_columns(raw, dict.fromkeys((*REQUIRED_RAW_COLUMNS, *REQUIRED_VALUES)), "raw lines")
+
+
 def rejected_lines(raw: DataFrame) -> DataFrame:
     """Account for every raw line that does not reach gold, with its ``stage`` and first ``reason``.
 
@@ -127,11 +134,5 @@ def with_clean_keys(lines: DataFrame) -> DataFrame:
     return lines.withColumns(cleaned)
 
 
-def _normalised(bronze: DataFrame) -> DataFrame:
-    return with_clean_keys(bronze).withColumns(
-        {"is_sale": ~F.col("is_return"), "year_month": month_label("invoice_date")}
-    )
-
-
 def _quarantine_rules() -> dict[str, Column]:
     return {f"{name}_null": F.isnull(name) for name in REQUIRED_VALUES}

@@ -1,24 +1,19 @@
 """Company-wide KPIs. The windows here are unpartitioned because they see one row per month."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart import tables
 from tallymart.errors import MissingInput
 from tallymart.functions.dates import month_start
-from tallymart.functions.measures import measures
+from tallymart.functions.measures import TRADING_AMOUNTS, measures
 from tallymart.functions.numbers import exact, growth, ratio_or_zero
 from tallymart.functions.ratios import ratios
 
 
-def trading_amounts() -> list[Column]:
-    """The sums that the company, country and customer tables have in common."""
-    return measures("gmv", "returns_value", "net_sales", "cogs_net", "gp_net", items_sold="units_sold")
-
-
 def company_monthly_kpis(lines: DataFrame) -> DataFrame:
     """Per month: orders, customers, gross and net sales, returns, margin, growth and order value."""
-    months = lines.groupBy("year_month").agg(*measures("orders", customers="buyers"), *trading_amounts())
+    months = lines.groupBy("year_month").agg(*measures("orders", customers="buyers", **TRADING_AMOUNTS))
     return kpis_from_monthly_totals(months)
 
 

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from tallymart import tables
 from tallymart.functions.dates import each_month, month_start
-from tallymart.functions.measures import measures
+from tallymart.functions.measures import TRADING_AMOUNTS, measures
 from tallymart.functions.numbers import floored, growth, ratio_or_zero, share_of, with_doubles
 from tallymart.functions.ratios import ratios
-from tallymart.operators.company import trading_amounts
 from tallymart.scaling.joins import attach
 from tallymart.scaling.staging import materialize
 
@@ -21,7 +20,7 @@ def country_monthly_kpis(lines: DataFrame) -> DataFrame:
 def country_month_totals(lines: DataFrame) -> DataFrame:
     """Exact, unrounded measures per country and month. A month's rows depend on its own lines only."""
     return lines.groupBy("year_month", "country").agg(
-        *measures("orders", "return_units_abs", customers="buyers"), *trading_amounts()
+        *measures("orders", "return_units_abs", customers="buyers", **TRADING_AMOUNTS)
     )
 
 
@@ -41,12 +40,13 @@ def country_kpis(lines: DataFrame) -> DataFrame:
     """Lifetime KPIs per country. A country with negative net sales has no share of the total."""
     countries = materialize(
         lines.groupBy("country").agg(
-            *measures("first_period", "last_period", "orders", "buyers", "return_units_abs"), *trading_amounts()
+            *measures("first_period", "last_period", "orders", "buyers", "return_units_abs", **TRADING_AMOUNTS)
         )
     )
     contribution = floored("net_sales")
     share = ratio_or_zero(contribution, countries.agg(F.sum(contribution)).scalar())
-    return tables.COUNTRY_KPIS.shape(countries.withColumns(ratios("gross_margin_pct") | {"net_sales_share_total": share}))
+    derived = {"net_sales_share_total": share, **ratios("gross_margin_pct")}
+    return tables.COUNTRY_KPIS.shape(countries.withColumns(derived))
 
 
 def country_year_over_year(lines: DataFrame) -> DataFrame:

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from tallymart import tables
 from tallymart.functions.dates import days_between, month_start
-from tallymart.functions.measures import SALE, measures
+from tallymart.functions.measures import SALE, TRADING_AMOUNTS, measures
 from tallymart.functions.numbers import exact, exact_sum, floored, growth, ratio, ratio_or_zero, with_doubles
 from tallymart.functions.ratios import ratios
 from tallymart.functions.text import first_label
-from tallymart.operators.company import trading_amounts
 from tallymart.operators.rfm import with_rfm_scores
 from tallymart.scaling.ranking import top_rows
 from tallymart.scaling.staging import materialize
@@ -20,7 +19,7 @@ CHURN_BANDS = {"Low": 30, "Medium": 90, "High": 180, "Very High": float("inf")}
 
 def customer_activity(lines: DataFrame) -> DataFrame:
     """Exact measures per customer and active month. A month with only returns is active too."""
-    return lines.groupBy("customer_id", "year_month").agg(*measures("orders"), *trading_amounts())
+    return lines.groupBy("customer_id", "year_month").agg(*measures("orders", **TRADING_AMOUNTS))
 
 
 def customer_monthly_kpis(activity: DataFrame) -> DataFrame:
@@ -38,13 +37,13 @@ def customer_monthly_kpis(activity: DataFrame) -> DataFrame:
 
 def customer_snapshot(lines: DataFrame) -> DataFrame:
     """The lifetime purchase profile of each customer, as of the latest sale to anyone."""
-    totals = lines.groupBy("customer_id").agg(*measures("first_purchase", "last_purchase", "orders"), *trading_amounts())
+    totals = lines.groupBy("customer_id").agg(*measures("first_purchase", "last_purchase", "orders", **TRADING_AMOUNTS))
     profiles = with_recency(materialize(with_doubles(totals))).withColumns(ratios("aov", "gross_margin_pct"))
     return profiles.selectExpr(
-        *("customer_id", "first_purchase", "last_purchase", "orders", "items_sold"),
-        *("gmv", "returns_value", "net_sales", "cogs_net", "gp_net AS gross_profit_net"),
-        *("recency_days", "churn_risk AS recency_bucket", "double(orders) AS frequency", "net_sales AS monetary"),
-        *("aov", "gross_margin_pct"),
+        "customer_id", "first_purchase", "last_purchase", "orders", "items_sold",
+        "gmv", "returns_value", "net_sales", "cogs_net", "gp_net AS gross_profit_net",
+        "recency_days", "churn_risk AS recency_bucket", "double(orders) AS frequency", "net_sales AS monetary",
+        "aov", "gross_margin_pct",
     )
 
 
@@ -114,9 +113,8 @@ def repurchase_intervals(lines: DataFrame) -> DataFrame:
     """
     days = lines.where(SALE).select("customer_id", "invoice_date").distinct()
     history = Window.partitionBy("customer_id").orderBy("invoice_date")
-    gaps = days.withColumns(
-        {"gap": days_between(F.lag("invoice_date").over(history), "invoice_date"), "visit": F.row_number().over(history)}
-    )
+    gap = days_between(F.lag("invoice_date").over(history), "invoice_date")
+    gaps = days.withColumns({"gap": gap, "visit": F.row_number().over(history)})
     rhythms = gaps.groupBy("customer_id").agg(
         F.count("*").alias("purchase_days"),
         F.expr("max(if(visit = 2, gap, NULL))").alias("days_to_second"),

@@ -23,7 +23,8 @@ def dim_customer(transactions: DataFrame) -> DataFrame:
         *measures(**CUSTOMER_DATES, **CUSTOMER_AMOUNTS, orders_total="orders")
     )
     countries = most_frequent(transactions, ["customer_id"], "country", "country_mode")
-    return tables.DIM_CUSTOMER.shape(describe_customers(materialize(join_null_safe(totals, countries, ["customer_id"]))))
+    customers = materialize(join_null_safe(totals, countries, ["customer_id"]))
+    return tables.DIM_CUSTOMER.shape(describe_customers(customers))
 
 
 def describe_customers(totals: DataFrame) -> DataFrame:

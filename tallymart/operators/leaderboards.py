@@ -20,9 +20,9 @@ def top_customers_by_country(lines: DataFrame, scored_customers: DataFrame, coun
         best.join(countries, "country")
         .join(scored_customers.select("customer_id", "segment", "churn_risk"), "customer_id")
         .select(
-            *("country", "rank_no", "customer_id", "net_sales", "gp_net", "orders"),
+            "country", "rank_no", "customer_id", "net_sales", "gp_net", "orders",
             share_of("net_sales", "country_sales").alias("country_share"),
-            *("segment", "churn_risk"),
+            "segment", "churn_risk",
         )
     )
 

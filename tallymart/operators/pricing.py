@@ -60,7 +60,7 @@ def price_outliers(lines: DataFrame, prices: DataFrame, factor: int = 3) -> Data
     return (
         lookup(lines.where(SALE), medians, ["stock_code"], spread_by="line_seq")
         .select(
-            *("line_seq", "invoice_no", "stock_code", "unit_price", "median_price"),
+            "line_seq", "invoice_no", "stock_code", "unit_price", "median_price",
             direction.alias("direction"),
             ratio("unit_price", "median_price").alias("price_ratio"),
             F.expr("quantity * (unit_price - median_price) AS sales_at_stake"),
@@ -83,7 +83,7 @@ def price_elasticity(lines: DataFrame, min_lines: int = 30) -> DataFrame:
         F.expr("if(min(y) = max(y), min(y), NULL) AS constant_y"),
     )
     return moments.where(f"line_count >= {min_lines} AND price_count >= 2").selectExpr(
-        *("stock_code", "line_count", "price_count"),
+        "stock_code", "line_count", "price_count",
         "if(constant_y IS NULL, try_divide(covariance, var_x), 0D) AS elasticity",
         "coalesce(constant_y, mean_y - try_divide(covariance, var_x) * mean_x) AS intercept",
         "if(constant_y IS NULL, try_divide(covariance * covariance, var_x * var_y), NULL) AS r_squared",

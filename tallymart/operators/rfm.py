@@ -57,22 +57,14 @@ def approximate_cut_points(profiles: DataFrame, accuracy: int = 10_000) -> DataF
 
 def apply_cut_points(profiles: DataFrame, cut_points: DataFrame, periods: Sequence[str] = ()) -> DataFrame:
     """Add ``r_score``, ``f_score``, ``m_score``, their three-digit ``rfm_score`` and the ``segment``."""
-    cut_names = {(measure, quintile): f"{measure}_cut_{quintile}" for measure in SCORE_COLUMNS for quintile in range(1, 5)}
-    cuts = cut_points.groupBy(*periods).agg(
-        *(
-            F.expr(f"max(if(measure = '{measure}' AND quintile = {quintile}, cut_point, NULL)) AS {name}")
-            for (measure, quintile), name in cut_names.items()
-        )
-    )
-    scores = dict.fromkeys(SCORE_COLUMNS.values(), F.lit(1))
-    for (measure, _), name in cut_names.items():
-        scores[SCORE_COLUMNS[measure]] += F.expr(f"if({SCORED_VALUES[measure]} > {name}, 1L, 0L)")
+    lists = (F.expr(f"collect_list(if(measure = '{name}', cut_point, NULL)) AS {name}") for name in SCORE_COLUMNS)
+    cuts = cut_points.groupBy(*periods).agg(F.struct(*lists).alias("cuts"))
     segment = first_label({name: F.expr(condition) for name, condition in SEGMENTS.items()})
     return (
         attach(profiles, cuts, periods)
-        .withColumns(scores)
+        .withColumns({column: _score(measure) for measure, column in SCORE_COLUMNS.items()})
         .withColumns({"rfm_score": F.expr("100 * r_score + 10 * f_score + m_score"), "segment": segment})
-        .drop(*cut_names.values())
+        .drop("cuts")
     )
 
 
@@ -121,10 +113,16 @@ def _quarter_end_profiles(lines: DataFrame) -> DataFrame:
     )
 
 
+def _score(measure: str) -> Column:
+    positions = range(len(QUINTILE_PERCENTS))
+    points = (f"if({SCORED_VALUES[measure]} > get(cuts.{measure}, {position}), 1, 0)" for position in positions)
+    return F.expr(" + ".join(["1L", *points]))
+
+
 def _scored_values(profiles: DataFrame, periods: Sequence[str]) -> DataFrame:
     """Three rows per customer. One who never bought ties with the longest absent buyer."""
-    longest = profiles.groupBy(*periods).agg(F.max("recency_days").alias("longest_absence"))
-    filled = attach(profiles, longest, periods).withColumn("recency_days", F.coalesce("recency_days", "longest_absence"))
+    longest = profiles.groupBy(*periods).agg(F.max("recency_days").alias("longest"))
+    filled = attach(profiles, longest, periods).withColumn("recency_days", F.coalesce("recency_days", "longest"))
     values = [F.expr(f"cast({value} AS double) AS {measure}") for measure, value in SCORED_VALUES.items()]
     return filled.select(*periods, *values).unpivot(list(periods), list(SCORED_VALUES), "measure", "value")
 

@@ -7,7 +7,7 @@ feeds can come in any order, in any batches and more than once, and the latest v
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart import tables
+from tallymart import folders, tables
 from tallymart.errors import MissingInput
 from tallymart.functions.dates import month_label
 from tallymart.scaling.ranking import top_rows
@@ -45,6 +45,7 @@ class CorrectedLines:
         if not self._table.versions():
             self._table.upsert(_as_stored(raw.withColumns({"was_loaded": F.lit(True), "is_delete": F.lit(False)})), 0)
 
+    @folders.scratch_scope()
     def apply(self, feed: DataFrame) -> None:
         """Insert, update and delete lines as a feed of corrections says."""
         self.commit(self.changes(feed))
@@ -54,13 +55,8 @@ class CorrectedLines:
         if not self._table.versions():
             raise MissingInput(f"{self._location} holds no lines to correct")
         winners = materialize(top_rows(feed, ["line_seq"], [F.desc("corrected_at"), F.desc("correction_id")], 1))
-        # The semi join lets a small feed be broadcast, so that the stored lines need not be shuffled.
-        replaced = (
-            self._table.read()
-            .join(winners, "line_seq", "semi")
-            .selectExpr(
-                "line_seq", "was_loaded", "year_month AS previous_month", "struct(corrected_at, correction_id) AS held"
-            )
+        replaced = self._table.read_matching(winners, ["line_seq"]).selectExpr(
+            "line_seq", "was_loaded", "year_month AS previous_month", "struct(corrected_at, correction_id) AS held"
         )
         newer = (
             winners.join(replaced, "line_seq", "left")

@@ -10,7 +10,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart import tables
+from tallymart import folders, tables
 from tallymart.operators import cleaning, countries
 from tallymart.plans.corrections import CorrectedLines
 from tallymart.scaling.staging import materialize
@@ -40,6 +40,7 @@ def first_build(raw: DataFrame, warehouse: Warehouse) -> None:
     warehouse.write(KPIS, countries.kpis_from_country_totals(totals))
 
 
+@folders.scratch_scope()
 def refresh(feed: DataFrame, warehouse: Warehouse) -> list[str]:
     """Apply a feed of corrections and return the months whose KPIs were replaced.
 

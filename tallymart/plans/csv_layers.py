@@ -2,9 +2,10 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallymart import folders, tables
+from tallymart.errors import MartError
 from tallymart.functions.text import trimmed
 from tallymart.operators import cleaning
 from tallymart.plans import gold, layers
@@ -23,8 +24,13 @@ def enrich_csv(input_location: str, output_folder: str, warehouse: Warehouse) ->
     """Turn CSV exports into the bronze CSV and return it as read back. The warehouse gets the quarantine.
 
     Input and output may be the same folder: the input is parsed into shared scratch space, and whatever
-    cannot be loaded is in the quarantine, before the output is overwritten.
+    cannot be loaded is in the quarantine, before the output is overwritten. Any other folder must be
+    new or hold nothing but an earlier output.
     """
+    spark = warehouse.spark
+    in_place = folders.qualified(spark, input_location) == folders.qualified(spark, output_folder)
+    if not in_place and not all(name.startswith("part-") for name in folders.children(spark, output_folder)):
+        raise MartError(f"{output_folder} holds other files than an earlier output, and will not be overwritten")
     lines = layers.load_exports(input_location, warehouse).lines()
     return _through_csv(cleaning.enrich_lines(lines).drop("line_seq"), output_folder)
 
@@ -49,10 +55,7 @@ def customer_marts_from_csv(
     """
     spark = warehouse.spark
     if folders.exists(spark, snapshot_location) and folders.exists(spark, monthly_location):
-        snapshot, activity = (
-            read_csv_by_name(spark, location, like=tables.CUSTOMER_KPIS).withColumn("customer_id", trimmed("customer_id"))
-            for location in (snapshot_location, monthly_location)
-        )
+        snapshot, activity = _read_customers(spark, snapshot_location), _read_customers(spark, monthly_location)
         gold.store_customer_tables_from(materialize(snapshot), activity, warehouse)
     else:
         log.warning("the silver customer tables are incomplete; computing the customer marts from transactions")
@@ -62,6 +65,11 @@ def customer_marts_from_csv(
     return warehouse.read(tables.CUSTOMER_KPIS)
 
 
+def _read_customers(spark: SparkSession, location: str) -> DataFrame:
+    table = read_csv_by_name(spark, location, like=tables.CUSTOMER_KPIS)
+    return table.withColumn("customer_id", trimmed("customer_id"))
+
+
 def _through_csv(lines: DataFrame, folder: str) -> DataFrame:
     renamed = lines.withColumnsRenamed(HEADER_NAMES)
     write_csv(renamed, folder)

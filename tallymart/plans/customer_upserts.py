@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart import tables
+from tallymart import folders, tables
 from tallymart.errors import MartError
 from tallymart.functions.measures import SALE, measures
 from tallymart.functions.numbers import EXACT_TYPE, exact, total
@@ -51,6 +51,7 @@ class CustomerDimension:
         """The numbers of the loads that the dimension contains."""
         return self._totals.versions()
 
+    @folders.scratch_scope()
     def upsert(self, raw: DataFrame, load: int) -> bool:
         """Merge a load into the dimension. Returns false, and changes nothing, if it was applied before.
 
@@ -96,7 +97,8 @@ class CustomerDimension:
         key = ["customer_id", "invoice_no"]
         orders = transactions.where(f"{SALE} AND invoice_no IS NOT NULL").select(*key).distinct()
         unseen = join_null_safe(orders, self._orders.read(self._orders.versions(before=load)), key, "anti")
-        return self._orders.write(unseen, load).groupBy("customer_id").agg(F.count("*").alias("orders_total"))
+        self._orders.write(unseen, load)
+        return self._orders.read([load]).groupBy("customer_id").agg(F.count("*").alias("orders_total"))
 
     def _add_countries(self, by_country: DataFrame, load: int) -> DataFrame:
         """Update the load's customers' lines per country, and return their usual countries."""
@@ -108,5 +110,5 @@ class CustomerDimension:
     @staticmethod
     def _with_stored(additions: DataFrame, table: UpsertTable, load: int) -> DataFrame:
         """The additions together with what the table held about the same customers before the load."""
-        held = join_null_safe(table.read(before=load), additions.select("customer_id"), ["customer_id"], "semi")
+        held = table.read_matching(additions, ["customer_id"], before=load)
         return held.unionByName(additions, allowMissingColumns=True)

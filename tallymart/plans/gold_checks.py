@@ -34,7 +34,8 @@ def check_gold(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 def reconcile(company: DataFrame, countries: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store and return the monthly reconciliation, logging the largest gap and whether all months pass."""
-    months = warehouse.keep("reports", "net_sales_reconciliation", mart_audits.net_sales_reconciliation(company, countries))
+    compared = mart_audits.net_sales_reconciliation(company, countries)
+    months = warehouse.keep("reports", "net_sales_reconciliation", compared)
     largest_gap, all_ok = mart_audits.reconciliation_verdict(months).first()
     level = logging.INFO if all_ok else logging.ERROR
     log.log(level, "countries against company: largest gap %s, all months pass: %s", largest_gap, all_ok)

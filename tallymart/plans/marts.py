@@ -9,8 +9,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymart import tables
-from tallymart.errors import MartError, require_columns
+from tallymart import folders, tables
+from tallymart.errors import MartError
 from tallymart.operators import cleaning, dimensions, documents
 from tallymart.plans import gold, layers
 from tallymart.scaling.staging import materialize, side_by_side
@@ -51,6 +51,7 @@ def build_marts(
     return build_from_lines(layers.load_raw_lines(input_location, warehouse), warehouse, tasks, catalog, strict)
 
 
+@folders.scratch_scope()
 def build_from_lines(
     raw: DataFrame,
     warehouse: Warehouse,
@@ -63,7 +64,7 @@ def build_from_lines(
     A ``catalog`` supplies the product names. With ``strict``, one incomplete line stops the build before gold.
     """
     tasks = tasks_for(targets)
-    require_columns(raw, dict.fromkeys((*cleaning.REQUIRED_RAW_COLUMNS, *cleaning.REQUIRED_VALUES)), "raw lines")
+    cleaning.require_cleanable(raw)
     transactions = layers.store_transactions(layers.store_bronze(raw, warehouse), warehouse)
     lines = layers.conform(transactions, warehouse, strict)
 

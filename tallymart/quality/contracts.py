@@ -45,8 +45,8 @@ class _Check:
 
 def _monthly_kpi_contract(table: Table, **more) -> Contract:
     undefined_allowed = {
-        *("description_mode", "aov", "gross_margin_pct", "net_sales_mom", "net_sales_share"),
-        *("return_rate_value", "return_rate_units"),
+        "description_mode", "aov", "gross_margin_pct", "net_sales_mom", "net_sales_share",
+        "return_rate_value", "return_rate_units",
     }
     counts = {"orders", "customers", "buyers"}
     return Contract(table.name, table.columns, frozenset(undefined_allowed), frozenset(counts), **more)
@@ -57,8 +57,8 @@ TRANSACTIONS = Contract(
     {
         name: tables.TRANSACTIONS_BASE.columns[name]
         for name in (
-            *("invoice_no", "stock_code", "quantity", "invoice_date", "unit_price", "unit_cost"),
-            *("sales", "cogs", "gross_profit", "is_return", "year_month"),
+            "invoice_no", "stock_code", "quantity", "invoice_date", "unit_price", "unit_cost",
+            "sales", "cogs", "gross_profit", "is_return", "year_month",
         )
     },
     accepts_text=True,

@@ -51,11 +51,7 @@ def nonfinite_audit(marts: Mapping[str, DataFrame], layer: str) -> DataFrame:
     """Count the missing and the infinite values in each ratio column that the tables have."""
 
     def findings(name: str, table: DataFrame) -> DataFrame:
-        counts = [
-            f"struct('{column}', count_if({column} IS NULL OR isnan({column})), count_if(abs({column}) = double('inf')))"
-            for column in RATIO_COLUMNS
-            if column in table.columns
-        ]
+        counts = [_nonfinite_counts(column) for column in RATIO_COLUMNS if column in table.columns]
         finding = "struct<column_name: string, missing_count: bigint, infinite_count: bigint>"
         summary = (table if counts else table.limit(0)).selectExpr(
             "count(*) AS row_count", f"cast(array({', '.join(counts)}) AS array<{finding}>) AS findings"
@@ -92,5 +88,10 @@ def top_returns(countries: DataFrame, count: int = 5) -> DataFrame:
     return largest.select("rank_no", "country", "year_month", "returns_value")
 
 
+def _nonfinite_counts(column: str) -> str:
+    missing, infinite = f"{column} IS NULL OR isnan({column})", f"abs({column}) = double('inf')"
+    return f"struct('{column}', count_if({missing}), count_if({infinite}))"
+
+
 def _stacked(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)

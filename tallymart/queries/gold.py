@@ -71,8 +71,8 @@ def customer_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's recency, frequency and monetary value beside the scores that they earn."""
-    scored = rfm.with_rfm_scores(customer_snapshot(spark, data_dir))
-    return scored.select("customer_id", "recency_days", "frequency", "monetary", *rfm.SCORE_COLUMNS.values(), "rfm_score")
+    profiles = customer_snapshot(spark, data_dir).select("customer_id", "recency_days", "frequency", "monetary")
+    return rfm.with_rfm_scores(profiles).drop("segment")
 
 
 def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:

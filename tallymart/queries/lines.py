@@ -18,7 +18,9 @@ def bronze_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plausible lines, with normalised keys."""
-    return cleaning.transactions_base(bronze_lines(spark, data_dir))
+    raw = raw_lines(spark, data_dir)
+    cleaning.require_cleanable(raw)
+    return cleaning.transactions_base(cleaning.enrich_lines(raw))
 
 
 def conformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ SELECT
         WHEN quantity > 0 AND unit_price <= 0 THEN 'price_not_positive'
         WHEN quantity > 0 AND unit_cost < 0 THEN 'cost_negative'
         WHEN invoice_no IS NULL THEN 'invoice_no_null'
-        WHEN nullif(regexp_replace(stock_code, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'), '') IS NULL THEN 'stock_code_null'
+        WHEN nullif(regexp_replace(stock_code, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'), '') IS NULL
+            THEN 'stock_code_null'
         WHEN invoice_date IS NULL THEN 'invoice_date_null'
         WHEN unit_price IS NULL THEN 'unit_price_null'
         ELSE 'unit_cost_null'

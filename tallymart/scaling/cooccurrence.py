@@ -47,7 +47,7 @@ def _count_with_deferral(members: DataFrame, oversized: DataFrame, min_shared: i
     )
     partners = in_oversized.selectExpr("basket", "item AS partner")
     hits = lookup(probes, partners, ["basket", "partner"], spread_by="item", how="semi")
-    extra = _count(hits.selectExpr("least(item, partner) AS item", "greatest(item, partner) AS partner", "basket").distinct())
+    extra = _count(_smaller_first(hits).distinct())
     return found.join(extra.withColumnRenamed("shared", "extra"), ["item", "partner"], "left").selectExpr(
         "item", "partner", "shared + zeroifnull(extra) AS shared"
     )
@@ -71,11 +71,15 @@ def _across_blocks(blocks: DataFrame) -> DataFrame:
     )
     return (
         earlier.join(blocks.where("block > 0"), ["basket", "block"])
-        .selectExpr("others", "explode(items) AS one")
-        .selectExpr("one", "explode(others) AS other")
-        .selectExpr("least(one, other) AS item", "greatest(one, other) AS partner")
+        .selectExpr("others", "explode(items) AS item")
+        .selectExpr("item", "explode(others) AS partner")
+        .transform(_smaller_first)
     )
 
 
+def _smaller_first(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumns({"item": F.least("item", "partner"), "partner": F.greatest("item", "partner")})
+
+
 def _count(meetings: DataFrame) -> DataFrame:
     return meetings.groupBy("item", "partner").agg(F.count("*").alias("shared"))

@@ -60,9 +60,10 @@ def order_statistics(table: DataFrame, by: Sequence[str], column: str, percents:
         .withColumns({"band_end": F.sum("band_size").over(group.orderBy("band")), "n": F.sum("band_size").over(group)})
         .withColumn("band_start", F.col("band_end") - F.col("band_size"))
     )
-    holds_position = (_position(percent).between(F.col("band_start") - 1, F.col("band_end") - 1) for percent in percents)
+    # A band is needed if it holds the value at a position, or the one after it.
+    is_needed = (_position(percent).between(F.col("band_start") - 1, F.col("band_end") - 1) for percent in percents)
     in_band = Window.partitionBy(*by, "band").orderBy("value")
-    ranked = counts.join(bands.where(reduce(or_, holds_position)), [*by, "band"]).withColumn(
+    ranked = counts.join(bands.where(reduce(or_, is_needed)), [*by, "band"]).withColumn(
         "smaller", F.col("band_start") + F.sum("copies").over(in_band) - F.col("copies")
     )
     return ranked.groupBy(*by).agg(*(_percentile(percent).alias(f"p{percent}") for percent in percents))

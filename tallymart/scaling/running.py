@@ -33,30 +33,23 @@ def with_running(
     Group keys must not be null, and ``order`` must be free of ties within a group.
     """
     sums, maxima = sums or {}, maxima or {}
-    wanted = {name: (F.sum, value) for name, value in sums.items()}
-    wanted |= {name: (F.max, value) for name, value in maxima.items()}
+    values, combiners = {**sums, **maxima}, dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
     piece = [*by, "slice"]
 
-    # Only the first group of a slice can have begun earlier, so at most one row per slice is carried.
     across = Window.partitionBy(*by).orderBy("slice")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    from_earlier = F.struct(*(combine(name).over(earlier).alias(name) for name, combine in combiners.items()))
+    # Only the first group of a slice can have begun earlier, so at most one row per slice is carried.
     carried = (
         slices.groupBy(*piece)
-        .agg(*(combine(value).alias(name) for name, (combine, value) in wanted.items()))
-        .select(
-            *piece,
-            F.row_number().over(across).alias("piece_no"),
-            F.struct(*(combine(name).over(earlier).alias(name) for name, (combine, _) in wanted.items())).alias(
-                "carried"
-            ),
-        )
+        .agg(*(combine(values[name]).alias(name) for name, combine in combiners.items()))
+        .withColumns({"carried": from_earlier, "piece_no": F.row_number().over(across)})
         .where("piece_no > 1")
-        .drop("piece_no")
+        .select(*piece, "carried")
     )
 
     within = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {
-        name: F.zeroifnull(F.sum(value).over(within)) + F.zeroifnull(f"carried.{name}") for name, value in sums.items()
-    }
-    running |= {name: F.greatest(F.max(value).over(within), f"carried.{name}") for name, value in maxima.items()}
-    return slices.join(F.broadcast(carried), piece, "left").withColumns(running).drop("carried")
+    local = {name: combine(values[name]).over(within) for name, combine in combiners.items()}
+    running = {name: F.zeroifnull(local[name]) + F.zeroifnull(f"carried.{name}") for name in sums}
+    running |= {name: F.greatest(local[name], f"carried.{name}") for name in maxima}
+    return slices.join(carried, piece, "left").withColumns(running).drop("carried")

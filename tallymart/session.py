@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A full build generates several hundred classes, many of them shared between tables.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # The JVM never compiles a longer method, so beyond this size fused code is slower than unfused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.ui.enabled": "false",
 }
 

@@ -53,7 +53,8 @@ class Warehouse:
         """Replace some months of a table that is stored by month, leaving the files of the others alone."""
         location = self.location(table.layer, table.name)
         rows = rows.select(*table.columns)
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(location, partitionBy="year_month")
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(location, partitionBy="year_month")
         # A dynamic overwrite does not reach a month that has no rows left.
         for month in set(months) - set(months_in(rows)):
             nothing = rows.drop("year_month").limit(0)

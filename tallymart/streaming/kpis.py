@@ -4,34 +4,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallymart.functions.measures import RETURN, SALE, measures
-from tallymart.functions.numbers import exact_sum
+from tallymart import tables
+from tallymart.functions.measures import RETURN, SALE, TRADING_AMOUNTS
+from tallymart.functions.numbers import EXACT_TYPE, exact_sum
 from tallymart.operators import company, customers
 from tallymart.operators.cleaning import clean_lines
 from tallymart.sources.versioned import UpsertTable
 from tallymart.streaming.job import StreamJob
-from tallymart.streaming.state import upsert_totals
+from tallymart.streaming.state import RunningTotals
 
 
 class CompanyMonthlyKpis(StreamJob):
-    """The monthly company KPIs. A late line counts in the month of its invoice date."""
+    """The monthly company KPIs. A late line counts in its own month and revises the next month's growth."""
 
     name = "company_monthly_kpis"
 
     def sinks(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
-        counts = {"orders": "invoice_no", "customers": "customer_id"}
-        return {"months": upsert_totals(clean_lines(raw), self._months(), company.trading_amounts(), counts)}
+        return {"kpis": self._totals().updates(clean_lines(raw)).foreachBatch(self._process)}
 
     def result(self) -> DataFrame:
-        """The KPI table. Ratios are derived here, so a late line also revises the next month's growth."""
-        return company.kpis_from_monthly_totals(self._months().read())
+        """The KPI table."""
+        return self._kpis().read()
 
-    def _months(self) -> UpsertTable:
-        schema = """
-            year_month string, orders bigint, customers bigint, items_sold double, gmv double,
-            returns_value double, net_sales double, cogs_net double, gp_net double
-        """
-        return UpsertTable(self.spark, self.location("months"), schema, ["year_month"])
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        totals, kpis = self._totals(), self._kpis()
+        totals.upsert(batch, batch_id)
+        current = company.kpis_from_monthly_totals(totals.table.read())
+        kpis.upsert(current.subtract(kpis.read(before=batch_id)), batch_id)
+
+    def _totals(self) -> RunningTotals:
+        amounts = ", ".join(f"{name} {EXACT_TYPE}" for name in TRADING_AMOUNTS)
+        schema = f"year_month string, orders bigint, customers bigint, {amounts}"
+        table = UpsertTable(self.spark, self.location("totals"), schema, ["year_month"])
+        return RunningTotals(table, TRADING_AMOUNTS, distinct={"orders": "invoice_no", "customers": "customer_id"})
+
+    def _kpis(self) -> UpsertTable:
+        return UpsertTable(self.spark, self.location("kpis"), tables.COMPANY_MONTHLY_KPIS.schema, ["year_month"])
 
 
 class CustomerSnapshot(StreamJob):
@@ -40,16 +48,20 @@ class CustomerSnapshot(StreamJob):
     name = "customer_snapshot"
 
     def sinks(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
-        totals = measures("first_purchase", "last_purchase", "gmv", "net_sales")
-        return {"customers": upsert_totals(clean_lines(raw), self._customers(), totals, {"orders": "invoice_no"})}
+        profiles = self._profiles()
+        return {"customers": profiles.updates(clean_lines(raw)).foreachBatch(profiles.upsert)}
 
     def result(self) -> DataFrame:
         """The profiles. Recency is derived here, so it grows for silent customers without a write."""
-        return customers.with_recency(self._customers().read())
+        return customers.with_recency(self._profiles().table.read())
 
-    def _customers(self) -> UpsertTable:
-        schema = "customer_id string, first_purchase date, last_purchase date, orders bigint, gmv double, net_sales double"
-        return UpsertTable(self.spark, self.location("customers"), schema, ["customer_id"])
+    def _profiles(self) -> RunningTotals:
+        schema = """
+            customer_id string, first_purchase date, last_purchase date, orders bigint, gmv double, net_sales double
+        """
+        table = UpsertTable(self.spark, self.location("customers"), schema, ["customer_id"])
+        totals = {name: name for name in ("first_purchase", "last_purchase", "gmv", "net_sales")}
+        return RunningTotals(table, totals, distinct={"orders": "invoice_no"})
 
 
 class DailyCountrySales(StreamJob):

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallymart import folders
 from tallymart.functions.measures import RETURN, SALE, measures
 from tallymart.functions.numbers import EXACT_TYPE
 from tallymart.operators.cleaning import clean_lines
@@ -39,12 +40,14 @@ class ReturnChecks(StreamJob):
         """One verdict per return line of an identified customer."""
         return self._checks().read()
 
+    @folders.scratch_scope()
     def _process(self, raw: DataFrame, batch_id: int) -> None:
         lines = clean_lines(raw).where("customer_id IS NOT NULL")
         purchases, checks = AppendLog(self.spark, self.location("purchases"), _PURCHASES_SCHEMA), self._checks()
         daily = lines.where(SALE).groupBy(*ACCOUNT, F.col("invoice_date").alias("day"))
-        new_purchases = purchases.write(daily.agg(*measures("line_count", "units_sold")), batch_id)
+        purchases.write(daily.agg(*measures("line_count", "units_sold")), batch_id)
 
+        new_purchases = purchases.read([batch_id])
         spans = new_purchases.groupBy(*ACCOUNT).agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
         within_reach = f"return_date BETWEEN first_day AND date_add(last_day, {self.lookback_days})"
         reopened = lookup(checks.read(before=batch_id), spans, ACCOUNT, "return_seq", "semi", within_reach)
@@ -63,7 +66,9 @@ def check_returns(returns: DataFrame, daily_purchases: DataFrame, lookback_days:
 
     Purchase days and return days share one timeline per account, which the calendar bounds.
     """
-    relevant = daily_purchases.join(returns.select(*ACCOUNT).distinct(), list(ACCOUNT), "semi")
+    earliest = returns.agg(F.date_sub(F.min("return_date"), lookback_days)).scalar()
+    accounts = returns.select(*ACCOUNT).distinct()
+    relevant = daily_purchases.where(F.col("day") >= earliest).join(accounts, list(ACCOUNT), "semi")
     return_days = returns.selectExpr(*ACCOUNT, "return_date AS day", "true AS has_return")
     timeline = relevant.unionByName(return_days, allowMissingColumns=True).groupBy(*ACCOUNT, "day")
     timeline = timeline.agg(
@@ -73,7 +78,7 @@ def check_returns(returns: DataFrame, daily_purchases: DataFrame, lookback_days:
     )
     recent = Window.partitionBy(*ACCOUNT).orderBy(F.unix_date("day")).rangeBetween(-lookback_days, 0)
     bought = timeline.select(
-        *(*ACCOUNT, F.col("day").alias("return_date"), "has_return"),
+        *ACCOUNT, F.col("day").alias("return_date"), "has_return",
         F.zeroifnull(F.sum("line_count").over(recent)).alias("purchase_lines"),
         F.zeroifnull(F.sum("units_sold").over(recent)).cast("double").alias("units_bought"),
         F.max(F.expr("if(line_count > 0, day, NULL)")).over(recent).alias("last_sale_date"),

@@ -1,13 +1,16 @@
 """Streaming state for exact distinct counts that stays balanced when one key dominates."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallymart.functions.measures import SALE
+from tallymart import folders
+from tallymart.functions.measures import SALE, measures
 from tallymart.scaling.joins import join_null_safe
+from tallymart.scaling.staging import materialize
 from tallymart.sources.versioned import UpsertTable
 
 
@@ -22,28 +25,34 @@ def sightings(stream: DataFrame, by: Sequence[str], *totals: Column) -> DataFram
     return stream.withColumn("batch_time", F.current_timestamp()).groupBy(*by).agg(in_one_batch_only, *totals)
 
 
-def upsert_totals(
-    lines: DataFrame, table: UpsertTable, totals: Sequence[Column], distinct_in_sales: Mapping[str, str]
-) -> DataStreamWriter:
-    """Keep a table of aggregates per key current, with exact distinct counts over the sale lines.
+@dataclass(frozen=True)
+class RunningTotals:
+    """Keeps a table of measures per key current, with exact distinct counts over the sale lines.
 
-    ``distinct_in_sales`` maps each count's name to the column it counts. Every counted value has a state
-    row of its own, so no key's state grows large, and adds one to the stored count when first seen.
+    ``totals`` maps columns of the table to measures, and ``distinct`` maps columns to what they count. Every
+    counted value has a state row of its own, so no key's state grows large, and it adds one to the stored
+    count when first seen.
     """
-    key = table.key
-    entries = ", ".join(f"'{counter}', if({SALE}, {column}, NULL)" for counter, column in distinct_in_sales.items())
-    stacked = f"stack({len(distinct_in_sales) + 1}, 'totals', '', {entries}) AS (counter, member)"
-    members = lines.selectExpr("*", stacked).where("member IS NOT NULL")
-    updates = sightings(members, [*key, "counter", "member"], *totals)
-    total_names = updates.columns[-len(totals) :]
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.groupBy(*key).agg(
-            *(F.expr(f"max(if(counter = 'totals', {name}, NULL)) AS {name}") for name in total_names),
-            *(F.expr(f"count_if(counter = '{name}' AND is_first_sighting) AS new_{name}") for name in distinct_in_sales),
-        )
-        counted = table.read(before=batch_id).select(*key, *distinct_in_sales)
-        counts = {name: F.expr(f"zeroifnull({name}) + new_{name}") for name in distinct_in_sales}
-        table.upsert(join_null_safe(changed, counted, key).withColumns(counts), batch_id)
-
-    return updates.writeStream.outputMode("update").foreachBatch(upsert)
+
+    table: UpsertTable
+    totals: Mapping[str, str]
+    distinct: Mapping[str, str]
+
+    def updates(self, lines: DataFrame) -> DataStreamWriter:
+        """The stream of changed state rows, whose batches :meth:`upsert` takes."""
+        entries = ["'totals', ''", *(f"'{name}', if({SALE}, {column}, NULL)" for name, column in self.distinct.items())]
+        members = lines.selectExpr("*", f"stack({len(entries)}, {', '.join(entries)}) AS (counter, member)")
+        group = [*self.table.key, "counter", "member"]
+        changed = sightings(members.where("member IS NOT NULL"), group, *measures(**self.totals))
+        return changed.writeStream.outputMode("update")
+
+    @folders.scratch_scope()
+    def upsert(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the keys that a batch has changed. Doing so again for the same batch gives the same table."""
+        key = self.table.key
+        totals = (f"max(if(counter = 'totals', {name}, NULL)) AS {name}" for name in self.totals)
+        arrivals = (f"count_if(counter = '{name}' AND is_first_sighting) AS new_{name}" for name in self.distinct)
+        changed = materialize(batch.groupBy(*key).agg(*map(F.expr, (*totals, *arrivals))))
+        counted = self.table.read_matching(changed, key, before=batch_id).select(*key, *self.distinct)
+        counts = {name: F.expr(f"zeroifnull({name}) + new_{name}") for name in self.distinct}
+        self.table.upsert(join_null_safe(changed, counted, key).withColumns(counts), batch_id)

@@ -21,8 +21,9 @@ class ColumnType:
 
     def convert(self, column: str) -> Column:
         """The named column in this type."""
-        value = F.col(column).cast(self.sql) if self.places is None else round_to(column, self.places)
-        return value.alias(column)
+        if self.places is None:
+            return F.expr(f"cast({column} AS {self.sql}) AS {column}")
+        return round_to(column, self.places).alias(column)
 
 
 TEXT = ColumnType("string")
@@ -54,10 +55,7 @@ class Table:
 
     def shape(self, rows: DataFrame) -> DataFrame:
         """Pick, type and round this table's columns. Operators do this last, after deriving all ratios."""
-        present = dict(rows.dtypes)
-        return rows.select(
-            *(name if kind == ColumnType(present.get(name)) else kind.convert(name) for name, kind in self.columns.items())
-        )
+        return rows.select(*(kind.convert(name) for name, kind in self.columns.items()))
 
     def pad(self, rows: DataFrame) -> DataFrame:
         """Add those of this table's columns that the rows lack, as nulls."""

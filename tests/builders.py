@@ -27,7 +27,8 @@ CORRECTIONS_SCHEMA = "correction_id bigint, corrected_at timestamp_ntz, is_delet
 def arrow_table(schema: str, rows) -> pa.Table:
     """Rows as tuples or dicts, under a schema such as ``"name string, amount double"``."""
     fields = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(","))])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:

@@ -1,6 +1,8 @@
-"""Compare results as bags of rows, and run SQL definitions in DuckDB."""
+"""Run queries and their SQL definitions, and compare results as bags of rows."""
 
 import math
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -16,6 +18,12 @@ DUCKDB_TYPES = {
 }
 
 
+def run_together(run: Callable, cases: Iterable) -> dict[object, Future]:
+    """Run slow cases side by side; on small data they mostly wait. A failure shows when its result is taken."""
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {case: pool.submit(run, case) for case in cases}
+
+
 def run_sql(statement: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
     for table in Path(data_dir).glob("*.parquet"):

@@ -12,6 +12,9 @@ from tests.awkward_data import write_awkward_copy
 
 pytest.register_assert_rewrite("tests.comparison")
 
+# Thousands of tiny jobs gain nothing from the optimising compiler.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,8 +25,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
-            # Thousands of tiny jobs gain nothing from the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -76,5 +78,6 @@ def settings(spark):
 @pytest.fixture
 def as_on_a_cluster(settings):
     """Make small data take the paths of large data: nothing fits a broadcast, and partitions stay apart."""
-    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(large):
         yield

@@ -14,7 +14,7 @@ from tallymart.queries.definitions import definition
 from tallymart.sources import catalog
 from tallymart.sources.warehouse import Warehouse, read_layer
 from tests.builders import conformed, data_files, line, raw
-from tests.comparison import assert_matches_sql, assert_same_rows, by_key, run_sql
+from tests.comparison import assert_matches_sql, assert_same_rows, by_key, run_sql, run_together
 
 GOLD_NAMES = sorted(table.name for written in marts.TASKS.values() for table in written if table.layer == "gold")
 
@@ -33,13 +33,24 @@ def expected(awkward_dir):
 
 
 @pytest.fixture(scope="module")
-def built(spark, awkward_dir, tmp_path_factory):
-    """A warehouse in which an earlier build had stopped in the middle of a file, and the new build's report."""
+def builds_run(spark, awkward_dir, tmp_path_factory):
+    """Each build's warehouse and report. The full build finds a file that an earlier one left unfinished."""
     root = tmp_path_factory.mktemp("built")
-    leftover = root / "gold" / "country_kpis" / "part-00000.parquet"
+    leftover = root / "build_all_marts" / "gold" / "country_kpis" / "part-00000.parquet"
     leftover.parent.mkdir(parents=True)
     leftover.write_bytes(b"PAR1 truncated for the test")
-    return Warehouse(spark, str(root)), builds.build_all_marts(spark, awkward_dir, str(root))
+
+    def run(query):
+        warehouse = Warehouse(spark, str(root / query.__name__))
+        return warehouse, query(spark, awkward_dir, warehouse.root)
+
+    queries = [builds.rebuild_gold_marts, builds.build_all_marts, builds.build_selected_marts, quality.nonfinite_audit]
+    return run_together(run, queries)
+
+
+@pytest.fixture
+def built(builds_run):
+    return builds_run[builds.build_all_marts].result()
 
 
 def test_a_full_build_reports_all_fifteen_tables(built, expected):
@@ -56,8 +67,9 @@ def test_every_stored_table_matches_its_definition(spark, built, awkward_dir):
             assert_matches_sql(stored, definition(name), awkward_dir)
 
 
-def test_selected_tasks_write_their_prerequisites_and_nothing_else(spark, awkward_dir, warehouse, expected):
-    report = by_key(builds.build_selected_marts(spark, awkward_dir, warehouse.root), "table_name")
+def test_selected_tasks_write_their_prerequisites_and_nothing_else(spark, builds_run, expected):
+    warehouse, report = builds_run[builds.build_selected_marts].result()
+    report = by_key(report, "table_name")
     assert {name: (row.task, row.layer, row.requested) for name, row in report.items()} == {
         "transactions_base": ("transactions_base", "silver", False),
         "company_monthly_kpis": ("company_monthly_kpis", "gold", False),
@@ -90,11 +102,11 @@ def test_bad_input_fails_before_anything_is_written(spark, warehouse, tmp_path):
     assert not Path(warehouse.root).exists()
 
 
-def test_a_rebuild_equals_a_first_build_from_the_corrected_lines(spark, awkward_dir, expected, tmp_path):
+def test_a_rebuild_equals_a_first_build_from_the_corrected_lines(builds_run, awkward_dir, expected, tmp_path):
     run_sql(definition("apply_line_corrections"), awkward_dir).write_parquet(str(tmp_path / "invoice_lines.parquet"))
     corrected = defined_tables(str(tmp_path))
     assert_same_rows(
-        builds.rebuild_gold_marts(spark, awkward_dir),
+        builds_run[builds.rebuild_gold_marts].result()[1],
         [
             (name, len(before), control_total(before), len(corrected[name]), control_total(corrected[name]))
             for name, before in expected.items()
@@ -125,7 +137,7 @@ def test_the_gold_check_needs_a_table_but_accepts_an_empty_one(spark, warehouse)
     assert_same_rows(gold_checks.check_gold(warehouse)["table_overview"], [("homemade", 0, 1, None, None, None)])
 
 
-def test_only_silver_leaves_ratios_undefined(spark, awkward_dir, expected):
+def test_only_silver_leaves_ratios_undefined(builds_run, awkward_dir, expected):
     silver = defined_tables(awkward_dir, ["dim_customer", "country_monthly", "customer_monthly", "product_monthly"])
     findings = [
         (name, column, layer, len(table), int(table[column].isna().sum()), 0)
@@ -135,7 +147,7 @@ def test_only_silver_leaves_ratios_undefined(spark, awkward_dir, expected):
         if column in table
     ]
     assert {layer for _, _, layer, _, missing, _ in findings if missing} == {"silver"}
-    assert_same_rows(quality.nonfinite_audit(spark, awkward_dir), findings)
+    assert_same_rows(builds_run[quality.nonfinite_audit].result()[1], findings)
 
 
 def test_publishing_replaces_its_tables_and_leaves_the_others(spark, built, expected, tmp_path):
@@ -164,7 +176,8 @@ def test_a_csv_extract_keeps_its_own_return_flag_and_quarantines_bad_rows(spark,
     assert warehouse.read(tables.RETURNS_BY_PRODUCT).first()[:5] == ("A", 2, 9, 1, 5)
     assert_same_rows(warehouse.read(tables.RETURNS_INVOICES).select("invoice_no", "country"), [("008", "Unspecified")])
     quarantined = spark.read.parquet(warehouse.location("quarantine", "extract_rows"))
-    assert_same_rows(quarantined.select("quantity", "failed_checks"), [("two", ["quantity:type", "invoice_date:not_null"])])
+    failed_checks = ["quantity:type", "invoice_date:not_null"]
+    assert_same_rows(quarantined.select("quantity", "failed_checks"), [("two", failed_checks)])
 
 
 def test_an_extract_without_dates_is_refused(spark, warehouse):

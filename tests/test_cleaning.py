@@ -8,7 +8,7 @@ import pytest
 from tallymart.errors import ContractViolation
 from tallymart.operators import cleaning
 from tallymart.plans import layers
-from tests.builders import frame, line, raw, silver
+from tests.builders import frame, line, raw, silver, worth
 from tests.comparison import assert_same_rows
 
 
@@ -19,11 +19,12 @@ def test_prices_are_rounded_before_they_are_multiplied(spark):
 
 def test_text_input_is_coerced_and_absent_text_columns_are_null(spark):
     schema = "quantity string, invoice_date string, unit_price string, margin_pct string, unit_cost string, till string"
-    enriched = cleaning.enrich_lines(frame(spark, schema, [("2", "12/1/2010 8:26", "2.55", "x", "1", "T"), ("oops",) * 6]))
+    rows = [("2", "12/1/2023 8:05", "2.45", "x", "1", "T"), ("oops",) * 6]
+    enriched = cleaning.enrich_lines(frame(spark, schema, rows))
     assert "till" not in enriched.columns
     assert_same_rows(
         enriched.select("country", "invoice_date", "margin_pct", "sales", "is_return"),
-        [(None, date(2010, 12, 1), None, 5.1, False), (None, None, None, None, False)],
+        [(None, date(2023, 12, 1), None, 4.9, False), (None, None, None, None, False)],
     )
 
 
@@ -33,6 +34,8 @@ def test_raw_lines_without_a_required_column_are_refused(spark):
 
 
 def test_transactions_without_a_required_column_are_refused(spark):
+    with pytest.raises(ContractViolation, match="invoice_no"):
+        cleaning.clean_lines(raw(spark, [line()]).drop("invoice_no"))
     with pytest.raises(ContractViolation, match="sales"):
         cleaning.conformed_transactions(silver(spark, [line()]).drop("sales"))
 
@@ -61,7 +64,7 @@ def test_every_line_is_either_conformed_or_rejected_for_its_first_reason(spark):
 
 
 def test_the_number_of_removed_sales_is_reported(spark, warehouse, caplog):
-    lines = [line(), line(unit_price=0.0), line(unit_cost=-1.0), line(quantity=0.0), line(quantity=-1.0, unit_price=0.0)]
+    lines = [line(), line(unit_price=0.0), line(unit_cost=-1.0), line(quantity=0.0), worth(0)]
     with caplog.at_level(logging.INFO, "tallymart"):
         stored = layers.store_transactions(cleaning.enrich_lines(raw(spark, lines)), warehouse)
     assert stored.count() == 2

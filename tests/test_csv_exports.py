@@ -13,15 +13,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymart import tables
-from tallymart.errors import MissingInput
+from tallymart.errors import MartError, MissingInput
 from tallymart.plans import csv_layers
 from tallymart.queries import exports
 from tallymart.queries.definitions import definition
 from tallymart.sources.csv_records import read_records, split_fields, unquoted
 from tallymart.sources.export_archive import restore_exports
 from tallymart.sources.exports import NULL_TOKENS, STANDARD_HEADER, read_exports
+from tallymart.sources.warehouse import Warehouse
 from tests.builders import frame, write_lines
-from tests.comparison import assert_matches_sql, assert_same_rows, by_key
+from tests.comparison import assert_matches_sql, assert_same_rows, by_key, run_together
 
 HEADER = ",".join(STANDARD_HEADER.values())
 NUMBERS = ("Quantity", "UnitPrice", "MarginPct", "UnitCost")
@@ -55,10 +56,12 @@ def read_plainly(name: str, header: list[str], records: list[list[str]]) -> tupl
         given = {column: text for column, text in zip(header, fields) if text not in NULL_TOKENS}
         lines.append(tuple(typed(column, given.get(column)) for column in standard))
         counts["short"] += len(fields) < len(header)
-        counts.update("numbers" if column in NUMBERS else "dates" for column in given if typed(column, given[column]) is None)
-    drift = [column for column in standard if column not in header], [column for column in header if column not in standard]
+        unreadable = [column for column, text in given.items() if typed(column, text) is None]
+        counts.update("numbers" if column in NUMBERS else "dates" for column in unreadable)
+    missing = [column for column in standard if column not in header]
+    unknown = [column for column in header if column not in standard]
     damage = [counts[kind] for kind in ("empty", "quarantined", "short", "numbers", "dates")]
-    return lines, (name, accepted, *drift, len(records), len(lines), *damage)
+    return lines, (name, accepted, missing, unknown, len(records), len(lines), *damage)
 
 
 @pytest.fixture(scope="module")
@@ -79,10 +82,22 @@ def lines_dir(plainly_read, tmp_path_factory):
     return str(Path(write_lines(tmp_path_factory.mktemp("exported") / "invoice_lines.parquet", lines)).parent)
 
 
-def test_archived_exports_are_read_as_the_csv_module_reads_them(spark, medium_dir, plainly_read, warehouse):
+@pytest.fixture(scope="module")
+def warehouse_of(spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("warehouses")
+    return lambda query: Warehouse(spark, str(root / query.__name__))
+
+
+@pytest.fixture(scope="module")
+def results(spark, medium_dir, warehouse_of):
+    queries = [exports.read_invoice_exports, exports.bronze_csv_enrichment, exports.csv_exports_to_gold]
+    return run_together(lambda query: query(spark, medium_dir, warehouse_of(query).root), queries)
+
+
+def test_archived_exports_are_read_as_the_csv_module_reads_them(spark, results, plainly_read, warehouse_of):
     lines, audits = plainly_read
-    assert_same_rows(exports.read_invoice_exports(spark, medium_dir, warehouse.root), lines)
-    rejected = spark.read.parquet(warehouse.location("quarantine", "rejected_files"))
+    assert_same_rows(results[exports.read_invoice_exports].result(), lines)
+    rejected = spark.read.parquet(warehouse_of(exports.read_invoice_exports).location("quarantine", "rejected_files"))
     assert_same_rows(rejected, [(name, missing) for name, accepted, missing, *_ in audits if not accepted])
 
 
@@ -90,15 +105,15 @@ def test_archived_exports_are_audited(spark, medium_dir, plainly_read):
     assert_same_rows(exports.export_file_audit(spark, medium_dir), plainly_read[1])
 
 
-def test_the_bronze_csv_holds_the_enriched_lines(spark, medium_dir, lines_dir):
+def test_the_bronze_csv_holds_the_enriched_lines(results, lines_dir):
     statement = f"SELECT * EXCLUDE (line_seq) FROM ({definition('enrich_lines')})"
-    assert_matches_sql(exports.bronze_csv_enrichment(spark, medium_dir), statement, lines_dir)
+    assert_matches_sql(results[exports.bronze_csv_enrichment].result(), statement, lines_dir)
 
 
-def test_exports_reach_gold_through_csv_layers(spark, medium_dir, lines_dir, warehouse):
-    kpis = exports.csv_exports_to_gold(spark, medium_dir, warehouse.root)
-    assert_matches_sql(kpis, definition("company_monthly_kpis"), lines_dir)
-    assert_matches_sql(warehouse.read(tables.EXECUTIVE_SUMMARY), definition("executive_summary"), lines_dir)
+def test_exports_reach_gold_through_csv_layers(results, lines_dir, warehouse_of):
+    assert_matches_sql(results[exports.csv_exports_to_gold].result(), definition("company_monthly_kpis"), lines_dir)
+    summary = warehouse_of(exports.csv_exports_to_gold).read(tables.EXECUTIVE_SUMMARY)
+    assert_matches_sql(summary, definition("executive_summary"), lines_dir)
 
 
 def test_records_with_line_breaks_are_found_across_input_splits(spark, settings, tmp_path):
@@ -110,7 +125,8 @@ def test_records_with_line_breaks_are_found_across_input_splits(spark, settings,
             csv.writer(file, quoting=quoting, lineterminator=ending).writerows(rows)
         expected += [(row,) for row in rows]
     with settings({"spark.sql.files.maxPartitionBytes": "2000"}):
-        assert_same_rows(read_records(spark, str(tmp_path)).select(F.transform(split_fields("text"), unquoted)), expected)
+        records = read_records(spark, str(tmp_path))
+    assert_same_rows(records.select(F.transform(split_fields("text"), unquoted)), expected)
 
 
 def test_damage_stays_within_its_record_and_file(spark, tmp_path):
@@ -130,7 +146,7 @@ def test_damage_stays_within_its_record_and_file(spark, tmp_path):
         "no costs.csv": ["InvoiceNo,Quantity,InvoiceDate,UnitPrice", "8,1,2023-01-10,10"],
         "headless.csv": [None, HEADER, record("9")],
     }
-    rows = [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts) if text is not None]
+    rows = [(name, n, text) for name, texts in files.items() for n, text in enumerate(texts) if text is not None]
     archive = frame(spark, "file_name string, record_no bigint, record_text string", rows)
     restore_exports(archive, str(tmp_path / "files"), records_per_part=6)
     parsed = read_exports(spark, str(tmp_path / "files"))
@@ -153,7 +169,8 @@ def test_damage_stays_within_its_record_and_file(spark, tmp_path):
 
 
 def test_enriching_in_place_twice_changes_no_text(spark, warehouse, tmp_path):
-    descriptions = [" padded\t", " ", 'a "b", c', "up\ndown", "dos\r\nline", "mac\rline", "\n", "風 \\", '"', "#1", "x" * 50_000]
+    descriptions = [" padded\t", " ", 'a "b", c', "up\ndown", "dos\r\nline", "mac\rline", "\n"]
+    descriptions += ["風 \\", '"', "#1", "x" * 50_000]
     content = io.StringIO()
     rows = [["#007", "0012", text, "1.5", "5/8/2023 9:05", "1.015", "0042.0", "", "", "3"] for text in descriptions]
     csv.writer(content).writerows([STANDARD_HEADER.values(), *rows])
@@ -174,3 +191,11 @@ def test_enriching_in_place_twice_changes_no_text(spark, warehouse, tmp_path):
 def test_missing_exports_are_an_error(warehouse, tmp_path):
     with pytest.raises(MissingInput):
         csv_layers.enrich_csv(str(tmp_path / "nowhere"), str(tmp_path / "bronze"), warehouse)
+
+
+def test_a_folder_with_other_files_is_not_overwritten(warehouse, tmp_path):
+    export = tmp_path / "export.csv"
+    export.write_text(f"{HEADER}\n{record('1')}\n")
+    with pytest.raises(MartError, match="will not be overwritten"):
+        csv_layers.enrich_csv(str(export), str(tmp_path), warehouse)
+    assert export.exists()

@@ -56,13 +56,15 @@ def test_approximate_scores_are_close_and_their_cut_points_score_later_customers
     size = len(run_sql(definition("customer_snapshot"), medium_dir).fetchall())
     assert len(scored) == size
     recency = -scored.recency_days.fillna(scored.recency_days.max())
-    for values, scores in ((recency, scored.r_score), (scored.frequency, scored.f_score), (scored.monetary, scored.m_score)):
+    for name, values in {"r_score": recency, "f_score": scored.frequency, "m_score": scored.monetary}.items():
+        scores = scored[name]
         share_below, slack = (values.rank(method="min") - 1) / size, 0.01 + 2 / size
         lowest, highest = (np.ceil(5 * (share_below + error)).clip(1, 5) for error in (-slack, slack))
         assert scores.between(lowest, highest).all()
         assert scores.groupby(values).nunique().max() == 1 and scores.groupby(values).min().is_monotonic_increasing
 
     cut_points = spark.read.parquet(warehouse.location("models", "rfm_cut_points"))
-    newcomers = frame(spark, "recency_days bigint, frequency double, monetary double", [(0, 1e6, math.inf), (None, 0, -1)])
+    schema = "recency_days bigint, frequency double, monetary double"
+    newcomers = frame(spark, schema, [(0, 1e6, math.inf), (None, 0, -1)])
     assert cut_points.count() == 12
     assert [row.segment for row in rfm.apply_cut_points(newcomers, cut_points).collect()] == ["Champions", "At Risk"]

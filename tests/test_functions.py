@@ -77,7 +77,8 @@ def test_numbers_are_read_strictly(spark):
 
 
 def test_dates_are_read_strictly(spark):
-    readable = dict.fromkeys(["2023-05-08", "2023-05-08 23:59:59", "5/8/2023 9:05", "05/08/2023 19:05"], date(2023, 5, 8))
+    spellings = ["2023-05-08", "2023-05-08 23:59:59", "5/8/2023 9:05", "05/08/2023 19:05"]
+    readable = dict.fromkeys(spellings, date(2023, 5, 8))
     impossible = ["2023-02-29", "2023-05-08 24:00:00", "13/1/2023 1:00", "0000-01-01"]
     other_forms = ["2023", "2023-5-8", "5/8/2023", "08.05.2023", "45064", " 2023-05-08", "2023-05-08T10:00:00"]
     check(spark, "string", parsing.parse_date("x"), readable | dict.fromkeys(impossible + other_forms))

@@ -76,14 +76,15 @@ def test_churn_bands_include_their_upper_end(spark):
 
 
 def test_lifetime_value_uses_the_last_three_active_months(spark):
-    history = [("a", month, amount) for month, amount in zip(["2020-01", "2021-05", "2023-01", "2023-02"], [100, 10, 20, 30])]
+    history = [("a", "2020-01", 100), ("a", "2021-05", 10), ("a", "2023-01", 20), ("a", "2023-02", 30)]
     activity = frame(spark, ACTIVITY, [*history, ("b", "2023-01", -5), (None, "2023-01", 9)])
     assert_same_rows(customers.customer_clv(activity), [("a", 20.0, 240.0), ("b", -5.0, 0.0)])
 
 
 def test_a_month_without_identified_customers_makes_nobody_churn(spark):
     months = {"X": ["01", "04"], "Y": ["01", "02", "04"], None: ["03"]}
-    activity = frame(spark, ACTIVITY, [(name, f"2023-{month}", 1) for name, active in months.items() for month in active])
+    rows = [(name, f"2023-{month}", 1) for name, active in months.items() for month in active]
+    activity = frame(spark, ACTIVITY, rows)
     by_month = by_key(retention.customer_retention_monthly(activity), "period")
     assert [period.month for period in sorted(by_month)] == [1, 2, 4]
     assert by_month[date(2023, 2, 1)].churned == 1

@@ -94,17 +94,20 @@ def test_demand_forecast_beats_last_month_and_ignores_later_lines(spark, medium_
     assert set(result.index) == set(sales[sales.year_month < str(target)].stock_code)
     assert np.allclose(result[["naive_units", "actual_units"]], units.loc[result.index, [str(target - 1), str(target)]])
     assert (result.forecast_units >= 0).all()
-    assert (result.forecast_units - result.actual_units).abs().sum() < (result.naive_units - result.actual_units).abs().sum()
+    errors = result[["forecast_units", "naive_units"]].sub(result.actual_units, axis="index").abs().sum()
+    assert errors.forecast_units < errors.naive_units
 
     period = target.start_time.date()
-    blind = demand.product_demand_forecast(conformed_lines(spark, medium_dir).where(F.col("invoice_date") < period), period)
+    history = conformed_lines(spark, medium_dir).where(F.col("invoice_date") < period)
+    blind = demand.product_demand_forecast(history, period)
     assert np.allclose(indexed(blind, "stock_code").forecast_units, result.forecast_units)
 
 
 def test_recommendations_are_new_products_and_beat_best_sellers(spark, medium_dir, sales):
     identified = sales.dropna(subset="customer_id")
     is_history = identified.invoice_date <= identified.invoice_date.max() - timedelta(days=90)
-    owned, later = (set(zip(part.customer_id, part.stock_code)) for part in (identified[is_history], identified[~is_history]))
+    pairs = pd.MultiIndex.from_frame(identified[["customer_id", "stock_code"]])
+    owned, later = set(pairs[is_history]), set(pairs[~is_history])
     buyers = identified[is_history].groupby("stock_code").customer_id.nunique()
     best_sellers = list(buyers.sort_values(ascending=False, kind="stable").index)
 
@@ -122,7 +125,8 @@ def test_recommendations_are_new_products_and_beat_best_sellers(spark, medium_di
 
 
 def test_a_customer_who_owns_nearly_everything_gets_what_is_left(spark):
-    history = [line(stock_code=code, customer_id=name) for name, codes in (("all", "ABC"), ("most", "AB")) for code in codes]
+    owned = {"all": "ABC", "most": "AB"}
+    history = [line(stock_code=code, customer_id=name) for name, codes in owned.items() for code in codes]
     later = [line("2023-12-01", stock_code=code, customer_id="most") for code in ("C", "NEW")]
     result = recommendations.product_recommendations(conformed(spark, history + later))
     assert_same_rows(result, [("most", 1, "C", 0.5, True)])
@@ -142,7 +146,8 @@ def test_clusters_are_tighter_than_any_single_score(spark, medium_dir, warehouse
     assert np.allclose(result.distance, distances[range(len(result)), result.cluster_no - 1])
     assert (distances.argmin(axis=1) + 1 == result.cluster_no).mean() >= 0.95
     for score in ("r_score", "f_score", "m_score"):
-        assert (result.distance**2).sum() < ((points - points.groupby(buyers[score]).transform("mean")) ** 2).sum().sum()
+        offsets = points - points.groupby(buyers[score]).transform("mean")
+        assert (result.distance**2).sum() < (offsets**2).sum().sum()
 
     stored = PipelineModel.load(warehouse.location("models", "customer_clusters"))
     again = stored.transform(gold.customer_snapshot(spark, medium_dir).where("orders > 0 AND customer_id IS NOT NULL"))

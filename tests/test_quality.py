@@ -62,7 +62,8 @@ def test_built_gold_tables_fail_only_on_the_anonymous_customer(spark, small_dir)
     findings = by_key(quality.gold_contract_violations(spark, small_dir), "table_name", "column_name", "check_name")
     months = run_sql(definition("customer_monthly_kpis"), small_dir).df()
     failed = {key: (row.rows_checked, row.failures) for key, row in findings.items() if not row.passed}
-    assert failed == {("customer_monthly_kpis", "customer_id", "not_null"): (len(months), months.customer_id.isna().sum())}
+    anonymous = months.customer_id.isna().sum()
+    assert failed == {("customer_monthly_kpis", "customer_id", "not_null"): (len(months), anonymous)}
     assert len(findings) == 51
 
 

@@ -87,7 +87,8 @@ def test_attach_gives_every_row_the_summary(spark):
 def test_shared_baskets_equal_counting_every_pair(spark, min_shared, block_size):
     chance = random.Random(3)
     baskets = [chance.sample(range(40), size) for size in [40, 33, 20, 12, 9, 9, 6, 5] + [1, 2, 3, 4] * 40]
-    members = frame(spark, "basket bigint, item bigint", [(n, item) for n, items in enumerate(baskets) for item in items])
+    rows = [(number, item) for number, items in enumerate(baskets) for item in items]
+    members = frame(spark, "basket bigint, item bigint", rows)
     counts = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
     expected = [(*pair, shared) for pair, shared in counts.items() if shared >= min_shared]
     assert_same_rows(shared_baskets(members, min_shared, block_size), expected)
@@ -112,6 +113,15 @@ def test_staged_results_lie_in_the_shared_checkpoint_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in staged.inputFiles())
 
 
+def test_a_scope_removes_what_was_staged_in_it_and_nothing_else(spark):
+    outside = materialize(spark.range(1)).inputFiles()
+    with folders.scratch_scope():
+        (inside,) = side_by_side(spark, [lambda: materialize(spark.range(1)).inputFiles()])
+        assert all(folders.exists(spark, path) for path in inside)
+    assert not any(folders.exists(spark, path) for path in inside)
+    assert all(folders.exists(spark, path) for path in outside)
+
+
 def test_side_by_side_keeps_order_and_finishes_the_others_when_one_fails(spark):
     assert side_by_side(spark, [spark.range(size).count for size in (3, 1, 2)]) == [3, 1, 2]
     finished = []

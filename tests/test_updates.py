@@ -67,7 +67,8 @@ def test_corrections_may_come_late_and_twice(spark, warehouse):
 
 
 def test_a_refresh_replaces_only_what_changed_even_after_a_stop(spark, warehouse, monkeypatch):
-    country_refresh.first_build(raw(spark, [worth(10 * month, f"2023-0{month}-05") for month in range(1, 6)]), warehouse)
+    lines = [worth(10 * month, f"2023-0{month}-05") for month in range(1, 6)]
+    country_refresh.first_build(raw(spark, lines), warehouse)
     location = Path(warehouse.location(country_refresh.KPIS.layer, country_refresh.KPIS.name))
     untouched = {month: data_files(location / f"year_month=2023-0{month}") for month in (1, 4, 5)}
     february_vanishes = frame(spark, CORRECTIONS_SCHEMA, [correction(1, 2, "2023-09-01", None)])
@@ -84,7 +85,8 @@ def test_a_refresh_replaces_only_what_changed_even_after_a_stop(spark, warehouse
     assert country_refresh.refresh(february_vanishes, warehouse) == ["2023-02", "2023-03"]
     rebuilt = countries.country_monthly_kpis(cleaning.clean_lines(CorrectedLines(warehouse).read()))
     assert_same_rows(warehouse.read(country_refresh.KPIS), rebuilt)
-    assert all(files and data_files(location / f"year_month=2023-0{month}") == files for month, files in untouched.items())
+    for month, files in untouched.items():
+        assert files and data_files(location / f"year_month=2023-0{month}") == files
 
     everything = data_files(warehouse.root)
     assert country_refresh.refresh(february_vanishes, warehouse) == []

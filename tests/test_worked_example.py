@@ -8,7 +8,7 @@ from tallymart.operators import company, countries, customers, dimensions, produ
 from tests.builders import conformed, line
 from tests.comparison import assert_same_rows, by_key
 
-COLUMNS = ("invoice_no", "stock_code", "description", "quantity", "day", "unit_price", "unit_cost", "customer_id", "country")
+COLUMNS = "invoice_no stock_code description quantity day unit_price unit_cost customer_id country".split()
 ROWS = [
     ("100", "A", "Alpha", 5, "2021-01-05", 20, 12, "C1", "UK"),
     ("101", "A", "Alpha", -2, "2021-02-02", 20, 12, "C1", "UK"),
@@ -34,7 +34,8 @@ def test_company_months_and_their_summary(lines):
 
 
 def test_a_country_counts_each_buyer_once_over_all_months(lines):
-    assert_same_rows(countries.country_kpis(lines).select("country", "buyers"), [("UK", 2), ("France", 1), ("Unspecified", 0)])
+    buyers = countries.country_kpis(lines).select("country", "buyers")
+    assert_same_rows(buyers, [("UK", 2), ("France", 1), ("Unspecified", 0)])
 
 
 def test_a_country_month_shows_its_returned_units(lines):
@@ -44,9 +45,8 @@ def test_a_country_month_shows_its_returned_units(lines):
 
 def test_a_product_counts_each_buyer_once_and_ties_are_classed_by_code(lines):
     kpis = products.product_kpis(lines, dimensions.product_names(lines))
-    assert_same_rows(
-        kpis.select("stock_code", "description_mode", "buyers"), [("A", "Alpha", 1), ("B", "Beta", 2), ("C", "Gamma", 0)]
-    )
+    buyers = kpis.select("stock_code", "description_mode", "buyers")
+    assert_same_rows(buyers, [("A", "Alpha", 1), ("B", "Beta", 2), ("C", "Gamma", 0)])
     assert_same_rows(products.product_abc(kpis), [("B", "A", 0.375), ("A", "A", 0.6875), ("C", "C", 1.0)])
 
 
