@@ -9,7 +9,7 @@ from tallymart.functions.measures import measures
 from tallymart.functions.numbers import ratio, ratio_or_zero, round_to
 from tallymart.functions.text import product_code, trimmed
 from tallymart.scaling.joins import attach, join_null_safe
-from tallymart.scaling.ranking import most_frequent
+from tallymart.scaling.ranking import most_frequent, order_statistics
 from tallymart.scaling.staging import materialize
 
 # The customer dimension's dates and amounts, with the measure behind each. Returns count in all of them.
@@ -60,13 +60,10 @@ def product_names(transactions: DataFrame) -> DataFrame:
 
 
 def product_prices(transactions: DataFrame) -> DataFrame:
-    """Each product's exact median and 95th percentile price, every line counting once.
-
-    Lines are first counted per price in cents, so even a best seller comes down to its price list.
-    """
-    price_list = transactions.groupBy("stock_code", "unit_price").agg(F.count("*").alias("lines"))
-    quantiles = F.percentile("unit_price", [0.5, 0.95], F.col("lines"))
-    return price_list.groupBy("stock_code").agg(quantiles[0].alias("median_price"), quantiles[1].alias("p95_price"))
+    """Each product's exact median and 95th percentile price, every line counting once."""
+    return order_statistics(transactions, ["stock_code"], "unit_price", [50, 95]).selectExpr(
+        "stock_code", "p50.interpolated AS median_price", "p95.interpolated AS p95_price"
+    )
 
 
 def catalog_names(catalog: DataFrame) -> DataFrame:

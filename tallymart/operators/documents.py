@@ -7,7 +7,9 @@ from tallymart import tables
 from tallymart.functions.dates import month_label
 from tallymart.functions.measures import RETURN, SALE, measures
 from tallymart.functions.numbers import TICKS_PER_UNIT, ticks
+from tallymart.scaling.staging import materialize
 
+AMOUNTS = ("quantity", "sales", "cogs", "gross_profit")
 # A double holds four decimals up to 2e11. Larger lines than this stay apart, so as not to swamp the others.
 MAX_MERGED_AMOUNT = 1_000_000
 
@@ -19,7 +21,13 @@ def invoices_fact(transactions: DataFrame) -> DataFrame:
 
 def credit_notes_fact(transactions: DataFrame) -> DataFrame:
     """One row per invoice number with return lines; the totals keep their sign."""
-    return tables.CREDIT_NOTES_FACT.shape(_signed_totals(transactions.where(RETURN)))
+    return tables.CREDIT_NOTES_FACT.shape(_signed_totals(staged_returns(transactions)))
+
+
+def staged_returns(lines: DataFrame) -> DataFrame:
+    """The return lines, stored: they are few, so reading them twice costs less than finding them twice."""
+    header = ("line_seq", "invoice_no", "invoice_date", "customer_id", "country", "stock_code", "is_return")
+    return materialize(lines.where(RETURN).select(*header, *AMOUNTS))
 
 
 def per_document(lines: DataFrame, *totals: Column) -> DataFrame:
@@ -37,12 +45,11 @@ def condensed_lines(lines: DataFrame) -> DataFrame:
     Company, country and customer tables come out the same from these rows, which are several times
     fewer. Lines of opposite sign stay apart, so that absolute amounts still add up.
     """
-    amounts = ("quantity", "sales", "cogs", "gross_profit")
     header = ("invoice_no", "invoice_date", "year_month", "customer_id", "country", "is_return")
     largest = "greatest(abs(quantity), abs(sales), abs(cogs))"
     kept_apart = map(F.expr, ("sales < 0", "cogs < 0", f"if({largest} > {MAX_MERGED_AMOUNT}, {largest}, 0)"))
-    sums = ((F.sum(ticks(name)) / TICKS_PER_UNIT).alias(name) for name in amounts)
-    return lines.groupBy(*header, *kept_apart).agg(*sums).select(*header, *amounts)
+    sums = ((F.sum(ticks(name)) / TICKS_PER_UNIT).alias(name) for name in AMOUNTS)
+    return lines.groupBy(*header, *kept_apart).agg(*sums).select(*header, *AMOUNTS)
 
 
 def _signed_totals(lines: DataFrame) -> DataFrame:

@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from tallymart import tables
 from tallymart.functions.dates import month_start
-from tallymart.functions.measures import RETURN, measures
+from tallymart.functions.measures import measures
 from tallymart.functions.ratios import ratios
-from tallymart.operators.documents import per_document
+from tallymart.operators.documents import per_document, staged_returns
 from tallymart.scaling.ranking import most_frequent
 
 
 def returns_invoices(lines: DataFrame) -> DataFrame:
     """Returned units, value and cost per credit note."""
-    notes = per_document(lines.where(RETURN), *measures(items_distinct="products"), *_returned())
+    notes = per_document(staged_returns(lines), *measures(items_distinct="products"), *_returned())
     return tables.RETURNS_INVOICES.shape(notes.withColumn("period", F.trunc("invoice_date", "month")))
 
 

@@ -48,7 +48,7 @@ def exact_cut_points(profiles: DataFrame, periods: Sequence[str] = ()) -> DataFr
     return _one_row_per_cut(statistics, F.array(*(f"p{percent}.lower" for percent in QUINTILE_PERCENTS)), periods)
 
 
-def approximate_cut_points(profiles: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approximate_cut_points(profiles: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Like :func:`exact_cut_points`, but from a sketch whose rank error is at most ``1 / accuracy``."""
     quantiles = F.percentile_approx("value", [percent / 100 for percent in QUINTILE_PERCENTS], accuracy)
     sketched = _scored_values(profiles, []).groupBy("measure").agg(quantiles.alias("cuts"))

@@ -8,6 +8,8 @@ from tallymart.functions.measures import SALE
 
 LINE_AMOUNTS = ("sales", "cogs", "gross_profit")
 PROBABILITIES = (0.01, 0.25, 0.5, 0.75, 0.95, 0.99)
+# Every input task yields a quantile sketch per month. They are merged in this many shares first, not all in one.
+MERGE_TASKS = 64
 
 
 def buyer_sketches(lines: DataFrame, precision: int = 15) -> DataFrame:
@@ -34,21 +36,26 @@ def buyer_rollups(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_amount_quantiles(bronze: DataFrame, accuracy: int = 5_000) -> DataFrame:
-    """Quantiles of line sales, cost and profit, per month and for ``all``, within ``1 / accuracy`` by rank."""
-    summaries = [
-        F.struct(
-            F.count(name).alias("value_count"), F.percentile_approx(name, PROBABILITIES, accuracy).alias("estimates")
-        ).alias(name)
-        for name in LINE_AMOUNTS
-    ]
-    return (
-        bronze.select(F.explode(F.array(month_label("invoice_date"), F.lit("all"))).alias("year_month"), *LINE_AMOUNTS)
-        .where("year_month IS NOT NULL")
-        .groupBy("year_month")
-        .agg(*summaries)
-        .unpivot("year_month", LINE_AMOUNTS, "measure", "summary")
-        .select("*", F.posexplode("summary.estimates").alias("position", "estimate"))
-        .withColumn("probability", F.get(F.lit(list(PROBABILITIES)), "position"))
-        .select("measure", "year_month", "probability", "summary.value_count", "estimate")
+def approx_amount_quantiles(bronze: DataFrame, sketch_size: int = 8192) -> DataFrame:
+    """Quantiles of line sales, cost and profit, per month and for ``all``, from KLL sketches.
+
+    With the default size, an estimate's rank errs by less than 0.04% in 99 cases of 100.
+    """
+    share = (F.spark_partition_id() % MERGE_TASKS).alias("share")
+    shares = (
+        bronze.select(month_label("invoice_date").alias("month"), share, *LINE_AMOUNTS)
+        .groupBy("month", "share")
+        .agg(*(F.kll_sketch_agg_double(name, sketch_size).alias(name) for name in LINE_AMOUNTS))
+    )
+    merged = (
+        shares.unpivot("month", LINE_AMOUNTS, "measure", "sketch")
+        .withColumn("year_month", F.explode(F.array("month", F.lit("all"))))
+        .where(F.isnotnull("year_month") & (F.kll_sketch_get_n_double("sketch") > 0))
+        .groupBy("measure", "year_month")
+        .agg(F.kll_merge_agg_double("sketch", sketch_size).alias("sketch"))
+    )
+    probabilities = F.lit(list(PROBABILITIES))
+    estimates = F.map_from_arrays(probabilities, F.kll_sketch_get_quantile_double("sketch", probabilities))
+    return merged.select("*", F.explode(estimates).alias("probability", "estimate")).select(
+        "measure", "year_month", "probability", F.kll_sketch_get_n_double("sketch").alias("value_count"), "estimate"
     )

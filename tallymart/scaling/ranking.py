@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions import ColumnOrName
+from tallymart.scaling.joins import join_null_safe
 
 # Values are banded on a logarithmic scale; one band spans 0.4% of its values' magnitude.
 BANDS_PER_LOG_UNIT = 256
@@ -37,7 +38,7 @@ def top_rows(table: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName],
 
 
 def order_statistics(table: DataFrame, by: Sequence[str], column: str, percents: Sequence[int]) -> DataFrame:
-    """Locate exact percentiles of a numeric column in a few large groups with non-null keys.
+    """Locate exact percentiles of a numeric column in groups of any size.
 
     Percentile p lies at the zero-based position p% * (n - 1) of a group's n sorted non-null values.
     The result has one row per group and one struct ``p<percent>`` per percentile: ``lower`` is the value
@@ -48,10 +49,10 @@ def order_statistics(table: DataFrame, by: Sequence[str], column: str, percents:
     band = F.floor(F.signum("value") * F.log1p(F.abs("value")) * BANDS_PER_LOG_UNIT)
     counts = (
         table.select(*by, F.col(column).alias("value"))
-        .dropna()
+        .dropna(subset="value")
         .groupBy(*by, "value")
         .agg(F.count("*").alias("copies"))
-        .withColumn("band", F.coalesce(band, F.lit(0)))
+        .withColumn("band", band)
     )
     group = Window.partitionBy(*by)
     bands = (
@@ -63,7 +64,7 @@ def order_statistics(table: DataFrame, by: Sequence[str], column: str, percents:
     # A band is needed if it holds the value at a position, or the one after it.
     is_needed = (_position(percent).between(F.col("band_start") - 1, F.col("band_end") - 1) for percent in percents)
     in_band = Window.partitionBy(*by, "band").orderBy("value")
-    ranked = counts.join(bands.where(reduce(or_, is_needed)), [*by, "band"]).withColumn(
+    ranked = join_null_safe(counts, bands.where(reduce(or_, is_needed)), [*by, "band"], "inner").withColumn(
         "smaller", F.col("band_start") + F.sum("copies").over(in_band) - F.col("copies")
     )
     return ranked.groupBy(*by).agg(*(_percentile(percent).alias(f"p{percent}") for percent in percents))

@@ -51,6 +51,19 @@ def test_amount_quantiles_are_within_a_thousandth_by_rank(spark, medium_dir):
         assert (values <= row.estimate).sum() >= (probability - 0.001) * len(values) - 1
 
 
+def test_quantile_sketches_stay_accurate_when_merged_from_many_tasks(spark):
+    size = 1_000_000
+    lines = spark.range(size, numPartitions=70).selectExpr(
+        "date_add(DATE '2023-01-01', int(id % 59)) AS invoice_date",
+        "double(id) AS sales",
+        "double(NULL) AS cogs",
+        "double(NULL) AS gross_profit",
+    )
+    overall = sketches.approx_amount_quantiles(lines).where("year_month = 'all'").collect()
+    assert [(row.measure, row.value_count) for row in overall] == [("sales", size)] * len(sketches.PROBABILITIES)
+    assert all(abs(row.estimate / size - row.probability) < 0.001 for row in overall)
+
+
 def test_approximate_scores_are_close_and_their_cut_points_score_later_customers(spark, medium_dir, warehouse):
     scored = estimates.approx_rfm_scores(spark, medium_dir, warehouse.root).toPandas()
     size = len(run_sql(definition("customer_snapshot"), medium_dir).fetchall())

@@ -6,6 +6,7 @@ import pytest
 
 from tallymart.errors import MissingInput
 from tallymart.operators import company, countries, customers, documents, monthly, products, retention, returns, rfm
+from tallymart.queries.lines import conformed_lines
 from tests.builders import conformed, frame, line, silver, worth
 from tests.comparison import assert_same_rows, by_key
 
@@ -93,3 +94,20 @@ def test_a_month_without_identified_customers_makes_nobody_churn(spark):
     matrix = retention.activity_matrix(activity)
     assert matrix.columns == ["customer_id", "2023-01", "2023-02", "2023-04"]
     assert_same_rows(matrix, [("X", 1, 0, 1), ("Y", 1, 1, 1)])
+
+
+def test_condensed_lines_give_the_same_kpis_beside_a_barcode_scanned_as_a_quantity(spark):
+    ordinary = [line(quantity=quantity, unit_price=price) for quantity in (0.25, -1.0) for price in (0.07, 3.33, -4.0)]
+    mistake = [line(quantity=quantity, unit_price=512.0) for quantity in (4006381333931.0, -4006381333931.0)]
+    lines = conformed(spark, ordinary * 3 + mistake)
+    condensed = documents.condensed_lines(lines)
+    assert condensed.count() == 5
+    assert company.company_monthly_kpis(lines).first().net_sales == 4.35
+    for operator in (company.company_monthly_kpis, company.revenue_monthly):
+        assert operator(condensed).collect() == operator(lines).collect()
+
+
+def test_unrounded_sums_are_identical_however_the_lines_are_split(spark, awkward_dir):
+    lines = conformed_lines(spark, awkward_dir)
+    whole, split = (customers.customer_snapshot(each).collect() for each in (lines, lines.repartition(7)))
+    assert set(whole) == set(split)
