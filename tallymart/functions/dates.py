@@ -3,12 +3,12 @@
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
-from tallymart.functions import ColumnOrName
+from tallymart.functions import ColumnOrName, as_column
 
 
 def month_label(day: ColumnOrName) -> Column:
-    """The month of a date as ``yyyy-MM``."""
-    return F.date_format(day, "yyyy-MM")
+    """The month of a date as ``yyyy-MM``, without the detour through a timestamp that ``date_format`` takes."""
+    return F.substring_index(as_column(day).cast("string"), "-", 2)
 
 
 def month_start(label: ColumnOrName) -> Column:

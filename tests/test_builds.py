@@ -67,6 +67,15 @@ def test_every_stored_table_matches_its_definition(spark, built, awkward_dir):
             assert_matches_sql(stored, definition(name), awkward_dir)
 
 
+def test_sorted_tables_are_in_order_across_their_files(built):
+    def stored(layer: str, name: str) -> pd.DataFrame:
+        return pd.concat(map(pd.read_parquet, sorted(Path(built[0].location(layer, name)).glob("*.parquet"))))
+
+    *codes, last = stored("silver", "dim_product").stock_code
+    assert codes == sorted(codes) and last is None
+    assert all(stored("gold", name).net_sales.is_monotonic_decreasing for name in ("country_kpis", "product_kpis"))
+
+
 def test_selected_tasks_write_their_prerequisites_and_nothing_else(spark, builds_run, expected):
     warehouse, report = builds_run[builds.build_selected_marts].result()
     report = by_key(report, "table_name")

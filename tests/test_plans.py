@@ -10,6 +10,7 @@ from tallymart.operators import company, customers, dimensions, documents, month
 from tallymart.plans.corrections import CorrectedLines
 from tallymart.queries import analysis, gold
 from tallymart.queries.lines import conformed_lines
+from tallymart.sources.versioned import UpsertTable
 from tests.builders import line, raw
 
 
@@ -62,3 +63,9 @@ def test_reading_some_months_of_stored_lines_skips_the_other_files(spark, wareho
     stored = CorrectedLines(warehouse)
     stored.load(raw(spark, [line(), line("2023-02-01")]))
     assert re.search(r"PartitionFilters: .*year_month.*2023-02", plan(stored.read(months=["2023-02"])))
+
+
+def test_a_table_without_any_step_yet_is_not_joined_at_all(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "id bigint", ["id"])
+    assert "Join" not in plan(table.read_matching(spark.range(10), ["id"]))
+    assert "Join" not in plan(spark.range(10).subtract(table.read()))

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallymart import folders
+from tallymart.errors import MartError
 from tallymart.scaling.components import connected_components
 from tallymart.scaling.cooccurrence import shared_baskets
 from tallymart.scaling.joins import attach, join_null_safe, lookup
@@ -113,6 +115,12 @@ def test_staged_results_lie_in_the_shared_checkpoint_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in staged.inputFiles())
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(MartError, match=folders.CHECKPOINT_SETTING):
+        folders.scratch(SimpleNamespace(conf={}, sparkContext=context), "stage")
+
+
 def test_a_scope_removes_what_was_staged_in_it_and_nothing_else(spark):
     outside = materialize(spark.range(1)).inputFiles()
     with folders.scratch_scope():
