@@ -98,8 +98,13 @@ def quarantined_transactions(transactions: DataFrame) -> DataFrame:
 
 def clean_lines(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Take raw lines, batch or streaming, through all three steps."""
+    return conformed_transactions(silver_lines(raw, keep))
+
+
+def silver_lines(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Take raw lines through the first two steps."""
     require_cleanable(raw)
-    return conformed_transactions(transactions_base(enrich_lines(raw, keep)))
+    return transactions_base(enrich_lines(raw, keep))
 
 
 def require_cleanable(raw: DataFrame) -> None:

@@ -1,13 +1,12 @@
 """Precomputed views with exact distinct counts, which a dashboard cannot add up by itself."""
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions.measures import SALE, measures
 from tallymart.functions.numbers import ratio_or_zero, total, with_doubles
 from tallymart.functions.ratios import ratios
+from tallymart.operators.products import ABC_CLASSES
 from tallymart.scaling.joins import lookup
 from tallymart.scaling.staging import materialize
 
@@ -19,22 +18,14 @@ COUNTED = {"orders": "invoice_no", "customers": "customer_id"}
 def kpi_cube(lines: DataFrame, classes: DataFrame) -> DataFrame:
     """KPIs for every combination of month, country and ABC class; a null dimension means all.
 
-    Lines are reduced to the finest cells, and to each cell's distinct members, before they fan out
-    into the eight levels.
+    Lines are reduced to cells, and to each cell's distinct members, before they fan out into the levels.
     """
     classed = lookup(lines, classes.select("stock_code", "abc"), ["stock_code"], spread_by="line_seq")
     amounts = ("gmv", "net_sales", "gp_net")
     finest = classed.groupBy(*CUBE_DIMENSIONS).agg(*measures(*amounts))
     sums = finest.cube(*CUBE_DIMENSIONS).agg(*(F.sum(name).alias(name) for name in amounts))
-    counts = (
-        _members(classed, *CUBE_DIMENSIONS)
-        .groupingSets(_levels_within("counter", "member"), *CUBE_DIMENSIONS, "counter", "member")
-        .agg(F.lit(1).alias("step"))
-        .groupBy(*CUBE_DIMENSIONS)
-        .agg(*_summed_steps())
-    )
     cells = (
-        sums.unionByName(counts, allowMissingColumns=True)
+        sums.unionByName(_distinct_counts_cube(classed), allowMissingColumns=True)
         .groupBy(*CUBE_DIMENSIONS)
         .agg(*(total(name).alias(name) for name in (*COUNTED, *amounts)))
         .selectExpr(*CUBE_DIMENSIONS, *COUNTED, "gmv", "abs(net_sales - gmv) AS returns_value", "net_sales", "gp_net")
@@ -53,6 +44,7 @@ def daily_trailing_kpis(lines: DataFrame, days: int = 30) -> DataFrame:
     next_sale = F.lead("invoice_date").over(Window.partitionBy("counter", "member").orderBy("invoice_date"))
     steps = (
         _members(lines, "invoice_date")
+        .distinct()
         .withColumn("leaves_on", F.least(next_sale, F.date_add("invoice_date", days)))
         .selectExpr("counter", "stack(2, invoice_date, 1, leaves_on, -1) AS (invoice_date, step)")
         .groupBy("invoice_date")
@@ -76,16 +68,31 @@ def daily_trailing_kpis(lines: DataFrame, days: int = 30) -> DataFrame:
     )
 
 
+def _distinct_counts_cube(classed: DataFrame) -> DataFrame:
+    """Orders and customers at all levels. A member's classes are flags on one row, so it fans out only four ways."""
+    place, member = ["year_month", "country"], ["counter", "member"]
+    levels = [[*level, *member] for level in (place, place[:1], place[1:], [])]
+    flagged = _members(classed, *CUBE_DIMENSIONS).withColumns({name: F.col("abc") == name for name in ABC_CLASSES})
+    in_class = [F.max(name).alias(name) for name in ABC_CLASSES]
+    return (
+        flagged.groupBy(*place, *member)
+        .agg(*in_class)
+        .groupingSets(levels, *place, *member)
+        .agg(*in_class)
+        .groupBy(*place, "counter")
+        .agg(F.count("*").alias("all"), *(F.count_if(name).alias(name) for name in ABC_CLASSES))
+        .unpivot([*place, "counter"], ["all", *ABC_CLASSES], "abc", "step")
+        .where("step > 0")
+        .groupBy(*place, F.nullif("abc", F.lit("all")).alias("abc"))
+        .agg(*_summed_steps())
+    )
+
+
 def _members(lines: DataFrame, *cell: str) -> DataFrame:
-    """The distinct invoices and identified customers of each cell's sales, as ``counter`` and ``member``."""
+    """The invoice and the identified customer of each sale line, as ``counter`` and ``member``."""
     counted = [F.col(column).alias(counter) for counter, column in COUNTED.items()]
-    return lines.where(SALE).unpivot(cell, counted, "counter", "member").where("member IS NOT NULL").distinct()
+    return lines.where(SALE).unpivot(cell, counted, "counter", "member").where("member IS NOT NULL")
 
 
 def _summed_steps() -> list[Column]:
     return [F.expr(f"sum(if(counter = '{counter}', step, 0)) AS {counter}") for counter in COUNTED]
-
-
-def _levels_within(*fixed: str) -> list[list[str]]:
-    sizes = range(len(CUBE_DIMENSIONS) + 1)
-    return [[*level, *fixed] for size in sizes for level in combinations(CUBE_DIMENSIONS, size)]

@@ -17,6 +17,7 @@ from tallymart.functions.ratios import ratios
 from tallymart.scaling.joins import attach
 from tallymart.scaling.running import sliced, with_running
 
+ABC_CLASSES = ("A", "B", "C")
 # The running share of net sales up to which a product is in class A, and in class B.
 ABC_LIMITS = (0.80, 0.95)
 
@@ -79,7 +80,8 @@ def _classified(products: DataFrame, periods: Sequence[str], limits: tuple[float
     totals = ordered.groupBy(*periods).agg(F.sum("part").alias("whole"))
 
     share = ratio_or_zero("so_far", "whole")
-    abc = F.when(share <= limits[0], "A").when(share <= limits[1], "B").otherwise("C")
+    best, middle, rest = ABC_CLASSES
+    abc = F.when(share <= limits[0], best).when(share <= limits[1], middle).otherwise(rest)
     return attach(running, totals, periods).select(
         *periods, "stock_code", "net_sales", share.alias("cum_share_net_sales"), abc.alias("abc")
     )

@@ -23,16 +23,17 @@ SILVER_CSV = ("silver", "transactions_base.csv")
 def enrich_csv(input_location: str, output_folder: str, warehouse: Warehouse) -> DataFrame:
     """Turn CSV exports into the bronze CSV and return it as read back. The warehouse gets the quarantine.
 
-    Input and output may be the same folder: the input is parsed into shared scratch space, and whatever
-    cannot be loaded is in the quarantine, before the output is overwritten. Any other folder must be
-    new or hold nothing but an earlier output.
+    The output folder must be new, hold nothing but an earlier output, or be the input folder. In the last
+    case the warehouse first gets a backup of the lines, so that a stop during the overwrite loses none.
     """
     spark = warehouse.spark
     in_place = folders.qualified(spark, input_location) == folders.qualified(spark, output_folder)
     if not in_place and not all(name.startswith("part-") for name in folders.children(spark, output_folder)):
         raise MartError(f"{output_folder} holds other files than an earlier output, and will not be overwritten")
-    lines = layers.load_exports(input_location, warehouse).lines()
-    return _through_csv(cleaning.enrich_lines(lines).drop("line_seq"), output_folder)
+    bronze = cleaning.enrich_lines(layers.load_exports(input_location, warehouse).lines()).drop("line_seq")
+    if in_place:
+        bronze = warehouse.keep("backup", "bronze_lines", bronze)
+    return _through_csv(bronze, output_folder)
 
 
 def exports_to_gold(input_location: str, warehouse: Warehouse) -> DataFrame:

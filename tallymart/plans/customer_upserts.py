@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallymart import folders, tables
 from tallymart.errors import MartError
 from tallymart.functions.measures import SALE, measures
-from tallymart.functions.numbers import EXACT_TYPE, exact, total
+from tallymart.functions.numbers import EXACT_TYPE, total
 from tallymart.operators import cleaning
 from tallymart.operators.dimensions import CUSTOMER_AMOUNTS, CUSTOMER_DATES, describe_customers
 from tallymart.scaling.joins import join_null_safe
@@ -62,23 +62,17 @@ class CustomerDimension:
             return False
         self._require_next(load, applied)
 
-        transactions = cleaning.transactions_base(cleaning.enrich_lines(raw))
-        by_country = transactions.groupBy("customer_id", "country").agg(
-            *measures("line_count", **CUSTOMER_DATES, **CUSTOMER_AMOUNTS)
-        )
+        transactions = cleaning.silver_lines(raw)
+        amounts = measures("line_count", **CUSTOMER_DATES, **CUSTOMER_AMOUNTS)
         by_country, new_orders = side_by_side(
-            raw.sparkSession, [partial(materialize, by_country), partial(self._add_orders, transactions, load)]
-        )
-        additions = by_country.unionByName(new_orders, allowMissingColumns=True).withColumns(
-            dict.fromkeys(("first_load", "last_load"), F.lit(load).cast("long"))
-        )
-        totals = self._with_stored(additions, self._totals, load).groupBy("customer_id").agg(
-            *(F.min(name).alias(name) for name in ("first_purchase", "first_load")),
-            *(F.max(name).alias(name) for name in ("last_purchase", "last_load")),
-            *(exact(F.sum(name)).alias(name) for name in CUSTOMER_AMOUNTS),
-            total("orders_total").alias("orders_total"),
+            raw.sparkSession,
+            [
+                lambda: materialize(transactions.groupBy("customer_id", "country").agg(*amounts)),
+                lambda: self._add_orders(transactions, load),
+            ],
         )
-        self._totals.upsert(join_null_safe(totals, self._add_countries(by_country, load), ["customer_id"]), load)
+        usual_countries = self._add_countries(by_country, load)
+        self._add_totals(by_country.unionByName(new_orders, allowMissingColumns=True), usual_countries, load)
         return True
 
     def read(self) -> DataFrame:
@@ -95,9 +89,10 @@ class CustomerDimension:
     def _add_orders(self, transactions: DataFrame, load: int) -> DataFrame:
         """Record the orders that no earlier load had, and count them per customer."""
         key = ["customer_id", "invoice_no"]
-        orders = transactions.where(f"{SALE} AND invoice_no IS NOT NULL").select(*key).distinct()
-        unseen = join_null_safe(orders, self._orders.read(self._orders.versions(before=load)), key, "anti")
-        self._orders.write(unseen, load)
+        orders = materialize(transactions.where(f"{SALE} AND invoice_no IS NOT NULL").select(*key).distinct())
+        # Narrowing the history to the load's orders first spares it a shuffle when the load is small.
+        known = join_null_safe(self._orders.read(self._orders.versions(before=load)), orders, key, "semi")
+        self._orders.write(join_null_safe(orders, known, key, "anti"), load)
         return self._orders.read([load]).groupBy("customer_id").agg(F.count("*").alias("orders_total"))
 
     def _add_countries(self, by_country: DataFrame, load: int) -> DataFrame:
@@ -107,6 +102,16 @@ class CustomerDimension:
         self._countries.upsert(counts, load)
         return most_frequent(counts, ["customer_id"], "country", "country_mode", weight="line_count")
 
+    def _add_totals(self, additions: DataFrame, usual_countries: DataFrame, load: int) -> None:
+        additions = additions.selectExpr("*", f"{load}L AS first_load", f"{load}L AS last_load")
+        combined = [
+            *(F.min(name).alias(name) for name in ("first_purchase", "first_load")),
+            *(F.max(name).alias(name) for name in ("last_purchase", "last_load")),
+            *(total(name).alias(name) for name in (*CUSTOMER_AMOUNTS, "orders_total")),
+        ]
+        totals = self._with_stored(additions, self._totals, load).groupBy("customer_id").agg(*combined)
+        self._totals.upsert(join_null_safe(totals, usual_countries, ["customer_id"]), load)
+
     @staticmethod
     def _with_stored(additions: DataFrame, table: UpsertTable, load: int) -> DataFrame:
         """The additions together with what the table held about the same customers before the load."""

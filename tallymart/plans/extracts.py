@@ -5,27 +5,28 @@ line without a negative quantity is a sale.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallymart import tables
+from tallymart import folders, tables
 from tallymart.errors import require_columns
 from tallymart.functions.dates import month_label
 from tallymart.operators import cleaning
 from tallymart.plans import gold
 from tallymart.quality import contracts
-from tallymart.scaling.staging import materialize
 from tallymart.sources.inputs import read_table
 from tallymart.sources.warehouse import Warehouse
 
 DERIVED_WHEN_ABSENT = ("is_return", "year_month")
+QUARANTINE = ("quarantine", "extract_rows")
 
 
+@folders.scratch_scope()
 def build_returns_marts(spark: SparkSession, input_location: str, output_root: str) -> None:
     """Replace the four returns tables from an extract's booked amounts."""
     warehouse = Warehouse(spark, output_root)
-    gold.store_returns_tables(materialize(load_extract(read_table(spark, input_location), warehouse)), warehouse)
+    gold.store_returns_tables(load_extract(read_table(spark, input_location), warehouse), warehouse)
 
 
+@folders.scratch_scope()
 def build_revenue_monthly(spark: SparkSession, input_location: str, output_root: str) -> DataFrame:
     """Replace and return the revenue bridge, with amounts and months recomputed from each line."""
     warehouse = Warehouse(spark, output_root)
@@ -33,18 +34,19 @@ def build_revenue_monthly(spark: SparkSession, input_location: str, output_root:
     return gold.store_revenue_monthly(lines.withColumn("year_month", month_label("invoice_date")), warehouse)
 
 
-def quarantine_failing_rows(extract: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store the rows that break the contract, as written and with their failed checks. Returns the others."""
-    checked = contracts.with_failed_checks(extract, contracts.EXTRACT)
-    warehouse.keep("quarantine", "extract_rows", checked.where(F.size("failed_checks") > 0))
-    return checked.where(F.size("failed_checks") == 0).drop("failed_checks")
+def check_extract(extract: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Quarantine the rows that break the contract, and return every check with its failures."""
+    _, failing = contracts.split(extract, contracts.EXTRACT)
+    return contracts.violations(warehouse.keep(*QUARANTINE, failing), contracts.EXTRACT).drop("rows_checked")
 
 
 def load_extract(extract: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """An extract's sound rows as conformed transactions."""
+    """An extract's sound rows as conformed transactions. The others go to the quarantine."""
     required = [name for name in contracts.EXTRACT.columns if name not in DERIVED_WHEN_ABSENT]
     require_columns(extract, required, "extract")
-    lines = contracts.coerce(quarantine_failing_rows(extract, warehouse), contracts.EXTRACT)
+    lines, failing = contracts.split(extract, contracts.EXTRACT)
+    warehouse.keep(*QUARANTINE, failing)
+
     derived = dict(zip(DERIVED_WHEN_ABSENT, (cleaning.is_return(), month_label("invoice_date")), strict=True))
     lines = lines.withColumns({name: value for name, value in derived.items() if name not in extract.columns})
     return cleaning.conformed_transactions(cleaning.with_clean_keys(tables.TRANSACTIONS_BASE.pad(lines)))

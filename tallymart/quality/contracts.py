@@ -5,6 +5,8 @@ Extra columns are always allowed. All checks of a table run in one scan, and all
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from tallymart.errors import ContractViolation, require_columns
 from tallymart.functions.numbers import finite
 from tallymart.functions.parsing import parse_flag, parse_iso_date, parse_number
 from tallymart.functions.text import all_labels, trimmed
+from tallymart.scaling.staging import materialize
 from tallymart.tables import ColumnType, Table
 
 
@@ -42,6 +45,10 @@ class _Check:
     name: str
     fails: Column
 
+    @property
+    def label(self) -> str:
+        return f"{self.column}:{self.name}"
+
 
 def _monthly_kpi_contract(table: Table, **more) -> Contract:
     undefined_allowed = {
@@ -112,16 +119,21 @@ def violations(table: DataFrame, contract: Contract) -> DataFrame:
     return summary.select("rows_checked", F.inline("findings"))
 
 
-def with_failed_checks(table: DataFrame, contract: Contract) -> DataFrame:
-    """Add ``failed_checks``, which lists each check that the row fails as ``column:check``."""
-    checks = {f"{check.column}:{check.name}": check.fails for check in _row_checks(table, contract)}
-    return table.withColumn("failed_checks", all_labels(checks))
+def split(table: DataFrame, contract: Contract) -> tuple[DataFrame, DataFrame]:
+    """For a contract without nullable columns: the sound rows, typed, and the failing rows as written.
 
+    A failing row lists each failure as ``column:check`` in ``failed_checks``. The typed rows are staged, so
+    that the text of sound rows is parsed only once.
+    """
+    converted = {name: _converted(table, name, contract) for name in contract.columns if name in table.columns}
+    typed = table.withColumns({**converted, "as_written": F.struct("*")})
+    # An unreadable value has become null, so every failing row still fails a check.
+    fails = reduce(or_, (check.fails for check in _row_checks(typed, contract)), F.lit(False))
+    staged = materialize(typed.withColumn("as_written", F.when(fails, F.col("as_written"))))
 
-def coerce(table: DataFrame, contract: Contract) -> DataFrame:
-    """Convert the contract's columns, as far as the table has them, to their declared types."""
-    present = [name for name in contract.columns if name in table.columns]
-    return table.withColumns({name: _converted(table, name, contract) for name in present})
+    failed_checks = all_labels({check.label: check.fails for check in _row_checks(table, contract)})
+    failing = staged.where("as_written IS NOT NULL").select("as_written.*").withColumn("failed_checks", failed_checks)
+    return staged.where("as_written IS NULL").drop("as_written"), failing
 
 
 def enforce(table: DataFrame, contract: Contract) -> dict[str, int]:
@@ -132,7 +144,7 @@ def enforce(table: DataFrame, contract: Contract) -> dict[str, int]:
     fatal, advisory = {}, {}
     for check, failures in zip(checks, counts, strict=True):
         if failures:
-            (advisory if check.column in contract.advisory else fatal)[f"{check.column}:{check.name}"] = failures
+            (advisory if check.column in contract.advisory else fatal)[check.label] = failures
     if fatal:
         raise ContractViolation(f"{contract.name}: failing rows per check: {fatal}")
     return advisory

@@ -18,9 +18,7 @@ def bronze_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plausible lines, with normalised keys."""
-    raw = raw_lines(spark, data_dir)
-    cleaning.require_cleanable(raw)
-    return cleaning.transactions_base(cleaning.enrich_lines(raw))
+    return cleaning.silver_lines(raw_lines(spark, data_dir))
 
 
 def conformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

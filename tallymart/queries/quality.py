@@ -45,9 +45,7 @@ def contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_contract_violations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every check of the branch ledger against the transactions contract; failing rows are stored."""
-    ledger = read_input(spark, data_dir, "branch_ledger")
-    extracts.quarantine_failing_rows(ledger, Warehouse(spark, out_dir))
-    return contracts.violations(ledger, contracts.EXTRACT).drop("rows_checked")
+    return extracts.check_extract(read_input(spark, data_dir, "branch_ledger"), Warehouse(spark, out_dir))
 
 
 def gold_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:

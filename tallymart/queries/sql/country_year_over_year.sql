@@ -19,6 +19,8 @@ SELECT
     filled.*,
     earlier.net_sales AS prior_net_sales,
     earlier.ytd_net_sales AS prior_ytd_net_sales,
-    CASE WHEN prior_net_sales > 0 THEN (filled.net_sales - prior_net_sales) / prior_net_sales END AS net_sales_yoy
+    CASE
+        WHEN prior_net_sales > 0 THEN (filled.net_sales - prior_net_sales)::DECIMAL(28, 4) / prior_net_sales
+    END AS net_sales_yoy
 FROM filled LEFT JOIN filled AS earlier
     ON earlier.country = filled.country AND earlier.period + INTERVAL 12 MONTH = filled.period

@@ -7,11 +7,11 @@ WITH typed AS (
         nullif(description, '') AS description,
         CASE WHEN isfinite(quantity) THEN quantity END AS quantity,
         invoice_date::DATE AS invoice_date,
-        CASE WHEN isfinite(unit_price) THEN round_even(unit_price * 100, 0) / 100 END AS unit_price,
+        CASE WHEN isfinite(unit_price) THEN round_even(unit_price * 100, 0) / 100 + 0 END AS unit_price,
         nullif(customer_id, '') AS customer_id,
         nullif(country, '') AS country,
-        CASE WHEN isfinite(margin_pct) THEN round_even(margin_pct * 100, 0) / 100 END AS margin_pct,
-        CASE WHEN isfinite(unit_cost) THEN round_even(unit_cost * 100, 0) / 100 END AS unit_cost
+        CASE WHEN isfinite(margin_pct) THEN round_even(margin_pct * 100, 0) / 100 + 0 END AS margin_pct,
+        CASE WHEN isfinite(unit_cost) THEN round_even(unit_cost * 100, 0) / 100 + 0 END AS unit_cost
     FROM invoice_lines
 )
 SELECT

@@ -7,7 +7,7 @@ import pytest
 
 from tallymart import folders, tables
 from tallymart.errors import ContractViolation, MartError, MissingInput
-from tallymart.plans import csv_layers, extracts, gold_checks, marts
+from tallymart.plans import csv_layers, extracts, gold_checks, layers, marts
 from tallymart.quality.mart_audits import CONTROL_COLUMNS, RATIO_COLUMNS
 from tallymart.queries import builds, quality
 from tallymart.queries.definitions import definition
@@ -17,6 +17,15 @@ from tests.builders import conformed, data_files, line, raw
 from tests.comparison import assert_matches_sql, assert_same_rows, by_key, run_sql, run_together
 
 GOLD_NAMES = sorted(table.name for written in marts.TASKS.values() for table in written if table.layer == "gold")
+BUILDING_QUERIES = [
+    builds.rebuild_gold_marts,
+    builds.build_all_marts,
+    builds.publish_gold_tables,
+    quality.gold_quality_report,
+    quality.nonfinite_audit,
+    builds.build_selected_marts,
+    builds.build_silver_tables,
+]
 
 
 def defined_tables(data_dir: str, names=GOLD_NAMES) -> dict[str, pd.DataFrame]:
@@ -44,8 +53,7 @@ def builds_run(spark, awkward_dir, tmp_path_factory):
         warehouse = Warehouse(spark, str(root / query.__name__))
         return warehouse, query(spark, awkward_dir, warehouse.root)
 
-    queries = [builds.rebuild_gold_marts, builds.build_all_marts, builds.build_selected_marts, quality.nonfinite_audit]
-    return run_together(run, queries)
+    return run_together(run, BUILDING_QUERIES)
 
 
 @pytest.fixture
@@ -123,16 +131,25 @@ def test_a_rebuild_equals_a_first_build_from_the_corrected_lines(builds_run, awk
     )
 
 
-def test_the_gold_check_reports_every_table_and_changes_none(built, expected, awkward_dir):
-    warehouse, _ = built
-    before = data_files(warehouse.location("gold"))
-    reports = gold_checks.check_gold(warehouse)
+def test_the_silver_build_stores_all_seven_models(spark, builds_run, awkward_dir):
+    warehouse, report = builds_run[builds.build_silver_tables].result()
+    models = defined_tables(awkward_dir, [table.name for table in layers.SILVER_MODELS])
+    assert_same_rows(report, [(name, *table.shape) for name, table in models.items()])
+    assert folders.children(spark, warehouse.location("silver")) == sorted([*models, "transactions_base"])
 
+
+def test_the_quality_report_gives_size_and_periods_of_every_table(builds_run, expected):
     def span(table: pd.DataFrame) -> tuple:
         return (table.period.min(), table.period.max()) if "period" in table else (None, None)
 
-    overview = reports["table_overview"].drop("control_total")
-    assert_same_rows(overview, [(name, *table.shape, *span(table)) for name, table in expected.items()])
+    _, report = builds_run[quality.gold_quality_report].result()
+    assert_same_rows(report, [(name, *table.shape, *span(table)) for name, table in expected.items()])
+
+
+def test_the_gold_check_makes_its_side_reports_and_changes_no_table(built, awkward_dir):
+    warehouse, _ = built
+    before = data_files(warehouse.location("gold"))
+    reports = gold_checks.check_gold(warehouse)
     assert reports["nonfinite_audit"].where("missing_count + infinite_count > 0").isEmpty()
     for name in ("top_returns", "net_sales_reconciliation"):
         assert_matches_sql(reports[name], definition(name), awkward_dir)
@@ -159,6 +176,11 @@ def test_only_silver_leaves_ratios_undefined(builds_run, awkward_dir, expected):
     assert_same_rows(builds_run[quality.nonfinite_audit].result()[1], findings)
 
 
+def test_publishing_twice_doubles_nothing(builds_run, expected):
+    _, report = builds_run[builds.publish_gold_tables].result()
+    assert_same_rows(report, [(name, *table.shape, control_total(table)) for name, table in expected.items()])
+
+
 def test_publishing_replaces_its_tables_and_leaves_the_others(spark, built, expected, tmp_path):
     spark.sql("CREATE DATABASE reporting")
     spark.range(3).write.saveAsTable("reporting.notes")

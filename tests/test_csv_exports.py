@@ -184,6 +184,7 @@ def test_enriching_in_place_twice_changes_no_text(spark, warehouse, tmp_path):
         ("#007", "0012", "0042.0", 1.01)
     }
     assert_same_rows(csv_layers.enrich_csv(str(folder), str(folder), warehouse), first)
+    assert_same_rows(spark.read.parquet(warehouse.location("backup", "bronze_lines")), first)
     written_header = next(folder.glob("*.csv")).read_text(encoding="utf-8").split("\n")[0]
     assert written_header == f"{HEADER},Sales,COGS,GrossProfit,IsReturn,GrossMarginPct"
 
