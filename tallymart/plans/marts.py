@@ -14,7 +14,6 @@ from tallymart.errors import MartError
 from tallymart.operators import cleaning, dimensions, documents
 from tallymart.plans import gold, layers
 from tallymart.scaling.staging import materialize, side_by_side
-from tallymart.sources.inputs import read_table
 from tallymart.sources.warehouse import Warehouse
 from tallymart.tables import Table
 
@@ -37,18 +36,13 @@ TASKS: dict[str, tuple[Table, ...]] = {
 }
 
 
+@folders.scratch_scope()
 def build_marts(
-    spark: SparkSession,
-    input_location: str,
-    output_root: str,
-    targets: Iterable[str] = (),
-    catalog_location: str | None = None,
-    strict: bool = False,
+    spark: SparkSession, input_location: str, output_root: str, targets: Iterable[str] = (), **options
 ) -> list[str]:
-    """Run :func:`build_from_lines` on raw lines and, optionally, a product catalog, each Parquet or CSV."""
+    """Run :func:`build_from_lines`, with its options, on raw lines stored as Parquet or CSV."""
     warehouse, tasks = Warehouse(spark, output_root), tasks_for(targets)
-    catalog = read_table(spark, catalog_location) if catalog_location else None
-    return build_from_lines(layers.load_raw_lines(input_location, warehouse), warehouse, tasks, catalog, strict)
+    return build_from_lines(layers.load_raw_lines(input_location, warehouse), warehouse, tasks, **options)
 
 
 @folders.scratch_scope()
@@ -56,21 +50,26 @@ def build_from_lines(
     raw: DataFrame,
     warehouse: Warehouse,
     targets: Iterable[str] = (),
+    *,
     catalog: DataFrame | None = None,
     strict: bool = False,
+    gold_only: bool = False,
 ) -> list[str]:
     """Run the named tasks, or all if none is named, with their prerequisites. Returns the tasks that ran.
 
     A ``catalog`` supplies the product names. With ``strict``, one incomplete line stops the build before gold.
+    ``gold_only`` saves storing the bronze lines and the product dimension; the gold tables are the same.
     """
     tasks = tasks_for(targets)
     cleaning.require_cleanable(raw)
-    transactions = layers.store_transactions(layers.store_bronze(raw, warehouse), warehouse)
+    bronze = cleaning.enrich_lines(raw) if gold_only else layers.store_bronze(raw, warehouse)
+    transactions = layers.store_transactions(bronze, warehouse)
     lines = layers.conform(transactions, warehouse, strict)
 
     def store_product_tables() -> None:
         if "product_tables" in tasks:
-            gold.store_product_tables(lines, warehouse, product_names(transactions, warehouse, catalog))
+            dimension = None if gold_only else warehouse.write(tables.DIM_PRODUCT, dimensions.dim_product(transactions))
+            gold.store_product_tables(lines, warehouse, product_names(transactions, catalog, dimension))
 
     side_by_side(warehouse.spark, [store_product_tables, partial(_store_other_tables, lines, warehouse, tasks)])
     return tasks
@@ -88,11 +87,11 @@ def tasks_for(targets: Iterable[str]) -> list[str]:
     return [task for task in TASKS if task in needed]
 
 
-def product_names(transactions: DataFrame, warehouse: Warehouse, catalog: DataFrame | None) -> DataFrame:
-    """Store and return the product names: from the catalog if there is one, else the product dimension."""
+def product_names(transactions: DataFrame, catalog: DataFrame | None, dimension: DataFrame | None = None) -> DataFrame:
+    """Product names from the catalog if there is one, else from the product dimension, stored or not."""
     if catalog is not None:
-        return warehouse.keep("silver", "catalog_names", dimensions.catalog_names(catalog))
-    return warehouse.write(tables.DIM_PRODUCT, dimensions.dim_product(transactions))
+        return materialize(dimensions.catalog_names(catalog))
+    return materialize(dimensions.product_names(transactions)) if dimension is None else dimension
 
 
 def _store_other_tables(lines: DataFrame, warehouse: Warehouse, tasks: list[str]) -> None:

@@ -58,12 +58,13 @@ def build_silver_tables(spark: SparkSession, data_dir: str, out_dir: str | None
 def rebuild_gold_marts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the gold layer, rebuild it in place from the corrected lines, and show what moved."""
     warehouse = Warehouse(spark, out_dir)
-    before = materialize(build_all_marts(spark, data_dir, warehouse.root))
+    marts.build_from_lines(raw_lines(spark, data_dir), warehouse, gold_only=True)
+    before = materialize(_gold_totals(warehouse))
 
     lines = CorrectedLines(warehouse)
     lines.load(raw_lines(spark, data_dir))
     lines.apply(read_input(spark, data_dir, "line_corrections"))
-    marts.build_from_lines(lines.read(), warehouse)
+    marts.build_from_lines(lines.read(), warehouse, gold_only=True)
 
     after = _gold_totals(warehouse).toDF("table_name", "rows_after", "total_after")
     return before.toDF("table_name", "rows_before", "total_before").join(after, "table_name")
@@ -74,7 +75,7 @@ def publish_gold_tables(
 ) -> DataFrame:
     """Build the gold layer and publish it twice, the second run replacing the first; the tables as published."""
     warehouse = Warehouse(spark, out_dir)
-    marts.build_from_lines(raw_lines(spark, data_dir), warehouse)
+    marts.build_from_lines(raw_lines(spark, data_dir), warehouse, gold_only=True)
     catalog.publish(spark, warehouse.location("gold"), database, location=warehouse.location("catalog"))
     loaded = catalog.publish(spark, warehouse.location("gold"), database)
     published = {name: spark.table(catalog.table_identifier(database, name)) for name in loaded}
@@ -86,7 +87,7 @@ def product_kpis_with_catalog(spark: SparkSession, data_dir: str, out_dir: str |
     warehouse, transactions = Warehouse(spark, out_dir), silver_lines(spark, data_dir)
     has_catalog = folders.exists(spark, input_location(data_dir, "product_catalog"))
     supplied = read_input(spark, data_dir, "product_catalog") if has_catalog else None
-    names = marts.product_names(transactions, warehouse, supplied)
+    names = marts.product_names(transactions, supplied)
     gold.store_product_tables(cleaning.conformed_transactions(transactions), warehouse, names)
     name_counts = names.selectExpr("stock_code", "catalog_names" if has_catalog else "0L AS catalog_names")
     return warehouse.read(tables.PRODUCT_KPIS).join(name_counts, "stock_code", "left").fillna({"catalog_names": 0})

@@ -64,7 +64,7 @@ def gold_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def nonfinite_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Missing and infinite values in the ratio columns of all gold and silver tables."""
     warehouse = Warehouse(spark, out_dir)
-    marts.build_from_lines(raw_lines(spark, data_dir), warehouse)
+    marts.build_from_lines(raw_lines(spark, data_dir), warehouse, gold_only=True)
     transactions = warehouse.read(tables.TRANSACTIONS_BASE)
     silver = {table.name: model(transactions) for table, model in layers.SILVER_MODELS.items()}
     gold = read_layer(spark, warehouse.location("gold"))
@@ -86,5 +86,5 @@ def top_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and check the gold layer; each table's size and period range. The other reports are stored."""
     warehouse = Warehouse(spark, out_dir)
-    marts.build_from_lines(raw_lines(spark, data_dir), warehouse)
+    marts.build_from_lines(raw_lines(spark, data_dir), warehouse, gold_only=True)
     return gold_checks.check_gold(warehouse)["table_overview"].drop("control_total")

@@ -80,8 +80,13 @@ def months_in(table: DataFrame) -> list[str]:
 
 def read_layer(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Every table found in a layer's folder, by name, with the schema that its files have."""
-    entries = folders.children(spark, folder)
+    entries = [entry for entry in folders.children(spark, folder) if _is_table(spark, folders.join(folder, entry))]
     if not entries:
         raise MissingInput(f"{folder} holds no table")
     found = side_by_side(spark, (partial(spark.read.parquet, folders.join(folder, entry)) for entry in entries))
     return {entry.removesuffix(".parquet"): table for entry, table in zip(entries, found, strict=True)}
+
+
+def _is_table(spark: SparkSession, location: str) -> bool:
+    """Whether the location is a Parquet file, or a folder of such files or of partitions."""
+    return any(name.endswith(".parquet") or "=" in name for name in folders.children(spark, location))

@@ -160,6 +160,7 @@ def test_the_gold_check_needs_a_table_but_accepts_an_empty_one(spark, warehouse)
     with pytest.raises(MissingInput):
         gold_checks.check_gold(warehouse)
     warehouse.keep("gold", "homemade", spark.range(0))
+    Path(warehouse.location("gold", "notes.txt")).write_text("not a table")
     assert_same_rows(gold_checks.check_gold(warehouse)["table_overview"], [("homemade", 0, 1, None, None, None)])
 
 
