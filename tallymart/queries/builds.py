@@ -1,5 +1,6 @@
 """Whole builds. Each stores several tables and reports on what it finds in the stored files."""
 
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -71,10 +72,13 @@ def rebuild_gold_marts(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def publish_gold_tables(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str = "tallymart_gold"
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Build the gold layer and publish it twice, the second run replacing the first; the tables as published."""
-    warehouse = Warehouse(spark, out_dir)
+    """Build the gold layer and publish it twice, the second run replacing the first; the tables as published.
+
+    Without a ``database`` a new one is made, so that a trial never replaces tables that someone reads.
+    """
+    warehouse, database = Warehouse(spark, out_dir), database or f"gold_{uuid.uuid4().hex}"
     marts.build_from_lines(raw_lines(spark, data_dir), warehouse, gold_only=True)
     catalog.publish(spark, warehouse.location("gold"), database, location=warehouse.location("catalog"))
     loaded = catalog.publish(spark, warehouse.location("gold"), database)

@@ -14,7 +14,7 @@ from tallymart.scaling.ranking import top_rows
 from tallymart.scaling.staging import materialize
 
 # A basket with more items is oversized. About this many items are ever held in one row.
-BLOCK_SIZE = 256
+BLOCK_SIZE = 512
 
 
 def shared_baskets(members: DataFrame, min_shared: int, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -38,19 +38,28 @@ def _count_with_deferral(members: DataFrame, oversized: DataFrame, min_shared: i
     blocks = materialize(_blocks(expanded.withColumn("blocks", F.expr(f"coalesce(ceil(size / {block_size}), 1)"))))
     found = materialize(_count(_within_blocks(blocks).unionByName(_across_blocks(blocks))))
 
-    # A pair is probed from each side whose deferred baskets could still lift it to the minimum.
+    hits = _meetings_in_deferred(found, deferred, in_oversized, min_shared)
+    return (
+        found.where(F.col("shared") >= min_shared)
+        .unionByName(hits, allowMissingColumns=True)
+        .groupBy("item", "partner")
+        .agg((F.max("shared") + F.count("basket")).alias("shared"))
+    )
+
+
+def _meetings_in_deferred(found: DataFrame, deferred: DataFrame, in_oversized: DataFrame, min_shared: int) -> DataFrame:
+    """One row per found pair and ``basket`` that holds both items but was deferred by at least one.
+
+    A pair is probed only from a side whose deferred baskets could still lift it to the minimum.
+    """
     reserves = deferred.groupBy("item").agg(F.collect_list("basket").alias("reserve"))
     directed = found.selectExpr("stack(2, item, partner, partner, item) AS (item, partner)", "shared")
     can_reach = f"shared + size(reserve) >= {min_shared}"
     probes = lookup(directed, reserves, ["item"], spread_by="partner", condition=can_reach).select(
-        "item", "partner", F.explode("reserve").alias("basket")
+        "item", "partner", "shared", F.explode("reserve").alias("basket")
     )
     partners = in_oversized.selectExpr("basket", "item AS partner")
-    hits = lookup(probes, partners, ["basket", "partner"], spread_by="item", how="semi")
-    extra = _count(_smaller_first(hits).distinct())
-    return found.join(extra.withColumnRenamed("shared", "extra"), ["item", "partner"], "left").selectExpr(
-        "item", "partner", "shared + zeroifnull(extra) AS shared"
-    )
+    return _smaller_first(lookup(probes, partners, ["basket", "partner"], spread_by="item", how="semi")).distinct()
 
 
 def _blocks(members: DataFrame) -> DataFrame:

@@ -78,7 +78,9 @@ def check_returns(returns: DataFrame, daily_purchases: DataFrame, lookback_days:
     )
     recent = Window.partitionBy(*ACCOUNT).orderBy(F.unix_date("day")).rangeBetween(-lookback_days, 0)
     bought = timeline.select(
-        *ACCOUNT, F.col("day").alias("return_date"), "has_return",
+        *ACCOUNT,
+        F.col("day").alias("return_date"),
+        "has_return",
         F.zeroifnull(F.sum("line_count").over(recent)).alias("purchase_lines"),
         F.zeroifnull(F.sum("units_sold").over(recent)).cast("double").alias("units_bought"),
         F.max(F.expr("if(line_count > 0, day, NULL)")).over(recent).alias("last_sale_date"),
