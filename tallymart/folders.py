@@ -4,7 +4,7 @@ import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
@@ -60,6 +60,13 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small new file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+
+
 def scratch(spark: SparkSession, purpose: str) -> str:
     """Make a new folder within the shared one that ``spark.checkpoint.dir`` names.
 
