@@ -24,6 +24,12 @@ def run_offsets(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order. For integers, sorting is several times faster than ``numpy.unique``."""
+    ordered = np.sort(values)
+    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+
+
 def to_ragged(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of an Arrow array of strings or binaries without nulls, and their offsets."""
     strings = strings.cast(pa.large_binary())
@@ -57,3 +63,8 @@ def sliding_hashes(values: np.ndarray, width: int) -> np.ndarray:
     for shift, factor in enumerate(odd_numbers(width, seed=0)[: len(values)]):
         hashes[: len(values) - shift] += values[shift:] * factor
     return hashes
+
+
+def logistic(logits: np.ndarray) -> np.ndarray:
+    """Probabilities from logits, without overflow."""
+    return np.exp(-np.logaddexp(0, -logits))

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallymart.llm.arrays import odd_numbers, offsets_of, sliding_hashes
+from tallymart.llm.arrays import odd_numbers, offsets_of, sliding_hashes, sorted_distinct
 from tallymart.llm.words import HashedWords
 
 SKETCH = "struct<n_shingles long, set_key binary, signature binary>"
@@ -46,7 +46,7 @@ class MinHash:
         hashes = sliding_hashes(np.insert(words.high, np.repeat(words.offsets[1:], gap), 0), self.shingle_words)
         starts = words.offsets[:-1] + gap * np.arange(len(texts))
         counts = np.maximum(words.counts - gap, words.counts > 0)
-        return [_distinct(hashes[start : start + count]) for start, count in zip(starts, counts)]
+        return [sorted_distinct(hashes[start : start + count]) for start, count in zip(starts, counts)]
 
     def sketches(self, texts: pa.Array) -> pa.Array:
         """Each text's set size, a 128-bit key of its set, and its minima under multiply-add-shift hashes."""
@@ -111,8 +111,3 @@ class MinHash:
             met_before = agree[:, :band].all(axis=2).any(axis=1)
             if len(partners := others[(agree.sum(axis=(1, 2)) >= enough) & ~met_before]):
                 yield row, partners
-
-
-def _distinct(values: np.ndarray) -> np.ndarray:
-    ordered = np.sort(values)
-    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
