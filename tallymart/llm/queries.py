@@ -2,18 +2,31 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart import folders
-from tallymart.llm import near_duplicates, packing, repeated_passages, tokenization
+from tallymart.llm import (
+    html_extraction,
+    near_duplicates,
+    packing,
+    quality_classifier,
+    quality_rules,
+    repeated_passages,
+    tokenization,
+    toxicity,
+)
+from tallymart.llm.byte_cnn import ByteCNN
 from tallymart.llm.minhash import MinHash
+from tallymart.llm.training import in_fold
 from tallymart.llm.words import words_of
 from tallymart.sources.inputs import input_location, read_input
 
 NEAR_DUPLICATES = MinHash(shingle_words=4, percent=80)
 PASSAGE_WORDS = 13
 END_OF_DOCUMENT = 1
+QUALITY_THRESHOLD, QUALITY_HELD_OUT = 0.7, {"folds": 4, "fold": 2}
+TOXICITY_THRESHOLD, TOXICITY_HELD_OUT = 0.5, {"folds": 5, "fold": 0}
 SMALL_TABLE_BYTES = 128 << 20
 
 
@@ -31,6 +44,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    pages = html_extraction.extract_main_text(read_texts(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, and whether it is the one to keep."""
     groups = near_duplicates.near_duplicate_groups(read_texts(spark, data_dir), NEAR_DUPLICATES)
@@ -49,6 +68,31 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learned quality, and whether its label was held out of training."""
+    scored = quality_classifier.with_quality_score(read_texts(spark, data_dir), quality_model(spark, data_dir))
+    return _predictions(scored, in_fold(**QUALITY_HELD_OUT), QUALITY_THRESHOLD)
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> ByteCNN:
+    """The quality classifier, fitted on the folder's labelled documents except the held-out quarter."""
+    labels = read_input(spark, data_dir, "labels").where(~in_fold(**QUALITY_HELD_OUT))
+    return quality_classifier.fit_quality_model(read_input(spark, data_dir, "documents"), labels)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text statistics, the rules' votes, and whether it is kept."""
+    return quality_rules.judge_documents(read_texts(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out of training."""
+    held_out = in_fold(**TOXICITY_HELD_OUT)
+    labels = read_input(spark, data_dir, "labels").where(~held_out)
+    model = toxicity.fit_toxicity_model(read_input(spark, data_dir, "documents"), labels)
+    return _predictions(toxicity.with_toxicity_score(read_texts(spark, data_dir), model), held_out, TOXICITY_THRESHOLD)
+
+
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, with a digest of the words that remain."""
     cleaned = repeated_passages.remove_repeated_passages(
@@ -60,12 +104,18 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return piece_manifest(read_texts(spark, data_dir))
+    return pieces_of(read_texts(spark, data_dir)).drop("tokens")
 
 
-def piece_manifest(docs: DataFrame) -> DataFrame:
-    """Pack documents into sequences of 2048 tokens and list the pieces, each with a checksum of its ids."""
+def pieces_of(docs: DataFrame) -> DataFrame:
+    """Pack documents into sequences of 2048 tokens, and list the pieces with their ``tokens`` and a checksum."""
     sequences = packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), END_OF_DOCUMENT)
-    checksum = F.crc32(F.expr("substring(tokens, int(4 * offset + 1), int(4 * length))")).alias("ids_crc32")
     pieces = sequences.select("sequence_id", "size_class", "tokens", F.inline("pieces"))
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "size_class")
+    pieces = pieces.withColumn("tokens", F.expr("substring(tokens, int(4 * offset + 1), int(4 * length))"))
+    place = ["doc_tokens", "sequence_id", "offset", "size_class"]
+    return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), *place, "tokens")
+
+
+def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
