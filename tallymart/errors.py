@@ -13,6 +13,10 @@ class MissingInput(MartError):
     """A file, folder or table that a job needs is absent or empty."""
 
 
+class IncompleteTable(MartError):
+    """A table's folder is there, but the job that wrote it did not finish."""
+
+
 class ContractViolation(MartError):
     """A table lacks a column, or holds values, that its consumers rely on."""
 

@@ -3,17 +3,31 @@
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from datetime import datetime, timezone
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 from tallymart.errors import MartError, MissingInput
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+COMPLETION_MARKER = "_SUCCESS"
+REPLACED = "_replaced"
 
 _made_in_scope: ContextVar[list | None] = ContextVar("made_in_scope", default=None)
+_written_by_this_run: set[str] = set()
+
+
+class File(NamedTuple):
+    """A file's URI, its path below the folder that was listed, and what changes when it is written."""
+
+    uri: str
+    name: str
+    size: int
+    modified: int
 
 
 def join(folder: str, *names: str) -> str:
@@ -33,6 +47,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file, and not a folder, at the location."""
+    file_system, path = _resolve(spark, location)
+    return file_system.isFile(path)
+
+
 def require(spark: SparkSession, location: str) -> None:
     """Raise unless there is a file or folder at the location."""
     if not exists(spark, location):
@@ -50,10 +70,22 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 
 def completed(spark: SparkSession, folder: str) -> list[str]:
     """The names of those folders in a folder that a Spark job has finished writing."""
-    file_system, pattern = _resolve(spark, join(folder, "*", "_SUCCESS"))
+    file_system, pattern = _resolve(spark, join(folder, "[^_.]*", COMPLETION_MARKER))
     return [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern)]
 
 
+def files_below(spark: SparkSession, location: str) -> list[File]:
+    """Every file at or below a location, hidden and empty ones too."""
+    file_system, path = _resolve(spark, location)
+    entries, root, found = file_system.listFiles(path, True), qualified(spark, location), []
+    while entries.hasNext():
+        entry = entries.next()
+        path = entry.getPath()
+        name = path.toString().removeprefix(root).lstrip("/") or path.getName()
+        found.append(File(path.toUri().toString(), name, entry.getLen(), entry.getModificationTime()))
+    return found
+
+
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     """The summed size of the files below a folder."""
     file_system, path = _resolve(spark, folder)
@@ -67,6 +99,41 @@ def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+@contextmanager
+def replacing(spark: SparkSession, location: str, keep: Iterable[str] = ()) -> Iterator[str]:
+    """Give a hidden folder beside the location to write to, which takes its place only if nothing fails.
+
+    What was there is never deleted: it moves to ``_replaced`` beside it, apart from the files named in ``keep``.
+    """
+    parent, name = posixpath.split(qualified(spark, location))
+    stamped = f"{name}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    draft, previous = join(parent, f"_draft-{uuid.uuid4().hex}"), join(parent, REPLACED, stamped)
+    try:
+        yield join(draft, "new")
+        if exists(spark, location):
+            _move(spark, location, previous)
+        _move(spark, join(draft, "new"), location)
+    finally:
+        _delete(spark, draft)
+    _written_by_this_run.add(location)
+    for file in keep:
+        _move(spark, join(previous, file), join(location, file))
+
+
+def discard(spark: SparkSession, location: str) -> None:
+    """Remove a folder that this run wrote through :func:`replacing`. Any other is left alone."""
+    if location in _written_by_this_run:
+        _written_by_this_run.remove(location)
+        _delete(spark, location)
+
+
 def scratch(spark: SparkSession, purpose: str) -> str:
     """Make a new folder within the shared one that ``spark.checkpoint.dir`` names.
 
@@ -110,6 +177,18 @@ def _checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, path = _resolve(spark, target)
+    file_system.mkdirs(path.getParent())
+    if not file_system.rename(_resolve(spark, source)[1], path):
+        raise MartError(f"{source} could not be moved to {target}")
+
+
+def _delete(spark: SparkSession, location: str) -> None:
+    file_system, path = _resolve(spark, location)
+    file_system.delete(path, True)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -4,24 +4,31 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallymart import tables
 from tallymart.quality import mart_audits
 from tallymart.scaling.staging import side_by_side
-from tallymart.sources.warehouse import Warehouse, read_layer
+from tallymart.sources.warehouse import Warehouse, incomplete_tables, read_layer
 
 log = logging.getLogger(__name__)
 
 
 def check_gold(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Store and return every report that the tables found in the gold folder allow."""
-    marts = read_layer(warehouse.spark, warehouse.location("gold"))
+    """Store and return every report that the complete tables in the gold folder allow, and list the others."""
+    spark, folder = warehouse.spark, warehouse.location("gold")
+    incomplete = incomplete_tables(spark, folder)
+    if incomplete:
+        log.error("half-written tables: %s", ", ".join(incomplete))
+    listed = spark.range(1).select(F.explode(F.lit(incomplete).cast("array<string>")).alias("table_name"))
+    marts = read_layer(spark, folder, skip_incomplete=True)
     company, countries = marts.get(tables.COMPANY_MONTHLY_KPIS.name), marts.get(tables.COUNTRY_MONTHLY_KPIS.name)
 
     def keep(name: str, report: DataFrame) -> DataFrame:
         return warehouse.keep("reports", name, report)
 
     jobs = {
+        "incomplete_tables": lambda: keep("incomplete_tables", listed),
         "table_overview": lambda: keep("table_overview", mart_audits.table_overview(marts)),
         "nonfinite_audit": lambda: keep("nonfinite_audit", mart_audits.nonfinite_audit(marts, "gold")),
     }
@@ -29,7 +36,7 @@ def check_gold(warehouse: Warehouse) -> dict[str, DataFrame]:
         jobs["top_returns"] = lambda: keep("top_returns", mart_audits.top_returns(countries))
         if company is not None:
             jobs["net_sales_reconciliation"] = partial(reconcile, company, countries, warehouse)
-    return dict(zip(jobs, side_by_side(warehouse.spark, jobs.values()), strict=True))
+    return dict(zip(jobs, side_by_side(spark, jobs.values()), strict=True))
 
 
 def reconcile(company: DataFrame, countries: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -2,42 +2,44 @@
 
 import logging
 from collections.abc import Callable, Iterable, Mapping
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart import folders
-from tallymart.errors import MissingInput
+from tallymart.errors import IncompleteTable, MissingInput
 from tallymart.quality import contracts
-from tallymart.scaling.staging import materialize, side_by_side
+from tallymart.scaling.staging import side_by_side
 from tallymart.tables import Table
 
 log = logging.getLogger(__name__)
 
 
 class Warehouse:
-    """Stores and reads tables. Without a ``root`` it lives in scratch space until the application ends."""
+    """Stores and reads tables. Without a ``root`` it lives in scratch space until the application ends.
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
-        self.spark = spark
+    Keyword arguments give layers a folder of their own, such as ``gold="hdfs:///marts"``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, **layer_folders: str):
+        self.spark, self._layer_folders = spark, layer_folders
         self.root = str(root) if root else folders.scratch(spark, "warehouse")
 
     def location(self, layer: str, name: str = "") -> str:
         """The folder of a layer, or of a table in it."""
-        return folders.join(self.root, layer, name).rstrip("/")
+        return folders.join(self._layer_folders.get(layer) or folders.join(self.root, layer), name).rstrip("/")
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace a table and return the stored rows. Rows that break its contract leave it untouched."""
-        contract = contracts.GOLD_CONTRACTS.get(table.name)
-        if contract:
-            rows = materialize(rows)
-            for check, failures in contracts.enforce(rows, contract).items():
-                log.warning("%s: %d rows fail %s", table.name, failures, check)
-        writer = table.in_stored_order(rows.select(*table.columns)).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "static").parquet(
-            self.location(table.layer, table.name), partitionBy=list(table.partitioned_by)
-        )
+        """Replace a table and return the stored rows. If they fail or break its contract, the old ones stay."""
+        with folders.replacing(self.spark, self.location(table.layer, table.name)) as draft:
+            write_parquet(table.in_stored_order(rows.select(*table.columns)), draft, table.partitioned_by)
+            if table.name in contracts.GOLD_CONTRACTS:
+                contract = replace(contracts.GOLD_CONTRACTS[table.name], columns=table.columns)
+                written = self.spark.read.schema(rows.select(*table.columns).schema).parquet(draft)
+                for check, failures in contracts.enforce(written, contract).items():
+                    log.warning("%s: %d rows fail %s", table.name, failures, check)
         return self.read(table)
 
     def write_all(self, builders: Mapping[Table, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
@@ -61,32 +63,61 @@ class Warehouse:
             nothing.write.mode("overwrite").parquet(folders.join(location, f"year_month={month}"))
 
     def read(self, table: Table) -> DataFrame:
-        """A stored table, with its declared schema."""
+        """A stored table, with its declared schema. One that is missing or half-written is an error."""
         location = self.location(table.layer, table.name)
-        folders.require(self.spark, location)
+        require_complete(self.spark, location)
         return self.spark.read.schema(table.schema).parquet(location).select(*table.columns)
 
     def keep(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
         """Replace a report, a quarantine or another output without a declared schema, and return it."""
         location = self.location(layer, name)
-        rows.write.mode("overwrite").parquet(location)
+        with folders.replacing(self.spark, location) as draft:
+            write_parquet(rows, draft)
         return self.spark.read.schema(rows.schema).parquet(location)
 
 
+def write_parquet(rows: DataFrame, folder: str, partitioned_by: Iterable[str] = ()) -> None:
+    """Write a new folder and mark it complete, whatever the session's settings."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(folder, partitionBy=list(partitioned_by))
+
+
+def require_complete(spark: SparkSession, location: str) -> None:
+    """Raise unless the location is a file, or a folder that has been marked complete."""
+    folders.require(spark, location)
+    if not _is_complete(spark, location):
+        raise IncompleteTable(f"{location} is only partly written; run the job that makes it again")
+
+
 def months_in(table: DataFrame) -> list[str]:
     """The distinct non-null values of ``year_month``, of which the calendar allows few."""
     return sorted(table.select("year_month").distinct().agg(F.collect_list("year_month")).first()[0])
 
 
-def read_layer(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def incomplete_tables(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the half-written tables in a layer's folder."""
+    locations = {entry: folders.join(folder, entry) for entry in folders.children(spark, folder)}
+    unmarked = {entry: location for entry, location in locations.items() if not _is_complete(spark, location)}
+    return [entry for entry, at in unmarked.items() if _is_table(spark, at) or not folders.children(spark, at)]
+
+
+def read_layer(spark: SparkSession, folder: str, skip_incomplete: bool = False) -> dict[str, DataFrame]:
     """Every table found in a layer's folder, by name, with the schema that its files have."""
-    entries = [entry for entry in folders.children(spark, folder) if _is_table(spark, folders.join(folder, entry))]
+    incomplete = incomplete_tables(spark, folder)
+    if incomplete and not skip_incomplete:
+        raise IncompleteTable(f"{folder} holds half-written tables: {', '.join(incomplete)}")
+    complete = [entry for entry in folders.children(spark, folder) if entry not in incomplete]
+    entries = [entry for entry in complete if _is_table(spark, folders.join(folder, entry))]
     if not entries:
         raise MissingInput(f"{folder} holds no table")
     found = side_by_side(spark, (partial(spark.read.parquet, folders.join(folder, entry)) for entry in entries))
     return {entry.removesuffix(".parquet"): table for entry, table in zip(entries, found, strict=True)}
 
 
+def _is_complete(spark: SparkSession, location: str) -> bool:
+    return folders.is_file(spark, location) or folders.exists(spark, folders.join(location, folders.COMPLETION_MARKER))
+
+
 def _is_table(spark: SparkSession, location: str) -> bool:
     """Whether the location is a Parquet file, or a folder of such files or of partitions."""
     return any(name.endswith(".parquet") or "=" in name for name in folders.children(spark, location))

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 from tallymart import folders, tables
-from tallymart.errors import ContractViolation, MartError, MissingInput
+from tallymart.errors import ContractViolation, IncompleteTable, MartError, MissingInput
 from tallymart.plans import csv_layers, extracts, gold_checks, layers, marts
 from tallymart.quality.mart_audits import CONTROL_COLUMNS, RATIO_COLUMNS
 from tallymart.queries import builds, quality
@@ -119,6 +119,29 @@ def test_bad_input_fails_before_anything_is_written(spark, warehouse, tmp_path):
     assert not Path(warehouse.root).exists()
 
 
+def test_a_write_that_fails_midway_keeps_the_old_table(spark, warehouse):
+    table = tables.Table("gold", "numbers", {"id": tables.COUNT})
+    warehouse.write(table, spark.range(3))
+    with pytest.raises(Exception, match="stopped"):
+        warehouse.write(table, spark.range(8).selectExpr("if(id = 7, raise_error('stopped'), id) AS id"))
+    assert_same_rows(warehouse.read(table), spark.range(3))
+    assert [path.name for path in Path(warehouse.location("gold")).iterdir()] == ["numbers"]
+    assert_same_rows(warehouse.write(table, warehouse.read(table).where("id > 1")), [(2,)])
+
+
+def test_a_half_written_table_is_reported_or_refused(spark, warehouse):
+    whole, broken = (tables.Table("gold", name, {"id": tables.COUNT}) for name in ("whole", "broken"))
+    warehouse.write_all(dict.fromkeys([whole, broken], lambda: spark.range(3)))
+    Path(warehouse.location("gold", "broken"), folders.COMPLETION_MARKER).unlink()
+    Path(warehouse.location("gold", "barely_begun"), "_temporary").mkdir(parents=True)
+
+    assert_same_rows(gold_checks.check_gold(warehouse)["incomplete_tables"], [("barely_begun",), ("broken",)])
+    with pytest.raises(IncompleteTable):
+        warehouse.read(broken)
+    with pytest.raises(IncompleteTable, match="broken"):
+        catalog.publish(spark, warehouse.location("gold"), "never_made")
+
+
 def test_a_rebuild_equals_a_first_build_from_the_corrected_lines(builds_run, awkward_dir, expected, tmp_path):
     run_sql(definition("apply_line_corrections"), awkward_dir).write_parquet(str(tmp_path / "invoice_lines.parquet"))
     corrected = defined_tables(str(tmp_path))
