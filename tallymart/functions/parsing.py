@@ -1,5 +1,7 @@
 """Strict readers for numbers, dates and flags that arrive as text. Unreadable text gives null."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,10 +26,11 @@ def parse_iso_date(text: ColumnOrName) -> Column:
     return F.when(as_column(text).rlike(_ISO_DATE), F.substring(text, 1, 10).try_cast("date"))
 
 
-def parse_date(text: ColumnOrName) -> Column:
-    """The day of an ISO date or of the spreadsheet form ``M/d/yyyy H:mm``."""
+def parse_date(text: ColumnOrName, more_formats: Iterable[str] = ()) -> Column:
+    """The day of an ISO date, of the spreadsheet form ``M/d/yyyy H:mm``, or of further Spark datetime patterns."""
+    others = (F.try_to_timestamp(text, F.lit(pattern)).cast("date") for pattern in more_formats)
     us_date = F.regexp_replace(text, _US_DATE, "$3-$1-$2").try_cast("date")
-    return F.coalesce(parse_iso_date(text), F.when(as_column(text).rlike(_US_DATE), us_date))
+    return F.coalesce(parse_iso_date(text), F.when(as_column(text).rlike(_US_DATE), us_date), *others)
 
 
 def parse_flag(text: ColumnOrName) -> Column:

@@ -1,16 +1,18 @@
 """Jobs for teams that exchange the bronze and silver layers as CSV."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymart import folders, tables
 from tallymart.errors import MartError
-from tallymart.functions.text import trimmed
 from tallymart.operators import cleaning
 from tallymart.plans import gold, layers
 from tallymart.scaling.staging import materialize
-from tallymart.sources.csv_files import HEADER_NAMES, read_csv, read_csv_by_name, write_csv
+from tallymart.sources.csv_files import HEADER_NAMES, read_csv, write_csv
+from tallymart.sources.exports import Exports, read_exports
+from tallymart.sources.inputs import read_customer_table
 from tallymart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -20,25 +22,23 @@ BRONZE_CSV = ("bronze", "lines.csv")
 SILVER_CSV = ("silver", "transactions_base.csv")
 
 
-def enrich_csv(input_location: str, output_folder: str, warehouse: Warehouse) -> DataFrame:
+def enrich_csv(
+    input_location: str, output_folder: str, warehouse: Warehouse, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Turn CSV exports into the bronze CSV and return it as read back. The warehouse gets the quarantine.
 
-    The output folder must be new, hold nothing but an earlier output, or be the input folder. In the last
-    case the warehouse first gets a backup of the lines, so that a stop during the overwrite loses none.
+    The output folder must be new, hold nothing but an earlier output, or be the input folder. In the last case
+    no delivered byte is lost: rejected files stay where they are, and the loaded ones move to ``_replaced``.
     """
-    spark = warehouse.spark
-    in_place = folders.qualified(spark, input_location) == folders.qualified(spark, output_folder)
-    if not in_place and not all(name.startswith("part-") for name in folders.children(spark, output_folder)):
-        raise MartError(f"{output_folder} holds other files than an earlier output, and will not be overwritten")
-    bronze = cleaning.enrich_lines(layers.load_exports(input_location, warehouse).lines()).drop("line_seq")
-    if in_place:
-        bronze = warehouse.keep("backup", "bronze_lines", bronze)
-    return _through_csv(bronze, output_folder)
+    exports = read_exports(warehouse.spark, input_location, date_formats)
+    return _store_bronze_csv(exports, input_location, output_folder, warehouse)
 
 
-def exports_to_gold(input_location: str, warehouse: Warehouse) -> DataFrame:
+def exports_to_gold(input_location: str, warehouse: Warehouse, date_formats: Sequence[str] = ()) -> DataFrame:
     """Take CSV exports through bronze and silver CSV to the company KPIs and summary. Returns the KPIs."""
-    bronze = enrich_csv(input_location, warehouse.location(*BRONZE_CSV), warehouse)
+    exports = read_exports(warehouse.spark, input_location, date_formats)
+    exports.require_columns(cleaning.REQUIRED_VALUES)
+    bronze = _store_bronze_csv(exports, input_location, warehouse.location(*BRONZE_CSV), warehouse)
     silver = _through_csv(cleaning.transactions_base(bronze), warehouse.location(*SILVER_CSV))
     kpis = gold.store_company_monthly_kpis(layers.conform(silver, warehouse), warehouse)
     gold.store_executive_summary(warehouse)
@@ -56,7 +56,8 @@ def customer_marts_from_csv(
     """
     spark = warehouse.spark
     if folders.exists(spark, snapshot_location) and folders.exists(spark, monthly_location):
-        snapshot, activity = _read_customers(spark, snapshot_location), _read_customers(spark, monthly_location)
+        snapshot = read_customer_table(spark, snapshot_location, like=tables.CUSTOMER_KPIS)
+        activity = read_customer_table(spark, monthly_location, like=tables.CUSTOMER_MONTHLY_KPIS)
         gold.store_customer_tables_from(materialize(snapshot), activity, warehouse)
     else:
         log.warning("the silver customer tables are incomplete; computing the customer marts from transactions")
@@ -66,12 +67,18 @@ def customer_marts_from_csv(
     return warehouse.read(tables.CUSTOMER_KPIS)
 
 
-def _read_customers(spark: SparkSession, location: str) -> DataFrame:
-    table = read_csv_by_name(spark, location, like=tables.CUSTOMER_KPIS)
-    return table.withColumn("customer_id", trimmed("customer_id"))
+def _store_bronze_csv(exports: Exports, input_location: str, output_folder: str, warehouse: Warehouse) -> DataFrame:
+    spark, rejected = warehouse.spark, []
+    if folders.qualified(spark, input_location) == folders.qualified(spark, output_folder):
+        exports.require_columns(cleaning.REQUIRED_RAW_COLUMNS)
+        rejected = [file.name for file in exports.files.where("NOT accepted").select("name").collect()]
+    elif not all(name.startswith("part-") for name in folders.children(spark, output_folder)):
+        raise MartError(f"{output_folder} holds other files than an earlier output, and will not be overwritten")
+    bronze = cleaning.enrich_lines(layers.quarantine_exports(exports, warehouse).lines()).drop("line_seq")
+    return _through_csv(bronze, output_folder, keep=rejected)
 
 
-def _through_csv(lines: DataFrame, folder: str) -> DataFrame:
+def _through_csv(lines: DataFrame, folder: str, keep: Sequence[str] = ()) -> DataFrame:
     renamed = lines.withColumnsRenamed(HEADER_NAMES)
-    write_csv(renamed, folder)
+    write_csv(renamed, folder, keep)
     return read_csv(lines.sparkSession, folder, renamed.schema).toDF(*lines.columns)

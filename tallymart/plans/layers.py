@@ -1,6 +1,7 @@
 """The steps that store the bronze and silver layers."""
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
@@ -28,18 +29,20 @@ SILVER_MODELS = {
 }
 
 
-def load_raw_lines(location: str, warehouse: Warehouse) -> DataFrame:
+def load_raw_lines(location: str, warehouse: Warehouse, date_formats: Sequence[str] = ()) -> DataFrame:
     """Raw lines from Parquet, or from CSV exports if the name of the file or folder ends in ``.csv``."""
-    if is_csv(location):
-        return load_exports(location, warehouse).numbered_lines()
-    return read_parquet(warehouse.spark, location)
+    if not is_csv(location):
+        return read_parquet(warehouse.spark, location)
+    exports = read_exports(warehouse.spark, location, date_formats)
+    exports.require_columns(cleaning.REQUIRED_VALUES)
+    return quarantine_exports(exports, warehouse).numbered_lines()
 
 
-def load_exports(location: str, warehouse: Warehouse) -> Exports:
-    """Parse CSV exports, setting rejected files and malformed records aside in the quarantine."""
-    exports = read_exports(warehouse.spark, location)
+def quarantine_exports(exports: Exports, warehouse: Warehouse) -> Exports:
+    """List the rejected files, and add the records that cannot be loaded to those of earlier runs."""
     warehouse.keep("quarantine", "rejected_files", exports.rejected_files())
-    warehouse.keep("quarantine", "export_records", exports.quarantined_records())
+    records = exports.quarantined_records().withColumn("quarantined_at", F.current_timestamp())
+    records.write.mode("append").parquet(warehouse.location("quarantine", "export_records"))
     return exports
 
 

@@ -12,7 +12,8 @@ from tallymart.sources.warehouse import Warehouse
 
 def read_invoice_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The typed lines of all exports; rejected files and malformed records go to the quarantine."""
-    return layers.load_exports(_restored(spark, data_dir), Warehouse(spark, out_dir)).lines()
+    exports = read_exports(spark, _restored(spark, data_dir))
+    return layers.quarantine_exports(exports, Warehouse(spark, out_dir)).lines()
 
 
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymart import folders
+from tallymart.errors import require_columns
+from tallymart.functions.text import trimmed
 from tallymart.sources.csv_files import read_csv_by_name
+from tallymart.tables import Table
 
 
 def read_parquet(spark: SparkSession, location: str) -> DataFrame:
@@ -22,6 +25,13 @@ def read_table(spark: SparkSession, location: str) -> DataFrame:
     return read_csv_by_name(spark, location) if is_csv(location) else read_parquet(spark, location)
 
 
+def read_customer_table(spark: SparkSession, location: str, like: Table) -> DataFrame:
+    """A CSV table with a ``customer_id``, which is trimmed, and whichever of another table's columns it has."""
+    table = read_csv_by_name(spark, location, like)
+    require_columns(table, ["customer_id"], location)
+    return table.withColumn("customer_id", trimmed("customer_id"))
+
+
 def input_location(data_dir: str, name: str) -> str:
     """Where a data folder keeps an input table."""
     return folders.join(data_dir, f"{name}.parquet")

@@ -13,18 +13,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymart import tables
-from tallymart.errors import MartError, MissingInput
-from tallymart.plans import csv_layers
+from tallymart.errors import ContractViolation, MartError, MissingInput
+from tallymart.plans import csv_layers, marts
 from tallymart.queries import exports
 from tallymart.queries.definitions import definition
 from tallymart.sources.csv_records import read_records, split_fields, unquoted
 from tallymart.sources.export_archive import restore_exports
 from tallymart.sources.exports import NULL_TOKENS, STANDARD_HEADER, read_exports
 from tallymart.sources.warehouse import Warehouse
-from tests.builders import frame, write_lines
+from tests.builders import arrow_table, frame, write_lines
 from tests.comparison import assert_matches_sql, assert_same_rows, by_key, run_together
 
 HEADER = ",".join(STANDARD_HEADER.values())
+ARCHIVE = "file_name string, record_no bigint, record_text string"
 NUMBERS = ("Quantity", "UnitPrice", "MarginPct", "UnitCost")
 
 
@@ -98,7 +99,7 @@ def test_archived_exports_are_read_as_the_csv_module_reads_them(spark, results,
     lines, audits = plainly_read
     assert_same_rows(results[exports.read_invoice_exports].result(), lines)
     rejected = spark.read.parquet(warehouse_of(exports.read_invoice_exports).location("quarantine", "rejected_files"))
-    assert_same_rows(rejected, [(name, missing) for name, accepted, missing, *_ in audits if not accepted])
+    assert_same_rows(rejected, [(name, missing, False) for name, accepted, missing, *_ in audits if not accepted])
 
 
 def test_archived_exports_are_audited(spark, medium_dir, plainly_read):
@@ -125,7 +126,7 @@ def test_records_with_line_breaks_are_found_across_input_splits(spark, settings,
             csv.writer(file, quoting=quoting, lineterminator=ending).writerows(rows)
         expected += [(row,) for row in rows]
     with settings({"spark.sql.files.maxPartitionBytes": "2000"}):
-        records = read_records(spark, str(tmp_path))
+        records = read_records(spark, [tmp_path.as_uri()])
     assert_same_rows(records.select(F.transform(split_fields("text"), unquoted)), expected)
 
 
@@ -147,7 +148,7 @@ def test_damage_stays_within_its_record_and_file(spark, tmp_path):
         "headless.csv": [None, HEADER, record("9")],
     }
     rows = [(name, n, text) for name, texts in files.items() for n, text in enumerate(texts) if text is not None]
-    archive = frame(spark, "file_name string, record_no bigint, record_text string", rows)
+    archive = frame(spark, ARCHIVE, rows)
     restore_exports(archive, str(tmp_path / "files"), records_per_part=6)
     parsed = read_exports(spark, str(tmp_path / "files"))
 
@@ -168,6 +169,76 @@ def test_damage_stays_within_its_record_and_file(spark, tmp_path):
     assert statuses == {"unclosed_quote": 2, "surplus_fields": 1, "file_rejected": 3}
 
 
+def test_archived_records_keep_their_boundaries_whatever_their_quotes(spark, tmp_path):
+    long_note = "note\n" * 20_000
+    files = {
+        "long.csv": [record("1", f'"{long_note}"')],
+        "inch.csv": [record('2"', '"two\nlines"')],
+        "tail.csv": [record("3", '"never\nclosed'), record("4")],
+        "five.csv": [record("5", '"never closed'), record("6"), record("7"), record("8"), record("9", 'Frame 7"')],
+    }
+    rows = [(name, n, text) for name, texts in files.items() for n, text in enumerate([HEADER, *texts])]
+    pq.write_table(arrow_table(ARCHIVE, rows), tmp_path / "export_records.parquet")
+    queries = [exports.read_invoice_exports, exports.bronze_csv_enrichment, exports.export_file_audit]
+    *loaded, audit = (job.result() for job in run_together(lambda query: query(spark, str(tmp_path)), queries).values())
+
+    expected = {"1": long_note, '2"': "two\nlines", **dict.fromkeys("4678", "Plate"), "9": 'Frame 7"'}
+    for lines in loaded:
+        assert_same_rows(lines.select("invoice_no", "description"), expected.items())
+    assert_same_rows(
+        audit.select("file_name", "records", "quarantined_records"),
+        [("long.csv", 1, 0), ("inch.csv", 1, 0), ("tail.csv", 2, 1), ("five.csv", 5, 1)],
+    )
+
+
+def test_bare_files_are_cut_by_one_lenient_grammar(spark, settings, tmp_path):
+    records = ['1,"' + "note\n" * 20_000 + '",x', '2,A12","two\nlines",7"', '3,"never closed', "4", '5,"sound"']
+    records += ['6,"a\nb","c\nd"', '",\n","\n",",\n"', '7,"open at the end', "8"]
+    (tmp_path / "[odd] name*.csv").write_text("\n".join(records))
+    with settings({"spark.sql.files.maxPartitionBytes": "25000"}):
+        found = read_records(spark, [(tmp_path / "[odd] name*.csv").as_uri()])
+    assert [row.text for row in found.orderBy("line_no").collect()] == records
+
+
+def test_enriching_in_place_loses_no_delivered_byte(spark, warehouse, tmp_path):
+    delivered = {
+        "a.csv": f"{HEADER}\n{record('1')}\n{record('2')},surplus\n",
+        "b.csv": "InvoiceNo,Quantity\n3,1\n",
+        "_c.csv": f"{HEADER}\n{record('4')}\n",
+        "empty.csv": "",
+    }
+    folder = tmp_path / "drop"
+    folder.mkdir()
+    for name, content in delivered.items():
+        (folder / name).write_text(content)
+    for _ in range(2):
+        assert_same_rows(csv_layers.enrich_csv(str(folder), str(folder), warehouse).select("invoice_no"), [("1",)])
+
+    assert {name: next(tmp_path.rglob(name)).read_text() for name in delivered} == delivered
+    assert {name for name in delivered if (folder / name).exists()} == delivered.keys() - {"a.csv"}
+    rejected = spark.read.parquet(warehouse.location("quarantine", "rejected_files")).drop("missing_columns")
+    assert_same_rows(rejected, [("b.csv", False), ("_c.csv", True), ("empty.csv", False)])
+    quarantined = spark.read.parquet(warehouse.location("quarantine", "export_records"))
+    assert {row.text for row in quarantined.collect()} == {f"{record('2')},surplus", "3,1"}
+
+
+def test_exports_without_a_required_column_leave_the_warehouse_alone(spark, warehouse, tmp_path):
+    def export(name: str, header: str) -> str:
+        (tmp_path / f"{name}.csv").write_text(f"{header}\n{record('1')}\n")
+        return str(tmp_path / f"{name}.csv")
+
+    def stored() -> dict[Path, int]:
+        return {path: path.stat().st_mtime_ns for path in Path(warehouse.root).rglob("*")}
+
+    marts.build_marts(spark, export("good", HEADER), warehouse.root, ["revenue_monthly"])
+    before = stored()
+    lacking = [export(column, HEADER.replace(column, "Other")) for column in ("UnitCost", "InvoiceNo", "StockCode")]
+    attempts = [*run_together(lambda location: marts.build_marts(spark, location, warehouse.root), lacking).values()]
+    attempts += run_together(lambda location: csv_layers.exports_to_gold(location, warehouse), lacking[:1]).values()
+    assert all(isinstance(attempt.exception(), ContractViolation) for attempt in attempts)
+    assert stored() == before
+
+
 def test_enriching_in_place_twice_changes_no_text(spark, warehouse, tmp_path):
     descriptions = [" padded\t", " ", 'a "b", c', "up\ndown", "dos\r\nline", "mac\rline", "\n"]
     descriptions += ["風 \\", '"', "#1", "x" * 50_000]
@@ -184,7 +255,7 @@ def test_enriching_in_place_twice_changes_no_text(spark, warehouse, tmp_path):
         ("#007", "0012", "0042.0", 1.01)
     }
     assert_same_rows(csv_layers.enrich_csv(str(folder), str(folder), warehouse), first)
-    assert_same_rows(spark.read.parquet(warehouse.location("backup", "bronze_lines")), first)
+    assert [file.read_bytes() for file in tmp_path.rglob("export.csv")] == [content.getvalue().encode()]
     written_header = next(folder.glob("*.csv")).read_text(encoding="utf-8").split("\n")[0]
     assert written_header == f"{HEADER},Sales,COGS,GrossProfit,IsReturn,GrossMarginPct"
 
