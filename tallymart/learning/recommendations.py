@@ -64,7 +64,7 @@ def product_recommendations(lines: DataFrame, count: int = 10, cutoff: date | No
 def _rules(history: DataFrame) -> DataFrame:
     strength = F.expr(f"pair_baskets / (antecedent_baskets + {PRIOR_BASKETS}) - confidence / lift")
     return (
-        basket_pair_rules(history, MIN_RULE_BASKETS)
+        basket_pair_rules(history, MIN_RULE_BASKETS, min_confidence=MIN_STRENGTH)
         .where(strength >= MIN_STRENGTH)
         .select("antecedent", "consequent", (strength * POINTS).cast("long"))
         .toDF("stock_code", "suggests", "points")

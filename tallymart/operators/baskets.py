@@ -13,8 +13,11 @@ from tallymart.scaling.cooccurrence import shared_baskets
 from tallymart.scaling.joins import lookup
 from tallymart.scaling.staging import materialize
 
+# A product's number ends in the logarithm of its basket count, in steps of an eighth of a doubling.
+_STEPS_PER_DOUBLING, _LEVELS = 8, 512
 
-def basket_pair_rules(lines: DataFrame, min_baskets: int = 5) -> DataFrame:
+
+def basket_pair_rules(lines: DataFrame, min_baskets: int = 5, min_confidence: float = 0.0) -> DataFrame:
     """Cross-selling rules, in both directions, for products that share at least ``min_baskets`` baskets."""
     members = _basket_members(lines)
     all_baskets = members.agg(F.count_distinct("basket")).scalar()
@@ -29,7 +32,8 @@ def basket_pair_rules(lines: DataFrame, min_baskets: int = 5) -> DataFrame:
         "confidence": confidence,
         "lift": ratio(confidence * all_baskets, "consequent_baskets"),
     }
-    return _frequent_pairs(members, min_baskets).selectExpr(both_directions).withColumns(strength)
+    rules = _frequent_pairs(members, min_baskets, min_share_of_rarer=min_confidence).selectExpr(both_directions)
+    return rules.where(confidence >= min_confidence).withColumns(strength)
 
 
 def product_families(lines: DataFrame, min_baskets: int = 5, min_overlap: Fraction = Fraction(1, 5)) -> DataFrame:
@@ -40,7 +44,7 @@ def product_families(lines: DataFrame, min_baskets: int = 5, min_overlap: Fracti
     """
     either = F.expr("item_baskets + partner_baskets - shared")
     overlapping = F.col("shared") * min_overlap.denominator >= either * min_overlap.numerator
-    pairs = _frequent_pairs(_basket_members(lines), min_baskets)
+    pairs = _frequent_pairs(_basket_members(lines), min_baskets, float(min_overlap), float(min_overlap))
     links = materialize(pairs.where(overlapping).select("item", "partner"))
     ends = links.selectExpr("explode(array(item, partner)) AS stock_code")
 
@@ -119,13 +123,26 @@ def _baskets_per_item(members: DataFrame) -> DataFrame:
     return members.groupBy("item").agg(F.count("*").alias("baskets"))
 
 
-def _frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
-    """Each frequent pair once, with the baskets that its products have together and each in all."""
+def _frequent_pairs(
+    members: DataFrame, min_baskets: int, min_share_of_rarer: float = 0.0, min_share_of_commoner: float = 0.0
+) -> DataFrame:
+    """Each frequent pair once, with the baskets that its products have together and each in all.
+
+    Most pairs that cannot reach the given shares of their products' baskets are left out: before the shuffle if
+    the products' counts differ too much, and else before those counts are joined.
+    """
     products = _baskets_per_item(members).where(F.col("baskets") >= min_baskets)
     # Pairs far outnumber lines, so they are counted on numbers instead of on codes.
-    products = materialize(products.withColumn("number", F.monotonically_increasing_id()))
+    number = F.monotonically_increasing_id() * _LEVELS + F.floor(F.log2("baskets") * _STEPS_PER_DOUBLING)
+    products = materialize(products.withColumn("number", number))
     numbered = lookup(members, products, ["item"], spread_by="basket").selectExpr("basket", "number AS item")
-    pairs = materialize(shared_baskets(numbered, min_baskets).toDF("item_no", "partner_no", "shared"))
+
+    levels = f"item % {_LEVELS}, partner % {_LEVELS}"
+    least_of_rarer = f"power(2, (least({levels}) - 1) / {_STEPS_PER_DOUBLING})"
+    widest_gap = 2 - _STEPS_PER_DOUBLING * math.log2(min_share_of_commoner) if min_share_of_commoner else _LEVELS
+    counted = shared_baskets(numbered, min_baskets, wanted=f"greatest({levels}) - least({levels}) <= {int(widest_gap)}")
+    promising = counted.where(F.col("shared") >= min_share_of_rarer * F.expr(least_of_rarer))
+    pairs = materialize(promising.toDF("item_no", "partner_no", "shared"))
     for side, other in (("item", "partner"), ("partner", "item")):
         described = products.toDF(side, f"{side}_baskets", f"{side}_no")
         pairs = lookup(pairs, described, [f"{side}_no"], spread_by=f"{other}_no")

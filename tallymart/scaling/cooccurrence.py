@@ -1,11 +1,14 @@
-"""Exact counts of the baskets that two items share, without expanding a huge basket into its pairs.
+"""Exact counts of the baskets that two items share.
 
-Ordinary baskets are counted directly, which costs a bounded amount per item. Each item's
+Ordinary baskets are expanded into their pairs, which costs a bounded amount per item. Each item's
 ``min_shared - 1`` largest oversized baskets are deferred instead. A pair that reaches ``min_shared``
 must also meet in a basket that neither item deferred (the prefix filter of Chaudhuri et al., ICDE 2006),
-so it is found there, and the deferred baskets are then only probed for the pairs found.
+so it is found there, and the deferred baskets are then only probed for the pairs found. Further oversized
+baskets are expanded block against block, dealt evenly over as many tasks as their pairs need.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,20 +18,31 @@ from tallymart.scaling.staging import materialize
 
 # A basket with more items is oversized. About this many items are ever held in one row.
 BLOCK_SIZE = 512
+PAIRS_PER_TASK = 4_000_000
+
 
+def shared_baskets(
+    members: DataFrame, min_shared: int, block_size: int = BLOCK_SIZE, wanted: str = "true"
+) -> DataFrame:
+    """From distinct (``basket``, ``item``) rows: ``item`` < ``partner`` and the baskets ``shared``.
 
-def shared_baskets(members: DataFrame, min_shared: int, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """From distinct (``basket``, ``item``) rows: ``item`` < ``partner`` and the baskets ``shared``."""
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    oversized = materialize(sizes.where(F.col("size") > block_size))
-    if oversized.isEmpty():
-        counts = _count(_within_blocks(_blocks(members.withColumn("blocks", F.lit(1)))))
+    Pairs that fail ``wanted``, SQL over ``item`` and ``partner``, are dropped before they are shuffled.
+    """
+    sizes = materialize(members.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1"))
+    is_oversized = F.col("size") > block_size
+    ordinary_pairs = F.sum(F.when(~is_oversized, F.expr("size * (size - 1) / 2")))
+    any_oversized, pairs = sizes.agg(F.bool_or(is_oversized), ordinary_pairs).first()
+    if any_oversized:
+        counts = _count_with_deferral(members, sizes.where(is_oversized), min_shared, block_size, wanted)
     else:
-        counts = _count_with_deferral(members, oversized, min_shared, block_size)
+        dealt = members.repartition(_tasks_for(members, pairs), "basket")
+        counts = _count(_within_blocks(_blocks(dealt.withColumn("blocks", F.lit(1)))), wanted)
     return counts.where(F.col("shared") >= min_shared)
 
 
-def _count_with_deferral(members: DataFrame, oversized: DataFrame, min_shared: int, block_size: int) -> DataFrame:
+def _count_with_deferral(
+    members: DataFrame, oversized: DataFrame, min_shared: int, block_size: int, wanted: str
+) -> DataFrame:
     """Counts that are exact for every pair that reaches ``min_shared``, and never too high for the others."""
     members = lookup(members, oversized, ["basket"], spread_by="item", how="left")
     in_oversized = materialize(members.where("size IS NOT NULL"))
@@ -36,7 +50,7 @@ def _count_with_deferral(members: DataFrame, oversized: DataFrame, min_shared: i
 
     expanded = members.where("size IS NULL").unionByName(in_oversized.join(deferred, ["basket", "item"], "anti"))
     blocks = materialize(_blocks(expanded.withColumn("blocks", F.expr(f"coalesce(ceil(size / {block_size}), 1)"))))
-    found = materialize(_count(_within_blocks(blocks).unionByName(_across_blocks(blocks))))
+    found = materialize(_count(spread_meetings(blocks), wanted))
 
     hits = _meetings_in_deferred(found, deferred, in_oversized, min_shared)
     return (
@@ -73,22 +87,29 @@ def _within_blocks(blocks: DataFrame) -> DataFrame:
     return numbered.selectExpr("item", "explode(slice(items, position + 2, size(items))) AS partner")
 
 
-def _across_blocks(blocks: DataFrame) -> DataFrame:
-    """Meet each block with the basket's later blocks, so that the work spreads over many tasks."""
+def spread_meetings(blocks: DataFrame) -> DataFrame:
+    """Every pair within a block or between two blocks of a basket, with about as many in each task.
+
+    Spark would size the tasks by the blocks, which are small, and not by the pairs that they expand to.
+    """
     earlier = blocks.where("block + 1 < blocks").selectExpr(
         "basket", "items AS others", "explode(sequence(block + 1, blocks - 1)) AS block"
     )
-    return (
-        earlier.join(blocks.where("block > 0"), ["basket", "block"])
-        .selectExpr("others", "explode(items) AS item")
-        .selectExpr("item", "explode(others) AS partner")
-        .transform(_smaller_first)
-    )
+    tiles = earlier.join(blocks, ["basket", "block"]).unionByName(blocks, allowMissingColumns=True)
+    pairs = blocks.agg(F.expr("sum(power(size(items), 2) * blocks / 2)")).first()[0]
+    dealt = tiles.select("items", "others").repartition(_tasks_for(blocks, pairs))
+    numbered = dealt.select("*", F.posexplode("items").alias("position", "item"))
+    partners = "coalesce(others, slice(items, position + 2, size(items)))"
+    return _smaller_first(numbered.selectExpr("item", f"explode({partners}) AS partner"))
+
+
+def _tasks_for(table: DataFrame, pairs: float | None) -> int:
+    return max(math.ceil((pairs or 0) / PAIRS_PER_TASK), table.sparkSession.sparkContext.defaultParallelism)
 
 
 def _smaller_first(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns({"item": F.least("item", "partner"), "partner": F.greatest("item", "partner")})
 
 
-def _count(meetings: DataFrame) -> DataFrame:
-    return meetings.groupBy("item", "partner").agg(F.count("*").alias("shared"))
+def _count(meetings: DataFrame, wanted: str) -> DataFrame:
+    return meetings.where(wanted).groupBy("item", "partner").agg(F.count("*").alias("shared"))

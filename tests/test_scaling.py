@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallymart import folders
 from tallymart.errors import MartError
 from tallymart.scaling.components import connected_components
-from tallymart.scaling.cooccurrence import shared_baskets
+from tallymart.scaling.cooccurrence import shared_baskets, spread_meetings
 from tallymart.scaling.joins import attach, join_null_safe, lookup
 from tallymart.scaling.ranking import most_frequent, order_statistics
 from tallymart.scaling.running import sliced, with_running
@@ -96,6 +96,14 @@ def test_shared_baskets_equal_counting_every_pair(spark, min_shared, block_size)
     assert_same_rows(shared_baskets(members, min_shared, block_size), expected)
 
 
+def test_the_pairs_of_many_oversized_baskets_are_spread_evenly_over_tasks(spark):
+    items = "sequence(id % 3 * 500, id % 3 * 500 + 499) AS items"
+    blocks = spark.range(0, 120, 1, 1).selectExpr("id DIV 3 AS basket", "3 AS blocks", "id % 3 AS block", items)
+    per_task = [row["count"] for row in spread_meetings(blocks).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 40 * 1500 * 1499 // 2
+    assert len(per_task) >= 12 and max(per_task) < 2 * sum(per_task) / len(per_task)
+
+
 def test_a_basket_with_five_billion_pairs_is_counted_without_expanding_it(spark):
     giant = spark.range(100_000).selectExpr("-1L AS basket", "id AS item")
     small = frame(spark, "basket bigint, item bigint", [(n, item) for n in range(4) for item in (7, 99_999, 10**6)])
