@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart import folders, tables
-from tallymart.errors import MissingInput
+from tallymart.errors import MartError, MissingInput
 from tallymart.functions.dates import month_label
 from tallymart.scaling.ranking import top_rows
 from tallymart.scaling.staging import materialize
-from tallymart.sources.versioned import UpsertTable
+from tallymart.sources.partitioned import PartitionedTable
 from tallymart.sources.warehouse import Warehouse
 
 STORED_LINES = tables.Table(
@@ -32,18 +32,19 @@ STORED_LINES = tables.Table(
 
 
 class CorrectedLines:
-    """Raw lines in a warehouse. A feed rewrites only the lines it changes, and applies wholly or not at all."""
+    """Raw lines in a warehouse. A feed rewrites only the months it touches, and applies wholly or not at all."""
 
     def __init__(self, warehouse: Warehouse):
         self._location = warehouse.location(STORED_LINES.layer, STORED_LINES.name)
-        self._table = UpsertTable(
-            warehouse.spark, self._location, STORED_LINES.schema, ["line_seq"], STORED_LINES.partitioned_by
-        )
+        self._table = PartitionedTable(warehouse.spark, self._location, STORED_LINES.schema, "year_month")
 
     def load(self, raw: DataFrame) -> None:
-        """Store the lines as first received, unless that has already been done."""
+        """Store the lines as first received. The same lines again change nothing; other lines are refused."""
+        lines = _as_stored(raw.withColumns({"was_loaded": F.lit(True), "is_delete": F.lit(False)}))
         if not self._table.versions():
-            self._table.upsert(_as_stored(raw.withColumns({"was_loaded": F.lit(True), "is_delete": F.lit(False)})), 0)
+            self._table.append(lines, 0)
+        elif _checksum(lines) != _checksum(self._table.read(before=1)):
+            raise MartError(f"{self._location} was loaded with other lines; send further ones as corrections")
 
     @folders.scratch_scope()
     def apply(self, feed: DataFrame) -> None:
@@ -55,7 +56,7 @@ class CorrectedLines:
         if not self._table.versions():
             raise MissingInput(f"{self._location} holds no lines to correct")
         winners = materialize(top_rows(feed, ["line_seq"], [F.desc("corrected_at"), F.desc("correction_id")], 1))
-        replaced = self._table.read_matching(winners, ["line_seq"]).selectExpr(
+        replaced = self._table.read().join(winners, "line_seq", "semi").selectExpr(
             "line_seq", "was_loaded", "year_month AS previous_month", "struct(corrected_at, correction_id) AS held"
         )
         newer = (
@@ -67,12 +68,12 @@ class CorrectedLines:
 
     def commit(self, changes: DataFrame) -> None:
         """Make the result of :meth:`changes` part of the table."""
-        if not changes.isEmpty():
-            self._table.upsert(changes, self._table.versions()[-1] + 1)
+        if months := touched_months(changes):
+            self._table.replace(_overlay(self._table.read(months), changes), months, self._table.versions()[-1] + 1)
 
     def read(self, pending: DataFrame | None = None, months: list[str] | None = None) -> DataFrame:
         """The current lines with their ``origin``, optionally with uncommitted changes or for some months."""
-        lines = self._table.read() if pending is None else self._table.overlay(self._table.read(), pending)
+        lines = self._table.read(months) if pending is None else _overlay(self._table.read(months), pending)
         if months is not None:
             lines = lines.where(F.col("year_month").isin(months))
         origin = "CASE WHEN correction_id IS NULL THEN 'original' WHEN was_loaded THEN 'updated' ELSE 'inserted' END"
@@ -81,6 +82,20 @@ class CorrectedLines:
         )
 
 
+def touched_months(changes: DataFrame) -> list[str | None]:
+    """The months that changed lines leave or enter; None stands for the lines without a date."""
+    return [month for (month,) in changes.selectExpr("explode(array(previous_month, year_month))").distinct().collect()]
+
+
+def _overlay(lines: DataFrame, changes: DataFrame) -> DataFrame:
+    by_month = changes.select(*lines.columns).hint("rebalance", "year_month")
+    return lines.join(changes, "line_seq", "anti").unionByName(by_month)
+
+
+def _checksum(lines: DataFrame) -> tuple:
+    return tuple(lines.agg(F.count("*"), F.sum(F.xxhash64(*lines.columns).cast("decimal(20)"))).first())
+
+
 def _as_stored(lines: DataFrame, *more: str) -> DataFrame:
     dated = STORED_LINES.pad(lines.withColumn("year_month", month_label(F.to_date("invoice_date"))))
     return dated.select(*(kind.convert(name) for name, kind in STORED_LINES.columns.items()), *more)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallymart import folders, tables
 from tallymart.operators import cleaning, countries
-from tallymart.plans.corrections import CorrectedLines
+from tallymart.plans.corrections import CorrectedLines, touched_months
 from tallymart.scaling.staging import materialize
 from tallymart.sources.warehouse import Warehouse, months_in
 
@@ -48,7 +48,7 @@ def refresh(feed: DataFrame, warehouse: Warehouse) -> list[str]:
     """
     lines = CorrectedLines(warehouse)
     changes = lines.changes(feed)
-    touched = months_in(changes.selectExpr("explode(array(previous_month, year_month)) AS year_month"))
+    touched = [month for month in touched_months(changes) if month]
     corrected = cleaning.clean_lines(lines.read(pending=changes, months=touched))
     warehouse.replace_months(TOTALS, materialize(countries.country_month_totals(corrected)), touched)
 

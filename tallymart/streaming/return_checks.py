@@ -5,21 +5,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallymart import folders
+from tallymart.functions.dates import month_label
 from tallymart.functions.measures import RETURN, SALE, measures
 from tallymart.functions.numbers import EXACT_TYPE
 from tallymart.operators.cleaning import clean_lines
 from tallymart.scaling.joins import lookup
 from tallymart.scaling.staging import materialize
-from tallymart.sources.versioned import AppendLog, UpsertTable
+from tallymart.sources.partitioned import PartitionedTable
+from tallymart.sources.warehouse import months_in
 from tallymart.streaming.job import StreamJob
 
 ACCOUNT = ("customer_id", "stock_code")
 RETURN_COLUMNS = ("return_seq", *ACCOUNT, "return_date", "return_units")
 
-_PURCHASES_SCHEMA = f"customer_id string, stock_code string, day date, line_count bigint, units_sold {EXACT_TYPE}"
+_PURCHASES_SCHEMA = f"""
+    customer_id string, stock_code string, day date, line_count bigint, units_sold {EXACT_TYPE}, year_month string
+"""
 _CHECKS_SCHEMA = """
     return_seq bigint, customer_id string, stock_code string, return_date date, return_units double,
-    purchase_lines bigint, units_bought double, last_sale_date date, is_covered boolean
+    purchase_lines bigint, units_bought double, last_sale_date date, is_covered boolean, year_month string
 """
 
 
@@ -27,7 +31,8 @@ class ReturnChecks(StreamJob):
     """Spot refunds without a matching sale, and revise the verdict when the sale arrives after its return.
 
     A join of two streams would have to keep every line in its state, since no line is ever too late.
-    Purchases are stored as daily totals instead, and each batch checks only the returns that it affects.
+    Purchases are stored as daily totals instead. Each batch checks only the returns that it affects, and opens
+    only the months of purchases and checks that lie within reach of its dates.
     """
 
     name = "return_checks"
@@ -38,27 +43,32 @@ class ReturnChecks(StreamJob):
 
     def result(self) -> DataFrame:
         """One verdict per return line of an identified customer."""
-        return self._checks().read()
+        return self._table("checks", _CHECKS_SCHEMA).read().drop("year_month")
 
     @folders.scratch_scope()
     def _process(self, raw: DataFrame, batch_id: int) -> None:
         lines = clean_lines(raw).where("customer_id IS NOT NULL")
-        purchases, checks = AppendLog(self.spark, self.location("purchases"), _PURCHASES_SCHEMA), self._checks()
-        daily = lines.where(SALE).groupBy(*ACCOUNT, F.col("invoice_date").alias("day"))
-        purchases.write(daily.agg(*measures("line_count", "units_sold")), batch_id)
+        purchases, checks = self._table("purchases", _PURCHASES_SCHEMA), self._table("checks", _CHECKS_SCHEMA)
+        daily = lines.where(SALE).groupBy(*ACCOUNT, F.col("invoice_date").alias("day"), "year_month")
+        new_purchases = materialize(daily.agg(*measures("line_count", "units_sold")))
+        purchases.append(new_purchases.hint("rebalance", "year_month"), batch_id)
 
-        new_purchases = purchases.read([batch_id])
         spans = new_purchases.groupBy(*ACCOUNT).agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
         within_reach = f"return_date BETWEEN first_day AND date_add(last_day, {self.lookback_days})"
-        reopened = lookup(checks.read(before=batch_id), spans, ACCOUNT, "return_seq", "semi", within_reach)
+        later_checks = checks.read(_months_around(new_purchases, "day", after=self.lookback_days), before=batch_id)
+        reopened = lookup(later_checks, spans, ACCOUNT, "return_seq", "semi", within_reach)
         new_returns = lines.where(RETURN).selectExpr("line_seq", *ACCOUNT, "invoice_date", "-quantity")
         returns = materialize(reopened.select(*RETURN_COLUMNS).union(new_returns))
 
-        all_purchases = purchases.read(purchases.versions(before=batch_id + 1))
-        checks.upsert(check_returns(returns, all_purchases, self.lookback_days), batch_id)
+        recent_purchases = purchases.read(_months_around(returns, "return_date", before=self.lookback_days))
+        verdicts = check_returns(returns, recent_purchases, self.lookback_days)
+        months = _months_around(returns, "return_date")
+        others = checks.read(months, before=batch_id).join(returns, "return_seq", "anti")
+        revised = verdicts.withColumn("year_month", month_label("return_date")).select(*others.columns)
+        checks.replace(others.union(revised).hint("rebalance", "year_month"), months, batch_id)
 
-    def _checks(self) -> UpsertTable:
-        return UpsertTable(self.spark, self.location("checks"), _CHECKS_SCHEMA, ["return_seq"])
+    def _table(self, name: str, schema: str) -> PartitionedTable:
+        return PartitionedTable(self.spark, self.location(name), schema, "year_month")
 
 
 def check_returns(returns: DataFrame, daily_purchases: DataFrame, lookback_days: int) -> DataFrame:
@@ -66,9 +76,8 @@ def check_returns(returns: DataFrame, daily_purchases: DataFrame, lookback_days:
 
     Purchase days and return days share one timeline per account, which the calendar bounds.
     """
-    earliest = returns.agg(F.date_sub(F.min("return_date"), lookback_days)).scalar()
     accounts = returns.select(*ACCOUNT).distinct()
-    relevant = daily_purchases.where(F.col("day") >= earliest).join(accounts, list(ACCOUNT), "semi")
+    relevant = daily_purchases.join(accounts, list(ACCOUNT), "semi")
     return_days = returns.selectExpr(*ACCOUNT, "return_date AS day", "true AS has_return")
     timeline = relevant.unionByName(return_days, allowMissingColumns=True).groupBy(*ACCOUNT, "day")
     timeline = timeline.agg(
@@ -87,3 +96,10 @@ def check_returns(returns: DataFrame, daily_purchases: DataFrame, lookback_days:
     )
     checked = lookup(returns, bought.where("has_return"), [*ACCOUNT, "return_date"], spread_by="return_seq")
     return checked.withColumn("is_covered", F.expr("units_bought >= return_units"))
+
+
+def _months_around(rows: DataFrame, day: str, before: int = 0, after: int = 0) -> list[str]:
+    """The months that lie within so many days of any row's day."""
+    starts = F.expr(f"sequence(trunc({day} - {before}, 'month'), {day} + {after}, INTERVAL 1 MONTH)")
+    months = rows.select(day).distinct().select(F.explode(starts).alias("start"))
+    return months_in(months.select(month_label("start").alias("year_month")))

@@ -2,12 +2,14 @@
 
 import math
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallymart.errors import MartError
 from tallymart.operators import company
+from tallymart.sources.partitioned import PartitionedTable
 from tallymart.sources.versioned import AppendLog
 from tallymart.streaming.backfill import backfill
 from tallymart.streaming.ingest import DistinctLines, TransactionsIngest
@@ -74,18 +76,42 @@ def test_copies_are_suppressed_across_batches_and_a_crash(inbox, warehouse, deli
     assert sorted(row.description for row in job.result().collect()) == ["Plate", "Plate ", "odd"]
 
 
-def test_a_check_is_revised_when_the_purchase_arrives_after_its_return(inbox, warehouse, deliver):
+def test_a_check_is_revised_when_the_purchase_arrives_after_its_return(inbox, warehouse, deliver, monkeypatch):
     job = ReturnChecks(inbox, warehouse)
     verdict = ["return_seq", "purchase_lines", "units_bought", "last_sale_date", "is_covered"]
     deliver([line("2023-04-01", quantity=-2.0)])
     job.run()
     assert_same_rows(job.result().select(*verdict), [(100, 0, 0.0, None, False)])
 
+    def replace_then_die(self, rows, partitions, version, replace=PartitionedTable.replace):
+        replace(self, rows, partitions, version)
+        if "is_covered" in rows.columns:
+            raise RuntimeError("killed for the test")
+
     deliver([line(day) for day in ("2022-12-31", "2023-01-01", "2023-04-01", "2023-04-02")])
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="killed for the test"):
+        patched.setattr(PartitionedTable, "replace", replace_then_die)
+        job.run()
     job.run()
     assert_same_rows(job.result().select(*verdict), [(100, 2, 2.0, date(2023, 4, 1), True)])
 
 
+def test_a_batch_of_return_checks_opens_only_the_months_within_its_reach(inbox, warehouse, deliver):
+    job = ReturnChecks(inbox, warehouse)
+    deliver([line("2022-01-10"), line("2022-01-11", quantity=-1.0), line("2023-03-10")])
+    job.run()
+    old_files = {path: path.read_bytes() for path in Path(job.location()).rglob("year_month=2022-01/*.parquet")}
+    assert len(old_files) == 2
+    for path in old_files:
+        path.write_bytes(b"made unreadable for the test")
+
+    deliver([line("2023-05-01"), line("2023-05-02", quantity=-2.0)])
+    job.run()
+    for path, content in old_files.items():
+        path.write_bytes(content)
+    assert_same_rows(job.result().select("return_seq", "purchase_lines"), [(101, 1), (201, 2)])
+
+
 def test_late_lines_are_shown_apart_and_kept(spark, inbox, warehouse, deliver):
     deliver([line(received_at=datetime.fromisoformat(at)) for at in ("2023-01-01", "2023-01-12 23:59", "2023-01-13")])
     job = DailyCountrySales(inbox, warehouse)

@@ -10,6 +10,7 @@ from tallymart.operators import cleaning, countries, dimensions
 from tallymart.plans import country_refresh
 from tallymart.plans.corrections import CorrectedLines
 from tallymart.plans.customer_upserts import CustomerDimension
+from tallymart.sources.partitioned import PartitionedTable
 from tallymart.sources.versioned import UpsertTable
 from tallymart.sources.warehouse import Warehouse
 from tests.builders import CORRECTIONS_SCHEMA, correction, data_files, frame, line, raw, silver, worth
@@ -43,6 +44,30 @@ def test_a_step_that_fails_midway_leaves_the_old_table(spark, tmp_path):
     assert_same_rows(table.read(), [("a", 1), ("b", 2)])
 
 
+def test_partitions_are_replaced_or_compacted_and_superseded_steps_removed(spark, tmp_path):
+    table, expected = PartitionedTable(spark, str(tmp_path), PAIRS, "key", max_folders=2), [(None, 0), ("a/b", 0)]
+    table.append(frame(spark, PAIRS, expected), 0)
+    for version in range(1, 6):
+        expected.append(("007", version))
+        table.append(frame(spark, PAIRS, expected[-1:]), version)
+    assert_same_rows(table.read(), expected)
+    assert_same_rows(table.read(before=5), expected[:-1])
+    assert table.versions() == [0, 3, 4, 5]
+
+    table.replace(frame(spark, PAIRS, [("a/b", 6)]), [None, "a/b"], 6)
+    assert_same_rows(table.read([None, "a/b"]), [("a/b", 6)])
+
+
+def test_the_first_load_may_be_repeated_but_not_exchanged(spark, warehouse):
+    lines = CorrectedLines(warehouse)
+    lines.load(raw(spark, [line(None), worth(2)]))
+    lines.apply(frame(spark, CORRECTIONS_SCHEMA, [correction(1, 1, "2023-03-01", worth(9))]))
+    lines.load(raw(spark, [line(None), worth(2)]))
+    with pytest.raises(MartError, match="other lines"):
+        lines.load(raw(spark, [line(None), worth(3)]))
+    assert_same_rows(lines.read().select("line_seq", "unit_price"), [(1, 9.0), (2, 2.0)])
+
+
 def test_corrections_may_come_late_and_twice(spark, warehouse):
     lines = CorrectedLines(warehouse)
     lines.load(raw(spark, [worth(1), worth(2), worth(3)]))
