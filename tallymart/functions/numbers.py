@@ -11,6 +11,7 @@ from tallymart.functions import ColumnOrName, as_column
 # Amounts and quantities count to four decimals. One tick is a unit in the last of them.
 TICKS_PER_UNIT = 10_000
 EXACT_TYPE = "decimal(28,4)"
+LARGEST_EXACT_SUM = 6e19
 
 
 def finite(number: ColumnOrName) -> Column:

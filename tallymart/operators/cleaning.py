@@ -15,7 +15,7 @@ from tallymart import tables
 from tallymart.errors import require_columns
 from tallymart.functions import text
 from tallymart.functions.dates import month_label
-from tallymart.functions.numbers import finite, round_to
+from tallymart.functions.numbers import LARGEST_EXACT_SUM, finite, round_to
 from tallymart.functions.parsing import parse_date, parse_number
 
 NUMBER_COLUMNS = ("quantity", "unit_price", "margin_pct", "unit_cost")
@@ -98,7 +98,18 @@ def quarantined_transactions(transactions: DataFrame) -> DataFrame:
 
 def clean_lines(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Take raw lines, batch or streaming, through all three steps."""
-    return conformed_transactions(silver_lines(raw, keep))
+    return with_checked_amounts(conformed_transactions(silver_lines(raw, keep)))
+
+
+def with_checked_amounts(lines: DataFrame) -> DataFrame:
+    """Make a job that uses an amount too large to be added up fail with a message that names its line."""
+
+    def checked(name: str) -> Column:
+        message = f"invoice %s, product %s, on %s: {name} of %s is too large to be added up"
+        failure = f"raise_error(format_string('{message}', invoice_no, stock_code, string(invoice_date), {name}))"
+        return F.expr(f"if(abs({name}) > {LARGEST_EXACT_SUM}D, {failure}, {name})")
+
+    return lines.withColumns({name: checked(name) for name in ("quantity", "sales", "cogs")})
 
 
 def silver_lines(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

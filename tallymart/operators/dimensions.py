@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart import tables
+from tallymart.errors import require_columns
 from tallymart.functions.dates import days_between
 from tallymart.functions.measures import measures
 from tallymart.functions.numbers import ratio, ratio_or_zero, round_to
@@ -43,33 +44,44 @@ def describe_customers(totals: DataFrame) -> DataFrame:
     )
 
 
-def dim_product(transactions: DataFrame) -> DataFrame:
-    """Per product, returns included: usual description, selling period, prices, buyers and invoices."""
+def dim_product(transactions: DataFrame, offers: DataFrame | None = None) -> DataFrame:
+    """Per product, returns included: usual description, selling period, prices, buyers and invoices.
+
+    ``offers`` spares a scan if :func:`product_offers` has been computed already.
+    """
+    offers = product_offers(transactions) if offers is None else offers
     activity = transactions.groupBy("stock_code").agg(
         *measures(first_sold="first_day", last_sold="last_day"),
         F.count_distinct("customer_id").alias("buyer_count_total"),
         F.count_distinct("invoice_no").alias("orders_total"),
     )
-    named = join_null_safe(activity, product_names(transactions), ["stock_code"])
-    return tables.DIM_PRODUCT.shape(join_null_safe(named, product_prices(transactions), ["stock_code"]))
+    named = join_null_safe(activity, product_names(offers, "line_count"), ["stock_code"])
+    return tables.DIM_PRODUCT.shape(join_null_safe(named, product_prices(offers, "line_count"), ["stock_code"]))
+
+
+def product_offers(transactions: DataFrame) -> DataFrame:
+    """The ``line_count`` of each product, description and price, stored: all that names and prices need."""
+    return materialize(transactions.groupBy("stock_code", "description", "unit_price").agg(*measures("line_count")))
 
 
-def product_names(transactions: DataFrame) -> DataFrame:
+def product_names(transactions: DataFrame, weight: str | None = None) -> DataFrame:
     """Each product's most frequent description, as ``description_mode``."""
-    return most_frequent(transactions, ["stock_code"], "description", "description_mode")
+    return most_frequent(transactions, ["stock_code"], "description", "description_mode", weight)
 
 
-def product_prices(transactions: DataFrame) -> DataFrame:
+def product_prices(transactions: DataFrame, weight: str | None = None) -> DataFrame:
     """Each product's exact median and 95th percentile price, every line counting once."""
-    return order_statistics(transactions, ["stock_code"], "unit_price", [50, 95]).selectExpr(
+    return order_statistics(transactions, ["stock_code"], "unit_price", [50, 95], weight).selectExpr(
         "stock_code", "p50.interpolated AS median_price", "p95.interpolated AS p95_price"
     )
 
 
 def catalog_names(catalog: DataFrame) -> DataFrame:
-    """Reduce a hand-kept catalog to one name per product: the smallest, with the number of candidates."""
+    """Reduce a supplied catalog or product dimension to one name per product: the smallest of its candidates."""
+    name = "catalog_name" if "catalog_name" in catalog.columns else "description_mode"
+    require_columns(catalog, ["stock_code", name], "product dimension")
     return (
-        catalog.select(product_code("stock_code").alias("stock_code"), trimmed("catalog_name").alias("name"))
+        catalog.select(product_code("stock_code").alias("stock_code"), trimmed(name).alias("name"))
         .dropna()
         .distinct()
         .groupBy("stock_code")

@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from tallymart import tables
 from tallymart.functions.dates import month_label
 from tallymart.functions.measures import RETURN, SALE, measures
-from tallymart.functions.numbers import TICKS_PER_UNIT, ticks
-from tallymart.scaling.staging import materialize
+from tallymart.functions.numbers import exact_sum
 
 AMOUNTS = ("quantity", "sales", "cogs", "gross_profit")
-# A double holds four decimals up to 2e11. Larger lines than this stay apart, so as not to swamp the others.
-MAX_MERGED_AMOUNT = 1_000_000
+# Any exact sum is a multiple of this plus a remainder, and a double holds either part without error.
+_SPLIT = 2**30
 
 
 def invoices_fact(transactions: DataFrame) -> DataFrame:
@@ -21,22 +20,13 @@ def invoices_fact(transactions: DataFrame) -> DataFrame:
 
 def credit_notes_fact(transactions: DataFrame) -> DataFrame:
     """One row per invoice number with return lines; the totals keep their sign."""
-    return tables.CREDIT_NOTES_FACT.shape(_signed_totals(staged_returns(transactions)))
-
-
-def staged_returns(lines: DataFrame) -> DataFrame:
-    """The return lines, stored: they are few, so reading them twice costs less than finding them twice."""
-    header = ("line_seq", "invoice_no", "invoice_date", "customer_id", "country", "stock_code", "is_return")
-    return materialize(lines.where(RETURN).select(*header, *AMOUNTS))
+    return tables.CREDIT_NOTES_FACT.shape(_signed_totals(transactions.where(RETURN)))
 
 
 def per_document(lines: DataFrame, *totals: Column) -> DataFrame:
     """Group numbered lines by document, with the earliest date and the first known customer and country."""
-    numbered = lines.where("invoice_no IS NOT NULL")
-    # Picking a string needs a sort, so it is done on a document's few distinct headers and not on its lines.
-    headers = numbered.groupBy("invoice_no", "customer_id", "country").agg(F.min("line_seq").alias("line_seq"))
-    parties = headers.groupBy("invoice_no").agg(_first_known("customer_id"), _first_known("country"))
-    return numbered.groupBy("invoice_no").agg(*measures(invoice_date="first_day"), *totals).join(parties, "invoice_no")
+    header = [*measures(invoice_date="first_day"), _first_known("customer_id"), _first_known("country")]
+    return lines.where("invoice_no IS NOT NULL").groupBy("invoice_no").agg(*header, *totals)
 
 
 def condensed_lines(lines: DataFrame) -> DataFrame:
@@ -46,10 +36,14 @@ def condensed_lines(lines: DataFrame) -> DataFrame:
     fewer. Lines of opposite sign stay apart, so that absolute amounts still add up.
     """
     header = ("invoice_no", "invoice_date", "year_month", "customer_id", "country", "is_return")
-    largest = "greatest(abs(quantity), abs(sales), abs(cogs))"
-    kept_apart = map(F.expr, ("sales < 0", "cogs < 0", f"if({largest} > {MAX_MERGED_AMOUNT}, {largest}, 0)"))
-    sums = ((F.sum(ticks(name)) / TICKS_PER_UNIT).alias(name) for name in AMOUNTS)
-    return lines.groupBy(*header, *kept_apart).agg(*sums).select(*header, *AMOUNTS)
+    signs = map(F.expr, ("sales < 0", "cogs < 0"))
+    sums = lines.groupBy(*header, *signs).agg(*(exact_sum(name).alias(name) for name in AMOUNTS))
+    remainders = F.struct(*(F.expr(f"double({name} % {_SPLIT}) AS {name}") for name in AMOUNTS))
+    multiples = F.struct(*(F.expr(f"({name} DIV {_SPLIT}) * {_SPLIT}D AS {name}") for name in AMOUNTS))
+    whole = F.struct(*(F.col(name).cast("double").alias(name) for name in AMOUNTS))
+    has_multiple = F.greatest(*map(F.abs, AMOUNTS)) >= _SPLIT
+    parts = F.when(has_multiple, F.array(remainders, multiples)).otherwise(F.array(whole))
+    return sums.select(*header, F.inline(parts))
 
 
 def _signed_totals(lines: DataFrame) -> DataFrame:

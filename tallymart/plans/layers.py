@@ -74,7 +74,7 @@ def conform(transactions: DataFrame, warehouse: Warehouse, strict: bool = False)
     if strict and not quarantined.isEmpty():
         location = warehouse.location("quarantine", "transactions")
         raise ContractViolation(f"transactions: {quarantined.count()} lines are incomplete, see {location}")
-    return conformed
+    return cleaning.with_checked_amounts(conformed)
 
 
 def store_silver_models(transactions: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymart import tables
 from tallymart.functions.numbers import with_doubles
-from tallymart.operators import cleaning, countries, customers, dimensions, products, retention, returns, rfm
+from tallymart.operators import cleaning, countries, customers, dimensions, documents, products, retention, returns, rfm
 from tallymart.plans import gold
 from tallymart.queries.lines import conformed_lines, silver_lines
+from tallymart.scaling.staging import materialize
 from tallymart.sources.warehouse import Warehouse
 
 
@@ -93,7 +94,7 @@ def customer_clv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_kpis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The customer mart: lifetime measures, RFM scores, churn risk and lifetime value."""
-    lines = conformed_lines(spark, data_dir)
+    lines = materialize(documents.condensed_lines(conformed_lines(spark, data_dir)))
     kpis = customers.customer_kpis(customers.customer_snapshot(lines), customers.customer_activity(lines))
     return Warehouse(spark, out_dir).write(tables.CUSTOMER_KPIS, kpis)
 

@@ -37,8 +37,10 @@ def top_rows(table: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName],
     return best.withColumn("rank_no", F.col("rank_no").cast("long"))
 
 
-def order_statistics(table: DataFrame, by: Sequence[str], column: str, percents: Sequence[int]) -> DataFrame:
-    """Locate exact percentiles of a numeric column in groups of any size.
+def order_statistics(
+    table: DataFrame, by: Sequence[str], column: str, percents: Sequence[int], weight: str | None = None
+) -> DataFrame:
+    """Locate exact percentiles of a numeric column in groups of any size, each row counting ``weight`` times.
 
     Percentile p lies at the zero-based position p% * (n - 1) of a group's n sorted non-null values.
     The result has one row per group and one struct ``p<percent>`` per percentile: ``lower`` is the value
@@ -48,10 +50,10 @@ def order_statistics(table: DataFrame, by: Sequence[str], column: str, percents:
     """
     band = F.floor(F.signum("value") * F.log1p(F.abs("value")) * BANDS_PER_LOG_UNIT)
     counts = (
-        table.select(*by, F.col(column).alias("value"))
+        table.select(*by, F.col(column).alias("value"), F.expr(weight or "1").alias("copies"))
         .dropna(subset="value")
         .groupBy(*by, "value")
-        .agg(F.count("*").alias("copies"))
+        .agg(F.sum("copies").alias("copies"))
         .withColumn("band", band)
     )
     group = Window.partitionBy(*by)

@@ -107,6 +107,18 @@ def test_condensed_lines_give_the_same_kpis_beside_a_barcode_scanned_as_a_quanti
         assert operator(condensed).collect() == operator(lines).collect()
 
 
+def test_condensed_lines_stay_exact_beyond_the_precision_of_a_double(spark):
+    large = [line(quantity=9_999_999.0, unit_price=9_999.99)] * 400
+    cancelled = [each | {"quantity": -each["quantity"], "invoice_no": f"C{n}"} for n, each in enumerate(large)]
+    condensed = documents.condensed_lines(conformed(spark, [*large, line(quantity=0.01, unit_price=0.07), *cancelled]))
+    assert float(customers.customer_activity(condensed).first().net_sales) == 0.0007
+
+
+def test_an_absurd_amount_is_reported_with_its_line(spark):
+    with pytest.raises(Exception, match="invoice 77, product P, on 2023-01-10: .* is too large"):
+        company.company_monthly_kpis(conformed(spark, [line(), line(invoice_no="77", quantity=1e20)])).collect()
+
+
 def test_unrounded_sums_are_identical_however_the_lines_are_split(spark, awkward_dir):
     lines = conformed_lines(spark, awkward_dir)
     whole, split = (customers.customer_snapshot(each).collect() for each in (lines, lines.repartition(7)))

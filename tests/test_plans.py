@@ -3,6 +3,7 @@
 import io
 import re
 from contextlib import redirect_stdout
+from pathlib import Path
 
 import pytest
 
@@ -11,7 +12,7 @@ from tallymart.plans.corrections import CorrectedLines
 from tallymart.queries import analysis, gold
 from tallymart.queries.lines import conformed_lines
 from tallymart.sources.versioned import UpsertTable
-from tests.builders import line, raw
+from tests.builders import CORRECTIONS_SCHEMA, correction, frame, line, raw
 
 
 def plan(table) -> str:
@@ -59,10 +60,22 @@ def test_leaderboards_are_cut_before_the_shuffle(spark, small_dir):
     assert re.search(r"row_number\(\), 10, Partial", plan(analysis.top_products_by_country(spark, small_dir)))
 
 
-def test_reading_some_months_of_stored_lines_skips_the_other_files(spark, warehouse):
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_corrected_lines_are_read_by_a_plain_scan_of_the_wanted_months(spark, warehouse):
     stored = CorrectedLines(warehouse)
     stored.load(raw(spark, [line(), line("2023-02-01")]))
-    assert re.search(r"PartitionFilters: .*year_month.*2023-02", plan(stored.read(months=["2023-02"])))
+    stored.apply(frame(spark, CORRECTIONS_SCHEMA, [correction(1, 2, "2023-03-01", line("2023-02-02"))]))
+    assert not re.search("Exchange|Join", plan(stored.read()))
+    assert [Path(file).parts[-3:-1] for file in sorted(stored.read().inputFiles())] == [
+        ("version=0", "year_month=2023-01"),
+        ("version=1", "year_month=2023-02"),
+    ]
+    assert stored.read(months=["2023-02"]).inputFiles() == sorted(stored.read().inputFiles())[1:]
+
+
+@pytest.mark.parametrize("operator", [documents.invoices_fact, dimensions.dim_product])
+def test_facts_and_dimensions_scan_the_lines_once_in_their_main_plan(lines, operator):
+    assert plan(operator(lines)).count("invoice_lines.parquet") == 1
 
 
 def test_a_table_without_any_step_yet_is_not_joined_at_all(spark, tmp_path):
