@@ -1,10 +1,18 @@
 """A review queue of invoices and credit notes that are unusual for their customer.
 
-Each document is compared, trait by trait, with the same customer's other documents. Leaving it out of its
-own baseline keeps an outlier from hiding itself, and blending in a few average documents gives new and
-rare customers a baseline too. Anonymous documents are compared with each other.
+A document's size, prices and margin are compared with the same customer's other documents of its type. Leaving
+it out of its own baseline keeps an outlier from hiding itself, and blending in a few average documents of the type
+gives new and rare customers a baseline too. Returns are measured against what the customer has bought. Anonymous
+documents are compared with each other.
+
+The traits have very different tails, so each is then judged by how few documents deviate as far. That gives all
+four the same chance to lead the queue.
 """
 
+import math
+from collections import defaultdict
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,56 +23,67 @@ from tallymart.scaling.joins import attach, lookup
 from tallymart.scaling.running import sliced, with_running
 from tallymart.scaling.staging import materialize
 
-TRAITS = {
-    "size": "log1p(gross_value)",
+# The traits that are compared with a customer's habits.
+HABITS = {
+    "size": "log1p(usual_value)",
     "price": "zeroifnull(largest_price_gap)",
-    "margin": "zeroifnull(try_divide(gross_value - gross_cost, greatest(gross_value, gross_cost)))",
-    "returns": "log1p(returns_value)",
+    "margin": "zeroifnull(try_divide(usual_value - cost, greatest(usual_value, cost)))",
 }
+TRAITS = (*HABITS, "returns")
+BASELINE = ("account", "document_type")
 # How many average documents are blended into each customer's baseline.
 PRIOR_DOCUMENTS = 5
 # A trait's deviation counts as at least this, so that a perfectly regular customer may vary by a few percent.
 MIN_DEVIATION = 0.05
+# Deviations are counted in bands of about 3%, of which doubles allow a few thousand.
+BANDS_PER_LOG_UNIT = 32
 
 
 def invoice_anomaly_scores(lines: DataFrame, prices: DataFrame) -> DataFrame:
-    """Every document, ranked from the most unusual, with a z-score per trait and the trait that leads.
+    """Every document, ranked from the most unusual, with a deviation per trait and the trait that leads.
 
-    ``prices`` gives each product's ``median_price``. ``anomaly_score`` is the length of the z-score vector.
+    ``prices`` gives each product's ``median_price``. An ``anomaly_score`` of n means that one document in 10**n
+    deviates as far in that trait. ``returns_z`` is the share of the customer's purchases that comes back, in
+    steps of five percent.
     """
     documents = materialize(_described_documents(lines, prices))
-    sums = [F.expr(f"sum(power({trait}, {power})) AS {trait}_sum_{power}") for trait in TRAITS for power in (1, 2)]
-    means = [F.expr(f"avg(power({trait}, {power})) AS {trait}_mean_{power}") for trait in TRAITS for power in (1, 2)]
-    habits = documents.groupBy("account").agg(F.count("*").alias("documents"), *sums)
-    compared = attach(lookup(documents, habits, ["account"], spread_by="invoice_no"), documents.agg(*means))
+    sums = [F.expr(f"sum(power({trait}, {power})) AS {trait}_sum_{power}") for trait in HABITS for power in (1, 2)]
+    means = [F.expr(f"avg(power({trait}, {power})) AS {trait}_mean_{power}") for trait in HABITS for power in (1, 2)]
+    habits = documents.groupBy(*BASELINE).agg(F.count("*").alias("documents"), F.sum("gmv").alias("bought"), *sums)
+    habits = habits.withColumn("bought", F.expr("sum(bought) OVER (PARTITION BY account)"))
+    averages = documents.groupBy("document_type").agg(*means)
+    compared = attach(lookup(documents, habits, BASELINE, spread_by="invoice_no"), averages, ["document_type"])
 
-    z_scores = [f"{trait}_z" for trait in TRAITS]
-    strongest = F.greatest(*(F.expr(f"struct(abs({trait}_z) AS z, '{trait}' AS trait)") for trait in TRAITS))
+    typical_document = documents.agg(F.expm1(F.avg("size"))).scalar()
+    returned_share = F.zeroifnull(F.try_divide("returns_value", F.col("bought") + typical_document))
+    deviations = {f"{trait}_z": _z_score(trait) for trait in HABITS} | {"returns_z": returned_share / MIN_DEVIATION}
     report = ["invoice_no", "document_type", "invoice_date", "customer_id", "line_count", "net_sales", "returns_value"]
-    scored = (
-        compared.withColumns({f"{trait}_z": _z_score(trait) for trait in TRAITS})
-        .withColumn("anomaly_score", F.sqrt(sum(F.col(name) ** 2 for name in z_scores)))
-        .withColumns({name: round_to(name, 4) for name in (*z_scores, "anomaly_score")})
-        .select(*report, *z_scores, "anomaly_score", strongest["trait"].alias("main_reason"))
-    )
-    order = [F.desc("anomaly_score"), F.col("invoice_no")]
+    rounded = (round_to(name, 4).alias(name) for name in deviations)
+    deviating = materialize(compared.withColumns(deviations).select(*report, *rounded))
+
+    rarest = deviating.withColumn("rarest", _rarest_trait(deviating))
+    scored = rarest.select(*deviating.columns, "rarest.anomaly_score", "rarest.main_reason")
+    order = [F.desc("anomaly_score"), F.desc(sum(F.col(name) ** 2 for name in deviations)), F.col("invoice_no")]
     ranked = with_running(sliced(scored, [], order), [], order, sums={"rank_no": F.lit(1)})
     return ranked.select("rank_no", *scored.columns)
 
 
 def _described_documents(lines: DataFrame, prices: DataFrame) -> DataFrame:
     medians = prices.select("stock_code", "median_price").where("median_price > 0")
-    kind = f"CASE WHEN every({RETURN}) THEN 'credit_note' WHEN any({RETURN}) THEN 'mixed' ELSE 'invoice' END"
+    kind = f"""
+        CASE WHEN every({RETURN} AND unit_price = 0) THEN 'write_off' WHEN every({RETURN}) THEN 'credit_note'
+             WHEN any({RETURN}) THEN 'mixed' ELSE 'invoice' END
+    """
     documents = per_document(
         lookup(lines, medians, ["stock_code"], spread_by="line_seq", how="left"),
-        *measures("line_count", "net_sales", returns_value="gross_return_value"),
+        *measures("line_count", "net_sales", "gmv", returns_value="gross_return_value"),
         F.expr(kind).alias("document_type"),
-        exact_sum("abs(sales)").alias("gross_value"),
-        exact_sum("abs(cogs)").alias("gross_cost"),
-        # The logarithm of a price of zero or less is null; such write-offs show in the margin instead.
+        # Size and margin are taken at the usual prices, so that a wrong price shows under its own name only.
+        exact_sum("abs(quantity * coalesce(median_price, unit_price))").alias("usual_value"),
+        exact_sum("abs(cogs)").alias("cost"),
         F.expr("max(abs(ln(unit_price / median_price))) AS largest_price_gap"),
     )
-    traits = {trait: F.expr(value) for trait, value in TRAITS.items()}
+    traits = {trait: F.expr(value) for trait, value in HABITS.items()}
     return with_doubles(documents).withColumns(traits | {"account": F.coalesce("customer_id", F.lit(""))})
 
 
@@ -76,3 +95,20 @@ def _z_score(trait: str) -> Column:
     )
     variance = f"greatest({mean_square} - power({mean}, 2), power({MIN_DEVIATION}D, 2))"
     return F.expr(f"({trait} - {mean}) / sqrt({variance})")
+
+
+def _rarest_trait(documents: DataFrame) -> Column:
+    """A document's ``anomaly_score`` and ``main_reason``, from a histogram of all documents' deviations."""
+    bands = {trait: F.floor(F.log1p(F.abs(f"{trait}_z")) * BANDS_PER_LOG_UNIT) for trait in TRAITS}
+    banded = documents.select(*(band.alias(trait) for trait, band in bands.items()))
+    histograms = defaultdict(dict)
+    for trait, band, count in banded.unpivot([], TRAITS, "trait", "band").groupBy("trait", "band").count().collect():
+        histograms[trait][band] = count
+
+    def rated(trait: str) -> Column:
+        counts = histograms[trait] or {0: 1}
+        as_far = list(accumulate(counts.get(band, 0) for band in range(max(counts), -1, -1)))[::-1]
+        scores = F.expr(f"array({', '.join(f'{math.log10(as_far[0] / count):.4f}D' for count in as_far)})")
+        return F.struct(scores[bands[trait]].alias("anomaly_score"), F.lit(trait).alias("main_reason"))
+
+    return F.greatest(*map(rated, TRAITS))
