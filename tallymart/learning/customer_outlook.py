@@ -37,6 +37,7 @@ _HISTORY = {
 _IN_HORIZON = f"age BETWEEN -{HORIZON_DAYS} AND -1"
 # Visits per day. A month is added to the tenure so that a first purchase does not look like a daily habit.
 _PACE = "visits / (tenure_days + 30)"
+_PREDICTED_SPEND = "expm1(greatest(prediction, 0)) AS predicted_spend"
 FEATURES = {
     **{f"log_{name}": f"log1p(greatest(double({name}), 0))" for name in _HISTORY},
     "log_missed_visits": f"log1p(recency_days * {_PACE})",
@@ -70,20 +71,16 @@ def churn_prediction(lines: DataFrame, cutoff: date | None = None) -> tuple[Data
     """Each customer's probability of not buying in the 90 days after the cutoff, and the model behind it."""
     days = customer_days(lines)
     cutoff = cutoff or holdout_cutoff(days.where("bought"))
-    model = _fit(days, cutoff, label="double(churned)", family="binomial", untrained=f"exp(-{HORIZON_DAYS} * {_PACE})")
+    model = fit_churn_model(days, cutoff)
     scored = model.transform(snapshots(days, [cutoff])).withColumnRenamed("prediction", "churn_probability")
     return scored.select("customer_id", "cutoff", "recency_days", "churned", "churn_probability"), model
 
 
 def spend_forecast(lines: DataFrame, cutoff: date | None = None) -> tuple[DataFrame, PipelineModel]:
-    """Each customer's net sales after the cutoff: actual, by the lifetime value rule, and as predicted.
-
-    The model predicts the logarithm of one plus spend, so that a few key accounts do not decide the fit.
-    """
+    """Each customer's net sales after the cutoff: actual, by the lifetime value rule, and as predicted."""
     days = customer_days(lines)
     cutoff = cutoff or holdout_cutoff(days.where("bought"))
-    label = "log1p(greatest(double(next_spend), 0))"
-    model = _fit(days, cutoff, label, family="gaussian", untrained=FEATURES["log_spend_quarter"])
+    model = fit_spend_model(days, cutoff)
 
     is_history = F.col("invoice_date") <= cutoff
     months = days.where(is_history).groupBy("customer_id", month_label("invoice_date").alias("year_month"))
@@ -98,12 +95,30 @@ def spend_forecast(lines: DataFrame, cutoff: date | None = None) -> tuple[DataFr
             "cutoff",
             "greatest(double(actual_spend), 0) AS actual_spend",
             "clv_12m_est / 4 AS rule_spend",
-            "expm1(greatest(prediction, 0)) AS predicted_spend",
+            _PREDICTED_SPEND,
         )
     )
     return forecast, model
 
 
+def outlook(lines: DataFrame, as_of: date, churn: PipelineModel, spend: PipelineModel) -> DataFrame:
+    """Apply fitted models to what was known on a day about each customer who had bought by then."""
+    known = snapshots(customer_days(lines.where(F.col("invoice_date") <= as_of)), [as_of])
+    at_risk = churn.transform(known).selectExpr(*known.columns, "prediction AS churn_probability")
+    return spend.transform(at_risk).selectExpr("customer_id", "recency_days", "churn_probability", _PREDICTED_SPEND)
+
+
+def fit_churn_model(days: DataFrame, cutoff: date) -> PipelineModel:
+    """A model of the probability that a customer does not buy within the horizon."""
+    return _fit(days, cutoff, label="double(churned)", family="binomial", untrained=f"exp(-{HORIZON_DAYS} * {_PACE})")
+
+
+def fit_spend_model(days: DataFrame, cutoff: date) -> PipelineModel:
+    """A model of the logarithm of one plus spend, so that a few key accounts do not decide the fit."""
+    label = "log1p(greatest(double(next_spend), 0))"
+    return _fit(days, cutoff, label, family="gaussian", untrained=FEATURES["log_spend_quarter"])
+
+
 def _fit(days: DataFrame, cutoff: date, label: str, family: str, untrained: str) -> PipelineModel:
     """A ridge model that adds ``prediction`` to snapshots; the rule ``untrained`` if there is nothing to learn."""
     history = days.where(F.col("invoice_date") <= cutoff)

@@ -1,10 +1,15 @@
 """Learned segments, predictions and rankings. Models are stored under ``models`` in the warehouse."""
 
+from datetime import timedelta
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymart.functions.measures import SALE
 from tallymart.learning import anomalies, clusters, customer_outlook, demand, recommendations
+from tallymart.learning.history import HORIZON_DAYS, holdout_cutoff
 from tallymart.operators import cleaning, customers, dimensions
+from tallymart.plans import scoring
 from tallymart.queries.lines import conformed_lines, silver_lines
 from tallymart.sources.warehouse import Warehouse
 
@@ -30,6 +35,16 @@ def customer_spend_forecast(spark: SparkSession, data_dir: str, out_dir: str | N
     return forecast
 
 
+def score_current_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Churn risk and coming spend from the stored models, as of their training cutoff and as of the latest sale."""
+    warehouse, lines = Warehouse(spark, out_dir), conformed_lines(spark, data_dir)
+    cutoff = holdout_cutoff(lines.where(SALE))
+    scoring.train_models(lines, cutoff, warehouse.location("models"))
+    for as_of in (cutoff, cutoff + timedelta(days=HORIZON_DAYS)):
+        scoring.score_customers(warehouse.location("models"), lines, as_of, warehouse)
+    return scoring.stored_scores(warehouse)
+
+
 def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's units in the last complete month, as forecast from the months before it."""
     return demand.product_demand_forecast(conformed_lines(spark, data_dir))
@@ -48,4 +63,4 @@ def invoice_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store(model: PipelineModel, name: str, warehouse: Warehouse) -> None:
-    model.write().overwrite().save(warehouse.location("models", name))
+    scoring.store_model(warehouse.spark, model, warehouse.location("models", name))

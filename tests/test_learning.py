@@ -9,12 +9,14 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from tallymart.errors import MissingInput
 from tallymart.learning import anomalies, clusters, customer_outlook, demand, recommendations
-from tallymart.operators import dimensions
+from tallymart.operators import cleaning, dimensions
+from tallymart.plans import scoring
 from tallymart.queries import gold, predictions
 from tallymart.queries.definitions import definition
-from tallymart.queries.lines import conformed_lines
-from tests.builders import conformed, frame, line
+from tallymart.queries.lines import conformed_lines, raw_lines
+from tests.builders import conformed, data_files, frame, line
 from tests.comparison import assert_same_rows, by_key, run_sql
 
 SNAPSHOT = "customer_id string, orders bigint, recency_days bigint, frequency double, monetary double"
@@ -180,3 +182,42 @@ def test_planted_anomalies_lead_the_review_queue_for_the_right_reason(spark):
     queue = anomalies.invoice_anomaly_scores(lines, dimensions.product_prices(lines)).toPandas().sort_values("rank_no")
     assert list(queue.rank_no) == list(range(1, 406)) and queue.anomaly_score.is_monotonic_decreasing
     assert dict(zip(queue.invoice_no[:4], queue.main_reason[:4])) == {trait: trait for trait in anomalies.TRAITS}
+
+
+def test_anomalies_planted_among_real_lines_reach_the_top_hundredth(spark, medium_dir, lines):
+    regulars = lines[lines.groupby("customer_id").invoice_no.transform("nunique").between(8, 15)]
+    plain = regulars.groupby("invoice_no").filter(lambda invoice: invoice.is_sale.all() and len(invoice) >= 6)
+    chosen = dict(zip(anomalies.TRAITS, plain.sort_values("line_seq").drop_duplicates("customer_id").invoice_no))
+    factors = [("size", "quantity", 300), ("price", "unit_price", 50), ("margin", "unit_cost", 4)]
+    altered = raw_lines(spark, medium_dir)
+    for trait, column, factor in [*factors, ("returns", "quantity", -12)]:
+        is_chosen = F.col("invoice_no") == chosen[trait]
+        altered = altered.withColumn(column, F.col(column) * F.when(is_chosen, factor).otherwise(1))
+    cleaned = cleaning.clean_lines(altered)
+    queue = anomalies.invoice_anomaly_scores(cleaned, dimensions.product_prices(cleaned)).toPandas()
+
+    top = queue[queue.rank_no <= len(queue) / 100].set_index("invoice_no")
+    assert {trait: top.main_reason.get(number) for trait, number in chosen.items()} == {each: each for each in chosen}
+    assert (top.document_type == "credit_note").mean() < 1 / 3
+    assert top.main_reason.value_counts(normalize=True).max() < 0.4
+
+
+def test_stored_models_score_any_day_without_being_changed(spark, medium_dir, warehouse, sales, cutoff):
+    scores = predictions.score_current_customers(spark, medium_dir, warehouse.root).toPandas()
+    latest = scores[scores.as_of == sales.invoice_date.max()].set_index("customer_id")
+    assert set(scores.as_of) == {cutoff, sales.invoice_date.max()}
+    assert set(latest.index) == set(sales.customer_id.dropna())
+    assert scores.churn_probability.between(0, 1).all() and (scores.predicted_spend >= 0).all()
+    spent = sales[sales.invoice_date > cutoff - timedelta(days=275)].groupby("customer_id").sales.sum()
+    assert latest.churn_probability.rank().corr(latest.recency_days.rank()) > 0.5
+    assert latest.predicted_spend.rank().corr(spent.reindex(latest.index, fill_value=0).rank()) > 0.5
+
+    models = warehouse.location("models")
+    other_day = f"{warehouse.location(*scoring.SCORES)}/as_of={scores.as_of.max()}"
+    before = data_files(models) | data_files(other_day)
+    history = conformed_lines(spark, medium_dir).where(F.col("invoice_date") <= cutoff)
+    scoring.score_customers(models, history, cutoff, warehouse)
+    assert_same_rows(scoring.stored_scores(warehouse), scores.itertuples(index=False))
+    assert data_files(models) | data_files(other_day) == before
+    with pytest.raises(MissingInput):
+        scoring.score_customers(warehouse.location("no_models"), history, cutoff, warehouse)
