@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart import tables
+from tallymart.errors import require_columns
 from tallymart.functions.dates import days_between, month_start
 from tallymart.functions.measures import SALE, TRADING_AMOUNTS, measures
 from tallymart.functions.numbers import exact, exact_sum, floored, growth, ratio, ratio_or_zero, with_doubles
+from tallymart.functions.ratios import DEFINITIONS as RATIOS
 from tallymart.functions.ratios import ratios
 from tallymart.functions.text import first_label
 from tallymart.operators.rfm import with_rfm_scores
@@ -23,16 +25,18 @@ def customer_activity(lines: DataFrame) -> DataFrame:
 
 
 def customer_monthly_kpis(activity: DataFrame) -> DataFrame:
-    """Monthly KPIs per customer. Growth is null where undefined, and always for the anonymous customer."""
-    month_over_month = growth("net_sales", Window.partitionBy("customer_id").orderBy("year_month"))
-    derived = {
-        "period": month_start("year_month"),
-        "net_sales_mom": F.when(F.isnotnull("customer_id"), month_over_month),
-        **ratios("gross_margin_pct"),
-    }
-    if "aov" not in activity.columns:
-        derived |= ratios("aov")
-    return tables.CUSTOMER_MONTHLY_KPIS.shape(activity.withColumns(derived))
+    """Monthly KPIs per customer. Growth is null where undefined, and always for the anonymous customer.
+
+    Measures that the activity lacks are left out, and so are the ratios that need them.
+    """
+    require_columns(activity, ["customer_id", "year_month"], "customer activity")
+    present = set(activity.columns)
+    wanted = ["gross_margin_pct"] if "aov" in present else ["gross_margin_pct", "aov"]
+    derived = {"period": month_start("year_month"), **ratios(*(name for name in wanted if {*RATIOS[name]} <= present))}
+    if "net_sales" in present:
+        month_over_month = growth("net_sales", Window.partitionBy("customer_id").orderBy("year_month"))
+        derived["net_sales_mom"] = F.when(F.isnotnull("customer_id"), month_over_month)
+    return tables.CUSTOMER_MONTHLY_KPIS.narrowed([*present, *derived]).shape(activity.withColumns(derived))
 
 
 def customer_snapshot(lines: DataFrame) -> DataFrame:

@@ -1,11 +1,15 @@
 """The steps that store the gold tables, grouped by subject. ``lines`` are conformed transactions."""
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from tallymart import tables
 from tallymart.operators import company, countries, customers, products, retention, returns
 from tallymart.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def store_company_monthly_kpis(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the monthly company KPIs and return them."""
@@ -25,8 +29,15 @@ def store_revenue_monthly(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def store_customer_monthly_kpis(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the monthly customer KPIs and return them."""
-    kpis = customers.customer_monthly_kpis(customers.customer_activity(lines))
-    return warehouse.write(tables.CUSTOMER_MONTHLY_KPIS, kpis)
+    return store_customer_monthly_kpis_from(customers.customer_activity(lines), warehouse)
+
+
+def store_customer_monthly_kpis_from(activity: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace the monthly customer KPIs, given monthly measures, and name the columns that these do not allow."""
+    kpis = customers.customer_monthly_kpis(activity)
+    if absent := [name for name in tables.CUSTOMER_MONTHLY_KPIS.columns if name not in kpis.columns]:
+        log.warning("customer_monthly_kpis: absent columns %s", ", ".join(absent))
+    return warehouse.write(tables.CUSTOMER_MONTHLY_KPIS.narrowed(kpis.columns), kpis)
 
 
 def store_country_tables(lines: DataFrame, warehouse: Warehouse) -> None:

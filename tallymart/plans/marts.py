@@ -1,10 +1,11 @@
 """The build from raw invoice lines to the gold tables.
 
-Every table is overwritten as a whole, so the same call makes a first build, a rebuild after the lines
+Every table is replaced as a whole, so the same call makes a first build, a rebuild after the lines
 have changed, and the repair of a build that stopped midway.
 """
 
-from collections.abc import Iterable
+import logging
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,12 @@ from tallymart.errors import MartError
 from tallymart.operators import cleaning, dimensions, documents
 from tallymart.plans import gold, layers
 from tallymart.scaling.staging import materialize, side_by_side
+from tallymart.sources.silver_folder import SilverFolder
 from tallymart.sources.warehouse import Warehouse
 from tallymart.tables import Table
 
+log = logging.getLogger(__name__)
+
 # The tasks that can be asked for, and the tables that each writes.
 TASKS: dict[str, tuple[Table, ...]] = {
     "transactions_base": (tables.TRANSACTIONS_BASE,),
@@ -38,11 +42,17 @@ TASKS: dict[str, tuple[Table, ...]] = {
 
 @folders.scratch_scope()
 def build_marts(
-    spark: SparkSession, input_location: str, output_root: str, targets: Iterable[str] = (), **options
+    spark: SparkSession,
+    input_location: str,
+    output_root: str,
+    targets: Iterable[str] = (),
+    date_formats: Sequence[str] = (),
+    **options,
 ) -> list[str]:
     """Run :func:`build_from_lines`, with its options, on raw lines stored as Parquet or CSV."""
     warehouse, tasks = Warehouse(spark, output_root), tasks_for(targets)
-    return build_from_lines(layers.load_raw_lines(input_location, warehouse), warehouse, tasks, **options)
+    raw = layers.load_raw_lines(input_location, warehouse, date_formats)
+    return build_from_lines(raw, warehouse, tasks, **options)
 
 
 @folders.scratch_scope()
@@ -67,11 +77,45 @@ def build_from_lines(
     lines = layers.conform(transactions, warehouse, strict)
 
     def store_product_tables() -> None:
-        if "product_tables" in tasks:
-            dimension = None if gold_only else warehouse.write(tables.DIM_PRODUCT, dimensions.dim_product(transactions))
-            gold.store_product_tables(lines, warehouse, product_names(transactions, catalog, dimension))
+        if gold_only:
+            gold.store_product_tables(lines, warehouse, product_names(transactions, catalog))
+            return
+        offers = dimensions.product_offers(transactions)
+        steps = [
+            lambda: warehouse.write(tables.DIM_PRODUCT, dimensions.dim_product(transactions, offers)),
+            lambda: gold.store_product_tables(lines, warehouse, product_names(offers, catalog, "line_count")),
+        ]
+        side_by_side(warehouse.spark, steps)
+
+    _store_gold(lines, warehouse, tasks, {"product_tables": store_product_tables})
+    return tasks
+
+
+@folders.scratch_scope()
+def build_from_silver(
+    spark: SparkSession, silver_folder: str, gold_folder: str, targets: Iterable[str] = ()
+) -> list[str]:
+    """Run gold tasks, or all if none is named, on a stored silver folder, which is only read.
 
-    side_by_side(warehouse.spark, [store_product_tables, partial(_store_other_tables, lines, warehouse, tasks)])
+    A product dimension found there names the products, and if both customer tables are there, the customer marts
+    come from them. Incomplete lines go to ``_quarantine`` in the gold folder. Returns the tasks that ran.
+    """
+    tasks = [task for task in tasks_for(targets) if task != "transactions_base"]
+    silver = SilverFolder(spark, silver_folder)
+    transactions = silver.transactions()
+    dimension = silver.product_dimension() if "product_tables" in tasks else None
+    supplied = silver.customer_tables() if {"customer_monthly_kpis", "customer_tables"} & set(tasks) else None
+
+    warehouse = Warehouse(spark, gold_folder, gold=gold_folder, quarantine=folders.join(gold_folder, "_quarantine"))
+    lines = layers.conform(transactions, warehouse)
+    steps = {
+        "product_tables": lambda: gold.store_product_tables(lines, warehouse, product_names(transactions, dimension))
+    }
+    if supplied:
+        log.info("building the customer marts from the customer tables in %s", silver_folder)
+        steps["customer_monthly_kpis"] = lambda: gold.store_customer_monthly_kpis_from(supplied[1], warehouse)
+        steps["customer_tables"] = lambda: gold.store_customer_tables_from(*supplied, warehouse)
+    _store_gold(lines, warehouse, tasks, steps)
     return tasks
 
 
@@ -87,15 +131,15 @@ def tasks_for(targets: Iterable[str]) -> list[str]:
     return [task for task in TASKS if task in needed]
 
 
-def product_names(transactions: DataFrame, catalog: DataFrame | None, dimension: DataFrame | None = None) -> DataFrame:
-    """Product names from the catalog if there is one, else from the product dimension, stored or not."""
-    if catalog is not None:
-        return materialize(dimensions.catalog_names(catalog))
-    return materialize(dimensions.product_names(transactions)) if dimension is None else dimension
+def product_names(transactions: DataFrame, supplied: DataFrame | None, weight: str | None = None) -> DataFrame:
+    """Product names from a supplied catalog or product dimension if there is one, else from the transactions."""
+    if supplied is None:
+        return materialize(dimensions.product_names(transactions, weight))
+    return materialize(dimensions.catalog_names(supplied))
 
 
-def _store_other_tables(lines: DataFrame, warehouse: Warehouse, tasks: list[str]) -> None:
-    """Run the gold tasks that need little or no product detail. They share one condensed copy of the lines."""
+def _store_gold(lines: DataFrame, warehouse: Warehouse, tasks: list[str], own_steps: dict[str, Callable]) -> None:
+    """Run the gold tasks side by side. Those without a step of their own share one condensed copy of the lines."""
     steps = {
         "company_monthly_kpis": gold.store_company_monthly_kpis,
         "revenue_monthly": gold.store_revenue_monthly,
@@ -104,9 +148,14 @@ def _store_other_tables(lines: DataFrame, warehouse: Warehouse, tasks: list[str]
         "customer_tables": gold.store_customer_tables,
         "returns_tables": lambda condensed, warehouse: gold.store_returns_tables(lines, warehouse, condensed),
     }
-    wanted = [step for task, step in steps.items() if task in tasks]
-    if wanted:
-        condensed = materialize(documents.condensed_lines(lines))
-        side_by_side(warehouse.spark, (partial(step, condensed, warehouse) for step in wanted))
-    if "executive_summary" in tasks:
-        gold.store_executive_summary(warehouse)
+    sharing = [step for task, step in steps.items() if task in tasks and task not in own_steps]
+
+    def store_from_condensed_lines() -> None:
+        if sharing:
+            condensed = materialize(documents.condensed_lines(lines))
+            side_by_side(warehouse.spark, (partial(step, condensed, warehouse) for step in sharing))
+        if "executive_summary" in tasks:
+            gold.store_executive_summary(warehouse)
+
+    apart = [step for task, step in own_steps.items() if task in tasks]
+    side_by_side(warehouse.spark, [*apart, store_from_condensed_lines])

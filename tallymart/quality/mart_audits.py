@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.errors import require_columns
@@ -21,19 +21,24 @@ def table_overview(marts: Mapping[str, DataFrame]) -> DataFrame:
 
     def overview(name: str, table: DataFrame) -> DataFrame:
         period = (F.col("period") if "period" in table.columns else F.lit(None)).try_cast("date")
-        control = next((exact_sum(column) for column in CONTROL_COLUMNS if column in table.columns), F.lit(None))
         return table.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
             F.lit(len(table.columns)).cast("long").alias("column_count"),
             F.min(period).alias("period_min"),
             F.max(period).alias("period_max"),
-            control.cast("double").alias("control_total"),
+            control_total(table),
         )
 
     return _stacked(overview(name, table) for name, table in marts.items())
 
 
+def control_total(table: DataFrame) -> Column:
+    """The aggregate that gives a table's control total; null if it has none of the control columns."""
+    total = next((exact_sum(column) for column in CONTROL_COLUMNS if column in table.columns), F.lit(None))
+    return total.cast("double").alias("control_total")
+
+
 def gold_contract_violations(marts: Mapping[str, DataFrame]) -> DataFrame:
     """Every check of those tables that have a contract. An absent or mistyped column is an error."""
 

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart import folders, tables
-from tallymart.operators import cleaning
-from tallymart.plans import extracts, gold, layers, marts
+from tallymart.operators import cleaning, dimensions
+from tallymart.plans import extracts, gold, layers, marts, restatements
 from tallymart.plans.corrections import CorrectedLines
-from tallymart.quality.mart_audits import table_overview
+from tallymart.quality.mart_audits import control_total, table_overview
 from tallymart.queries.lines import bronze_lines, raw_lines, silver_lines
-from tallymart.scaling.staging import materialize
+from tallymart.scaling.staging import materialize, side_by_side
 from tallymart.sources import catalog
+from tallymart.sources.csv_files import write_csv
 from tallymart.sources.inputs import input_location, read_input
 from tallymart.sources.warehouse import Warehouse, read_layer
 
@@ -56,6 +57,31 @@ def build_silver_tables(spark: SparkSession, data_dir: str, out_dir: str | None
     return table_overview(models).select("table_name", "row_count", "column_count")
 
 
+def build_gold_from_silver(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    targets: Sequence[str] = ("product_tables", "customer_monthly_kpis", "executive_summary"),
+) -> DataFrame:
+    """Store silver, with the product dimension as CSV, then build gold tasks from that alone; each table's totals."""
+    warehouse = Warehouse(spark, out_dir)
+    transactions = layers.store_transactions(bronze_lines(spark, data_dir), warehouse)
+    write_csv(dimensions.dim_product(transactions), warehouse.location("silver", "dim_product.csv"))
+    tasks = marts.build_from_silver(spark, warehouse.location("silver"), warehouse.location("gold"), targets)
+
+    def report(table: tables.Table) -> DataFrame:
+        stored = warehouse.read(table)
+        names = F.count_distinct("description_mode") if "description_mode" in stored.columns else F.lit(None)
+        return stored.agg(
+            F.lit(table.name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            control_total(stored),
+            names.cast("long").alias("product_names"),
+        )
+
+    return reduce(DataFrame.union, (report(table) for task in tasks for table in marts.TASKS[task]))
+
+
 def rebuild_gold_marts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the gold layer, rebuild it in place from the corrected lines, and show what moved."""
     warehouse = Warehouse(spark, out_dir)
@@ -71,6 +97,21 @@ def rebuild_gold_marts(spark: SparkSession, data_dir: str, out_dir: str | None =
     return before.toDF("table_name", "rows_before", "total_before").join(after, "table_name")
 
 
+def kpi_restatements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the monthly KPIs before and after the corrections; every figure that these add, remove or change."""
+    warehouse, raw = Warehouse(spark, out_dir), raw_lines(spark, data_dir)
+    old, new = (Warehouse(spark, warehouse.location(build)) for build in ("as_published", "as_corrected"))
+
+    def store_corrected() -> None:
+        lines = CorrectedLines(warehouse)
+        lines.load(raw)
+        lines.apply(read_input(spark, data_dir, "line_corrections"))
+        restatements.store_monthly_kpis(lines.read(), new)
+
+    side_by_side(spark, [lambda: restatements.store_monthly_kpis(raw, old), store_corrected])
+    return restatements.compare_builds(spark, old.location("gold"), new.location("gold"))
+
+
 def publish_gold_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
 ) -> DataFrame:

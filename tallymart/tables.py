@@ -3,8 +3,8 @@
 Columns named ``*_pct`` hold fractions, not percentages.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,6 +62,10 @@ class Table:
         absent = {name: kind for name, kind in self.columns.items() if name not in rows.columns}
         return rows.withColumns({name: F.lit(None).cast(kind.sql) for name, kind in absent.items()})
 
+    def narrowed(self, names: Collection[str]) -> "Table":
+        """This table with only those of its columns that are named."""
+        return replace(self, columns={name: kind for name, kind in self.columns.items() if name in names})
+
     def in_stored_order(self, rows: DataFrame) -> DataFrame:
         """The rows in the order in which they are written, if the table prescribes one."""
         order = [F.desc(self.largest_first)] if self.largest_first else []
@@ -150,6 +154,20 @@ DIM_PRODUCT = Table(
     sorted_by=("stock_code",),
 )
 
+CUSTOMER_COUNTRY_HISTORY = Table(
+    "silver",
+    "customer_country_history",
+    {
+        "customer_id": TEXT,
+        "version_no": COUNT,
+        "country": TEXT,
+        **_of(DATE, "valid_from", "valid_to"),
+        "is_current": FLAG,
+        "line_count": COUNT,
+        "net_sales": NUMBER,
+    },
+)
+
 COUNTRY_MONTHLY = Table(
     "silver",
     "country_monthly",

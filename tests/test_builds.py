@@ -13,7 +13,7 @@ from tallymart.queries import builds, quality
 from tallymart.queries.definitions import definition
 from tallymart.sources import catalog
 from tallymart.sources.warehouse import Warehouse, read_layer
-from tests.builders import conformed, data_files, line, raw
+from tests.builders import conformed, data_files, line, raw, silver
 from tests.comparison import assert_matches_sql, assert_same_rows, by_key, run_sql, run_together
 
 GOLD_NAMES = sorted(table.name for written in marts.TASKS.values() for table in written if table.layer == "gold")
@@ -25,6 +25,7 @@ BUILDING_QUERIES = [
     quality.nonfinite_audit,
     builds.build_selected_marts,
     builds.build_silver_tables,
+    builds.build_gold_from_silver,
 ]
 
 
@@ -161,6 +162,49 @@ def test_the_silver_build_stores_all_seven_models(spark, builds_run, awkward_dir
     assert folders.children(spark, warehouse.location("silver")) == sorted([*models, "transactions_base"])
 
 
+def test_gold_from_stored_silver_equals_the_full_build(spark, builds_run, awkward_dir, expected):
+    warehouse, report = builds_run[builds.build_gold_from_silver].result()
+    written = read_layer(spark, warehouse.location("gold"))
+    assert len(written) == 6 and not Path(warehouse.location("bronze")).exists()
+    for name, stored in written.items():
+        assert_matches_sql(stored, definition(name), awkward_dir)
+
+    def summary(table: pd.DataFrame) -> tuple:
+        names = table.description_mode.nunique() if "description_mode" in table else None
+        return len(table), control_total(table), names
+
+    assert_same_rows(report, [(name, *summary(expected[name])) for name in written])
+
+
+def test_gold_from_silver_uses_supplied_tables_and_changes_none(spark, warehouse, caplog):
+    warehouse.write(tables.TRANSACTIONS_BASE, silver(spark, [line(stock_code="ß1"), line(stock_code="Q"), line(None)]))
+    folder = Path(warehouse.location("silver"))
+    (folder / "dim_product.csv").write_text("StockCode,description_mode\n ß1 ,Bowl\nSS1,Cup\nUNSOLD,Jug\n")
+    (folder / "customer_snapshot.csv").write_text("CustomerID,recency_days,frequency,monetary\nX,1,1,13\n")
+    (folder / "customer_activity.csv").write_text("CustomerID,YearMonth,net_sales\nX,2023-01,10\nX,2023-02,15\n")
+    before = {path: path.stat().st_mtime_ns for path in folder.rglob("*")}
+
+    marts.build_from_silver(spark, str(folder), warehouse.location("gold"), ["product_tables", "customer_monthly_kpis"])
+    written = read_layer(spark, warehouse.location("gold"))
+    assert_same_rows(written["product_kpis"].select("stock_code", "description_mode"), [("SS1", "Bowl"), ("Q", None)])
+    months = written["customer_monthly_kpis"].drop("period")
+    assert_same_rows(months, [("X", "2023-01", 10.0, None), ("X", "2023-02", 15.0, 0.5)])
+    assert "absent columns orders, items_sold, gmv" in caplog.text
+    assert {path: path.stat().st_mtime_ns for path in folder.rglob("*")} == before
+
+
+def test_gold_from_unusable_silver_fails_before_writing(spark, warehouse):
+    def build() -> None:
+        marts.build_from_silver(spark, warehouse.location("silver"), warehouse.location("gold"))
+
+    pytest.raises(MissingInput, build)
+    warehouse.keep("silver", "transactions_base", silver(spark, [line()]).drop("cogs"))
+    pytest.raises(ContractViolation, build).match("cogs")
+    Path(warehouse.location("silver", "transactions_base"), folders.COMPLETION_MARKER).unlink()
+    pytest.raises(IncompleteTable, build)
+    assert not Path(warehouse.location("gold")).exists()
+
+
 def test_the_quality_report_gives_size_and_periods_of_every_table(builds_run, expected):
     def span(table: pd.DataFrame) -> tuple:
         return (table.period.min(), table.period.max()) if "period" in table else (None, None)
