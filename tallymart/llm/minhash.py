@@ -80,23 +80,23 @@ class MinHash:
         return tile.filter(wanted)
 
     def confirm(self, tile: pa.Table) -> pa.Table:
-        """Compare the full sets of plausible pairs, and return just enough links between their ``node`` values.
+        """Compare the full sets of plausible pairs, and link each ``node`` to the smallest that it is found to reach.
 
-        Pairs that earlier links already connect are skipped, so a tile gives fewer links than it has rows.
+        Pairs that are connected already are skipped, and a tile gives fewer links than it has rows.
         """
+        tile = tile.sort_by("node")
         sets = self.shingle_sets(tile["text"].combine_chunks())
         sizes, groups = np.array([len(shingles) for shingles in sets]), tile["group"].to_numpy().copy()
-        links = []
         for row, partners in self._plausible_pairs(tile, groups):
             own, theirs = sets[row], np.concatenate([sets[partner] for partner in partners])
             is_shared = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
             shared = np.diff(offsets_of(is_shared)[offsets_of(sizes[partners])])
-            for partner in partners[100 * shared >= self.percent * (sizes[row] + sizes[partners] - shared)]:
-                if groups[partner] != groups[row]:
-                    groups[groups == groups[partner]] = groups[row]
-                    links.append((row, partner))
-        ends = np.array(links, np.int64).reshape(-1, 2)
-        return pa.table({"node": tile["node"].take(ends[:, 0]), "partner": tile["node"].take(ends[:, 1])})
+            linked = partners[100 * shared >= self.percent * (sizes[row] + sizes[partners] - shared)]
+            if len(linked):
+                groups[np.isin(groups, groups[linked])] = groups[row]
+        leaders = (groups[:, None] == groups).argmax(axis=1)
+        led = np.flatnonzero(leaders != np.arange(len(tile)))
+        return pa.table({"node": tile["node"].take(led), "partner": tile["node"].take(leaders[led])})
 
     def _plausible_pairs(self, tile: pa.Table, groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each row with the later rows that pass the size and signature checks. ``groups`` may change meanwhile."""

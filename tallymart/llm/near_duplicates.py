@@ -6,7 +6,8 @@ spanning links rather than pairs, and alternating large-star and small-star step
 
 No bucket is capped. One that exceeds a tile is first linked within random blocks, which joins up a flood of
 near copies in linear time. Then every member outside its largest group is compared with all other members,
-block against block.
+block against block. Every join on a key that can be hot has a shuffle of its own on both sides, so that adaptive
+execution splits it.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,9 +16,8 @@ from pyspark.sql.types import StructType
 
 from tallymart import folders
 from tallymart.llm.minhash import SKETCH, MinHash
+from tallymart.llm.stars import smallest_reachable
 from tallymart.llm.workers import map_texts
-from tallymart.scaling.components import connected_components
-from tallymart.scaling.joins import lookup
 from tallymart.scaling.staging import materialize
 
 BLOCK_SIZE = 256
@@ -60,37 +60,37 @@ def _grouped_rows(docs: DataFrame, method: MinHash, block_size: int) -> DataFram
     with folders.scratch_scope():
         sketch = map_texts(spark, method.sketches, SKETCH).alias("sketch")
         rows = materialize(docs.select("doc_id", _node().alias("node"), sketch).select("doc_id", "node", "sketch.*"))
+        # Every later table is smaller than the corpus, so none needs more files than the corpus had tasks.
+        files = max(len(rows.inputFiles()), spark.sparkContext.defaultParallelism)
         first = F.min(F.struct("node", "n_shingles", "signature")).alias("first")
         distinct = rows.where("n_shingles > 0").groupBy("set_key").agg(first, F.count("*").alias("copies"))
-        sets = materialize(distinct.select("set_key", "copies", "first.node.key", "first.*"))
+        sets = materialize(distinct.select("set_key", "copies", "first.node.key", "first.*").coalesce(files))
 
-        components = _components(docs, sets, method, block_size)
+        components = _components(docs, sets, method, block_size, files)
         shared = sets.join(components, "node", "left").where("copies > 1 OR component IS NOT NULL")
-        leaders = shared.select("set_key", F.coalesce("component", "node").alias("leader"))
-        led = lookup(rows.drop("signature"), leaders, ["set_key"], spread_by="node", how="left")
+        led = rows.join(shared.select("set_key", F.coalesce("component", "node").alias("leader")), "set_key", "left")
         component = F.coalesce("leader", "node").alias("component")
-        return materialize(led.select("doc_id", "n_shingles", "node", component), result_folder)
+        return materialize(led.select("doc_id", "n_shingles", "node", component).coalesce(files), result_folder)
 
 
-def _components(docs: DataFrame, sets: DataFrame, method: MinHash, block_size: int) -> DataFrame:
-    """The ``component`` of each representative ``node`` that has a link."""
+def _components(docs: DataFrame, sets: DataFrame, method: MinHash, block_size: int, files: int) -> DataFrame:
+    """The ``component`` of each representative ``node`` that is linked with a smaller one."""
     banded = sets.select("key", F.posexplode(method.band_keys("signature")).alias("band", "bucket"))
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    blocks = sizes.select("bucket", F.ceil(F.col("size") / block_size).alias("blocks"))
-    members = materialize(lookup(banded, blocks, ["bucket"], spread_by="key"))
+    blocks = materialize(sizes.select("bucket", F.ceil(F.col("size") / block_size).alias("blocks")).coalesce(files))
+    members = materialize(banded.join(blocks, "bucket").coalesce(files))
     crowded = members.where("blocks > 1")
 
-    plausible = _screened(_first_tiles(members), sets, method)
+    plausible = materialize(_screened(_first_tiles(members), sets, method).coalesce(files))
     wanted = plausible.select("key").union(crowded.select("key")).distinct()
     texts = docs.select(_node().alias("node"), "text").withColumn("key", F.col("node.key"))
-    texts = materialize(texts.join(wanted, "key", "left_semi").dropDuplicates(["key", "node"]))
-    components = connected_components(_confirmed(plausible, texts, method))
+    texts = materialize(texts.join(wanted, "key", "left_semi").dropDuplicates(["key", "node"]).coalesce(files))
+    components = smallest_reachable(_confirmed(plausible, texts, method), files)
     if crowded.isEmpty():
         return components
 
-    remaining = _screened(_remaining_tiles(crowded, components, block_size), sets, method)
-    links = materialize(_confirmed(remaining, texts, method))
-    return components if links.isEmpty() else connected_components(components.union(links))
+    remaining = _screened(_remaining_tiles(crowded, components, block_size, files), sets, method)
+    return smallest_reachable(components.union(_confirmed(remaining, texts, method)), files)
 
 
 def _first_tiles(members: DataFrame) -> DataFrame:
@@ -107,10 +107,10 @@ def _first_tiles(members: DataFrame) -> DataFrame:
     return rows.withColumns({"side": F.col("key"), "group": F.col("key")})
 
 
-def _remaining_tiles(crowded: DataFrame, components: DataFrame, block_size: int) -> DataFrame:
+def _remaining_tiles(crowded: DataFrame, components: DataFrame, block_size: int, files: int) -> DataFrame:
     """Tiles that cover every pair of a large bucket, except the pairs within its largest group."""
     known = components.select("node.key", F.col("component.key").alias("group"))
-    grouped = materialize(crowded.join(known, "key", "left").withColumn("group", F.coalesce("group", "key")))
+    grouped = crowded.join(known, "key", "left").withColumn("group", F.coalesce("group", "key"))
     groups = grouped.groupBy("bucket", "group").agg(F.count("*").alias("size"))
     buckets = groups.groupBy("bucket").agg(F.max(F.struct("size", "group")).alias("core"), F.sum("size").alias("size"))
     unsettled = buckets.where("size > core.size").select(
@@ -124,7 +124,7 @@ def _remaining_tiles(crowded: DataFrame, components: DataFrame, block_size: int)
     in_core, draw = F.col("group") == F.col("core"), F.xxhash64("key", "bucket")
     block = F.when(in_core, -1 - F.pmod(draw, "core_blocks")).otherwise(F.pmod(draw, "stray_blocks"))
     opposites = F.sequence(F.when(in_core, 0).otherwise(-F.col("core_blocks")), F.col("stray_blocks") - 1)
-    placed = lookup(grouped, unsettled, ["bucket"], spread_by="key").withColumn("block", block)
+    placed = grouped.join(materialize(unsettled.coalesce(files)), "bucket").withColumn("block", block)
     return placed.withColumn("opposite", F.explode(opposites)).select(
         F.xxhash64("bucket", F.least("block", "opposite"), F.greatest("block", "opposite")).alias("tile"),
         "band",
@@ -136,7 +136,7 @@ def _remaining_tiles(crowded: DataFrame, components: DataFrame, block_size: int)
 
 def _screened(tiles: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
     signed = tiles.join(sets.select("key", "n_shingles", "signature"), "key")
-    return materialize(signed.groupBy("tile", "band").applyInArrow(lambda tile: method.screen(tile), signed.schema))
+    return signed.groupBy("tile", "band").applyInArrow(lambda tile: method.screen(tile), signed.schema)
 
 
 def _confirmed(tiles: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
