@@ -9,9 +9,9 @@ from dataclasses import dataclass, field
 
 # Elements by their part in HTML's parsing rules. All others are inline.
 BLOCKS = frozenset(
-    """address article aside blockquote button caption center dd details dialog div dl dt fieldset figcaption figure
-    footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre section select summary svg table
-    tbody td tfoot th thead tr ul video audio object""".split()
+    """address article aside audio blockquote button caption center dd details dialog div dl dt fieldset figcaption
+    figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav object ol p pre section select summary
+    svg table tbody td tfoot th thead tr ul video""".split()
 )
 BREAKS = frozenset("br hr".split())
 UNSHOWN = frozenset("iframe noembed noframes noscript script style template textarea title".split())
@@ -33,6 +33,8 @@ MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>=]+|=)*)>?""", re.DOTALL
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Names such as "has-comments" or "tag-social" describe an element's state or subject, not what it is.
+QUALIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 END_OF = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for name in UNSHOWN}
 
@@ -116,7 +118,7 @@ class _Builder:
 def _descriptors(attributes: str) -> list[str]:
     """The words by which a site names an element. Numbers are left out, because they differ from page to page."""
     values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
-    words = NAME_PART.findall(" ".join(values.get(name, "") for name in ("class", "id", "role")))
+    words = NAME_PART.findall(QUALIFIER.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role"))))
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         words.append("hidden")
     return sorted({word.lower() for word in words})

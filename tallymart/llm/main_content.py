@@ -56,7 +56,7 @@ def main_text(page: list[Term], texts: list[str], wrapper: list[Term]) -> str:
     for slot, parent in slots:
         is_template = varies and slot.site.digest is not None and slot.site.pages >= pages_for_template
         is_links = slot.site.link_chars > MAX_LINK_SHARE * slot.site.chars and parent.name not in {"p", *HEADINGS}
-        if not is_template and not is_links:
+        if not (is_template or is_links) or (region.name, parent.name) == ("article", "h1"):
             positions += slot.own.positions
     return "\n".join(texts[position] for position in sorted(positions))
 
@@ -92,7 +92,7 @@ def _strip_furniture(block: _Block, page_prose: float, in_article: bool = False)
 
 
 def _is_furniture(block: _Block, page_prose: float) -> bool:
-    """A form or a "with-sidebar" layout around the whole article is not furniture, whatever its name says."""
+    """A form or a "sidebar-layout" around the whole article is not furniture, whatever its name says."""
     if block.name == "main" or (block.name not in FURNITURE_TAGS and not block.words & FURNITURE_WORDS):
         return False
     holds_article = any(_descendants(block, {"main"})) or (block.has_title and block.prose > page_prose / 2)

@@ -18,7 +18,7 @@ SEMANTIC = """<!DOCTYPE html><html><head><title>{title}</title><script>var end =
 UNLABELLED = """<div class=a><ul>{links}</ul></div><div class=b>Welcome to the oldest site on earth, read it daily</div>
 <div class=c><div class=d><h2>{title}</h2>{body}<div class=e>Thanks for reading</div><div class=f>{links}</div></div>
 <div class=g>{word}</div></div><div class=h>All rights reserved by us, and by nobody else in the whole world</div>"""
-TABULAR = """<form><table><tr><td class=menu>{links}<td><div class="has-sidebar"><h1>{title}</h1>{body}</div>
+TABULAR = """<form><table><tr><td class=menu>{links}<td><div class="sidebar-layout"><h1>{title}</h1>{body}</div>
 <tr><td class=footer>{word}</table></form>"""
 
 
@@ -60,6 +60,7 @@ def test_mismatches_become_slots_options_and_repeats(pages, pattern):
         ('<p title="a > b">1 < 2<!-- <p>no --></p><style>p {}</style><script>"<p>no', "1 < 2"),
         ("<article><p>a<ul><li>b<li>c</ul><p>d<ul><li>e</ul>f</article>", "a\nb\nc\nd\ne\nf"),
         ('<p><a href="/">Only a link</a></p><p hidden>no</p><div style="display: none">no</div>', "Only a link"),
+        ('<div class="post has-comments tag-social">kept</div>', "kept"),
         ("</div></p>plain text", "plain text"),
         ("<nav>nothing else</nav>", ""),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep"),
