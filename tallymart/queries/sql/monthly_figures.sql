@@ -13,7 +13,8 @@ FROM (
 UNION ALL
 SELECT 'product_monthly_kpis' AS table_name, *
 FROM (
-    SELECT year_month, stock_code AS entity, COLUMNS(* EXCLUDE (period, year_month, stock_code, description_mode))::DOUBLE
+    SELECT
+        year_month, stock_code AS entity, COLUMNS(* EXCLUDE (period, year_month, stock_code, description_mode))::DOUBLE
     FROM {{product_monthly_kpis}}
 ) UNPIVOT INCLUDE NULLS (figure FOR column_name IN (COLUMNS(* EXCLUDE (year_month, entity))))
 UNION ALL
