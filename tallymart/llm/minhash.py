@@ -19,6 +19,7 @@ from tallymart.llm.arrays import odd_numbers, offsets_of, sliding_hashes, sorted
 from tallymart.llm.words import HashedWords
 
 SKETCH = "struct<n_shingles long, set_key binary, signature binary>"
+HOLDERS = "shingle long, group_count long, group_min long, group_max long"
 # Sixteen bits of each minimum are kept, so two different minima look equal once in 65,536 times.
 MINIMUM = np.dtype("<u2")
 SHINGLES_PER_BLOCK = 512
@@ -72,6 +73,14 @@ class MinHash:
         parts = (F.substring(signature, band * width + 1, width) for band in range(self.bands))
         return F.array(*(F.xxhash64(F.lit(band), part) for band, part in enumerate(parts)))
 
+    def holders(self, batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+        """For each ``shingle`` of a batch of texts: how many hold it, and their lowest and highest ``group``."""
+        sets = self.shingle_sets(batch["text"])
+        groups = np.repeat(batch["group"].to_numpy(), [len(shingles) for shingles in sets])
+        held = pa.table({"shingle": np.concatenate(sets).view(np.int64), "group": groups})
+        summary = held.group_by("shingle", use_threads=False).aggregate([("group", f) for f in ("count", "min", "max")])
+        return summary.select(["shingle", "group_count", "group_min", "group_max"]).to_batches()
+
     def screen(self, tile: pa.Table) -> pa.Table:
         """The rows of a tile whose signature is close to a partner's, so that their texts are worth fetching."""
         wanted = np.zeros(len(tile), bool)

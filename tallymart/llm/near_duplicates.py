@@ -5,17 +5,19 @@ tiles of bounded size: by signature, and then, fetching only those texts, on the
 spanning links rather than pairs, and alternating large-star and small-star steps connect them.
 
 No bucket is capped. One that exceeds a tile is first linked within random blocks, which joins up a flood of
-near copies in linear time. Then every member outside its largest group is compared with all other members,
-block against block. Every join on a key that can be hot has a shuffle of its own on both sides, so that adaptive
-execution splits it.
+near copies in linear time. Counting each member's private shingles then rules out, exactly and also in linear
+time, the documents that merely share boilerplate. Whatever is still open is compared block against block. Joins on
+keys that can be hot have a shuffle of their own on both sides, so that adaptive execution splits them.
 """
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymart import folders
-from tallymart.llm.minhash import SKETCH, MinHash
+from tallymart.llm.minhash import HOLDERS, SKETCH, MinHash
 from tallymart.llm.stars import smallest_reachable
 from tallymart.llm.workers import map_texts
 from tallymart.scaling.staging import materialize
@@ -89,7 +91,8 @@ def _components(docs: DataFrame, sets: DataFrame, method: MinHash, block_size: i
     if crowded.isEmpty():
         return components
 
-    remaining = _screened(_remaining_tiles(crowded, components, block_size, files), sets, method)
+    undecided = materialize(_undecided(crowded, components, sets, texts, method).coalesce(files))
+    remaining = _screened(_remaining_tiles(crowded.join(undecided, "key"), block_size, files), sets, method)
     return smallest_reachable(components.union(_confirmed(remaining, texts, method)), files)
 
 
@@ -107,24 +110,55 @@ def _first_tiles(members: DataFrame) -> DataFrame:
     return rows.withColumns({"side": F.col("key"), "group": F.col("key")})
 
 
-def _remaining_tiles(crowded: DataFrame, components: DataFrame, block_size: int, files: int) -> DataFrame:
-    """Tiles that cover every pair of a large bucket, except the pairs within its largest group."""
+def _undecided(
+    crowded: DataFrame, components: DataFrame, sets: DataFrame, texts: DataFrame, method: MinHash
+) -> DataFrame:
+    """The ``key`` and ``group`` of the members of large buckets that could still be linked with another group.
+
+    Shingles that only one group holds are in no intersection with another. A member is ``distinctive`` if it has so
+    many of them that it cannot be linked with another distinctive one, and is left out if it cannot be with any.
+    """
     known = components.select("node.key", F.col("component.key").alias("group"))
-    grouped = crowded.join(known, "key", "left").withColumn("group", F.coalesce("group", "key"))
-    groups = grouped.groupBy("bucket", "group").agg(F.count("*").alias("size"))
-    buckets = groups.groupBy("bucket").agg(F.max(F.struct("size", "group")).alias("core"), F.sum("size").alias("size"))
-    unsettled = buckets.where("size > core.size").select(
+    members = sets.select("key", "n_shingles").join(crowded.select("key").distinct(), "key").join(known, "key", "left")
+    members = members.withColumn("group", F.coalesce("group", "key"))
+    held = members.join(texts, "key").select("group", "text")
+    held = held.mapInArrow(lambda batches: chain.from_iterable(map(method.holders, batches)), HOLDERS)
+    owners = held.groupBy("shingle").agg(
+        F.min("group_min").alias("group"), F.max("group_max").alias("last"), F.sum("group_count").alias("count")
+    )
+    private = owners.where("group = last").groupBy("group", "count").agg(F.count("*").alias("private"))
+    of_all_members = private.join(members.groupBy("group").count(), ["group", "count"])
+
+    shareable, size, percent = F.col("n_shingles") - F.zeroifnull("private"), F.col("n_shingles"), method.percent
+    hopeful = members.join(of_all_members, "group", "left").where(100 * shareable >= percent * size)
+    return hopeful.select("key", "group", ((100 + percent) * shareable < 2 * percent * size).alias("distinctive"))
+
+
+def _remaining_tiles(members: DataFrame, block_size: int, files: int) -> DataFrame:
+    """Tiles that cover every pair of a large bucket, except within its largest group and its distinctive members."""
+    groups = members.groupBy("bucket", "group", "distinctive").agg(F.count("*").alias("size"))
+    buckets = groups.groupBy("bucket").agg(
+        F.expr("max(if(distinctive, NULL, struct(size, group))) AS core"),
+        F.expr("sum(if(distinctive, 0, size)) AS plain"),
+        F.expr("sum(if(distinctive, size, 0)) AS distinctive"),
+    )
+    unsettled = buckets.where("plain + distinctive > core.size").selectExpr(
         "bucket",
-        F.col("core.group").alias("core"),
-        F.ceil(F.col("core.size") / block_size).alias("core_blocks"),
-        F.ceil(F.expr("size - core.size") / block_size).alias("stray_blocks"),
+        "core.group AS core",
+        f"ceil(core.size / {block_size}) AS core_blocks",
+        f"ceil((plain - core.size) / {block_size}) AS stray_blocks",
+        f"ceil(distinctive / {block_size}) AS distinctive_blocks",
     )
 
-    # Blocks of the largest group have negative numbers.
-    in_core, draw = F.col("group") == F.col("core"), F.xxhash64("key", "bucket")
-    block = F.when(in_core, -1 - F.pmod(draw, "core_blocks")).otherwise(F.pmod(draw, "stray_blocks"))
-    opposites = F.sequence(F.when(in_core, 0).otherwise(-F.col("core_blocks")), F.col("stray_blocks") - 1)
-    placed = grouped.join(materialize(unsettled.coalesce(files)), "bucket").withColumn("block", block)
+    # The largest group's blocks have negative numbers; then come the strays, and last the distinctive members.
+    block = F.expr(
+        """CASE WHEN distinctive THEN stray_blocks + pmod(xxhash64(key, bucket), distinctive_blocks)
+                WHEN group = core THEN -1 - pmod(xxhash64(key, bucket), core_blocks)
+                ELSE pmod(xxhash64(key, bucket), stray_blocks) END"""
+    )
+    last_opposite = F.expr("stray_blocks + if(distinctive, 0, distinctive_blocks) - 1")
+    opposites = F.sequence(F.expr("if(block < 0, 0, -core_blocks)"), last_opposite)
+    placed = members.join(materialize(unsettled.coalesce(files)), "bucket").withColumn("block", block)
     return placed.withColumn("opposite", F.explode(opposites)).select(
         F.xxhash64("bucket", F.least("block", "opposite"), F.greatest("block", "opposite")).alias("tile"),
         "band",

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from tallymart.llm import near_duplicates
 from tallymart.llm.minhash import MinHash
 from tallymart.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import documents, odd_rows, split, unordered, words
@@ -29,7 +30,7 @@ def brute_force(rows):
 
 
 def planted():
-    """A flood of copies edited to either side of the threshold, a chain, and pairs right at the threshold."""
+    """A flood of copies edited to either side of the threshold, a chain, boilerplate, and borderline pairs."""
     draw, base, chain = random.Random(1), words(120, 1), words(400, 2)
     texts = [" ".join(base)] * 30 + [" ".join(base).upper().replace("É", "é"), "A b", "a  B", "a b c", "É", "é"]
     for copy in range(70):
@@ -38,6 +39,7 @@ def planted():
             edited[at] = f"edit{copy // 2}"
         texts += [" ".join(edited), " ".join(edited[2:])][: 1 + copy % 2]
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 200, 8)]
+    texts += [" ".join(words(103, 3) + words(own, 100 + own + seed)) for own in range(8, 30) for seed in (0, 50)]
     for seed in range(10, 30):
         texts += [" ".join(words(103, seed)), " ".join(words(83 - seed % 2, seed))]
     return list(zip(draw.sample(range(100, 1000), len(texts)), texts))
@@ -50,6 +52,19 @@ def test_groups_equal_brute_force(spark, block_size):
     assert unordered(found.collect()) == unordered(brute_force(rows))
 
 
+def test_documents_that_only_share_boilerplate_are_not_compared_in_pairs(spark, monkeypatch):
+    def counted(*arguments, make=near_duplicates._remaining_tiles):
+        tiles = make(*arguments)
+        tile_rows.append(tiles.count())
+        return tiles
+
+    tile_rows = []
+    monkeypatch.setattr(near_duplicates, "_remaining_tiles", counted)
+    rows = [(number, " ".join(words(100, 0) + words(18, number))) for number in range(1, 1500)]
+    assert near_duplicate_groups(documents(spark, rows), METHOD).where("doc_id != component_id").isEmpty()
+    assert tile_rows == [0]
+
+
 def test_one_row_of_each_group_stays(spark, as_on_a_cluster):
     rows = odd_rows() + [(20, " ".join(words(100, 20))), (19, " ".join(words(98, 20)))]
     docs = documents(spark, rows, clashing=True)
