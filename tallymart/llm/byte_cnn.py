@@ -2,7 +2,7 @@
 
 A text is covered by overlapping chunks. In each, learned filters slide over byte embeddings and are max-pooled;
 a linear layer turns that into the chunk's logit, and the text's logit is the mean over its chunks by length.
-Filters are too narrow to notice repetition, so a byte that ends an echo of earlier bytes of its chunk has a
+Filters are too narrow to notice repetition, so a byte that ends an echo of the bytes just before it has a
 learned vector added to its embedding.
 """
 
@@ -20,7 +20,8 @@ FILTER_WIDTH = 6
 STRIDE = CHUNK_BYTES - FILTER_WIDTH + 1
 EMBEDDING_SIZE = 6
 FILTERS = 24
-ECHO_BYTES = 10
+# An echo is so many bytes that occurred shortly before. A heading that comes again later is none.
+ECHO_BYTES, ECHO_REACH = 10, 32
 PADDING = 256
 SYMBOLS = PADDING + 1
 CHUNKS_PER_BLOCK = 32
@@ -53,7 +54,7 @@ class Chunks:
 
         hashes = (sliding_hashes(rows.ravel(), ECHO_BYTES) >> 40).astype(np.uint32).reshape(rows.shape)
         ordered = np.sort((hashes << 8 | columns)[:, : CHUNK_BYTES - ECHO_BYTES + 1], axis=1)
-        chunk, rank = np.nonzero(ordered[:, 1:] >> 8 == ordered[:, :-1] >> 8)
+        chunk, rank = np.nonzero((np.diff(ordered >> 8) == 0) & (np.diff(ordered) <= ECHO_REACH))
         is_echo = np.zeros(rows.shape, bool)
         is_echo[chunk, (ordered[chunk, rank + 1] & 0xFF) + ECHO_BYTES - 1] = True
         return rows.view(np.int64) + SYMBOLS * (is_echo & is_text)
