@@ -6,13 +6,25 @@ Tokenization", 2023). Only one such sequence covers any ending of a word, so a s
 position at most once and takes linear time.
 """
 
-from collections.abc import Iterable, Mapping
-from functools import lru_cache
+from collections.abc import Callable, Hashable, Iterable, Mapping
 
 import ahocorasick
 
 NEVER = 1 << 62
-PAIR_TABLE_SIZE = 1 << 17
+PAIR_TABLE_SIZE = 1 << 19
+
+
+class Memo(dict):
+    """A function's results by argument, emptied when full. It needs half the memory of an ``lru_cache``."""
+
+    def __init__(self, function: Callable, size: int):
+        self._function, self._size = function, size
+
+    def __missing__(self, argument: Hashable):
+        if len(self) >= self._size:
+            self.clear()
+        self[argument] = result = self._function(argument)
+        return result
 
 
 class BacktrackingEncoder:
@@ -29,7 +41,7 @@ class BacktrackingEncoder:
             if all(part in self._made_at for part in pair) and self._stay_apart(*pair):
                 self._made_at[token], self._parts[token], self._merged_at[pair] = step, pair, step
 
-        usable = {text: token for text, token in vocabulary.items() if token in self._made_at}
+        self._usable = usable = {text: token for text, token in vocabulary.items() if token in self._made_at}
         self._length = {token: len(text) for text, token in usable.items()}
         self._next_shorter = {
             token: next((usable[text[cut:]] for cut in range(1, len(text)) if text[cut:] in usable), None)
@@ -39,18 +51,21 @@ class BacktrackingEncoder:
         for text, token in usable.items():
             self._matcher.add_word(text, token)
         self._matcher.make_automaton()
+        self._id_limit = max(vocabulary.values()) + 1
         # The table of compatible pairs is filled on demand: in full it would have billions of cells.
-        self._compatible = lru_cache(PAIR_TABLE_SIZE)(self._stay_apart)
+        self._compatible = Memo(lambda pair: self._stay_apart(*divmod(pair, self._id_limit)), PAIR_TABLE_SIZE)
 
     def encode(self, word: str) -> list[int]:
         """The tokens of a non-empty word."""
+        if word in self._usable:
+            return [self._usable[word]]
         # Of the matches that end at one position, the automaton reports the longest first.
         longest = dict(reversed(list(self._matcher.iter(word))))
-        compatible, length, next_shorter = self._compatible, self._length, self._next_shorter
+        compatible, length, next_shorter, id_limit = self._compatible, self._length, self._next_shorter, self._id_limit
         chosen, end = [], len(word) - 1
         token = longest[end]
         while True:
-            if not chosen or compatible(token, chosen[-1]):
+            if not chosen or compatible[token * id_limit + chosen[-1]]:
                 chosen.append(token)
                 end -= length[token]
                 if end < 0:

@@ -58,8 +58,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text that they decode to."""
-    vocabulary = tokenizer_file("word_bpe_49k.json")
-    decoded = tokenization.decode(tokenization.encode(read_texts(spark, data_dir), vocabulary), vocabulary)
+    decoded = tokenization.round_trip(read_texts(spark, data_dir), tokenizer_file("word_bpe_49k.json"))
     return decoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from tallymart.llm import workers
 from tallymart.llm.arrays import offsets_of, to_binaries, to_ragged
-from tallymart.llm.bpe import BacktrackingEncoder
+from tallymart.llm.bpe import BacktrackingEncoder, Memo
 
-CACHED_SEGMENTS = 1 << 19
+CACHED_SEGMENTS = 1_300_000
 WORD_END = "\U0010ffff"
+LATIN_WORD = re.compile("( [A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 # The bytes that a byte-level vocabulary spells as themselves; the others become U+0100 and up, in order.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # The bytes with which a control or white-space character can begin in UTF-8.
@@ -42,12 +43,8 @@ def encode(docs: DataFrame, tokenizer_file: str, output: str = "token_ids") -> D
     repeated rows stay repeated and other columns may hold anything. Only this process needs to see the file.
     """
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_file)
-
-    def token_ids(texts: pa.Array) -> pa.Array:
-        ids, offsets = tokenizer().encode(texts)
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
-
-    return docs.withColumn(output, workers.map_texts(docs.sparkSession, token_ids, "array<int>"))
+    ids = workers.map_texts(docs.sparkSession, lambda texts: tokenizer().id_lists(texts), "array<int>")
+    return docs.withColumn(output, ids)
 
 
 def decode(docs: DataFrame, tokenizer_file: str, ids: str = "token_ids", output: str = "decoded") -> DataFrame:
@@ -61,6 +58,18 @@ def decode(docs: DataFrame, tokenizer_file: str, ids: str = "token_ids", output:
     return docs.withColumn(output, spell(F.coalesce(ids, F.array().cast("array<int>"))))
 
 
+def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Add ``token_ids`` and ``decoded`` as :func:`encode` and :func:`decode` do, but in one Python worker."""
+    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_file)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = tokenizer().id_lists(texts)
+        return pa.StructArray.from_arrays([ids, tokenizer().decode(ids)], ["token_ids", "decoded"])
+
+    both = workers.map_texts(docs.sparkSession, there_and_back, "struct<token_ids array<int>, decoded string>")
+    return docs.withColumns({name: both[name] for name in ("token_ids", "decoded")})
+
+
 def share_tokenizer(spark: SparkSession, tokenizer_file: str, compiled: bool = False) -> Callable[[], "Tokenizer"]:
     """Broadcast a vocabulary, whose size is fixed, and return a function that gives a task its tokenizer.
 
@@ -82,12 +91,9 @@ class Tokenizer:
         alternatives = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True)))
         self._around_special = re.compile(f"({alternatives or '(?!)'})").split
 
-        without_tokens = description | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}
-        front = tokenizers.Tokenizer.from_str(json.dumps(without_tokens))
-        self._normalize = front.normalizer.normalize_str if description["normalizer"] else str
-        self._split = front.pre_tokenizer.pre_tokenize_str
+        self._splitter = _WordSplitter(description)
         self._word_end = WORD_END if model["end_of_word_suffix"] else ""
-        self._cached_segment = lru_cache(CACHED_SEGMENTS)(self._encode_segment)
+        self._segments = Memo(self._encode_segment, CACHED_SEGMENTS)
 
         self._restores_bytes = description["decoder"] is not None
         self._spellings = _offset_table(model["vocab"] | self._special, self._restores_bytes)
@@ -105,10 +111,15 @@ class Tokenizer:
         cuts = np.flatnonzero(is_cut)
 
         segments = to_binaries(content, cuts).dictionary_encode()
-        distinct = map(self._cached_segment, segments.dictionary.to_numpy(zero_copy_only=False))
+        distinct = map(self._segments.__getitem__, segments.dictionary.to_numpy(zero_copy_only=False))
         packed, offsets = to_ragged(pa.array(list(distinct), pa.large_binary()).take(segments.indices))
         return packed.view(np.int32), offsets[np.searchsorted(cuts, text_offsets)] // 4
 
+    def id_lists(self, texts: pa.Array) -> pa.Array:
+        """The ids of texts without nulls, as an Arrow list per text."""
+        ids, offsets = self.encode(texts)
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+
     def decode(self, lists: pa.Array) -> pa.Array:
         """The texts of lists of ids, gathered from one buffer of spellings through its offset table."""
         ids = lists.flatten().fill_null(-1).to_numpy()
@@ -116,6 +127,8 @@ class Tokenizer:
         offsets = offsets_of(known)[offsets_of(lists.value_lengths().to_numpy())]
         tokens = pa.ListArray.from_arrays(offsets.astype(np.int32), self._spellings.take(ids[known]))
         joined = pc.binary_join(tokens, b"" if self._restores_bytes else b" ")
+        if not self._restores_bytes:
+            return joined.view(pa.string())
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
     @cached_property
@@ -132,14 +145,40 @@ class Tokenizer:
         return BacktrackingEncoder(vocabulary, merges, letters)
 
     def _encode_segment(self, segment: bytes) -> bytes:
-        ids = array("i")
+        ids = []
         for part in self._around_special(segment.decode(errors="replace")):
             if part in self._special:
                 ids.append(self._special[part])
             else:
-                for word, _ in self._split(self._normalize(part)):
-                    ids.extend(self._encoder.encode(word + self._word_end))
-        return ids.tobytes()
+                for word in self._splitter.words(part):
+                    ids += self._encoder.encode(word + self._word_end)
+        return array("i", ids).tobytes()
+
+
+class _WordSplitter:
+    """Normalises text and splits it into words in the vocabulary's alphabet.
+
+    Most segments are one Latin word. If a probe shows that the library just spells those letter by letter, they
+    are spelled from a table instead, which is several times faster.
+    """
+
+    def __init__(self, description: dict):
+        bare = description | {"added_tokens": [], "model": description["model"] | {"vocab": {}, "merges": []}}
+        library = tokenizers.Tokenizer.from_str(json.dumps(bare))
+        self._normalize = library.normalizer.normalize_str if description["normalizer"] else str
+        self._split = library.pre_tokenizer.pre_tokenize_str
+        letters = "".join(letter for letter in map(chr, range(0x100)) if LATIN_WORD.fullmatch(f" {letter}"))
+        self._spelling = {ord(letter): "".join(self._by_library(letter)) for letter in f" {letters}"}
+        spelled = f" {letters}".translate(self._spelling)
+        self._table_holds = all(self._by_library(f" {letters}{mark}") == [spelled, mark] for mark in ".,")
+
+    def words(self, text: str) -> list[str]:
+        if self._table_holds and (plain := LATIN_WORD.fullmatch(text)):
+            return [plain[1].translate(self._spelling), *plain[2]]
+        return self._by_library(text)
+
+    def _by_library(self, text: str) -> list[str]:
+        return [word for word, _ in self._split(self._normalize(text))]
 
 
 class CompiledTokenizer(Tokenizer):

@@ -19,6 +19,7 @@ WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
 KINDS = [(WORD_BPE, tokenization.Tokenizer), (BYTE_BPE, tokenization.Tokenizer)]
 KINDS.append((BYTE_BPE, tokenization.CompiledTokenizer))
 FRAGMENTS = [" ", "  ", "\n", " ", " ", "\x85", "\x1f", "'s", "'LL", "</w>", "<|endoftext|>", "İ", "Σ", "the"]
+FRAGMENTS += [" Größe", " École,", " end.", "."]
 
 
 @cache
