@@ -83,7 +83,8 @@ def _components(docs: DataFrame, sets: DataFrame, method: MinHash, block_size: i
     members = materialize(banded.join(blocks, "bucket").coalesce(files))
     crowded = members.where("blocks > 1")
 
-    plausible = materialize(_screened(_first_tiles(members), sets, method).coalesce(files))
+    signatures = sets.select("key", "n_shingles", "signature")
+    plausible = materialize(_screened(_first_tiles(members).join(signatures, "key"), method).coalesce(files))
     wanted = plausible.select("key").union(crowded.select("key")).distinct()
     texts = docs.select(_node().alias("node"), "text").withColumn("key", F.col("node.key"))
     texts = materialize(texts.join(wanted, "key", "left_semi").dropDuplicates(["key", "node"]).coalesce(files))
@@ -91,8 +92,8 @@ def _components(docs: DataFrame, sets: DataFrame, method: MinHash, block_size: i
     if crowded.isEmpty():
         return components
 
-    undecided = materialize(_undecided(crowded, components, sets, texts, method).coalesce(files))
-    remaining = _screened(_remaining_tiles(crowded.join(undecided, "key"), block_size, files), sets, method)
+    undecided = materialize(crowded.join(_undecided(crowded, components, sets, texts, method), "key").coalesce(files))
+    remaining = _screened(_remaining_tiles(undecided, signatures, block_size, files), method)
     return smallest_reachable(components.union(_confirmed(remaining, texts, method)), files)
 
 
@@ -134,7 +135,7 @@ def _undecided(
     return hopeful.select("key", "group", ((100 + percent) * shareable < 2 * percent * size).alias("distinctive"))
 
 
-def _remaining_tiles(members: DataFrame, block_size: int, files: int) -> DataFrame:
+def _remaining_tiles(members: DataFrame, signatures: DataFrame, block_size: int, files: int) -> DataFrame:
     """Tiles that cover every pair of a large bucket, except within its largest group and its distinctive members."""
     groups = members.groupBy("bucket", "group", "distinctive").agg(F.count("*").alias("size"))
     buckets = groups.groupBy("bucket").agg(
@@ -159,18 +160,21 @@ def _remaining_tiles(members: DataFrame, block_size: int, files: int) -> DataFra
     last_opposite = F.expr("stray_blocks + if(distinctive, 0, distinctive_blocks) - 1")
     opposites = F.sequence(F.expr("if(block < 0, 0, -core_blocks)"), last_opposite)
     placed = members.join(materialize(unsettled.coalesce(files)), "bucket").withColumn("block", block)
-    return placed.withColumn("opposite", F.explode(opposites)).select(
+    # Signatures are joined before a member is copied into its tiles, so that the copies are shuffled only once.
+    copies = placed.join(signatures, "key").withColumn("opposite", F.explode(opposites))
+    return copies.select(
         F.xxhash64("bucket", F.least("block", "opposite"), F.greatest("block", "opposite")).alias("tile"),
         "band",
         "key",
         F.expr("if(block = opposite, key, block) AS side"),
         "group",
+        "n_shingles",
+        "signature",
     )
 
 
-def _screened(tiles: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
-    signed = tiles.join(sets.select("key", "n_shingles", "signature"), "key")
-    return signed.groupBy("tile", "band").applyInArrow(lambda tile: method.screen(tile), signed.schema)
+def _screened(tiles: DataFrame, method: MinHash) -> DataFrame:
+    return tiles.groupBy("tile", "band").applyInArrow(lambda tile: method.screen(tile), tiles.schema)
 
 
 def _confirmed(tiles: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
