@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallymart.llm import html_tokens, workers, wrappers
 from tallymart.llm.main_content import main_text
+from tallymart.llm.text import text_or_empty
 from tallymart.llm.wrappers import Term
 from tallymart.scaling.joins import lookup
 from tallymart.scaling.staging import materialize
@@ -52,13 +53,13 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None)
     known = (infer_wrappers(pages) if host_wrappers is None else host_wrappers).select("host", "wrapper")
     rows = pages.select(_host().alias("host"), F.xxhash64("url", "html").alias("spread"), F.struct("*").alias("page"))
     joined = lookup(rows, known, ["host"], spread_by="spread", how="left")
-    text = F.arrow_udf(_main_texts, "string")(workers.text_or_empty("page.html"), F.coalesce("wrapper", F.lit("[]")))
+    text = F.arrow_udf(_main_texts, "string")(text_or_empty("page.html"), F.coalesce("wrapper", F.lit("[]")))
     return joined.select(F.col("page").withField("text", text).alias("page")).select("page.*")
 
 
 def _host() -> Column:
     """The lower-case host of ``url``, or the empty text."""
-    return F.lower(F.regexp_extract(workers.text_or_empty("url"), r"^\s*(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
+    return F.lower(F.regexp_extract(text_or_empty("url"), r"^\s*(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
 def _shapes(pages: DataFrame) -> DataFrame:

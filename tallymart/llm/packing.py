@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from tallymart.llm.text import text_or_empty
 from tallymart.llm.tokenization import Tokenizer, share_tokenizer
-from tallymart.llm.workers import text_or_empty
 
 SEQUENCES_PER_BATCH = 256
 PIECE = pa.struct([(name, pa.int64()) for name in ("doc_id", "doc_tokens", "start", "length", "offset")])

@@ -12,8 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.llm.words import WORD, words_of
-from tallymart.llm.workers import text_or_empty
+from tallymart.llm.text import WORD, text_or_empty, words_of
 from tallymart.scaling.staging import materialize
 
 MIN_WORDS = 50

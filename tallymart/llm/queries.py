@@ -18,8 +18,8 @@ from tallymart.llm import (
 )
 from tallymart.llm.byte_cnn import ByteCNN
 from tallymart.llm.minhash import MinHash
+from tallymart.llm.text import words_of
 from tallymart.llm.training import in_fold
-from tallymart.llm.words import words_of
 from tallymart.sources.inputs import input_location, read_input
 
 NEAR_DUPLICATES = MinHash(shingle_words=4, percent=80)

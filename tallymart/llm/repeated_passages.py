@@ -25,7 +25,8 @@ from pyspark.sql.types import StructType
 
 from tallymart.llm import workers
 from tallymart.llm.arrays import odd_numbers, offsets_of, ranges, run_offsets, sliding_hashes, to_binaries, to_ragged
-from tallymart.llm.words import SPACE, WORD, HashedWords
+from tallymart.llm.text import SPACE, WORD
+from tallymart.llm.words import HashedWords
 
 CHUNK_BYTES = 4 << 20
 CHUNKS_PER_SHARD = 2

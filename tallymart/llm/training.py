@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.llm.workers import text_or_empty
+from tallymart.llm.text import text_or_empty
 
 # What a model answers when its sample holds only one label.
 SURE_LOGIT = 5.0

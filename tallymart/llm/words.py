@@ -1,4 +1,4 @@
-"""Words: the runs of characters between ASCII white space."""
+"""The words of a batch of texts as hashes, split as :func:`tallymart.llm.text.words_of` splits them."""
 
 from dataclasses import dataclass
 
@@ -6,20 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from tallymart.functions import ColumnOrName
 from tallymart.llm.arrays import offsets_of
-from tallymart.llm.workers import text_or_empty
-
-SPACE = r"[\x20\x09-\x0D]"
-WORD = r"[^\x20\x09-\x0D]+"
-
-
-def words_of(text: ColumnOrName = "text") -> Column:
-    """The words of a text column; none for null."""
-    return F.regexp_extract_all(text_or_empty(text), F.lit(WORD), 0)
 
 
 @dataclass(frozen=True)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallymart import folders
 from tallymart.functions import ColumnOrName
+from tallymart.llm.text import text_or_empty
 
 PACKAGE = "tallymart"
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -34,11 +35,6 @@ def prepare(spark: SparkSession) -> None:
             spark.sparkContext.addPyFile(archive)
 
 
-def text_or_empty(text: ColumnOrName = "text") -> Column:
-    """A text column in which null reads as the empty text."""
-    return F.coalesce(text, F.lit(""))
-
-
 def map_texts(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: str, text: ColumnOrName = "text"
 ) -> Column:

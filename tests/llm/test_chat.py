@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 
 from tallymart.llm.chat import CONFLICTS, EVERYTHING, VERBATIM, ChatTemplate, format_conversations, read_back
+from tests.test_plans import plan
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 FRAGMENTS = ["<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "[ROLE]", "[SAYS]", "[/ROLE]", "<", "[", "&"]
@@ -59,5 +60,6 @@ def test_ambiguous_templates_are_refused():
         ChatTemplate(roles=(("user", "[U]", "[END]"), ("assistant", "[A]", "[END]")))
 
 
-def test_an_empty_table(spark):
-    assert read_back(format_conversations(spark.createDataFrame([], SCHEMA))).isEmpty()
+def test_an_empty_table_and_a_plan_without_python(spark):
+    audited = read_back(format_conversations(spark.createDataFrame([], SCHEMA)))
+    assert audited.isEmpty() and "EvalPython" not in plan(audited)

@@ -8,6 +8,7 @@ import pytest
 
 from tallymart.llm.quality_rules import ABSTAIN, BAD, GOOD, LabelModel, judge_documents, keep_passing_documents
 from tests.llm.corpus import documents, junk, odd_rows, prose, split, unordered
+from tests.test_plans import plan
 
 BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
@@ -48,7 +49,7 @@ def test_junk_goes_but_one_objection_does_not_condemn(spark, bad):
     docs = documents(spark, good + [(200 + number, junk(90, number)) for number in range(bad)], clashing=True)
     assert judge_documents(docs).where("doc_id = 100").first().votes.count(BAD) == 1
     kept = keep_passing_documents(docs)
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and not re.search("Python|Exchange", plan(kept))
     assert unordered(kept.select("doc_id", "text").collect()) == unordered(good)
 
 
