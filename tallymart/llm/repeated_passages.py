@@ -15,6 +15,8 @@ all documents share from crowding its shard.
 
 import math
 import re
+from collections.abc import Callable
+from functools import partial
 from itertools import compress
 
 import numpy as np
@@ -25,11 +27,15 @@ from pyspark.sql.types import StructType
 
 from tallymart.llm import workers
 from tallymart.llm.arrays import odd_numbers, offsets_of, ranges, run_offsets, sliding_hashes, to_binaries, to_ragged
-from tallymart.llm.text import SPACE, WORD
+from tallymart.llm.text import SPACE, WORD, text_or_empty
 from tallymart.llm.words import HashedWords
+from tallymart.scaling.staging import materialize
 
 CHUNK_BYTES = 4 << 20
 CHUNKS_PER_SHARD = 2
+# What a row weighs beside its text, and the share of a chunk beyond which the copies of one row are a flood.
+ROW_BYTES = 32
+FLOOD_SHARE = 0.25
 # Three rows of four counters per entry overestimate about one single window in a hundred.
 SKETCH_DEPTH = 3
 COUNTERS_PER_ENTRY = 4
@@ -50,18 +56,33 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, chunk_bytes: int
     """
     spark = docs.sparkSession
     workers.prepare(spark)
-    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunks = max(math.ceil(text_bytes / chunk_bytes), spark.sparkContext.defaultParallelism)
-    shards = math.ceil(chunks / CHUNKS_PER_SHARD)
-
-    # All three passes read the same columns by the same key, so Spark shuffles the documents once.
     rows = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).alias("chunk"),
+        F.xxhash64("doc_id", "text").alias("key"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(np.iinfo(np.int64).max)).alias("precedence"),
         F.struct("*").dropFields("text").alias("others"),
         "text",
     )
-    by_chunk = rows.groupBy("chunk")
+    size = F.sum(F.octet_length(text_or_empty()).cast("long") + ROW_BYTES)
+    is_flood = (F.count("*") > 1) & (size > FLOOD_SHARE * chunk_bytes)
+    sizes = rows.groupBy("key").agg(size.alias("size"), is_flood.alias("is_flood"))
+    corpus_bytes, has_floods = sizes.agg(F.sum("size"), F.bool_or("is_flood")).first()
+    chunks = max(math.ceil((corpus_bytes or 0) / chunk_bytes), spark.sparkContext.defaultParallelism)
+
+    clean = partial(_cleaned, window=window, chunks=chunks)
+    result = _through_stand_ins(rows, sizes.where("is_flood").select("key"), clean) if has_floods else clean(rows)
+    kept = [name for name in docs.columns if name.lower() not in ("n_words", "n_removed")]
+    return result.select(
+        *(F.col("text") if name.lower() == "text" else F.col("others")[name].alias(name) for name in kept),
+        "n_words",
+        "n_removed",
+    )
+
+
+def _cleaned(rows: DataFrame, window: int, chunks: int) -> DataFrame:
+    """Each row's ``others``, remaining ``text``, ``n_words`` and ``n_removed``."""
+    shards = math.ceil(chunks / CHUNKS_PER_SHARD)
+    # All three passes read the same columns by the same key, so Spark shuffles the documents once.
+    by_chunk = rows.withColumn("chunk", F.pmod("key", F.lit(chunks))).drop("key").groupBy("chunk")
     sketches = by_chunk.applyInArrow(lambda chunk: _sketch(chunk, window, shards), MESSAGES)
     estimates = sketches.groupBy("shard").applyInArrow(_estimate, MESSAGES)
     candidates = by_chunk.cogroup(estimates.groupBy("chunk")).applyInArrow(
@@ -70,15 +91,24 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, chunk_bytes: int
     verdicts = candidates.groupBy("shard").applyInArrow(_group_exactly, MESSAGES)
 
     cleaned = StructType([rows.schema["others"]]).add("text", "string").add("n_words", "long").add("n_removed", "long")
-    result = by_chunk.cogroup(verdicts.groupBy("chunk")).applyInArrow(
+    return by_chunk.cogroup(verdicts.groupBy("chunk")).applyInArrow(
         lambda chunk, replies: _rewrite(chunk, replies, window), cleaned
     )
-    kept = [name for name in docs.columns if name.lower() not in ("n_words", "n_removed")]
-    return result.select(
-        *(F.col("text") if name.lower() == "text" else F.col("others")[name].alias(name) for name in kept),
-        "n_words",
-        "n_removed",
-    )
+
+
+def _through_stand_ins(rows: DataFrame, floods: DataFrame, clean: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Clean one stand-in for each flood of rows equal in id and text, and give its result to all of them.
+
+    No hash can deal such rows over several chunks. Both small sides are stored, so Spark knows whether they fit a
+    broadcast; if they do not, adaptive execution splits a flood's join.
+    """
+    floods = materialize(floods)
+    copies = rows.join(floods, "key", "left_semi")
+    judged = rows.join(floods, "key", "left_anti").unionByName(copies.drop("others").distinct(), True)
+    cleaned = clean(judged.withColumn("others", F.struct("key", "others")))
+    cleaned = materialize(cleaned.select("others.*", "text", "n_words", "n_removed"))
+    stand_ins = materialize(cleaned.where("others IS NULL").drop("others"))
+    return cleaned.where("others IS NOT NULL").unionByName(copies.select("key", "others").join(stand_ins, "key"))
 
 
 class _Entries:

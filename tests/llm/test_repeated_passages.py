@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from tallymart.llm import repeated_passages
 from tallymart.llm.repeated_passages import count_min_estimates, remove_repeated_passages
 from tests.llm.corpus import documents, odd_rows, split, unordered, words
 
@@ -39,6 +40,21 @@ def test_removal_equals_brute_force(spark, width, chunk_bytes):
     assert all((row.doc_id, row.text) in rows for row in found if not row.n_removed)
 
 
+def test_a_flood_of_one_row_is_judged_once_and_returned_whole(spark, as_on_a_cluster, monkeypatch):
+    judged, cleaned = [], repeated_passages._cleaned
+
+    def counting(rows, **settings):
+        judged.append(rows.count())
+        return cleaned(rows, **settings)
+
+    monkeypatch.setattr(repeated_passages, "_cleaned", counting)
+    rows = [(1, "a b c"), (3, "c d e f"), *[(2, "a b c d e")] * 500, *[(None, None)] * 500]
+    docs = spark.createDataFrame([(*row, n) for n, row in enumerate(rows)], "doc_id long, text string, key long")
+    found = remove_repeated_passages(docs, window=3, chunk_bytes=20_000).orderBy("key").collect()
+    assert [(row.doc_id, row.n_words, row.n_removed, split(row.text)) for row in found] == list(brute_force(rows, 3))
+    assert [row.key for row in found] == list(range(len(rows))) and judged == [4]
+
+
 def test_what_remains_keeps_its_layout(spark):
     docs = documents(spark, [(2, "Title\n\na b\tc\nEnd.  Really"), (1, "a b c a b c")])
     result = remove_repeated_passages(docs, window=3).orderBy("doc_id")
