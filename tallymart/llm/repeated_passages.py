@@ -10,7 +10,8 @@ documents are dealt into chunks, and each chunk takes part in two exchanges:
 
 The sketch is cut into shards by hash, and their number grows with the corpus. So it never fills up, and it is
 neither collected nor broadcast. A chunk reports any window at most twice, which keeps a passage that a third of
-all documents share from crowding its shard.
+all documents share from crowding its shard. In a large corpus the reports are merged once more on their way; see
+:mod:`tallymart.llm.window_exchange`.
 """
 
 import math
@@ -26,8 +27,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymart.llm import workers
-from tallymart.llm.arrays import odd_numbers, offsets_of, ranges, run_offsets, sliding_hashes, to_binaries, to_ragged
+from tallymart.llm.arrays import odd_numbers, offsets_of, ranges, run_offsets, sliding_hashes
 from tallymart.llm.text import SPACE, WORD, text_or_empty
+from tallymart.llm.window_exchange import (
+    ENTRY_NUMBER,
+    FAN_OUT,
+    MESSAGES,
+    WindowExchange,
+    chosen_entries,
+    combine,
+    is_outranked,
+)
 from tallymart.llm.words import HashedWords
 from tallymart.scaling.staging import materialize
 
@@ -40,19 +50,20 @@ FLOOD_SHARE = 0.25
 SKETCH_DEPTH = 3
 COUNTERS_PER_ENTRY = 4
 
-MESSAGES = "chunk long, shard long, first_entry long, payload binary"
-SKETCH_KEY = ENTRY_NUMBER = np.dtype("<u4")
+SKETCH_KEY = np.dtype([("key", "<u4")])
 CANDIDATE = np.dtype([("high", "<u8"), ("low", "<u4"), ("entry", ENTRY_NUMBER), ("doc_id", "<i8")])
 WORD_AND_GAP = re.compile(f"{WORD}{SPACE}*")
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 13, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window: int = 13, chunk_bytes: int = CHUNK_BYTES, fan_out: int = FAN_OUT
+) -> DataFrame:
     """Remove each word in a run of ``window`` words that also occurs in a document with a smaller ``doc_id``.
 
     Every row is returned, with the remaining ``text``, its former ``n_words`` and ``n_removed``. Windows are
     judged on the input. A text that loses nothing, such as a null, empty or short one, is unchanged; otherwise
     each remaining word keeps the white space after it. Rows with the same id take nothing from each other, and a
-    null id counts as larger than all others. The result does not depend on ``chunk_bytes``.
+    null id counts as larger than all others. The result depends on neither ``chunk_bytes`` nor ``fan_out``.
     """
     spark = docs.sparkSession
     workers.prepare(spark)
@@ -68,7 +79,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, chunk_bytes: int
     corpus_bytes, has_floods = sizes.agg(F.sum("size"), F.bool_or("is_flood")).first()
     chunks = max(math.ceil((corpus_bytes or 0) / chunk_bytes), spark.sparkContext.defaultParallelism)
 
-    clean = partial(_cleaned, window=window, chunks=chunks)
+    clean = partial(_cleaned, window=window, chunks=chunks, fan_out=fan_out)
     result = _through_stand_ins(rows, sizes.where("is_flood").select("key"), clean) if has_floods else clean(rows)
     kept = [name for name in docs.columns if name.lower() not in ("n_words", "n_removed")]
     return result.select(
@@ -78,20 +89,21 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, chunk_bytes: int
     )
 
 
-def _cleaned(rows: DataFrame, window: int, chunks: int) -> DataFrame:
+def _cleaned(rows: DataFrame, window: int, chunks: int, fan_out: int) -> DataFrame:
     """Each row's ``others``, remaining ``text``, ``n_words`` and ``n_removed``."""
     shards = math.ceil(chunks / CHUNKS_PER_SHARD)
+    sketching, grouping = (WindowExchange(kind, shards, fan_out) for kind in (SKETCH_KEY, CANDIDATE))
     # All three passes read the same columns by the same key, so Spark shuffles the documents once.
     by_chunk = rows.withColumn("chunk", F.pmod("key", F.lit(chunks))).drop("key").groupBy("chunk")
-    sketches = by_chunk.applyInArrow(lambda chunk: _sketch(chunk, window, shards), MESSAGES)
-    estimates = sketches.groupBy("shard").applyInArrow(_estimate, MESSAGES)
-    candidates = by_chunk.cogroup(estimates.groupBy("chunk")).applyInArrow(
-        lambda chunk, replies: _candidates(chunk, replies, window, shards), MESSAGES
+    sketches = by_chunk.applyInArrow(lambda chunk: _sketch(chunk, window, sketching), MESSAGES)
+    estimates = sketching.answer(sketches, _seems_repeated)
+    candidates = by_chunk.cogroup(estimates.groupBy("sender")).applyInArrow(
+        lambda chunk, replies: _candidates(chunk, replies, window, grouping), MESSAGES
     )
-    verdicts = candidates.groupBy("shard").applyInArrow(_group_exactly, MESSAGES)
+    verdicts = grouping.answer(candidates, _is_held_earlier)
 
     cleaned = StructType([rows.schema["others"]]).add("text", "string").add("n_words", "long").add("n_removed", "long")
-    return by_chunk.cogroup(verdicts.groupBy("chunk")).applyInArrow(
+    return by_chunk.cogroup(verdicts.groupBy("sender")).applyInArrow(
         lambda chunk, replies: _rewrite(chunk, replies, window), cleaned
     )
 
@@ -128,13 +140,7 @@ class _Entries:
         low = (sliding_hashes(words.low, window) >> 32).astype(np.uint32)[self.starts]
         doc_ids = np.repeat(rows["precedence"].to_numpy(), per_text)[order]
 
-        runs = run_offsets(high, low)
-        firsts, sizes = runs[:-1], np.diff(runs)
-        is_later = doc_ids > np.repeat(np.minimum.reduceat(doc_ids, firsts), sizes)
-        numbers = offsets_of(1 + np.logical_or.reduceat(is_later, firsts))
-        self.of_occurrence = np.repeat(numbers[:-1], sizes) + is_later
-        example = np.empty(numbers[-1], np.int64)
-        example[self.of_occurrence] = np.arange(len(order))
+        self.of_occurrence, example = combine(run_offsets(high, low), doc_ids)
         self.high, self.low, self.doc_id = high[example], low[example], doc_ids[example]
 
 
@@ -148,40 +154,37 @@ def count_min_estimates(keys: np.ndarray) -> np.ndarray:
     return estimates
 
 
-def _sketch(chunk: pa.Table, window: int, shards: int) -> pa.Table:
-    """The chunk's sketch in sparse form: the keys whose counters it raises, by shard."""
+def _sketch(chunk: pa.Table, window: int, exchange: WindowExchange) -> pa.Table:
+    """The chunk's sketch in sparse form: the keys whose counters it raises."""
     high = _Entries(chunk, window).high
-    return _messages(chunk["chunk"][0].as_py(), _shard_of(high, shards), high.astype(SKETCH_KEY))
+    return exchange.ask(chunk["chunk"][0].as_py(), high, high.astype("<u4").view(SKETCH_KEY))
 
 
-def _estimate(sketches: pa.Table) -> pa.Table:
-    """Merge the chunks' sketches of one shard, and tell each chunk its entries that seem to repeat."""
-    keys, offsets = _records(sketches, SKETCH_KEY)
-    entries = ranges(sketches["first_entry"].to_numpy(), np.diff(offsets))
-    return _replies(sketches, offsets, entries, count_min_estimates(keys) > 1)
+def _seems_repeated(sketches: np.ndarray) -> np.ndarray:
+    """Merge the sparse sketches of one shard, and mark the keys whose estimate exceeds one."""
+    return count_min_estimates(sketches["key"]) > 1
 
 
-def _candidates(chunk: pa.Table, estimates: pa.Table, window: int, shards: int) -> pa.Table:
-    """The full fingerprints of the chunk's entries that seem to repeat, by shard."""
-    entries, chosen = _Entries(chunk, window), np.sort(_records(estimates, ENTRY_NUMBER)[0])
+def _candidates(chunk: pa.Table, estimates: pa.Table, window: int, exchange: WindowExchange) -> pa.Table:
+    """The full fingerprints of the chunk's entries that seem to repeat."""
+    entries, chosen = _Entries(chunk, window), chosen_entries(estimates)
     records = np.rec.fromarrays([entries.high[chosen], entries.low[chosen], chosen, entries.doc_id[chosen]], CANDIDATE)
-    return _messages(chunk["chunk"][0].as_py(), _shard_of(records["high"], shards), records)
+    return exchange.ask(chunk["chunk"][0].as_py(), records["high"], records)
 
 
-def _group_exactly(candidates: pa.Table) -> pa.Table:
-    """Tell each chunk its entries whose window a smaller id holds."""
-    records, offsets = _records(candidates, CANDIDATE)
-    order = np.lexsort((records["low"], records["high"]))
-    runs, doc_ids = run_offsets(records["high"][order], records["low"][order]), records["doc_id"][order]
-    is_repeat = np.empty(len(records), bool)
-    is_repeat[order] = doc_ids > np.repeat(np.minimum.reduceat(doc_ids, runs[:-1]), np.diff(runs))
-    return _replies(candidates, offsets, records["entry"], is_repeat)
+def _is_held_earlier(candidates: np.ndarray) -> np.ndarray:
+    """Group the candidates of one shard exactly, and mark those whose window a smaller id holds."""
+    order = np.lexsort((candidates["low"], candidates["high"]))
+    runs = run_offsets(candidates["high"][order], candidates["low"][order])
+    is_repeat = np.empty(len(candidates), bool)
+    is_repeat[order] = is_outranked(runs, candidates["doc_id"][order])
+    return is_repeat
 
 
 def _rewrite(chunk: pa.Table, verdicts: pa.Table, window: int) -> pa.Table:
     """The chunk's documents without the words that repeated windows cover."""
     entries = _Entries(chunk, window)
-    starts = entries.starts[np.isin(entries.of_occurrence, _records(verdicts, ENTRY_NUMBER)[0])]
+    starts = entries.starts[np.isin(entries.of_occurrence, chosen_entries(verdicts))]
     offsets = entries.words.offsets
     steps = np.zeros(offsets[-1] + 1, np.int32)
     steps[starts] += 1
@@ -195,26 +198,3 @@ def _rewrite(chunk: pa.Table, verdicts: pa.Table, window: int) -> pa.Table:
         texts[row] = "".join(compress(WORD_AND_GAP.findall(texts[row]), stays.tolist()))
     counts = {"n_words": entries.words.counts, "n_removed": n_removed}
     return pa.table({"others": chunk["others"], "text": pa.array(texts, pa.string()), **counts})
-
-
-def _shard_of(high: np.ndarray, shards: int) -> np.ndarray:
-    """Shards are ranges of the upper 32 bits, so entries in hash order are also in shard order."""
-    return ((high >> 32) * np.uint64(shards) >> 32).astype(np.int64)
-
-
-def _replies(messages: pa.Table, offsets: np.ndarray, entries: np.ndarray, chosen: np.ndarray) -> pa.Table:
-    senders = np.repeat(messages["chunk"].to_numpy(), np.diff(offsets))
-    return _messages(senders[chosen], messages["shard"][0].as_py(), entries[chosen].astype(ENTRY_NUMBER))
-
-
-def _messages(chunk: np.ndarray | int, shard: np.ndarray | int, records: np.ndarray) -> pa.Table:
-    """Pack each run of records between one chunk and one shard into a row, to spare Spark a row per record."""
-    chunk, shard = np.broadcast_arrays(chunk, shard)
-    runs = run_offsets(chunk, shard)
-    firsts, payload = runs[:-1], to_binaries(records, runs)
-    return pa.table({"chunk": chunk[firsts], "shard": shard[firsts], "first_entry": firsts, "payload": payload})
-
-
-def _records(messages: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    content, offsets = to_ragged(messages["payload"].combine_chunks())
-    return content.view(kind), offsets // kind.itemsize

@@ -4,10 +4,12 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallymart.llm import repeated_passages
-from tallymart.llm.repeated_passages import count_min_estimates, remove_repeated_passages
+from tallymart.llm.repeated_passages import CANDIDATE, SKETCH_KEY, count_min_estimates, remove_repeated_passages
+from tallymart.llm.window_exchange import WindowExchange
 from tests.llm.corpus import documents, odd_rows, split, unordered, words
 
 
@@ -24,15 +26,15 @@ def brute_force(rows, width):
         yield doc_id, len(split(text)), len(gone), [word for at, word in enumerate(split(text)) if at not in gone]
 
 
-@pytest.mark.parametrize(("width", "chunk_bytes"), [(13, 1 << 22), (3, 5000)])
-def test_removal_equals_brute_force(spark, width, chunk_bytes):
+@pytest.mark.parametrize(("width", "chunk_bytes", "fan_out"), [(13, 1 << 22, 4096), (3, 5000, 4096), (13, 5000, 4)])
+def test_removal_equals_brute_force(spark, width, chunk_bytes, fan_out):
     draw, passages = random.Random(1), [words(length, length) for length in (12, 13, 14, 60, 60)] + [["x"] * 30]
     rows = odd_rows()
     for number in draw.sample(range(100, 999), 120):
         parts = [words(draw.randint(0, 20), number), *draw.choices(passages, k=draw.randint(0, 2))]
         rows.append((number, " ".join(word for part in draw.sample(parts, len(parts)) for word in part)))
     docs = documents(spark, rows, clashing=True)
-    result = remove_repeated_passages(docs, width, chunk_bytes)
+    result = remove_repeated_passages(docs, width, chunk_bytes, fan_out)
     assert result.columns == [*docs.columns, "n_words", "n_removed"]
     found = result.collect()
     summary = [(row.doc_id, row.n_words, row.n_removed, split(row.text)) for row in found]
@@ -61,8 +63,19 @@ def test_what_remains_keeps_its_layout(spark):
     assert [row.text for row in result.collect()] == ["a b c a b c", "Title\n\nEnd.  Really"]
 
 
-def test_an_empty_table(spark):
-    assert remove_repeated_passages(documents(spark, [])).isEmpty()
+@pytest.mark.parametrize("fan_out", [1, 4096])
+def test_an_empty_table(spark, fan_out):
+    assert remove_repeated_passages(documents(spark, []), fan_out=fan_out).isEmpty()
+
+
+@pytest.mark.parametrize("kind", [SKETCH_KEY, CANDIDATE], ids=["sketch", "candidates"])
+def test_a_relay_passes_on_only_twice_what_every_chunk_reports(kind):
+    exchange, records = WindowExchange(kind, shards=10**7, fan_out=1000), np.zeros(1000, kind)
+    if "doc_id" in kind.names:
+        records["doc_id"] = np.arange(1000)
+    received = pa.concat_tables(exchange.ask(n, np.zeros(1, np.uint64), records[n : n + 1]) for n in range(1000))
+    forwarded = exchange.forward(received.append_column("relay", received["receiver"]))
+    assert [len(payload) for payload in forwarded["payload"].to_pylist()] == [2 * kind.itemsize]
 
 
 def test_the_sketch_never_underestimates_and_rarely_overestimates():
