@@ -92,6 +92,12 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def make(spark: SparkSession, folder: str) -> None:
+    """Make a folder and its parents, unless they exist."""
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+
+
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Write a small new file."""
     file_system, path = _resolve(spark, location)
@@ -106,27 +112,44 @@ def read_bytes(spark: SparkSession, location: str) -> bytes:
         return bytes(stream.readAllBytes())
 
 
+@contextmanager
+def drafting(spark: SparkSession, location: str) -> Iterator[str]:
+    """Give a new hidden path beside the location to write to. Whatever is left there at the end is removed."""
+    draft = join(posixpath.dirname(qualified(spark, location)), f"_draft-{uuid.uuid4().hex}")
+    try:
+        yield join(draft, "new")
+    finally:
+        _delete(spark, draft)
+
+
 @contextmanager
 def replacing(spark: SparkSession, location: str, keep: Iterable[str] = ()) -> Iterator[str]:
     """Give a hidden folder beside the location to write to, which takes its place only if nothing fails.
 
     What was there is never deleted: it moves to ``_replaced`` beside it, apart from the files named in ``keep``.
     """
-    parent, name = posixpath.split(qualified(spark, location))
-    stamped = f"{name}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    draft, previous = join(parent, f"_draft-{uuid.uuid4().hex}"), join(parent, REPLACED, stamped)
-    try:
-        yield join(draft, "new")
-        if exists(spark, location):
-            _move(spark, location, previous)
-        _move(spark, join(draft, "new"), location)
-    finally:
-        _delete(spark, draft)
+    previous = _resting_place(spark, location)
+    with drafting(spark, location) as draft:
+        yield draft
+        _swap(spark, draft, location, previous)
     _written_by_this_run.add(location)
     for file in keep:
         _move(spark, join(previous, file), join(location, file))
 
 
+def replace_parts(spark: SparkSession, location: str, draft: str, parts: Iterable[str]) -> None:
+    """Make some paths below a folder as they are in a draft, one by one. Those that it lacks are taken away.
+
+    What was there is never deleted: it moves to ``_replaced`` beside the folder.
+    """
+    previous = _resting_place(spark, location)
+    for part in sorted(set(parts)):
+        if exists(spark, join(draft, part)):
+            _swap(spark, join(draft, part), join(location, part), join(previous, part))
+        elif exists(spark, join(location, part)):
+            _move(spark, join(location, part), join(previous, part))
+
+
 def discard(spark: SparkSession, location: str) -> None:
     """Remove a folder that this run wrote through :func:`replacing`. Any other is left alone."""
     if location in _written_by_this_run:
@@ -177,6 +200,23 @@ def _checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _resting_place(spark: SparkSession, location: str) -> str:
+    parent, name = posixpath.split(qualified(spark, location))
+    return join(parent, REPLACED, f"{name}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
+
+
+def _swap(spark: SparkSession, draft: str, location: str, previous: str) -> None:
+    """Move the draft in and what was there out. If the draft cannot be moved, the old content comes back."""
+    if exists(spark, location):
+        _move(spark, location, previous)
+    try:
+        _move(spark, draft, location)
+    except BaseException:
+        if exists(spark, previous) and not exists(spark, location):
+            _move(spark, previous, location)
+        raise
+
+
 def _move(spark: SparkSession, source: str, target: str) -> None:
     file_system, path = _resolve(spark, target)
     file_system.mkdirs(path.getParent())

@@ -58,11 +58,16 @@ def store_bronze_profile(bronze: DataFrame, warehouse: Warehouse) -> DataFrame:
     return read_csv(warehouse.spark, location, profile.schema)
 
 
-def store_transactions(bronze: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the silver transactions and return them, logging how many invalid sales were removed."""
+def store_transactions(bronze: DataFrame, warehouse: Warehouse, unordered: bool = False) -> DataFrame:
+    """Replace the silver transactions and return them, logging how many invalid sales were removed.
+
+    Lines in time order need no shuffle. ``unordered`` ones are first gathered by month, large months in several
+    pieces, since each task would otherwise write a small file for every month.
+    """
     removed = Observation()
     observed = bronze.observe(removed, F.count_if(cleaning.is_invalid_sale()).alias("invalid_sales"))
-    stored = warehouse.write(tables.TRANSACTIONS_BASE, cleaning.transactions_base(observed))
+    rows = cleaning.transactions_base(observed)
+    stored = warehouse.write(tables.TRANSACTIONS_BASE, rows.hint("rebalance", "year_month") if unordered else rows)
     log.info("transactions_base: removed %d invalid sales", removed.get["invalid_sales"])
     return stored
 

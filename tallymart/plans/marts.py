@@ -64,16 +64,18 @@ def build_from_lines(
     catalog: DataFrame | None = None,
     strict: bool = False,
     gold_only: bool = False,
+    unordered: bool = False,
 ) -> list[str]:
     """Run the named tasks, or all if none is named, with their prerequisites. Returns the tasks that ran.
 
     A ``catalog`` supplies the product names. With ``strict``, one incomplete line stops the build before gold.
     ``gold_only`` saves storing the bronze lines and the product dimension; the gold tables are the same.
+    ``unordered`` spends a shuffle on keeping silver's files few and large when the lines are not in time order.
     """
     tasks = tasks_for(targets)
     cleaning.require_cleanable(raw)
     bronze = cleaning.enrich_lines(raw) if gold_only else layers.store_bronze(raw, warehouse)
-    transactions = layers.store_transactions(bronze, warehouse)
+    transactions = layers.store_transactions(bronze, warehouse, unordered)
     lines = layers.conform(transactions, warehouse, strict)
 
     def store_product_tables() -> None:

@@ -52,15 +52,15 @@ class Warehouse:
         return {table.name: rows for table, rows in zip(builders, stored, strict=True)}
 
     def replace_months(self, table: Table, rows: DataFrame, months: Iterable[str]) -> None:
-        """Replace some months of a table that is stored by month, leaving the files of the others alone."""
+        """Replace some months of a table that is stored by month, leaving the files of the others alone.
+
+        A named month without rows is taken away. Nothing changes until all the new rows are written.
+        """
         location = self.location(table.layer, table.name)
-        rows = rows.select(*table.columns)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(location, partitionBy="year_month")
-        # A dynamic overwrite does not reach a month that has no rows left.
-        for month in set(months) - set(months_in(rows)):
-            nothing = rows.drop("year_month").limit(0)
-            nothing.write.mode("overwrite").parquet(folders.join(location, f"year_month={month}"))
+        with folders.drafting(self.spark, location) as draft:
+            write_parquet(rows.select(*table.columns), draft, ["year_month"])
+            parts = [*folders.children(self.spark, draft), *(f"year_month={month}" for month in months)]
+            folders.replace_parts(self.spark, location, draft, parts)
 
     def read(self, table: Table) -> DataFrame:
         """A stored table, with its declared schema. One that is missing or half-written is an error."""

@@ -130,6 +130,37 @@ def test_a_write_that_fails_midway_keeps_the_old_table(spark, warehouse):
     assert_same_rows(warehouse.write(table, warehouse.read(table).where("id > 1")), [(2,)])
 
 
+def test_the_old_table_comes_back_if_the_new_one_cannot_be_moved_in(spark, warehouse, monkeypatch):
+    def refusing_drafts(spark, source, target, move=folders._move):
+        if "_draft-" in source:
+            raise MartError("refused")
+        move(spark, source, target)
+
+    table = tables.Table("gold", "numbers", {"id": tables.COUNT})
+    warehouse.write(table, spark.range(3))
+    monkeypatch.setattr(folders, "_move", refusing_drafts)
+    with pytest.raises(MartError, match="refused"):
+        warehouse.write(table, spark.range(8))
+    assert_same_rows(warehouse.read(table), spark.range(3))
+
+
+def test_replaced_months_are_set_aside_and_not_deleted(spark, warehouse):
+    columns = {"id": tables.COUNT, "year_month": tables.TEXT}
+    table = tables.Table("gold", "sales", columns, partitioned_by=("year_month",))
+    rows = spark.range(1, 4).selectExpr("id", "concat('2023-0', id) AS year_month")
+    warehouse.write(table, rows)
+    warehouse.replace_months(table, rows.where("id = 1").selectExpr("9L AS id", "year_month"), ["2023-01", "2023-02"])
+    assert_same_rows(warehouse.read(table), [(9, "2023-01"), (3, "2023-03")])
+    (aside,) = Path(warehouse.location("gold", folders.REPLACED)).iterdir()
+    assert_same_rows(spark.read.schema(table.schema).parquet(str(aside)), rows.where("id < 3"))
+
+
+def test_unordered_lines_make_one_file_for_a_small_month(spark, warehouse):
+    lines = raw(spark, [line(f"2023-0{1 + number % 3}-10") for number in range(60)]).repartition(4)
+    stored = layers.store_transactions(layers.store_bronze(lines, warehouse), warehouse, unordered=True)
+    assert (stored.count(), len(stored.inputFiles())) == (60, 3)
+
+
 def test_a_half_written_table_is_reported_or_refused(spark, warehouse):
     whole, broken = (tables.Table("gold", name, {"id": tables.COUNT}) for name in ("whole", "broken"))
     warehouse.write_all(dict.fromkeys([whole, broken], lambda: spark.range(3)))

@@ -271,3 +271,17 @@ def test_a_folder_with_other_files_is_not_overwritten(warehouse, tmp_path):
     with pytest.raises(MartError, match="will not be overwritten"):
         csv_layers.enrich_csv(str(export), str(tmp_path), warehouse)
     assert export.exists()
+
+
+def test_restoring_a_changed_file_leaves_no_part_or_index_of_its_earlier_copy(spark, tmp_path):
+    def restore(*descriptions):
+        header = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country,MarginPct,UnitCost"
+        texts = [header, *(f'1,P,"{description}",1,2023-01-10,10,X,Norland,0.4,6' for description in descriptions)]
+        rows = [("a.csv", number, text) for number, text in enumerate(texts)]
+        archive = spark.createDataFrame(rows, "file_name string, record_no long, record_text string")
+        restore_exports(archive, str(tmp_path / "exports"), records_per_part=3)
+
+    restore("two\nlines", "b", "c", "d")
+    restore("x", "y")
+    assert_same_rows(read_exports(spark, str(tmp_path / "exports")).numbered_lines().select("description"), zip("xy"))
+    assert any("two" in path.read_text() for path in (tmp_path / "_replaced").rglob("part-*.txt"))
