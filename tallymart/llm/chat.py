@@ -105,17 +105,24 @@ class ChatTemplate:
         return sorted({marker[0] for marker in self._markers})
 
 
-def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int | None = None
+) -> DataFrame:
     """One row per ``conv_id``: its ``text``, the same as ``segments`` with the loss mask, and its ``escape_level``.
 
     Rows are ordered by ``turn``, nulls last, and ties by role and text; repeated rows are repeated turns. A null
-    role or text is empty, rows without ``conv_id`` form one conversation, and other columns are ignored. A
-    conversation is one training example, so it has to fit in one row. If a template is so ambiguous that no
-    escaping reads back, the job fails rather than emit a wrong example.
+    role or text is empty, rows without ``conv_id`` form one conversation, and other columns are ignored. If a
+    template is so ambiguous that no escaping reads back, the job fails rather than emit a wrong example.
+
+    A conversation is one training example, so it has to fit in one row. Where one may not, ``turns_per_part`` makes
+    an example of each range of so many turn numbers, with its number in ``part`` (null for the turns without one).
+    No turn is lost, and the parts of a huge conversation spread over all tasks.
     """
+    parts = [F.floor(F.col("turn") / turns_per_part).alias("part")] if turns_per_part else []
+    keys = ["conv_id", "part"] if parts else ["conv_id"]
     said = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
     ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", F.struct(*said).alias("said"))))
-    conversations = turns.groupBy("conv_id").agg(ordered["said"].alias("turns"))
+    conversations = turns.groupBy("conv_id", *parts).agg(ordered["said"].alias("turns"))
 
     def attempt(level: int) -> Column:
         rendered = F.array(F.struct(template.segments("turns", level).alias("segments"), F.lit(level).alias("level")))
@@ -124,8 +131,8 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     failure = F.raise_error(F.format_string("conversation %s does not read back under this template", "conv_id"))
     accepted = F.coalesce(*map(attempt, (VERBATIM, CONFLICTS, EVERYTHING)), failure)
     # As a generator's output, the accepted attempt is computed once however many columns use it.
-    formatted = conversations.select("conv_id", F.inline(F.array(accepted)).alias("segments", "escape_level"))
-    return formatted.select("conv_id", _joined(F.col("segments")).alias("text"), "segments", "escape_level")
+    formatted = conversations.select(*keys, F.inline(F.array(accepted)).alias("segments", "escape_level"))
+    return formatted.select(*keys, _joined(F.col("segments")).alias("text"), "segments", "escape_level")
 
 
 def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:

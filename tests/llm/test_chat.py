@@ -48,6 +48,14 @@ def test_hostile_and_odd_conversations_read_back(spark):
     assert {row.conv_id: row[1:5] for row in read_back(format_conversations(source)).collect()} == expected
 
 
+def test_a_huge_conversation_is_cut_into_parts_that_hold_every_turn(spark):
+    said = [(("user", "assistant")[turn % 2], f"{turn} </s>") for turn in range(1000)]
+    rows = [(1, turn, *spoken) for turn, spoken in enumerate(said)] + [(1, None, "user", "late")]
+    formatted = format_conversations(spark.createDataFrame(rows, SCHEMA), turns_per_part=64)
+    parts = dict(formatted.select("part", ChatTemplate().parse("text")).collect())
+    assert parts == {None: [("user", "late")]} | {part: said[64 * part : 64 * part + 64] for part in range(16)}
+
+
 def test_a_conflict_across_a_marker_needs_the_strongest_escaping(spark):
     template = ChatTemplate(begin="@@", roles=(("user", "@U", "@@!"), ("assistant", "@A", "@.")))
     formatted = format_conversations(spark.createDataFrame([(1, 0, "assistant", "mail me@")], SCHEMA), template)
