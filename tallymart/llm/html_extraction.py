@@ -6,7 +6,7 @@ large host. The order of alignment follows from the data alone, and so do the wr
 """
 
 from collections.abc import Iterable
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,9 +20,6 @@ from tallymart.scaling.joins import lookup
 from tallymart.scaling.staging import materialize
 
 FAN_IN = 256
-# A shape that could take a wrapper beyond this size is not merged. Its pages are still extracted: the blocks
-# that the wrapper does not know are judged by their own text.
-MAX_WRAPPER_TERMS = 2000
 
 SHAPE = "struct<shape string, slots array<struct<chars long, link_chars long, digest long>>>"
 SLOT = pa.struct([(name, pa.int64()) for name in ("chars", "link_chars", "digest")])
@@ -113,10 +110,7 @@ def _merge_parts(parts: pa.Table) -> pa.Table:
 
 
 def _merged(group: pa.Table, expressions: Iterable[list[Term]]) -> pa.Table:
-    wrapper = []
-    for expression in expressions:
-        if sum(1 for _ in wrappers.walk(wrapper + expression)) <= MAX_WRAPPER_TERMS:
-            wrapper = wrappers.generalize(wrapper, expression) if wrapper else expression
+    wrapper = reduce(wrappers.generalize, expressions)
     row = {name: group[name][0].as_py() for name in ("host", "part", "parts")}
     row["pages"] = sum(group["pages"].to_pylist())
     return pa.Table.from_pylist([row | {"wrapper": wrappers.dumps(wrapper), "pattern": wrappers.pattern(wrapper)}])

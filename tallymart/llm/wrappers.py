@@ -79,7 +79,9 @@ def align(left: list[Term], right: list[Term]) -> Iterator[tuple[Term | None, Te
         yield from zip(left, right)
         return
     left, right = _grouped_like(left, right), _grouped_like(right, left)
-    for kind, start, end, other_start, other_end in SequenceMatcher(None, _labels(left), _labels(right)).get_opcodes():
+    # By default the matcher passes over the common labels of 200 siblings or more, which leaves them unpaired.
+    matcher = SequenceMatcher(None, _labels(left), _labels(right), autojunk=False)
+    for kind, start, end, other_start, other_end in matcher.get_opcodes():
         if kind == "equal":
             yield from zip(left[start:end], right[other_start:other_end])
         else:

@@ -95,5 +95,28 @@ def test_a_large_host_is_merged_in_a_tree(spark, site_rows):
     assert in_tree.where("host = 'unlabelled.test'").first().pages == 12
 
 
+@pytest.mark.parametrize(("blocks", "is_shared", "fan_in"), [(600, True, 2), (1100, True, 256), (150, False, 3)])
+def test_every_page_is_aligned_however_large_the_wrapper(spark, blocks, is_shared, fan_in):
+    rows = []
+    for number in range(12):
+        html, article = page(UNLABELLED, number)
+        first = 0 if is_shared else number * blocks
+        names = ("".join(chr(ord("a") + int(digit)) for digit in str(first + n)) for n in range(blocks))
+        footer = "".join(f"<div class=x{name}>.</div>" for name in names)
+        rows.append((f"https://large.test/{number}", f"{html}<footer>{footer}</footer>", article))
+    pages = spark.createDataFrame([row[:2] for row in rows], "url string, html string")
+    inferred = infer_wrappers(pages, fan_in)
+    (host,) = inferred.collect()
+    assert {term.pages for term in wrappers.loads(host.wrapper)} == {host.pages} == {12}
+    texts = dict(extract_main_text(pages, inferred).select("url", "text").collect())
+    assert texts == {url: article for url, _, article in rows}
+
+
+def test_long_runs_of_few_labels_are_aligned():
+    body = "<h2>a</h2><p>b</p><pre>c</pre><div>d</div>" * 60
+    wrapper = wrappers.generalize(expression(body)[0], expression(f"<h1>e</h1>{body}")[0])
+    assert [term.pages for term in wrapper] == [1] + [2] * 240
+
+
 def test_an_empty_table(spark):
     assert extract_main_text(spark.createDataFrame([], "url string, html string")).isEmpty()
