@@ -145,8 +145,13 @@ def spread_chunks(texts: pa.Array, most: int) -> pa.Array:
     return pa.array(lists, pa.list_(pa.binary()))
 
 
-def train(examples: pa.ListArray, labels: np.ndarray, steps: int, rate: float = 0.01, seed: int = 0) -> ByteCNN:
-    """Fit by Adam with weight decay. A step sees three random chunks each of twelve examples of either label."""
+def train(
+    examples: pa.ListArray, labels: np.ndarray, steps: int, rate: float = 0.01, seed: int = 0, *, log_odds: float
+) -> ByteCNN:
+    """Fit by Adam with weight decay. A step sees three random chunks each of twelve examples of either label.
+
+    ``log_odds`` are those of label 1 among the documents that the examples were drawn from.
+    """
     model, random = ByteCNN.untrained(seed=seed), np.random.default_rng(seed)
     chunks, offsets = Chunks.of(examples.flatten()), offsets_of(examples.value_lengths().to_numpy())
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
@@ -162,6 +167,6 @@ def train(examples: pa.ListArray, labels: np.ndarray, steps: int, rate: float =
             square += 0.01 * (gradient**2 - square)
             direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-4)
             weight -= rate * min(1.0, 2 - 2 * step / steps) * (direction + 0.05 * weight)
-    # Training saw both labels equally often; this restores their odds among the examples.
-    model.output_bias[0] += np.log(len(classes[1]) / len(classes[0]))
+    # Training saw both labels equally often; this restores their true odds.
+    model.output_bias[0] += log_odds
     return model

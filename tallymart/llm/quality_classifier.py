@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tallymart.llm import byte_cnn
 from tallymart.llm.byte_cnn import ByteCNN
-from tallymart.llm.training import SURE_LOGIT, labelled_sample
+from tallymart.llm.training import SURE_LOGIT, label_log_odds, labelled_sample
 from tallymart.llm.workers import map_texts
 
 
@@ -18,8 +18,8 @@ def fit_quality_model(
     """Learn ``labels.quality`` from the texts alone.
 
     At most ``per_class`` documents of each label are used, and ``chunks_per_document`` chunks spread over each:
-    16 MB by default, whatever the corpus. Without a bad example the model accepts everything, and with only bad
-    ones it rejects everything.
+    16 MB by default, whatever the corpus. The odds of the labels are counted over all labelled documents. Without a
+    bad example the model accepts everything, and with only bad ones it rejects everything.
     """
     sample = labelled_sample(docs, labels, "quality", per_class)
     chunks = map_texts(docs.sparkSession, partial(byte_cnn.spread_chunks, most=chunks_per_document), "array<binary>")
@@ -27,7 +27,8 @@ def fit_quality_model(
     given = np.array([example.label for example in examples])
     if given.all() or not given.any():
         return ByteCNN.untrained(SURE_LOGIT if given.all() else -SURE_LOGIT)
-    return byte_cnn.train(pa.array([example.chunks for example in examples]), given, steps)
+    log_odds = label_log_odds(docs, labels, "quality")
+    return byte_cnn.train(pa.array([example.chunks for example in examples]), given, steps, log_odds=log_odds)
 
 
 def with_quality_score(docs: DataFrame, model: ByteCNN, output: str = "score") -> DataFrame:

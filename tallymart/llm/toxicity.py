@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallymart.llm.arrays import logistic, sorted_distinct
 from tallymart.llm.string_kernel import SPAN_LETTERS, LandmarkKernel, Sentences
-from tallymart.llm.training import SURE_LOGIT, labelled_sample
+from tallymart.llm.training import SURE_LOGIT, label_log_odds, labelled_sample
 from tallymart.llm.workers import map_texts
 
 CACHED_WORDS = 500_000
@@ -73,12 +73,13 @@ def fit_toxicity_model(
     """Learn ``labels.toxic`` from the texts alone.
 
     At most ``per_class`` documents of each label are drawn. Those over ``max_chars`` are not learned from, as a
-    part of one might not deserve its label; that bounds the sample. Without a toxic example the model finds
-    nothing toxic, and with only toxic ones everything.
+    part of one might not deserve its label; that bounds the sample. The odds of the labels are counted over all
+    labelled documents. Without a toxic example the model finds nothing toxic, and with only toxic ones everything.
     """
     sample = labelled_sample(docs, labels, "toxic", per_class).where(F.length("text") <= max_chars)
     examples = sample.toArrow().sort_by([("text", "ascending"), ("label", "ascending")])
-    return train(examples["text"].combine_chunks(), examples["label"].to_numpy() == 1, landmarks)
+    log_odds = label_log_odds(docs, labels, "toxic")
+    return train(examples["text"].combine_chunks(), examples["label"].to_numpy() == 1, landmarks, log_odds=log_odds)
 
 
 def with_toxicity_score(docs: DataFrame, model: ToxicityModel, output: str = "score") -> DataFrame:
@@ -90,8 +91,13 @@ def with_toxicity_score(docs: DataFrame, model: ToxicityModel, output: str = "sc
     return docs.withColumn(output, map_texts(docs.sparkSession, model.probabilities, "double"))
 
 
-def train(texts: pa.Array, is_toxic: np.ndarray, landmarks: int, seed: int = 0) -> ToxicityModel:
-    """Fit the machine on sentences, adding the harmless ones that it gets wrong, and calibrate it on the texts."""
+def train(
+    texts: pa.Array, is_toxic: np.ndarray, landmarks: int, seed: int = 0, *, log_odds: float | None = None
+) -> ToxicityModel:
+    """Fit the machine on sentences, adding the harmless ones that it gets wrong, and calibrate it on the texts.
+
+    If the texts are a sample, ``log_odds`` are those of a toxic one among the documents that it was drawn from.
+    """
     sentences, random = Sentences.of(texts), np.random.default_rng(seed)
     in_toxic = is_toxic[sentences.text_of_sentence]
     if in_toxic.all() or not in_toxic.any():
@@ -120,8 +126,10 @@ def train(texts: pa.Array, is_toxic: np.ndarray, landmarks: int, seed: int = 0)
         machine = ToxicityModel(kernel, (basis @ weights).astype(np.float32))
         margins = machine.sentence_evidence(harmless) + bias
 
-    calibration = _platt_scaling(machine.text_evidence(sentences, len(texts)), is_toxic, centre=-bias)
-    return ToxicityModel(kernel, machine.coefficients, *calibration)
+    slope, intercept = _platt_scaling(machine.text_evidence(sentences, len(texts)), is_toxic, centre=-bias)
+    if log_odds is not None:
+        intercept += log_odds - float(np.log(is_toxic.sum() / (~is_toxic).sum()))
+    return ToxicityModel(kernel, machine.coefficients, slope, intercept)
 
 
 def _blamed_words(sentences: Sentences, is_toxic: np.ndarray) -> np.ndarray:

@@ -1,5 +1,7 @@
 """Bounded, repeatable samples of labelled documents for fitting classifiers."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +22,24 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     Documents are drawn by a hash of their id. Null ids, null labels and ids with contradictory labels are left
     out, and an id that several rows share contributes one text.
     """
-    given = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna()
-    agreed = given.groupBy("doc_id").agg(F.avg("label").alias("label"))
+    agreed = _mean_labels(labels, label)
     drawn = [agreed.where(F.col("label") == value).orderBy(F.xxhash64("doc_id")).limit(per_class) for value in (0, 1)]
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
     one_each = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     return one_each.select(F.col("label").cast("int"), "text").distinct()
+
+
+def label_log_odds(docs: DataFrame, labels: DataFrame, label: str) -> float:
+    """The log odds of label 1 among all documents that a sample is drawn from, or 0 unless both labels occur.
+
+    A sample does not show these odds, because it bounds each label on its own.
+    """
+    usable = _mean_labels(labels, label).join(docs.select("doc_id"), "doc_id", "semi")
+    zeros, ones = usable.agg(*(F.count_if(F.col("label") == value) for value in (0, 1))).first()
+    return math.log(ones / zeros) if zeros and ones else 0.0
+
+
+def _mean_labels(labels: DataFrame, label: str) -> DataFrame:
+    """Each id's mean ``label``, which is neither 0 nor 1 if its labels contradict each other."""
+    given = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna()
+    return given.groupBy("doc_id").agg(F.avg("label").alias("label"))

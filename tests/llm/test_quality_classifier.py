@@ -79,3 +79,10 @@ def test_the_sample_is_bounded_and_leaves_out_unusable_labels(spark):
     given = [(1, 0), (1, 0), (4, 0), (4, 1), (5, None), (None, 0), (6, 0), *((number, 1) for number in range(100, 150))]
     sample = labelled_sample(docs, labels(spark, given), "quality", per_class=10).collect()
     assert sorted(row.label for row in sample) == [0] * 2 + [1] * 10
+
+
+def test_the_odds_are_those_of_all_usable_labels_rather_than_of_the_sample(spark):
+    docs = documents(spark, examples([*range(51), 0]))
+    given = [(number, int(number % 5 > 0)) for number in range(51)] + [(0, 0), (50, 1), (999, 0), (None, 0)]
+    fitted = fit_quality_model(docs, labels(spark, given), per_class=5, steps=0)
+    assert fitted.probabilities(pa.array(["anything"]))[0].as_py() == pytest.approx(40 / 50)

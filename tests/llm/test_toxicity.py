@@ -86,6 +86,16 @@ def test_samples_without_both_labels(spark, given, flags):
     assert (fitted.probabilities(pa.array(["anything"]))[0].as_py() > 0.5) == flags
 
 
+def test_labels_beyond_the_sample_count_towards_the_odds(spark):
+    def fitted(harmless):
+        numbers = range(4 + harmless)
+        docs = documents(spark, [(number, "you nitwit" if number < 4 else "good day") for number in numbers])
+        return fit_toxicity_model(docs, labels(spark, [(number, int(number < 4)) for number in numbers]), per_class=4)
+
+    even, rare = fitted(harmless=4), fitted(harmless=40)
+    assert (rare.slope, rare.intercept) == pytest.approx((even.slope, even.intercept - math.log(10)))
+
+
 def test_two_examples_are_enough_to_train():
     texts = pa.array(["you nitwit", "good day"])
     toxic, harmless = train(texts, np.array([True, False]), landmarks=8).probabilities(texts).to_pylist()
