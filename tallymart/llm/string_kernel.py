@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tallymart.llm.arrays import offsets_of, ranges, run_offsets
+from tallymart.llm.lexicon import Lexicon
 
 # Longer words, and scripts without spaces, are read as spans that overlap by half.
 SPAN_LETTERS = 24
@@ -32,8 +33,11 @@ class Sentences:
     text_of_sentence: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "Sentences":
-        """Split texts without nulls at line ends, at closing punctuation and at least every 32 words."""
+    def of(cls, texts: pa.Array, sought: Lexicon | None = None) -> "Sentences":
+        """Split texts without nulls at line ends, at closing punctuation and at least every 32 words.
+
+        A ``sought`` word is read as one word even where gaps break it up or punctuation ties it to its neighbours.
+        """
         pieces = pc.ascii_split_whitespace(pc.replace_substring(texts, "\n", ". "))
         tokens = pieces.values.dictionary_encode()
         cleaned = pc.replace_substring_regex(pc.utf8_lower(tokens.dictionary), r"\PL+", "").dictionary_encode()
@@ -42,7 +46,13 @@ class Sentences:
 
         closes = pc.match_substring_regex(tokens.dictionary, "[.!?]$").take(tokens.indices).to_numpy(False)
         position = np.arange(len(words)) - pieces.offsets.to_numpy()[text_of_word]
-        opens = np.roll(closes, 1) | (position % SENTENCE_WORDS == 0)
+        opens, is_due = np.roll(closes, 1), position % SENTENCE_WORDS == 0
+        if sought is None:
+            opens |= is_due
+        else:
+            words, token_of_word, continues = _regroup(sought, tokens, text_of_word, vocabulary, words)
+            opens = (opens & ~continues | is_due)[token_of_word] & (np.diff(token_of_word, prepend=-1) > 0)
+            text_of_word = text_of_word[token_of_word]
         words = _join_spelled_out(vocabulary, words, text_of_word)
         spans, span_offsets = _spans(vocabulary)
         # A word that is merely said again counts once.
@@ -126,6 +136,41 @@ class LandmarkKernel:
         return features.reshape(-1, width)
 
 
+def _regroup(
+    sought: Lexicon, tokens: pa.DictionaryArray, text_of_token: np.ndarray, vocabulary: list[str], words: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The new words, the token of each, and which tokens continue a word that an earlier one began.
+
+    Tokens that hide a sought word are read by their runs of letters. The word is added to the vocabulary and takes
+    the place of its first run; its other runs become empty.
+    """
+    split = pc.split_pattern_regex(pc.utf8_lower(tokens.dictionary), r"\PL+")
+    has_letters, numbers = pc.not_equal(split.values, ""), tokens.indices.to_numpy()
+    runs = split.values.filter(has_letters).dictionary_encode()
+    sizes = np.bincount(split.value_parent_indices().filter(has_letters).to_numpy(), minlength=len(split))
+    counts, pieces = sizes[numbers], runs.dictionary.to_numpy(False).tolist()
+    row, offsets = runs.indices.to_numpy()[ranges(offsets_of(sizes)[numbers], counts)], offsets_of(counts)
+    token_of_run = np.repeat(np.arange(len(words)), counts)
+    text_offsets = run_offsets(text_of_token[token_of_run])
+
+    read_as, continues = {}, np.zeros(len(words), bool)
+    for places, word in sought.find(pieces, row, np.repeat(text_offsets[1:], np.diff(text_offsets))):
+        if word != vocabulary[words[token_of_run[places[0]]]]:
+            read_as |= dict.fromkeys(places, "") | {places[0]: word}
+            continues[token_of_run[places[0]] + 1 : token_of_run[places[-1]] + 1] = True
+    hiding = np.unique(token_of_run[list(read_as)])
+    added = [read_as.get(place, pieces[row[place]]) for place in ranges(offsets[hiding], counts[hiding]).tolist()]
+    widths = np.ones(len(words), np.int64)
+    widths[hiding] = counts[hiding]
+    regrouped = np.repeat(words, widths)
+    if added:
+        known = {word: number for number, word in enumerate(vocabulary)}
+        places = ranges(offsets_of(widths)[hiding], widths[hiding])
+        regrouped[places] = [known.setdefault(word, len(known)) for word in added]
+        vocabulary[:] = known
+    return regrouped, np.repeat(np.arange(len(words)), widths), continues
+
+
 def _join_spelled_out(vocabulary: list[str], words: np.ndarray, text_of_word: np.ndarray) -> np.ndarray:
     """Add each word that is spelled out in single letters to the vocabulary, and put it in place of the first."""
     is_letter = (np.fromiter(map(len, vocabulary), np.int64, len(vocabulary)) == 1)[words]

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.llm.arrays import logistic, sorted_distinct
+from tallymart.llm.lexicon import Lexicon
 from tallymart.llm.string_kernel import SPAN_LETTERS, LandmarkKernel, Sentences
 from tallymart.llm.training import SURE_LOGIT, label_log_odds, labelled_sample
 from tallymart.llm.workers import map_texts
@@ -38,17 +39,22 @@ HINGE_PENALTY = 3.0
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's evidence is its kernel with the landmarks times ``coefficients``; the rest calibrates a text's."""
+    """A sentence's evidence is its kernel with the landmarks times ``coefficients``.
+
+    ``slope`` and ``intercept`` calibrate a text's, and ``insults`` are the words that are looked for across gaps.
+    """
 
     kernel: LandmarkKernel
     coefficients: np.ndarray
     slope: float = 1.0
     intercept: float = 0.0
+    insults: Lexicon | None = None
     _known: dict[str, float] = field(default_factory=dict, repr=False)
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
         """The probability that each whole text is toxic."""
-        return pa.array(logistic(self.slope * self.text_evidence(Sentences.of(texts), len(texts)) + self.intercept))
+        evidence = self.text_evidence(Sentences.of(texts, self.insults), len(texts))
+        return pa.array(logistic(self.slope * evidence + self.intercept))
 
     def text_evidence(self, sentences: Sentences, texts: int) -> np.ndarray:
         """The evidence of each text's two worst sentences, neither counting below 0."""
@@ -126,10 +132,12 @@ def train(
         machine = ToxicityModel(kernel, (basis @ weights).astype(np.float32))
         margins = machine.sentence_evidence(harmless) + bias
 
-    slope, intercept = _platt_scaling(machine.text_evidence(sentences, len(texts)), is_toxic, centre=-bias)
+    lexicon = Lexicon(said, ordinary=harmless.vocabulary)
+    evidence = machine.text_evidence(Sentences.of(texts, lexicon), len(texts))
+    slope, intercept = _platt_scaling(evidence, is_toxic, centre=-bias)
     if log_odds is not None:
         intercept += log_odds - float(np.log(is_toxic.sum() / (~is_toxic).sum()))
-    return ToxicityModel(kernel, machine.coefficients, slope, intercept)
+    return ToxicityModel(kernel, machine.coefficients, slope, intercept, lexicon)
 
 
 def _blamed_words(sentences: Sentences, is_toxic: np.ndarray) -> np.ndarray:

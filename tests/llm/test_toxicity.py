@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallymart.llm.lexicon import Lexicon
 from tallymart.llm.string_kernel import LandmarkKernel, Sentences
 from tallymart.llm.toxicity import fit_toxicity_model, train, with_toxicity_score
 from tests.llm.corpus import documents, odd_rows, prose
@@ -73,6 +74,34 @@ def test_one_disguised_insult_at_the_end_of_a_long_text(model, disguise):
     assert harmless < 0.5 < toxic
 
 
+# The broken spellings in these two tests are made up for them.
+@pytest.mark.parametrize(
+    ("disguised", "plain"),
+    [
+        ("nit wit", "nitwit"),
+        ("bu ffo on", "buffoon"),
+        ("nu m bs ku ll", "numbskull"),
+        ("dim-\nwit", "dimwit"),
+        ("bufx foon", "bufxfoon"),
+        ("num bskll", "numbskll"),
+        ("you,nitwit,go", "you nitwit go"),
+        ("you\u00a0dimwit\u00a0go", "you dimwit go"),
+        ("you,buf foon,go", "you buffoon go"),
+    ],
+)
+def test_gaps_and_punctuation_take_no_evidence_from_an_insult(model, disguised, plain):
+    found, expected = model.probabilities(pa.array([f"Do {disguised} me.", f"Do {plain} me."])).to_pylist()
+    assert found == pytest.approx(expected) and found > 0.5
+
+
+def test_ordinary_words_and_separate_texts_are_not_joined():
+    texts = pa.array(["more on, do lt", "mor", "on", "", "a,mor on,b. c"])
+    found = Sentences.of(texts, Lexicon(["moron", "dolt"], ordinary=["more", "on", "do", "lt"]))
+    spelled = [[found.vocabulary[word] for word in part] for part in np.split(found.words, found.offsets[1:-1])]
+    assert spelled == [["more", "on", "do", "lt"], ["mor"], ["on"], ["a", "moron", "b"], ["c"]]
+    assert found.text_of_sentence.tolist() == [0, 1, 2, 4, 4]
+
+
 def test_odd_rows(spark, model):
     scores = [row.score for row in with_toxicity_score(documents(spark, odd_rows(), clashing=True), model).collect()]
     alone = [model.probabilities(pa.array([text or ""]))[0].as_py() for _, text in odd_rows()]
