@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallymart import folders, tables
 from tallymart.errors import MartError, MissingInput
 from tallymart.functions.dates import month_label
+from tallymart.scaling.joins import split_by_keys
 from tallymart.scaling.ranking import top_rows
 from tallymart.scaling.staging import materialize
 from tallymart.sources.partitioned import PartitionedTable
@@ -56,7 +57,8 @@ class CorrectedLines:
         if not self._table.versions():
             raise MissingInput(f"{self._location} holds no lines to correct")
         winners = materialize(top_rows(feed, ["line_seq"], [F.desc("corrected_at"), F.desc("correction_id")], 1))
-        replaced = self._table.read().join(winners, "line_seq", "semi").selectExpr(
+        candidates, _ = split_by_keys(self._table.read(), winners, ["line_seq"])
+        replaced = candidates.join(winners, "line_seq", "semi").selectExpr(
             "line_seq", "was_loaded", "year_month AS previous_month", "struct(corrected_at, correction_id) AS held"
         )
         newer = (
@@ -88,8 +90,9 @@ def touched_months(changes: DataFrame) -> list[str | None]:
 
 
 def _overlay(lines: DataFrame, changes: DataFrame) -> DataFrame:
-    by_month = changes.select(*lines.columns).hint("rebalance", "year_month")
-    return lines.join(changes, "line_seq", "anti").unionByName(by_month)
+    candidates, untouched = split_by_keys(lines, changes, ["line_seq"])
+    merged = candidates.join(changes, "line_seq", "anti").unionByName(changes.select(*lines.columns))
+    return untouched.unionByName(merged.hint("rebalance", "year_month"))
 
 
 def _checksum(lines: DataFrame) -> tuple:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallymart import tables
 from tallymart.operators import company, countries, customers, products, retention, returns
+from tallymart.scaling.staging import materialize
 from tallymart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -52,10 +53,11 @@ def store_country_tables(lines: DataFrame, warehouse: Warehouse) -> None:
 
 def store_product_tables(lines: DataFrame, warehouse: Warehouse, names: DataFrame) -> None:
     """Replace the monthly and the lifetime product KPIs, and the ABC classes drawn from the latter."""
+    history = materialize(products.product_history(lines, names))
     warehouse.write_all(
         {
-            tables.PRODUCT_MONTHLY_KPIS: lambda: products.product_monthly_kpis(lines, names),
-            tables.PRODUCT_KPIS: lambda: products.product_kpis(lines, names),
+            tables.PRODUCT_MONTHLY_KPIS: lambda: products.monthly_kpis_from_history(history),
+            tables.PRODUCT_KPIS: lambda: products.kpis_from_history(history),
         }
     )
     warehouse.write(tables.PRODUCT_ABC, products.product_abc(warehouse.read(tables.PRODUCT_KPIS)))

@@ -90,3 +90,14 @@ def write_lines(path: Path, lines, start: int = 1) -> str:
 def data_files(folder: str) -> dict[str, int]:
     """The Parquet files below a folder with their modification times, to show that they were left alone."""
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+
+
+def many_lines(spark: SparkSession, count: int) -> DataFrame:
+    """Raw lines in time order over three months: five to an invoice, 200 products, every 50th invoice a return."""
+    moment = f"cast(date_add(DATE'2023-01-01', int(id DIV 5 * 450 DIV {count})) AS timestamp_ntz)"
+    return spark.range(0, count, 1, 2).selectExpr(
+        "id AS line_seq", "string(id DIV 5) AS invoice_no", "concat('P', pmod(hash(id), 200)) AS stock_code",
+        "'Plate' AS description", "if(id DIV 5 % 50 = 49, -1D, 2D) AS quantity", f"{moment} AS invoice_date",
+        "10D AS unit_price", "string(id DIV 5 % 997) AS customer_id", "'Norland' AS country", "0.4D AS margin_pct",
+        "6D AS unit_cost", f"{moment} AS received_at",
+    )
