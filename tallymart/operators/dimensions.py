@@ -9,6 +9,7 @@ from tallymart.functions.dates import days_between
 from tallymart.functions.measures import measures
 from tallymart.functions.numbers import ratio, ratio_or_zero, round_to
 from tallymart.functions.text import product_code, trimmed
+from tallymart.scaling.grouping import is_first, per_key
 from tallymart.scaling.joins import attach, join_null_safe
 from tallymart.scaling.ranking import most_frequent, order_statistics
 from tallymart.scaling.staging import materialize
@@ -50,11 +51,7 @@ def dim_product(transactions: DataFrame, offers: DataFrame | None = None) -> Dat
     ``offers`` spares a scan if :func:`product_offers` has been computed already.
     """
     offers = product_offers(transactions) if offers is None else offers
-    activity = transactions.groupBy("stock_code").agg(
-        *measures(first_sold="first_day", last_sold="last_day"),
-        F.count_distinct("customer_id").alias("buyer_count_total"),
-        F.count_distinct("invoice_no").alias("orders_total"),
-    )
+    activity = _product_activity(transactions)
     named = join_null_safe(activity, product_names(offers, "line_count"), ["stock_code"])
     return tables.DIM_PRODUCT.shape(join_null_safe(named, product_prices(offers, "line_count"), ["stock_code"]))
 
@@ -87,3 +84,19 @@ def catalog_names(catalog: DataFrame) -> DataFrame:
         .groupBy("stock_code")
         .agg(F.min("name").alias("description_mode"), F.count("*").alias("catalog_names"))
     )
+
+
+def _product_activity(transactions: DataFrame) -> DataFrame:
+    """Each product's selling period and its distinct customers and invoices."""
+    period = measures(first_sold="first_day", last_sold="last_day")
+    counted = {"buyer_count_total": "customer_id", "orders_total": "invoice_no"}
+
+    def together(rows: DataFrame) -> DataFrame:
+        flagged = rows.withColumns({name: is_first("stock_code", member) for name, member in counted.items()})
+        return flagged.groupBy("stock_code").agg(*period, *(F.count_if(name).alias(name) for name in counted))
+
+    def spread(rows: DataFrame) -> DataFrame:
+        counts = (F.count_distinct(member).alias(name) for name, member in counted.items())
+        return rows.groupBy("stock_code").agg(*period, *counts)
+
+    return per_key(transactions.select("stock_code", "invoice_date", *counted.values()), "stock_code", together, spread)

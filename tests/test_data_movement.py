@@ -88,6 +88,12 @@ def test_monthly_product_measures_shuffle_each_line_once(spark, lines):
     assert done["shuffled"] < 1.2 * LINES
 
 
+def test_the_product_dimension_shuffles_each_line_once(spark, lines):
+    with task_metrics(spark) as done:
+        dimensions.dim_product(lines).collect()
+    assert done["shuffled"] < 1.2 * LINES
+
+
 def test_corrections_shuffle_only_the_lines_they_may_replace(spark, received, warehouse):
     stored = CorrectedLines(warehouse)
     stored.load(received)
