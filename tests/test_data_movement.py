@@ -115,3 +115,9 @@ def test_splitting_by_keys_loses_no_row_and_no_match_however_full_the_filter(spa
     candidates, others = ([row.key for row in part.collect()] for part in joins.split_by_keys(rows, wanted, ["key"]))
     assert sorted(candidates + others, key=repr) == sorted(values, key=repr)
     assert {None, *range(-500, 500, 5)} <= set(candidates)
+
+
+def test_invoice_totals_shuffle_each_line_once(spark, lines):
+    with task_metrics(spark) as done:
+        documents.invoices_fact(lines).collect()
+    assert done["shuffled"] < 1.3 * LINES
