@@ -9,6 +9,7 @@ from tallymart.plans import gold, layers
 from tallymart.plans.corrections import CorrectedLines
 from tallymart.scaling import grouping, joins
 from tallymart.scaling.staging import materialize
+from tallymart.streaming.ingest import TransactionsIngest
 from tests.builders import frame, line, many_lines, silver
 from tests.comparison import assert_same_rows
 from tests.task_metrics import task_metrics
@@ -121,3 +122,10 @@ def test_invoice_totals_shuffle_each_line_once(spark, lines):
     with task_metrics(spark) as done:
         documents.invoices_fact(lines).collect()
     assert done["shuffled"] < 1.3 * LINES
+
+
+def test_streamed_lines_are_stored_by_month_without_being_sorted(spark, received, warehouse, tmp_path):
+    received.write.parquet(str(tmp_path / "inbox"))
+    with task_metrics(spark) as done:
+        TransactionsIngest(tmp_path / "inbox", warehouse).run()
+    assert (done["written"], done["shuffled"], done["memory"]) == (LINES, 0, 0)
