@@ -7,6 +7,7 @@ ever set against the whole catalog.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tallymart.functions.measures import SALE, measures
 from tallymart.functions.numbers import ratio
 from tallymart.learning.history import holdout_cutoff
 from tallymart.operators.baskets import basket_pair_rules
+from tallymart.scaling.grouping import per_key
 from tallymart.scaling.joins import lookup
 from tallymart.scaling.ranking import top_rows
 from tallymart.scaling.running import sliced, with_running
@@ -43,24 +45,31 @@ def product_recommendations(lines: DataFrame, count: int = 10, cutoff: date | No
         lines.sparkSession,
         [lambda: _popularity(owned), lambda: _rules(sales.where(F.col("invoice_date") <= cutoff))],
     )
-    by_rule = lookup(owned, rules, ["stock_code"], "customer_id").selectExpr("customer_id", "suggests", "points")
+    # Evidence takes its product's buyers along, as it is many times larger than the rules and the products.
+    suggested = popularity.selectExpr("stock_code AS suggests", "buyers")
+    by_rule = lookup(owned, lookup(rules, suggested, ["suggests"], "stock_code"), ["stock_code"], "customer_id")
     evidence = (
-        owned.selectExpr(*PAIR, "bigint(NULL) AS points")
-        .union(by_rule)
-        .union(_popular_enough(owned, popularity, count).selectExpr(*PAIR, "0"))
-        .groupBy(*PAIR)
-        .agg(F.sum("points").alias("points"), F.expr("any(points IS NULL) AS is_owned"))
-    )
-    scored = lookup(evidence.where("NOT is_owned"), popularity, ["stock_code"], spread_by="customer_id").select(
-        *PAIR, (F.col("points") / POINTS + F.col("buyer_share")).alias("score")
+        owned.selectExpr(*PAIR, "bigint(NULL) AS points", "bigint(NULL) AS buyers")
+        .union(by_rule.select("customer_id", "suggests", "points", "buyers"))
+        .union(_popular_enough(owned, popularity, count).selectExpr(*PAIR, "0", "buyers"))
     )
+    best = partial(_best_unowned, customers=owned.select("customer_id").distinct().count(), count=count)
     return (
-        top_rows(scored, ["customer_id"], [F.desc("score"), "stock_code"], count)
-        .join(purchases, PAIR, "left")
+        per_key(evidence, "customer_id", best, best)
+        .join(purchases.where(F.col("first_day") > cutoff), PAIR, "left")
         .select("customer_id", "rank_no", "stock_code", "score", F.isnotnull("first_day").alias("bought_later"))
     )
 
 
+def _best_unowned(evidence: DataFrame, customers: int, count: int) -> DataFrame:
+    totals = evidence.groupBy(*PAIR).agg(
+        F.sum("points").alias("points"), F.max("buyers").alias("buyers"), F.expr("any(points IS NULL) AS is_owned")
+    )
+    score = F.col("points") / POINTS + ratio("buyers", F.lit(customers))
+    scored = totals.where("NOT is_owned").select(*PAIR, score.alias("score"))
+    return top_rows(scored, ["customer_id"], [F.desc("score"), "stock_code"], count)
+
+
 def _rules(history: DataFrame) -> DataFrame:
     strength = F.expr(f"pair_baskets / (antecedent_baskets + {PRIOR_BASKETS}) - confidence / lift")
     return (
@@ -72,20 +81,19 @@ def _rules(history: DataFrame) -> DataFrame:
 
 
 def _popularity(owned: DataFrame) -> DataFrame:
-    """Each product's ``buyer_share`` and its ``place`` by that, from 1."""
+    """Each product's ``buyers`` and its ``place`` by them, from 1."""
     order = [F.desc("buyers"), F.col("stock_code")]
     products = sliced(owned.groupBy("stock_code").agg(F.count("*").alias("buyers")), [], order)
-    share = ratio("buyers", owned.agg(F.count_distinct("customer_id")).scalar())
     ranked = with_running(products, [], order, sums={"place": F.lit(1)})
-    return materialize(ranked.select("stock_code", "place", share.alias("buyer_share")))
+    return materialize(ranked.select("stock_code", "place", "buyers"))
 
 
 def _popular_enough(owned: DataFrame, popularity: DataFrame, count: int, stride: int = 1000) -> DataFrame:
     """For each customer, as many of the most popular products as surely include ``count`` unowned ones."""
-    places = (
-        owned.groupBy("customer_id")
-        .agg((F.count("*") + count).alias("depth"))
-        .selectExpr("*", f"explode(sequence(1L, depth, {stride})) AS start")
-        .selectExpr("customer_id", f"explode(sequence(start, least(start + {stride - 1}, depth))) AS place")
-    )
-    return lookup(places, popularity, ["place"], spread_by="customer_id")
+    depths = materialize(owned.groupBy("customer_id").agg((F.count("*") + count).alias("depth")))
+    starts = depths.selectExpr("*", f"explode(sequence(1L, depth, {stride})) AS start")
+    # Spark would size the tasks by the customers, and not by the places that they expand to.
+    starts = starts.repartition(owned.sparkSession.sparkContext.defaultParallelism, "customer_id", "start")
+    places = starts.selectExpr("customer_id", f"explode(sequence(start, least(start + {stride - 1}, depth))) AS place")
+    within_reach = popularity.where(F.col("place") <= depths.agg(F.max("depth")).scalar())
+    return lookup(places, within_reach, ["place"], spread_by="customer_id")

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymart import settings as step_settings
+from tallymart.learning.recommendations import product_recommendations
 from tallymart.operators import cleaning, dimensions, documents, monthly, products
 from tallymart.plans import gold, layers
 from tallymart.plans.corrections import CorrectedLines
@@ -129,3 +130,18 @@ def test_streamed_lines_are_stored_by_month_without_being_sorted(spark, received
     with task_metrics(spark) as done:
         TransactionsIngest(tmp_path / "inbox", warehouse).run()
     assert (done["written"], done["shuffled"], done["memory"]) == (LINES, 0, 0)
+
+
+def test_recommendations_do_not_shuffle_their_evidence_again_to_score_it(spark):
+    # Five customers buy all of 60 products and 1,000 buy one of them, which leads to the other 59.
+    sets = spark.range(100 * 60).selectExpr("id DIV 60 AS invoice", "id DIV 60 % 5 AS customer", "id % 60 AS product")
+    singles = spark.range(100, 1100).selectExpr("id", "id", "id % 60")
+    sales = sets.union(singles).selectExpr(
+        "string(invoice) AS invoice_no", "string(customer) AS customer_id", "string(product) AS stock_code",
+        "DATE'2023-01-10' AS invoice_date", "false AS is_return",
+    )
+    with task_metrics(spark) as done:
+        found = product_recommendations(sales, cutoff=sales.first().invoice_date).collect()
+    assert len(found) == 1000 * 10
+    suggestions = (1000 + 5 * 60) * 59
+    assert done["shuffled"] < 3 * suggestions
