@@ -9,7 +9,7 @@ from tallymart.functions.dates import month_label
 from tallymart.functions.measures import RETURN, SALE, measures
 from tallymart.functions.numbers import EXACT_TYPE
 from tallymart.operators.cleaning import clean_lines
-from tallymart.scaling.joins import lookup
+from tallymart.scaling.joins import lookup, split_by_keys
 from tallymart.scaling.staging import materialize
 from tallymart.sources.partitioned import PartitionedTable
 from tallymart.sources.warehouse import months_in
@@ -53,9 +53,10 @@ class ReturnChecks(StreamJob):
         new_purchases = materialize(daily.agg(*measures("line_count", "units_sold")))
         purchases.append(new_purchases.hint("rebalance", "year_month"), batch_id)
 
-        spans = new_purchases.groupBy(*ACCOUNT).agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
-        within_reach = f"return_date BETWEEN first_day AND date_add(last_day, {self.lookback_days})"
         later_checks = checks.read(_months_around(new_purchases, "day", after=self.lookback_days), before=batch_id)
+        with_checks, _ = split_by_keys(new_purchases, later_checks, ACCOUNT)
+        spans = with_checks.groupBy(*ACCOUNT).agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+        within_reach = f"return_date BETWEEN first_day AND date_add(last_day, {self.lookback_days})"
         reopened = lookup(later_checks, spans, ACCOUNT, "return_seq", "semi", within_reach)
         new_returns = lines.where(RETURN).selectExpr("line_seq", *ACCOUNT, "invoice_date", "-quantity")
         returns = materialize(reopened.select(*RETURN_COLUMNS).union(new_returns))
@@ -77,7 +78,8 @@ def check_returns(returns: DataFrame, daily_purchases: DataFrame, lookback_days:
     Purchase days and return days share one timeline per account, which the calendar bounds.
     """
     accounts = returns.select(*ACCOUNT).distinct()
-    relevant = daily_purchases.join(accounts, list(ACCOUNT), "semi")
+    candidates, _ = split_by_keys(daily_purchases, returns, ACCOUNT)
+    relevant = candidates.join(accounts, list(ACCOUNT), "semi")
     return_days = returns.selectExpr(*ACCOUNT, "return_date AS day", "true AS has_return")
     timeline = relevant.unionByName(return_days, allowMissingColumns=True).groupBy(*ACCOUNT, "day")
     timeline = timeline.agg(

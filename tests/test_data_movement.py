@@ -10,7 +10,9 @@ from tallymart.plans import gold, layers
 from tallymart.plans.corrections import CorrectedLines
 from tallymart.scaling import grouping, joins
 from tallymart.scaling.staging import materialize
+from tallymart.streaming.backfill import backfill
 from tallymart.streaming.ingest import TransactionsIngest
+from tallymart.streaming.return_checks import ReturnChecks
 from tests.builders import frame, line, many_lines, silver
 from tests.comparison import assert_same_rows
 from tests.task_metrics import task_metrics
@@ -145,3 +147,10 @@ def test_recommendations_do_not_shuffle_their_evidence_again_to_score_it(spark):
     assert len(found) == 1000 * 10
     suggestions = (1000 + 5 * 60) * 59
     assert done["shuffled"] < 3 * suggestions
+
+
+def test_return_checks_shuffle_purchases_without_a_return_only_to_store_them(spark, received, warehouse, tmp_path):
+    with task_metrics(spark) as done:
+        checks = backfill(ReturnChecks(tmp_path / "inbox", warehouse), received, deliveries=2)
+    assert checks.count() == LINES // 50
+    assert done["shuffled"] < 2.5 * LINES
