@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallymart import tables
+from tallymart import folders, tables
+from tallymart.functions.dates import month_label
 from tallymart.functions.numbers import exact_sum, with_doubles
 from tallymart.operators import cleaning
+from tallymart.scaling.joins import split_by_keys
+from tallymart.sources.partitioned import PartitionedTable
 from tallymart.sources.versioned import AppendLog
 from tallymart.streaming.job import StreamJob
-from tallymart.streaming.state import sightings
+
+_LINE_SCHEMA = tables.INVOICE_LINES.narrowed(tables.SOURCE_COLUMNS).schema
 
 
 class TransactionsIngest(StreamJob):
@@ -46,19 +50,31 @@ class TransactionsIngest(StreamJob):
 
 
 class DistinctLines(StreamJob):
-    """Pass on each combination of the ten source columns once, unchanged, however late its copies come."""
+    """Pass on each combination of the ten source columns once, unchanged, however late its copies come.
+
+    Nearly every line is new, so a state store would spend a lookup and a write on each. The lines seen are kept
+    by month instead: copies share their invoice and date, so a batch is compared only with its own invoices' lines.
+    """
 
     name = "distinct_lines"
 
     def sinks(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
-        first_occurrences = sightings(raw, list(tables.SOURCE_COLUMNS)).where("is_first_sighting")
-        return {"lines": first_occurrences.writeStream.outputMode("update").foreachBatch(self._output().write)}
+        return {"lines": raw.select(*tables.SOURCE_COLUMNS).writeStream.foreachBatch(self._process)}
 
     def result(self) -> DataFrame:
         """Every line passed on so far."""
         output = self._output()
         return output.read(output.versions())
 
+    @folders.scratch_scope()
+    def _process(self, lines: DataFrame, batch_id: int) -> None:
+        output, month = self._output(), month_label(F.to_date("invoice_date"))
+        seen = PartitionedTable(self.spark, self.location("seen"), f"{_LINE_SCHEMA}, year_month string", "year_month")
+        months = [label for (label,) in lines.select(month).distinct().collect()]
+        earlier, _ = split_by_keys(seen.read(months, before=batch_id), lines, ["invoice_no", "invoice_date"])
+        both = lines.selectExpr("*", "true AS is_new").union(earlier.selectExpr(*lines.columns, "false"))
+        output.write(both.groupBy(*lines.columns).agg(F.every("is_new").alias("is_new")).where("is_new"), batch_id)
+        seen.append(output.read([batch_id]).withColumn("year_month", month), batch_id)
+
     def _output(self) -> AppendLog:
-        schema = tables.Table("streams", self.name, tables.SOURCE_COLUMNS).schema
-        return AppendLog(self.spark, self.location("lines"), schema)
+        return AppendLog(self.spark, self.location("lines"), _LINE_SCHEMA)

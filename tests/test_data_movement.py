@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymart import settings as step_settings
+from tallymart import tables
 from tallymart.learning.recommendations import product_recommendations
 from tallymart.operators import cleaning, dimensions, documents, monthly, products
 from tallymart.plans import gold, layers
@@ -11,9 +12,9 @@ from tallymart.plans.corrections import CorrectedLines
 from tallymart.scaling import grouping, joins
 from tallymart.scaling.staging import materialize
 from tallymart.streaming.backfill import backfill
-from tallymart.streaming.ingest import TransactionsIngest
+from tallymart.streaming.ingest import DistinctLines, TransactionsIngest
 from tallymart.streaming.return_checks import ReturnChecks
-from tests.builders import frame, line, many_lines, silver
+from tests.builders import frame, line, many_lines, raw, silver
 from tests.comparison import assert_same_rows
 from tests.task_metrics import task_metrics
 
@@ -154,3 +155,15 @@ def test_return_checks_shuffle_purchases_without_a_return_only_to_store_them(spa
         checks = backfill(ReturnChecks(tmp_path / "inbox", warehouse), received, deliveries=2)
     assert checks.count() == LINES // 50
     assert done["shuffled"] < 2.5 * LINES
+
+
+def test_copies_are_found_without_a_state_store(spark, warehouse, tmp_path):
+    first = [line(), line(None), line(invoice_no=None), line("2023-02-01", quantity=0.0)]
+    later = [*first, line("2023-02-01", quantity=-0.0), line(country=None)]
+    job = DistinctLines(tmp_path / "inbox", warehouse)
+    for delivery in (first, first, later):
+        raw(spark, delivery).write.mode("append").parquet(job.inbox)
+        (query,) = job.start()
+        query.awaitTermination()
+        assert not query.lastProgress.stateOperators
+    assert_same_rows(job.result(), raw(spark, [*first, line(country=None)]).select(*tables.SOURCE_COLUMNS))
