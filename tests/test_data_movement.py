@@ -9,6 +9,7 @@ from tallymart.learning.recommendations import product_recommendations
 from tallymart.operators import cleaning, dimensions, documents, monthly, products
 from tallymart.plans import gold, layers
 from tallymart.plans.corrections import CorrectedLines
+from tallymart.quality import mart_audits
 from tallymart.scaling import grouping, joins
 from tallymart.scaling.staging import materialize
 from tallymart.streaming.backfill import backfill
@@ -33,6 +34,20 @@ def lines(received):
     return materialize(cleaning.clean_lines(received))
 
 
+@pytest.fixture(scope="module")
+def scattered(received):
+    """Raw lines that no grouping by month shrinks: each of 1,000 customers buys their own product in 40 months."""
+    month = "add_months(DATE'2020-01-01', int(line_seq DIV 1000))"
+    columns = {
+        "invoice_no": F.expr("string(line_seq)"),
+        "invoice_date": F.expr(f"cast({month} AS timestamp_ntz)"),
+        "customer_id": F.expr("string(line_seq % 1000)"),
+        "stock_code": F.expr("concat('P', line_seq % 1000)"),
+        "unit_price": F.expr("10D + line_seq DIV 1000"),
+    }
+    return materialize(received.withColumns(columns))
+
+
 def test_the_product_tables_share_one_shuffle_of_the_lines(spark, lines, warehouse):
     names = materialize(dimensions.product_names(lines))
     with task_metrics(spark) as done:
@@ -167,3 +182,25 @@ def test_copies_are_found_without_a_state_store(spark, warehouse, tmp_path):
         query.awaitTermination()
         assert not query.lastProgress.stateOperators
     assert_same_rows(job.result(), raw(spark, [*first, line(country=None)]).select(*tables.SOURCE_COLUMNS))
+
+
+@pytest.mark.parametrize(
+    ("model", "shuffles", "undefined"), [(monthly.product_monthly, 1, LINES // 50), (monthly.customer_monthly, 2, 0)]
+)
+def test_auditing_monthly_ratios_shuffles_no_labels(spark, scattered, model, shuffles, undefined):
+    with task_metrics(spark) as done:
+        found = mart_audits.nonfinite_audit({"months": model(cleaning.silver_lines(scattered))}, "silver").collect()
+    assert {(row.row_count, row.infinite_count) for row in found} == {(LINES, 0)}
+    assert sum(row.missing_count for row in found) == undefined
+    assert done["shuffled"] < (shuffles + 0.5) * LINES
+
+
+def test_monthly_labels_reach_groups_with_null_keys(spark):
+    groups = [("P", "2023-01", "Plate"), ("P", None, "Dish"), (None, "2023-01", "Cup"), (None, None, "Mug")]
+    rows = [
+        line(month and f"{month}-10", stock_code=code, description=description)
+        for code, month, usual in groups
+        for description in (usual, usual, "Bowl", None, None, None)
+    ]
+    months = monthly.product_monthly(silver(spark, [*rows, line("2023-01-10", stock_code="Q", description=None)]))
+    assert_same_rows(months.select("stock_code", "year_month", "description_mode"), [*groups, ("Q", "2023-01", None)])
