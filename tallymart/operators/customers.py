@@ -11,7 +11,9 @@ from tallymart.functions.numbers import exact, exact_sum, floored, growth, ratio
 from tallymart.functions.ratios import DEFINITIONS as RATIOS
 from tallymart.functions.ratios import ratios
 from tallymart.functions.text import first_label
+from tallymart.operators.documents import AMOUNTS
 from tallymart.operators.rfm import with_rfm_scores
+from tallymart.scaling.grouping import Summary, per_key
 from tallymart.scaling.ranking import top_rows
 from tallymart.scaling.staging import materialize
 
@@ -39,6 +41,11 @@ def customer_monthly_kpis(activity: DataFrame) -> DataFrame:
     return tables.CUSTOMER_MONTHLY_KPIS.narrowed([*present, *derived]).shape(activity.withColumns(derived))
 
 
+def monthly_kpis_from_condensed(condensed: DataFrame) -> DataFrame:
+    """The monthly KPIs of condensed lines, whose orders, sums and growth all come from one shuffle."""
+    return _per_customer(condensed, lambda lines: customer_monthly_kpis(customer_activity(lines)))
+
+
 def customer_snapshot(lines: DataFrame) -> DataFrame:
     """The lifetime purchase profile of each customer, as of the latest sale to anyone."""
     totals = lines.groupBy("customer_id").agg(*measures("first_purchase", "last_purchase", "orders", **TRADING_AMOUNTS))
@@ -133,3 +140,8 @@ def repurchase_intervals(lines: DataFrame) -> DataFrame:
         .withColumn("is_overdue", F.expr("recency_days > max_gap_days"))
         .drop("last_purchase", "churn_risk")
     )
+
+
+def _per_customer(condensed: DataFrame, summary: Summary) -> DataFrame:
+    """Condensed lines are about one per order, so combining them before the shuffle would only widen them."""
+    return per_key(condensed, "customer_id", summary, summary, AMOUNTS)

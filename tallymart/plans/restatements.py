@@ -25,13 +25,13 @@ def store_monthly_kpis(raw: DataFrame, warehouse: Warehouse) -> None:
     """Replace just the four compared tables, given raw lines."""
     lines, names = cleaning.clean_lines(raw), dimensions.product_names(cleaning.silver_lines(raw))
     condensed = materialize(documents.condensed_lines(lines))
-    activity = customers.customer_activity(condensed)
     warehouse.write_all(
         {
             tables.COMPANY_MONTHLY_KPIS: lambda: company.company_monthly_kpis(condensed),
             tables.COUNTRY_MONTHLY_KPIS: lambda: countries.country_monthly_kpis(condensed),
-            tables.PRODUCT_MONTHLY_KPIS: lambda: products.product_monthly_kpis(lines, names),
-            tables.CUSTOMER_MONTHLY_KPIS: lambda: customers.customer_monthly_kpis(activity),
+            # Stored names go to the tasks that hold the product months, not the months to the names.
+            tables.PRODUCT_MONTHLY_KPIS: lambda: products.product_monthly_kpis(lines, materialize(names)),
+            tables.CUSTOMER_MONTHLY_KPIS: lambda: customers.monthly_kpis_from_condensed(condensed),
         }
     )
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tallymart import settings as step_settings
 from tallymart import tables
 from tallymart.learning.recommendations import product_recommendations
-from tallymart.operators import cleaning, dimensions, documents, monthly, products
-from tallymart.plans import gold, layers
+from tallymart.operators import cleaning, customers, dimensions, documents, monthly, products
+from tallymart.plans import gold, layers, restatements
 from tallymart.plans.corrections import CorrectedLines
 from tallymart.quality import mart_audits
 from tallymart.scaling import grouping, joins
@@ -15,7 +15,7 @@ from tallymart.scaling.staging import materialize
 from tallymart.streaming.backfill import backfill
 from tallymart.streaming.ingest import DistinctLines, TransactionsIngest
 from tallymart.streaming.return_checks import ReturnChecks
-from tests.builders import frame, line, many_lines, raw, silver
+from tests.builders import conformed, frame, line, many_lines, raw, silver
 from tests.comparison import assert_same_rows
 from tests.task_metrics import task_metrics
 
@@ -48,6 +48,18 @@ def scattered(received):
     return materialize(received.withColumns(columns))
 
 
+@pytest.fixture(scope="module")
+def uneven(spark):
+    """Conformed lines of two busy accounts and a quiet one, with returns, huge sums and invoices over two months."""
+    busy = [
+        line(day, invoice_no=invoice, customer_id=customer, quantity=quantity, unit_price=1.01)
+        for customer in ("X", None)
+        for day, units in (("2023-01-10", 0.3), ("2023-03-10", 7e12))
+        for invoice, quantity in (("1", units), ("1", 3e13), ("2", 1.0), ("C3", -2.0))
+    ]
+    return materialize(conformed(spark, [*busy, line(customer_id="Y")]))
+
+
 def test_the_product_tables_share_one_shuffle_of_the_lines(spark, lines, warehouse):
     names = materialize(dimensions.product_names(lines))
     with task_metrics(spark) as done:
@@ -204,3 +216,19 @@ def test_monthly_labels_reach_groups_with_null_keys(spark):
     ]
     months = monthly.product_monthly(silver(spark, [*rows, line("2023-01-10", stock_code="Q", description=None)]))
     assert_same_rows(months.select("stock_code", "year_month", "description_mode"), [*groups, ("Q", "2023-01", None)])
+
+
+def test_compared_builds_do_not_shuffle_product_or_customer_months(spark, scattered, warehouse, settings):
+    many_partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism + 1)}
+    with settings(many_partitions), task_metrics(spark) as done:
+        restatements.store_monthly_kpis(scattered, warehouse)
+    # Once each to condense, for products and for customers; twice each for the company's and the countries' counts.
+    assert done["shuffled"] < 7.9 * LINES
+
+
+@pytest.mark.parametrize("rows_per_task", [3, 1000])
+def test_condensed_lines_give_the_same_customer_months(uneven, monkeypatch, rows_per_task):
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", rows_per_task)
+    found = customers.monthly_kpis_from_condensed(documents.condensed_lines(uneven))
+    expected = customers.customer_monthly_kpis(customers.customer_activity(uneven))
+    assert sorted(found.collect(), key=repr) == sorted(expected.collect(), key=repr)
