@@ -28,8 +28,10 @@ def store_revenue_monthly(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse.write(tables.REVENUE_MONTHLY, company.revenue_monthly(lines))
 
 
-def store_customer_monthly_kpis(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the monthly customer KPIs and return them."""
+def store_customer_monthly_kpis(lines: DataFrame, warehouse: Warehouse, condensed: bool = False) -> DataFrame:
+    """Replace the monthly customer KPIs and return them. ``condensed`` lines need only one shuffle."""
+    if condensed:
+        return warehouse.write(tables.CUSTOMER_MONTHLY_KPIS, customers.monthly_kpis_from_condensed(lines))
     return store_customer_monthly_kpis_from(customers.customer_activity(lines), warehouse)
 
 

@@ -146,7 +146,7 @@ def _store_gold(lines: DataFrame, warehouse: Warehouse, tasks: list[str], own_st
         "company_monthly_kpis": gold.store_company_monthly_kpis,
         "revenue_monthly": gold.store_revenue_monthly,
         "country_tables": gold.store_country_tables,
-        "customer_monthly_kpis": gold.store_customer_monthly_kpis,
+        "customer_monthly_kpis": partial(gold.store_customer_monthly_kpis, condensed=True),
         "customer_tables": gold.store_customer_tables,
         "returns_tables": lambda condensed, warehouse: gold.store_returns_tables(lines, warehouse, condensed),
     }

@@ -7,7 +7,7 @@ from tallymart import settings as step_settings
 from tallymart import tables
 from tallymart.learning.recommendations import product_recommendations
 from tallymart.operators import cleaning, customers, dimensions, documents, monthly, products
-from tallymart.plans import gold, layers, restatements
+from tallymart.plans import gold, layers, marts, restatements
 from tallymart.plans.corrections import CorrectedLines
 from tallymart.quality import mart_audits
 from tallymart.scaling import grouping, joins
@@ -232,3 +232,10 @@ def test_condensed_lines_give_the_same_customer_months(uneven, monkeypatch, rows
     found = customers.monthly_kpis_from_condensed(documents.condensed_lines(uneven))
     expected = customers.customer_monthly_kpis(customers.customer_activity(uneven))
     assert sorted(found.collect(), key=repr) == sorted(expected.collect(), key=repr)
+
+
+def test_a_build_shuffles_condensed_lines_once_for_the_customer_months(spark, scattered, warehouse):
+    with task_metrics(spark) as done:
+        marts.build_from_lines(scattered, warehouse, ["customer_monthly_kpis"], gold_only=True)
+    assert warehouse.read(tables.CUSTOMER_MONTHLY_KPIS).count() == LINES
+    assert done["shuffled"] < 2.5 * LINES
