@@ -11,7 +11,7 @@ from tallymart.functions.numbers import ratio, ratio_or_zero, round_to
 from tallymart.functions.text import product_code, trimmed
 from tallymart.scaling.grouping import is_first, per_key
 from tallymart.scaling.joins import attach, join_null_safe
-from tallymart.scaling.ranking import most_frequent, order_statistics
+from tallymart.scaling.ranking import most_frequent, order_statistics, order_statistics_per_key
 from tallymart.scaling.staging import materialize
 
 # The customer dimension's dates and amounts, with the measure behind each. Returns count in all of them.
@@ -68,9 +68,11 @@ def product_names(transactions: DataFrame, weight: str | None = None) -> DataFra
 
 def product_prices(transactions: DataFrame, weight: str | None = None) -> DataFrame:
     """Each product's exact median and 95th percentile price, every line counting once."""
-    return order_statistics(transactions, ["stock_code"], "unit_price", [50, 95], weight).selectExpr(
-        "stock_code", "p50.interpolated AS median_price", "p95.interpolated AS p95_price"
-    )
+    if weight:
+        statistics = order_statistics_per_key(transactions, "stock_code", "unit_price", [50, 95], weight)
+    else:
+        statistics = order_statistics(transactions, ["stock_code"], "unit_price", [50, 95])
+    return statistics.selectExpr("stock_code", "p50.interpolated AS median_price", "p95.interpolated AS p95_price")
 
 
 def catalog_names(catalog: DataFrame) -> DataFrame:

@@ -239,3 +239,26 @@ def test_a_build_shuffles_condensed_lines_once_for_the_customer_months(spark, sc
         marts.build_from_lines(scattered, warehouse, ["customer_monthly_kpis"], gold_only=True)
     assert warehouse.read(tables.CUSTOMER_MONTHLY_KPIS).count() == LINES
     assert done["shuffled"] < 2.5 * LINES
+
+
+def test_price_percentiles_shuffle_each_offer_once(spark, scattered):
+    offers = dimensions.product_offers(cleaning.silver_lines(scattered))
+    with task_metrics(spark) as done:
+        prices = dimensions.product_prices(offers, "line_count").collect()
+    assert [(row.median_price, row.p95_price) for row in prices] == [(29.5, 47.05)] * 1000
+    assert done["shuffled"] < 1.5 * LINES
+
+
+@pytest.mark.parametrize("rows_per_task", [3, 1000])
+def test_offers_give_the_same_price_percentiles_as_lines(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", rows_per_task)
+    prices = {"P": [-1.0, 0.0, 2.5, 2.5, 2.51, 90.0, None], None: [1.0, 4.0, 4.0], "Q": [3.0], "R": [None]}
+    rows = [
+        line(stock_code=code, description=description, quantity=-1.0, unit_price=price)
+        for code in prices
+        for price in prices[code]
+        for description in ("Plate", None)
+    ]
+    transactions = silver(spark, rows)
+    found = dimensions.product_prices(dimensions.product_offers(transactions), "line_count").collect()
+    assert sorted(found, key=repr) == sorted(dimensions.product_prices(transactions).collect(), key=repr)
