@@ -46,9 +46,17 @@ def monthly_kpis_from_condensed(condensed: DataFrame) -> DataFrame:
     return _per_customer(condensed, lambda lines: customer_monthly_kpis(customer_activity(lines)))
 
 
-def customer_snapshot(lines: DataFrame) -> DataFrame:
-    """The lifetime purchase profile of each customer, as of the latest sale to anyone."""
-    totals = lines.groupBy("customer_id").agg(*measures("first_purchase", "last_purchase", "orders", **TRADING_AMOUNTS))
+def customer_snapshot(lines: DataFrame, condensed: bool = False) -> DataFrame:
+    """The lifetime purchase profile of each customer, as of the latest sale to anyone.
+
+    ``condensed`` lines need only one shuffle.
+    """
+
+    def summary(rows: DataFrame) -> DataFrame:
+        lifetime = measures("first_purchase", "last_purchase", "orders", **TRADING_AMOUNTS)
+        return rows.groupBy("customer_id").agg(*lifetime)
+
+    totals = _per_customer(lines, summary) if condensed else summary(lines)
     profiles = with_recency(materialize(with_doubles(totals))).withColumns(ratios("aov", "gross_margin_pct"))
     return profiles.selectExpr(
         "customer_id", "first_purchase", "last_purchase", "orders", "items_sold",

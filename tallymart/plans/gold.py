@@ -65,9 +65,10 @@ def store_product_tables(lines: DataFrame, warehouse: Warehouse, names: DataFram
     warehouse.write(tables.PRODUCT_ABC, products.product_abc(warehouse.read(tables.PRODUCT_KPIS)))
 
 
-def store_customer_tables(lines: DataFrame, warehouse: Warehouse) -> None:
-    """Replace the customer mart and the retention table."""
-    store_customer_tables_from(customers.customer_snapshot(lines), customers.customer_activity(lines), warehouse)
+def store_customer_tables(lines: DataFrame, warehouse: Warehouse, condensed: bool = False) -> None:
+    """Replace the customer mart and the retention table. ``condensed`` lines need one shuffle less."""
+    snapshot = customers.customer_snapshot(lines, condensed)
+    store_customer_tables_from(snapshot, customers.customer_activity(lines), warehouse)
 
 
 def store_customer_tables_from(snapshot: DataFrame, activity: DataFrame, warehouse: Warehouse) -> None:

@@ -147,7 +147,7 @@ def _store_gold(lines: DataFrame, warehouse: Warehouse, tasks: list[str], own_st
         "revenue_monthly": gold.store_revenue_monthly,
         "country_tables": gold.store_country_tables,
         "customer_monthly_kpis": partial(gold.store_customer_monthly_kpis, condensed=True),
-        "customer_tables": gold.store_customer_tables,
+        "customer_tables": partial(gold.store_customer_tables, condensed=True),
         "returns_tables": lambda condensed, warehouse: gold.store_returns_tables(lines, warehouse, condensed),
     }
     sharing = [step for task, step in steps.items() if task in tasks and task not in own_steps]

@@ -20,5 +20,8 @@ def task_metrics(spark):
     newest_first = stages().iterator()
     while newest_first.hasNext() and (stage := newest_first.next()).stageId() > latest:
         totals.update(
-            shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords(), memory=stage.peakExecutionMemory()
+            shuffled=stage.shuffleWriteRecords(),
+            shuffled_bytes=stage.shuffleWriteBytes(),
+            written=stage.outputRecords(),
+            memory=stage.peakExecutionMemory(),
         )

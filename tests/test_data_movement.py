@@ -262,3 +262,20 @@ def test_offers_give_the_same_price_percentiles_as_lines(spark, monkeypatch, row
     transactions = silver(spark, rows)
     found = dimensions.product_prices(dimensions.product_offers(transactions), "line_count").collect()
     assert sorted(found, key=repr) == sorted(dimensions.product_prices(transactions).collect(), key=repr)
+
+
+@pytest.mark.parametrize("rows_per_task", [3, 1000])
+def test_condensed_lines_give_the_same_customer_snapshot(uneven, monkeypatch, rows_per_task):
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", rows_per_task)
+    found = customers.customer_snapshot(documents.condensed_lines(uneven), condensed=True)
+    assert sorted(found.collect(), key=repr) == sorted(customers.customer_snapshot(uneven).collect(), key=repr)
+
+
+def test_the_snapshot_of_condensed_lines_shuffles_no_sums_per_order(spark, scattered):
+    varied = scattered.withColumn("quantity", F.expr("1D + pmod(hash(line_seq), 500)"))
+    condensed = materialize(documents.condensed_lines(cleaning.clean_lines(varied)))
+    with task_metrics(spark) as combined:
+        customers.customer_snapshot(condensed)
+    with task_metrics(spark) as bare:
+        customers.customer_snapshot(condensed, condensed=True)
+    assert bare["shuffled_bytes"] < 0.9 * combined["shuffled_bytes"]
