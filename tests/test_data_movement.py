@@ -126,6 +126,12 @@ def test_the_product_dimension_shuffles_each_line_once(spark, lines):
     assert done["shuffled"] < 1.2 * LINES
 
 
+def test_lines_are_loaded_for_correction_without_being_sorted(spark, received, warehouse):
+    with task_metrics(spark) as done:
+        CorrectedLines(warehouse).load(received)
+    assert (done["written"], done["shuffled"], done["memory"]) == (LINES, 0, 0)
+
+
 def test_corrections_shuffle_only_the_lines_they_may_replace(spark, received, warehouse):
     stored = CorrectedLines(warehouse)
     stored.load(received)
